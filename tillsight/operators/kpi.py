@@ -28,9 +28,18 @@ from tillsight.functions.expressions import (
     sum_money,
 )
 
-_ZERO_COUNT = F.lit(0).cast(T.LongType())
-_ZERO_SUM = F.lit(0).cast(MONEY_SUM)
-_NO_TARGET = F.lit(None).cast(T.DoubleType())
+
+def _zero_count():
+    return F.lit(0).cast(T.LongType())
+
+
+def _zero_sum():
+    return F.lit(0).cast(MONEY_SUM)
+
+
+def _no_target():
+    return F.lit(None).cast(T.DoubleType())
+
 
 MONTHLY_COLUMNS = [
     "gmv_orders",
@@ -66,37 +75,37 @@ def monthly_actuals(
         .agg(
             count_where(ob).alias("gmv_orders"),
             sum_money("total_amount", ob).alias("gmv_actual"),
-            _NO_TARGET.alias("gmv_target"),
-            _ZERO_COUNT.alias("tpv_count"),
-            _ZERO_SUM.alias("tpv_actual"),
-            _NO_TARGET.alias("tpv_target"),
+            _no_target().alias("gmv_target"),
+            _zero_count().alias("tpv_count"),
+            _zero_sum().alias("tpv_actual"),
+            _no_target().alias("tpv_target"),
             F.count("*").alias("gate_orders"),
-            _ZERO_COUNT.alias("gate_payments"),
+            _zero_count().alias("gate_payments"),
         )
     )
     payment_side = (
         transactions.where(has_merchant_and_time() & is_main_seller())
         .groupBy("merchant_id", month_of().alias("month"))
         .agg(
-            _ZERO_COUNT.alias("gmv_orders"),
-            _ZERO_SUM.alias("gmv_actual"),
-            _NO_TARGET.alias("gmv_target"),
+            _zero_count().alias("gmv_orders"),
+            _zero_sum().alias("gmv_actual"),
+            _no_target().alias("gmv_target"),
             count_where(pb).alias("tpv_count"),
             sum_money("amount", pb).alias("tpv_actual"),
-            _NO_TARGET.alias("tpv_target"),
-            _ZERO_COUNT.alias("gate_orders"),
+            _no_target().alias("tpv_target"),
+            _zero_count().alias("gate_orders"),
             F.count("*").alias("gate_payments"),
         )
     )
     target_side = targets.groupBy("merchant_id", "month").agg(
-        _ZERO_COUNT.alias("gmv_orders"),
-        _ZERO_SUM.alias("gmv_actual"),
+        _zero_count().alias("gmv_orders"),
+        _zero_sum().alias("gmv_actual"),
         F.max(F.when(F.col("metric") == "GMV", F.col("target"))).alias("gmv_target"),
-        _ZERO_COUNT.alias("tpv_count"),
-        _ZERO_SUM.alias("tpv_actual"),
+        _zero_count().alias("tpv_count"),
+        _zero_sum().alias("tpv_actual"),
         F.max(F.when(F.col("metric") == "TPV", F.col("target"))).alias("tpv_target"),
-        _ZERO_COUNT.alias("gate_orders"),
-        _ZERO_COUNT.alias("gate_payments"),
+        _zero_count().alias("gate_orders"),
+        _zero_count().alias("gate_payments"),
     )
     merged = order_side.unionByName(payment_side).unionByName(target_side)
     return merged.groupBy("merchant_id", "month").agg(

@@ -26,8 +26,14 @@ from tillsight.functions.expressions import (
 )
 from tillsight.functions.periods import in_period, year_period
 
-_ZC = F.lit(0).cast(T.LongType())
-_ZS = F.lit(0).cast(MONEY_SUM)
+
+
+def _zc():
+    return F.lit(0).cast(T.LongType())
+
+
+def _zs():
+    return F.lit(0).cast(MONEY_SUM)
 
 
 def order_payment_reconciliation_daily(orders: DataFrame, transactions: DataFrame) -> DataFrame:
@@ -38,16 +44,16 @@ def order_payment_reconciliation_daily(orders: DataFrame, transactions: DataFram
         .agg(
             F.count("*").alias("orders"),
             sum_money("total_amount").alias("gmv"),
-            _ZC.alias("payments"),
-            _ZS.alias("approved_amount"),
+            _zc().alias("payments"),
+            _zs().alias("approved_amount"),
         )
     )
     payment_side = (
         transactions.where(has_merchant_and_time() & is_approved())
         .groupBy("merchant_id", day_of().alias("day"))
         .agg(
-            _ZC.alias("orders"),
-            _ZS.alias("gmv"),
+            _zc().alias("orders"),
+            _zs().alias("gmv"),
             F.count("*").alias("payments"),
             sum_money("amount").alias("approved_amount"),
         )
@@ -77,20 +83,20 @@ def merchant_annual_statement(transactions: DataFrame, orders: DataFrame, year:
             sum_money("amount", is_approved()).alias("approved_amount"),
             sum_money("amount", status == REFUNDED).alias("refunded_amount"),
             sum_money("amount", status == CHARGEBACK).alias("chargeback_amount"),
-            _ZC.alias("orders"),
-            _ZS.alias("gmv"),
-            _ZS.alias("completed_value"),
-            _ZS.alias("payout_total"),
+            _zc().alias("orders"),
+            _zs().alias("gmv"),
+            _zs().alias("completed_value"),
+            _zs().alias("payout_total"),
         )
     )
     order_side = (
         orders.where(has_merchant_and_time() & in_year)
         .groupBy("merchant_id")
         .agg(
-            _ZC.alias("approved_count"),
-            _ZS.alias("approved_amount"),
-            _ZS.alias("refunded_amount"),
-            _ZS.alias("chargeback_amount"),
+            _zc().alias("approved_count"),
+            _zs().alias("approved_amount"),
+            _zs().alias("refunded_amount"),
+            _zs().alias("chargeback_amount"),
             F.count("*").alias("orders"),
             sum_money("total_amount").alias("gmv"),
             sum_money("value", status == ORDER_COMPLETED).alias("completed_value"),

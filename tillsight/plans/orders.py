@@ -149,3 +149,193 @@ def completed_order_lines(spark, tables_dir) -> DataFrame:
     """Order lines whose order, in the same merchant, is completed."""
     t = load_tables(spark, tables_dir)
     return to_view_columns(ops.completed_order_lines(t.order_lines, t.orders), "order_lines")
+
+
+# Reference SQL (DuckDB dialect, over the raw views under their warehouse names) stating
+# what each report returns for the 2024 close calendar; the tests compare the plans with it.
+
+_O = (
+    "created_at_gmt_minus_3 >= TIMESTAMP '2024-01-01 00:00:00' "
+    "AND created_at_gmt_minus_3 < TIMESTAMP '2024-06-30 00:00:00'"
+)
+_P = (
+    "created_at_gmt_minus_3 >= TIMESTAMP '2024-03-01 00:00:00' "
+    "AND created_at_gmt_minus_3 < TIMESTAMP '2024-04-01 00:00:00'"
+)
+_MONTH = "CAST(date_trunc('month', created_at_gmt_minus_3) AS DATE)"
+_KEYED = "people_id_conciliation IS NOT NULL AND created_at_gmt_minus_3 IS NOT NULL"
+_STATE_FIGURES = """
+       count(*) FILTER (WHERE status = 'PGCON') AS completed_count,
+       coalesce(sum(coalesce(value, 0)) FILTER (WHERE status = 'PGCON'), 0) AS completed_value,
+       count(*) FILTER (WHERE status = 'PGPAG') AS partial_count,
+       coalesce(sum(coalesce(value_paid, 0)) FILTER (WHERE status = 'PGPAG'), 0) AS partial_paid,
+       coalesce(sum(coalesce(value_pending, 0)) FILTER (WHERE status = 'PGPAG'), 0) AS partial_pending,
+       coalesce(sum(coalesce(total_split, 0)) FILTER (WHERE status IN ('PGCON', 'PGPAG')), 0)
+         AS payout_total"""
+
+ORDER_MANAGEMENT_REPORT_SQL = f"""
+SELECT people_id_conciliation AS merchant_id, {_STATE_FIGURES}
+FROM merchant_orders
+WHERE people_id_conciliation IS NOT NULL AND {_O}
+  AND people_id_conciliation IN (
+    SELECT people_id FROM merchant_profiles WHERE dashboard_order_control = 'S')
+GROUP BY 1
+"""
+
+ORDER_SUMMARY_MONTHLY_SQL = f"""
+SELECT people_id_conciliation AS merchant_id, {_MONTH} AS month, {_STATE_FIGURES}
+FROM merchant_orders WHERE {_KEYED} GROUP BY ALL
+"""
+
+PAYOUT_GAP_MONTHLY_SQL = f"""
+WITH g AS (
+  SELECT people_id_conciliation AS merchant_id, {_MONTH} AS month, count(*) AS orders,
+         sum(coalesce(value_paid, 0)) AS paid, sum(coalesce(total_split, 0)) AS payout
+  FROM merchant_orders WHERE {_KEYED} AND status IN ('PGCON', 'PGPAG') GROUP BY ALL
+)
+SELECT *, paid - payout AS retained,
+       CASE WHEN paid = 0 THEN NULL ELSE CAST(payout AS DOUBLE) / CAST(paid AS DOUBLE) END AS payout_rate
+FROM g
+"""
+
+ORDER_STATUS_MIX_MONTHLY_SQL = f"""
+SELECT people_id_conciliation AS merchant_id, {_MONTH} AS month, status, count(*) AS orders,
+       sum(coalesce(total_amount, 0)) AS gmv, sum(coalesce(value, 0)) AS value
+FROM merchant_orders WHERE {_KEYED} GROUP BY ALL
+"""
+
+GMV_MONTHLY_SQL = f"""
+SELECT people_id_conciliation AS merchant_id, {_MONTH} AS month, count(*) AS orders,
+       sum(coalesce(total_amount, 0)) AS gmv
+FROM merchant_orders WHERE {_KEYED} GROUP BY ALL
+"""
+
+GMV_MONTHLY_COMPLETED_SQL = f"""
+SELECT people_id_conciliation AS merchant_id, {_MONTH} AS month, count(*) AS orders,
+       sum(coalesce(total_amount, 0)) AS gmv
+FROM merchant_orders WHERE {_KEYED} AND status = 'PGCON' GROUP BY ALL
+"""
+
+REVENUE_RANKINGS_SQL = f"""
+WITH l AS (
+  SELECT l.responsible_id AS merchant_id, l.description, p.alias_name,
+         coalesce(l.value_discount, 0) AS net_value
+  FROM (SELECT * FROM order_lines WHERE responsible_id IS NOT NULL AND {_O}) l
+  LEFT JOIN professionals p ON p.people_id = l.people_id
+  JOIN (SELECT * FROM merchant_orders WHERE people_id_conciliation IS NOT NULL AND {_O}) o
+    ON o.document_id = l.document_id AND o.people_id_conciliation = l.responsible_id
+  WHERE o.status = 'PGCON'
+    AND l.responsible_id IN (SELECT people_id FROM merchant_profiles WHERE dashboard_order_control = 'S')
+), g AS (
+  SELECT merchant_id, 'professional' AS dimension, alias_name AS label, sum(net_value) AS revenue
+  FROM l WHERE alias_name IS NOT NULL GROUP BY ALL
+  UNION ALL
+  SELECT merchant_id, 'product', description, sum(net_value) FROM l
+  WHERE description IS NOT NULL GROUP BY ALL
+)
+SELECT *, CAST(row_number() OVER (PARTITION BY merchant_id, dimension
+                 ORDER BY revenue DESC, label COLLATE C ASC) AS INTEGER) AS rank
+FROM g
+"""
+
+PROFESSIONAL_MONTHLY_REVENUE_SQL = f"""
+SELECT l.responsible_id AS merchant_id, p.alias_name,
+       CAST(date_trunc('month', l.created_at_gmt_minus_3) AS DATE) AS month,
+       count(*) AS lines, sum(coalesce(l.value_discount, 0)) AS revenue
+FROM order_lines l
+JOIN merchant_orders o ON o.document_id = l.document_id AND o.people_id_conciliation = l.responsible_id
+JOIN professionals p ON p.people_id = l.people_id
+WHERE o.status = 'PGCON' AND p.alias_name IS NOT NULL AND l.created_at_gmt_minus_3 IS NOT NULL
+GROUP BY ALL
+"""
+
+PRODUCT_MONTHLY_REVENUE_SQL = f"""
+SELECT l.responsible_id AS merchant_id, l.description,
+       CAST(date_trunc('month', l.created_at_gmt_minus_3) AS DATE) AS month,
+       count(*) AS lines, sum(coalesce(l.value_discount, 0)) AS revenue
+FROM order_lines l
+JOIN merchant_orders o ON o.document_id = l.document_id AND o.people_id_conciliation = l.responsible_id
+WHERE o.status = 'PGCON' AND l.description IS NOT NULL AND l.created_at_gmt_minus_3 IS NOT NULL
+GROUP BY ALL
+"""
+
+PROFESSIONAL_REVENUE_RANKING_PERIOD_SQL = f"""
+WITH g AS (
+  SELECT l.people_id, count(*) AS lines, sum(coalesce(l.value_discount, 0)) AS revenue
+  FROM (SELECT * FROM order_lines WHERE {_O}) l
+  JOIN (SELECT * FROM merchant_orders WHERE {_O}) o
+    ON o.document_id = l.document_id AND o.people_id_conciliation = l.responsible_id
+  WHERE o.status = 'PGCON' AND l.people_id IS NOT NULL
+  GROUP BY 1
+), r AS (
+  SELECT CAST(row_number() OVER (ORDER BY revenue DESC, people_id COLLATE C ASC) AS INTEGER) AS rank, *
+  FROM g
+)
+SELECT rank, r.people_id, (SELECT min(alias_name) FROM professionals p WHERE p.people_id = r.people_id)
+         AS alias_name, lines, revenue
+FROM r WHERE rank <= 100
+"""
+
+PROFESSIONAL_NAMESAKES_SQL = """
+SELECT alias_name, count(DISTINCT people_id) AS people, count(*) AS rows
+FROM professionals WHERE alias_name IS NOT NULL GROUP BY 1 HAVING count(DISTINCT people_id) >= 2
+"""
+
+ORDER_LINE_INTEGRITY_SQL = """
+WITH l AS (
+  SELECT l.*,
+    NOT EXISTS (SELECT 1 FROM merchant_orders o WHERE o.document_id = l.document_id
+                AND o.people_id_conciliation = l.responsible_id) AS orphan,
+    l.people_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM professionals p WHERE p.people_id = l.people_id)
+      AS unknown
+  FROM order_lines l WHERE l.responsible_id IS NOT NULL
+)
+SELECT responsible_id AS merchant_id, count(*) AS lines, count(*) FILTER (WHERE orphan) AS orphan_lines,
+       count(*) FILTER (WHERE people_id IS NULL) AS no_professional_lines,
+       count(*) FILTER (WHERE unknown) AS unknown_professional_lines,
+       coalesce(sum(coalesce(value_discount, 0)) FILTER (WHERE orphan), 0) AS orphan_value
+FROM l GROUP BY 1
+"""
+
+SCAN_ORDERS_PERIOD_SQL = f"""
+SELECT * FROM merchant_orders WHERE people_id_conciliation IS NOT NULL AND {_P}
+"""
+
+SCAN_COMPLETED_ORDERS_SQL = f"""
+SELECT * FROM merchant_orders
+WHERE people_id_conciliation IS NOT NULL AND {_O} AND status = 'PGCON'
+"""
+
+SCAN_ORDER_LINES_WITH_PROFESSIONAL_SQL = f"""
+SELECT l.*, p.alias_name
+FROM (SELECT * FROM order_lines WHERE responsible_id IS NOT NULL AND {_O}) l
+LEFT JOIN professionals p ON p.people_id = l.people_id
+"""
+
+PAID_OUT_ORDERS_SQL = """
+SELECT * FROM merchant_orders WHERE status IN ('PGCON', 'PGPAG')
+"""
+
+LINES_WITH_ORDER_STATUS_SQL = """
+SELECT l.*, o.status AS order_status
+FROM order_lines l LEFT JOIN merchant_orders o
+  ON o.document_id = l.document_id AND o.people_id_conciliation = l.responsible_id
+"""
+
+COMPLETED_ORDER_LINES_SQL = """
+SELECT l.* FROM order_lines l JOIN merchant_orders o
+  ON o.document_id = l.document_id AND o.people_id_conciliation = l.responsible_id
+WHERE o.status = 'PGCON'
+"""
+
+REVENUE_RANKING_TEXT_SQL = f"""
+WITH r AS ({REVENUE_RANKINGS_SQL})
+SELECT *,
+  CASE WHEN revenue >= 1000000
+         THEN 'R$ ' || replace(format('{{:,.2f}}', round_even(revenue / 1000000, 2)), ',', '.') || ' Mi'
+       WHEN revenue >= 1000
+         THEN 'R$ ' || replace(format('{{:,}}', CAST(round_even(revenue / 1000, 0) AS BIGINT)), ',', '.') || ' Mil'
+       ELSE 'R$ ' || replace(format('{{:,}}', CAST(round_even(revenue, 0) AS BIGINT)), ',', '.') END
+    AS value_text
+FROM r
+"""

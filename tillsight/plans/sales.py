@@ -204,3 +204,421 @@ def transaction_list_page(spark, tables_dir, calendar: ReportCalendar = CLOSE_20
         calendar.page,
         calendar.page_size,
     )
+
+
+# Reference SQL (DuckDB dialect, over the raw views under their warehouse names) stating
+# what each report returns for the 2024 close calendar; the tests compare the plans with it.
+
+_P = (
+    "created_at_gmt_minus_3 >= TIMESTAMP '2024-03-01 00:00:00' "
+    "AND created_at_gmt_minus_3 < TIMESTAMP '2024-04-01 00:00:00'"
+)
+_APPROVED = (
+    "seller_principal = 'S' AND status = 'Aprovada' "
+    "AND people_id_conciliation IS NOT NULL AND created_at_gmt_minus_3 IS NOT NULL"
+)
+_MAIN = (
+    "seller_principal = 'S' AND people_id_conciliation IS NOT NULL "
+    "AND created_at_gmt_minus_3 IS NOT NULL"
+)
+_MONTH = "CAST(date_trunc('month', created_at_gmt_minus_3) AS DATE)"
+_METHOD = (
+    "CASE WHEN product_capture = 'Crédito 1x' THEN 'Crédito à Vista' "
+    "WHEN starts_with(product_capture, 'Crédito') THEN 'Crédito Parcelado' "
+    "ELSE product_capture END"
+)
+
+SALES_SUMMARY_REPORT_SQL = f"""
+WITH tx AS (
+  SELECT people_id_conciliation AS merchant_id, coalesce(amount, 0) AS amount,
+         coalesce(status = 'Aprovada', false) AS approved, entry_mode
+  FROM transaction_splits
+  WHERE people_id_conciliation IS NOT NULL AND seller_principal = 'S' AND {_P}
+), s AS (
+  SELECT merchant_id,
+         count(*) FILTER (WHERE approved) AS transaction_count,
+         coalesce(sum(amount) FILTER (WHERE approved), 0) AS approved_amount,
+         coalesce(sum(amount) FILTER (WHERE approved AND entry_mode IS DISTINCT FROM 'outros'), 0)
+           AS platform_amount
+  FROM tx GROUP BY merchant_id
+), o AS (
+  SELECT people_id_conciliation AS merchant_id, count(*) AS order_count
+  FROM merchant_orders WHERE people_id_conciliation IS NOT NULL AND {_P} GROUP BY 1
+)
+SELECT s.merchant_id, coalesce(o.order_count, 0) AS order_count, transaction_count,
+       approved_amount, platform_amount, approved_amount - platform_amount AS other_amount,
+       CASE WHEN transaction_count = 0 THEN 0.0
+            ELSE CAST(approved_amount AS DOUBLE) / transaction_count END AS average_ticket
+FROM s LEFT JOIN o USING (merchant_id)
+"""
+
+SALES_MIX_BREAKDOWN_SQL = f"""
+WITH tx AS (
+  SELECT people_id_conciliation AS merchant_id, coalesce(amount, 0) AS amount, status,
+         CASE WHEN status = 'Aprovada' THEN {_METHOD} END AS method
+  FROM transaction_splits
+  WHERE people_id_conciliation IS NOT NULL AND seller_principal = 'S' AND {_P}
+), parts AS (
+  SELECT merchant_id, 'method' AS breakdown, method AS label, sum(amount) AS amount
+  FROM tx WHERE method IS NOT NULL GROUP BY ALL
+  UNION ALL
+  SELECT merchant_id, 'status', status, sum(amount) FROM tx WHERE status IS NOT NULL GROUP BY ALL
+)
+SELECT merchant_id, breakdown, label, amount,
+       CASE WHEN sum(amount) OVER w = 0 THEN NULL
+            ELSE 100.0 * CAST(amount AS DOUBLE) / CAST(sum(amount) OVER w AS DOUBLE) END AS share_pct
+FROM parts WINDOW w AS (PARTITION BY merchant_id, breakdown)
+"""
+
+DAILY_SALES_SERIES_SQL = f"""
+WITH m AS (
+  SELECT DISTINCT people_id_conciliation AS merchant_id FROM transaction_splits
+  WHERE people_id_conciliation IS NOT NULL AND seller_principal = 'S' AND {_P}
+), d AS (
+  SELECT people_id_conciliation AS merchant_id, CAST(created_at_gmt_minus_3 AS DATE) AS day,
+         sum(coalesce(amount, 0)) AS amount
+  FROM transaction_splits WHERE {_APPROVED} AND {_P} GROUP BY ALL
+), cal AS (
+  SELECT CAST(g AS DATE) AS day
+  FROM generate_series(TIMESTAMP '2024-03-01', TIMESTAMP '2024-03-31', INTERVAL 1 DAY) t(g)
+)
+SELECT m.merchant_id, cal.day, coalesce(d.amount, 0) AS amount
+FROM m CROSS JOIN cal LEFT JOIN d ON d.merchant_id = m.merchant_id AND d.day = cal.day
+"""
+
+DAILY_APPROVED_SALES_SQL = f"""
+SELECT people_id_conciliation AS merchant_id, CAST(created_at_gmt_minus_3 AS DATE) AS day,
+       count(*) AS transactions, sum(coalesce(amount, 0)) AS amount
+FROM transaction_splits WHERE {_APPROVED} GROUP BY ALL
+"""
+
+MONTHLY_SALES_SERIES_FILLED_SQL = f"""
+WITH mo AS (
+  SELECT people_id_conciliation AS merchant_id, {_MONTH} AS month,
+         count(*) AS transactions, sum(coalesce(amount, 0)) AS amount
+  FROM transaction_splits WHERE {_APPROVED} GROUP BY ALL
+), span AS (SELECT merchant_id, min(month) AS lo, max(month) AS hi FROM mo GROUP BY 1),
+cal AS (
+  SELECT merchant_id, CAST(unnest(generate_series(CAST(lo AS TIMESTAMP), CAST(hi AS TIMESTAMP),
+         INTERVAL 1 MONTH)) AS DATE) AS month FROM span
+)
+SELECT cal.merchant_id, cal.month, coalesce(mo.transactions, 0) AS transactions,
+       coalesce(mo.amount, 0) AS amount
+FROM cal LEFT JOIN mo USING (merchant_id, month)
+"""
+
+CHANNEL_MIX_MONTHLY_SQL = f"""
+WITH a AS (
+  SELECT people_id_conciliation AS merchant_id, {_MONTH} AS month,
+         sum(coalesce(amount, 0)) AS approved_amount,
+         coalesce(sum(coalesce(amount, 0)) FILTER (WHERE entry_mode IS DISTINCT FROM 'outros'), 0)
+           AS platform_amount
+  FROM transaction_splits WHERE {_APPROVED} GROUP BY ALL
+)
+SELECT merchant_id, month, approved_amount, platform_amount,
+       approved_amount - platform_amount AS other_amount,
+       CASE WHEN approved_amount = 0 THEN NULL
+            ELSE 100.0 * CAST(platform_amount AS DOUBLE) / CAST(approved_amount AS DOUBLE) END
+         AS platform_pct
+FROM a
+"""
+
+PAYMENT_METHOD_SHARE_MONTHLY_SQL = f"""
+WITH a AS (
+  SELECT people_id_conciliation AS merchant_id, {_MONTH} AS month, {_METHOD} AS method,
+         sum(coalesce(amount, 0)) AS amount
+  FROM transaction_splits WHERE {_APPROVED} AND product_capture IS NOT NULL GROUP BY ALL
+)
+SELECT merchant_id, month, method, amount,
+       CASE WHEN sum(amount) OVER w = 0 THEN NULL
+            ELSE 100.0 * CAST(amount AS DOUBLE) / CAST(sum(amount) OVER w AS DOUBLE) END AS share_pct
+FROM a WINDOW w AS (PARTITION BY merchant_id, month)
+"""
+
+PAYMENT_METHOD_CLASSES_SQL = f"""
+SELECT product_capture, {_METHOD} AS method_class, count(*) AS rows
+FROM transaction_splits GROUP BY ALL
+"""
+
+MERCHANT_MONTHLY_SALES_HISTORY_SQL = f"""
+WITH s AS (
+  SELECT people_id_conciliation AS merchant_id, {_MONTH} AS month,
+         count(*) FILTER (WHERE status = 'Aprovada') AS transaction_count,
+         coalesce(sum(coalesce(amount, 0)) FILTER (WHERE status = 'Aprovada'), 0) AS approved_amount,
+         coalesce(sum(coalesce(amount, 0)) FILTER (
+           WHERE status = 'Aprovada' AND entry_mode IS DISTINCT FROM 'outros'), 0) AS platform_amount
+  FROM transaction_splits WHERE {_MAIN} GROUP BY ALL
+), o AS (
+  SELECT people_id_conciliation AS merchant_id, {_MONTH} AS month, count(*) AS order_count
+  FROM merchant_orders
+  WHERE people_id_conciliation IS NOT NULL AND created_at_gmt_minus_3 IS NOT NULL GROUP BY ALL
+)
+SELECT s.merchant_id, s.month, coalesce(o.order_count, 0) AS order_count, transaction_count,
+       approved_amount, platform_amount, approved_amount - platform_amount AS other_amount,
+       CASE WHEN transaction_count = 0 THEN 0.0
+            ELSE CAST(approved_amount AS DOUBLE) / transaction_count END AS average_ticket
+FROM s LEFT JOIN o USING (merchant_id, month)
+"""
+
+SALES_PERIOD_COMPARISON_SQL = f"""
+WITH a AS (
+  SELECT people_id_conciliation AS merchant_id, coalesce(amount, 0) AS amount,
+         {_P} AS cur,
+         created_at_gmt_minus_3 >= TIMESTAMP '2024-02-01' AND created_at_gmt_minus_3 < TIMESTAMP '2024-03-01' AS prev
+  FROM transaction_splits WHERE {_APPROVED}
+), g AS (
+  SELECT merchant_id,
+         count(*) FILTER (WHERE cur) AS transactions,
+         coalesce(sum(amount) FILTER (WHERE cur), 0) AS amount,
+         count(*) FILTER (WHERE prev) AS prior_transactions,
+         coalesce(sum(amount) FILTER (WHERE prev), 0) AS prior_amount
+  FROM a WHERE cur OR prev GROUP BY 1
+)
+SELECT *, CASE WHEN prior_amount = 0 THEN NULL
+               ELSE 100.0 * CAST(amount - prior_amount AS DOUBLE) / CAST(prior_amount AS DOUBLE) END
+          AS change_pct
+FROM g
+"""
+
+SALES_YEAR_OVER_YEAR_SQL = f"""
+WITH a AS (
+  SELECT people_id_conciliation AS merchant_id, month(created_at_gmt_minus_3) AS moy,
+         year(created_at_gmt_minus_3) AS y, coalesce(amount, 0) AS amount
+  FROM transaction_splits WHERE {_APPROVED} AND year(created_at_gmt_minus_3) IN (2023, 2024)
+), g AS (
+  SELECT merchant_id, make_date(2024, moy, 1) AS month,
+         coalesce(sum(amount) FILTER (WHERE y = 2024), 0) AS amount,
+         coalesce(sum(amount) FILTER (WHERE y = 2023), 0) AS prior_amount
+  FROM a GROUP BY ALL
+)
+SELECT *, CASE WHEN prior_amount = 0 THEN NULL
+               ELSE 100.0 * CAST(amount - prior_amount AS DOUBLE) / CAST(prior_amount AS DOUBLE) END
+          AS growth_pct
+FROM g
+"""
+
+TICKET_SIZE_HISTOGRAM_SQL = f"""
+WITH a AS (
+  SELECT people_id_conciliation AS merchant_id, coalesce(amount, 0) AS amount
+  FROM transaction_splits WHERE {_APPROVED}
+)
+SELECT merchant_id,
+       CASE WHEN amount < 0 THEN 'lt_0' WHEN amount < 50 THEN '0_50' WHEN amount < 100 THEN '50_100'
+            WHEN amount < 250 THEN '100_250' WHEN amount < 500 THEN '250_500'
+            WHEN amount < 1000 THEN '500_1000' ELSE 'ge_1000' END AS band,
+       count(*) AS transactions, sum(amount) AS amount
+FROM a GROUP BY ALL
+"""
+
+HOURLY_WEEKDAY_SALES_PROFILE_SQL = f"""
+SELECT people_id_conciliation AS merchant_id, CAST(isodow(created_at_gmt_minus_3) AS INTEGER) AS weekday,
+       CAST(hour(created_at_gmt_minus_3) AS INTEGER) AS hour,
+       count(*) AS transactions, sum(coalesce(amount, 0)) AS amount
+FROM transaction_splits WHERE {_APPROVED} GROUP BY ALL
+"""
+
+INSTALLMENT_MIX_MONTHLY_SQL = f"""
+SELECT people_id_conciliation AS merchant_id, {_MONTH} AS month,
+       CAST(regexp_extract(product_capture, '^Crédito ([0-9]+)x$', 1) AS INTEGER) AS instalments,
+       count(*) AS transactions, sum(coalesce(amount, 0)) AS amount
+FROM transaction_splits
+WHERE {_APPROVED} AND regexp_full_match(product_capture, 'Crédito [0-9]+x')
+GROUP BY ALL
+"""
+
+REFUND_CHARGEBACK_RATES_SQL = f"""
+WITH g AS (
+  SELECT people_id_conciliation AS merchant_id, {_MONTH} AS month,
+         coalesce(sum(coalesce(amount, 0)) FILTER (WHERE status = 'Aprovada'), 0) AS approved_amount,
+         coalesce(sum(coalesce(amount, 0)) FILTER (WHERE status = 'Estornada'), 0) AS refunded_amount,
+         coalesce(sum(coalesce(amount, 0)) FILTER (WHERE status = 'Chargeback'), 0) AS chargeback_amount,
+         count(*) FILTER (WHERE status = 'Chargeback') AS chargeback_count
+  FROM transaction_splits WHERE {_MAIN} GROUP BY ALL
+)
+SELECT *,
+  CASE WHEN approved_amount = 0 THEN NULL
+       ELSE CAST(refunded_amount AS DOUBLE) / CAST(approved_amount AS DOUBLE) END AS refund_rate,
+  CASE WHEN approved_amount = 0 THEN NULL
+       ELSE CAST(chargeback_amount AS DOUBLE) / CAST(approved_amount AS DOUBLE) END AS chargeback_rate
+FROM g
+"""
+
+TPV_MONTHLY_SQL = f"""
+SELECT people_id_conciliation AS merchant_id, {_MONTH} AS month, count(*) AS payments,
+       sum(coalesce(amount, 0)) AS tpv
+FROM transaction_splits WHERE {_MAIN} GROUP BY ALL
+"""
+
+TPV_MONTHLY_APPROVED_SQL = f"""
+SELECT people_id_conciliation AS merchant_id, {_MONTH} AS month, count(*) AS payments,
+       sum(coalesce(amount, 0)) AS tpv
+FROM transaction_splits WHERE {_APPROVED} GROUP BY ALL
+"""
+
+MERCHANT_ACTIVITY_STATUS_SQL = """
+WITH m AS (
+  SELECT people_id_conciliation AS merchant_id FROM transaction_splits
+  WHERE seller_principal = 'S' AND people_id_conciliation IS NOT NULL
+  UNION SELECT people_id FROM merchant_profiles
+), a AS (
+  SELECT people_id_conciliation AS merchant_id, min(created_at_gmt_minus_3) AS first_sale,
+         max(created_at_gmt_minus_3) AS last_sale
+  FROM transaction_splits
+  WHERE seller_principal = 'S' AND status = 'Aprovada' AND people_id_conciliation IS NOT NULL
+    AND created_at_gmt_minus_3 IS NOT NULL
+  GROUP BY 1
+)
+SELECT m.merchant_id, a.first_sale, a.last_sale,
+       coalesce(a.last_sale >= TIMESTAMP '2024-12-02 00:00:00', false) AS active,
+       EXISTS (SELECT 1 FROM merchant_profiles p WHERE p.people_id = m.merchant_id) AS has_profile
+FROM m LEFT JOIN a USING (merchant_id)
+"""
+
+MERCHANT_SALES_LEADERBOARD_SQL = f"""
+WITH g AS (
+  SELECT people_id_conciliation AS merchant_id, count(*) AS transactions,
+         sum(coalesce(amount, 0)) AS amount
+  FROM transaction_splits WHERE {_APPROVED} AND {_P} GROUP BY 1
+), r AS (
+  SELECT CAST(row_number() OVER (ORDER BY amount DESC, merchant_id ASC) AS INTEGER) AS rank, *,
+         100.0 * CAST(amount AS DOUBLE) / CAST(sum(amount) OVER () AS DOUBLE) AS share_pct
+  FROM g
+)
+SELECT rank, merchant_id, transactions, amount, share_pct FROM r WHERE rank <= 100
+"""
+
+ORDER_PAYMENT_RECONCILIATION_DAILY_SQL = f"""
+WITH o AS (
+  SELECT people_id_conciliation AS merchant_id, CAST(created_at_gmt_minus_3 AS DATE) AS day,
+         count(*) AS orders, sum(coalesce(total_amount, 0)) AS gmv
+  FROM merchant_orders
+  WHERE people_id_conciliation IS NOT NULL AND created_at_gmt_minus_3 IS NOT NULL GROUP BY ALL
+), p AS (
+  SELECT people_id_conciliation AS merchant_id, CAST(created_at_gmt_minus_3 AS DATE) AS day,
+         count(*) AS payments, sum(coalesce(amount, 0)) AS approved_amount
+  FROM transaction_splits WHERE {_APPROVED} GROUP BY ALL
+)
+SELECT merchant_id, day, coalesce(orders, 0) AS orders, coalesce(gmv, 0) AS gmv,
+       coalesce(payments, 0) AS payments, coalesce(approved_amount, 0) AS approved_amount,
+       coalesce(gmv, 0) - coalesce(approved_amount, 0) AS gap
+FROM o FULL OUTER JOIN p USING (merchant_id, day)
+"""
+
+MERCHANT_ANNUAL_STATEMENT_SQL = f"""
+WITH t AS (
+  SELECT people_id_conciliation AS merchant_id,
+         count(*) FILTER (WHERE status = 'Aprovada') AS approved_count,
+         coalesce(sum(coalesce(amount, 0)) FILTER (WHERE status = 'Aprovada'), 0) AS approved_amount,
+         coalesce(sum(coalesce(amount, 0)) FILTER (WHERE status = 'Estornada'), 0) AS refunded_amount,
+         coalesce(sum(coalesce(amount, 0)) FILTER (WHERE status = 'Chargeback'), 0) AS chargeback_amount
+  FROM transaction_splits
+  WHERE {_MAIN} AND created_at_gmt_minus_3 >= TIMESTAMP '2024-01-01'
+    AND created_at_gmt_minus_3 < TIMESTAMP '2025-01-01'
+  GROUP BY 1
+), o AS (
+  SELECT people_id_conciliation AS merchant_id, count(*) AS orders,
+         sum(coalesce(total_amount, 0)) AS gmv,
+         coalesce(sum(coalesce(value, 0)) FILTER (WHERE status = 'PGCON'), 0) AS completed_value,
+         coalesce(sum(coalesce(total_split, 0)) FILTER (WHERE status IN ('PGCON', 'PGPAG')), 0)
+           AS payout_total
+  FROM merchant_orders
+  WHERE people_id_conciliation IS NOT NULL AND created_at_gmt_minus_3 >= TIMESTAMP '2024-01-01'
+    AND created_at_gmt_minus_3 < TIMESTAMP '2025-01-01'
+  GROUP BY 1
+)
+SELECT merchant_id, coalesce(approved_count, 0) AS approved_count,
+       coalesce(approved_amount, 0) AS approved_amount, coalesce(refunded_amount, 0) AS refunded_amount,
+       coalesce(chargeback_amount, 0) AS chargeback_amount, coalesce(orders, 0) AS orders,
+       coalesce(gmv, 0) AS gmv, coalesce(completed_value, 0) AS completed_value,
+       coalesce(payout_total, 0) AS payout_total
+FROM t FULL OUTER JOIN o USING (merchant_id)
+"""
+
+SCAN_MAIN_SELLER_TRANSACTIONS_SQL = f"""
+SELECT * FROM transaction_splits
+WHERE people_id_conciliation IS NOT NULL AND seller_principal = 'S' AND {_P}
+"""
+
+APPROVED_TRANSACTIONS_SQL = """
+SELECT * FROM transaction_splits WHERE status = 'Aprovada' AND seller_principal = 'S'
+"""
+
+CUSTOMER_SEARCH_SQL = """
+SELECT * FROM transaction_splits
+WHERE seller_principal = 'S' AND regexp_matches(product_name, 'joã', 'i')
+"""
+
+TRANSACTIONS_CLEANED_SQL = """
+SELECT transaction_id, people_id_conciliation AS merchant_id, created_at_gmt_minus_3 AS created_at,
+       seller_principal, status, coalesce(amount, 0) AS amount, entry_mode,
+       product_capture AS capture_method, product_name AS customer_name, customer_document
+FROM transaction_splits
+"""
+
+TRANSACTION_LIST_ALL_PAGES_SQL = f"""
+WITH r AS (
+  SELECT people_id_conciliation AS merchant_id,
+         row_number() OVER (PARTITION BY people_id_conciliation
+           ORDER BY created_at_gmt_minus_3 DESC, transaction_id ASC, amount, status, entry_mode,
+                    product_capture, product_name, customer_document) AS position,
+         transaction_id, created_at_gmt_minus_3 AS created_at, status, amount
+  FROM transaction_splits
+  WHERE people_id_conciliation IS NOT NULL AND seller_principal = 'S' AND {_P}
+)
+SELECT merchant_id, position, (position - 1) // 5 AS page, transaction_id, created_at, status, amount
+FROM r
+"""
+
+_BRL = "'R$ ' || translate(format('{{:,.2f}}', {x}), ',.', '.,')"
+_CUSTOMER = (
+    "CASE WHEN nullif(upper(regexp_replace(product_name, '^\\s+|\\s+$', '', 'g')), '') IS NULL "
+    "OR upper(regexp_replace(product_name, '^\\s+|\\s+$', '', 'g')) = 'NONE' "
+    "THEN 'VENDA SEM PEDIDO' ELSE upper(regexp_replace(product_name, '^\\s+|\\s+$', '', 'g')) END"
+)
+_STATEMENT_FIELDS = f"""
+       strftime(created_at_gmt_minus_3, '%d/%m/%Y') AS date_text,
+       strftime(created_at_gmt_minus_3, '%H:%M:%S') AS time_text,
+       coalesce(CAST(transaction_id AS VARCHAR), 'N/A') AS transaction_id,
+       coalesce(upper(status), 'N/A') AS status_text,
+       {_CUSTOMER} AS customer_text,
+       coalesce(customer_document, '') AS document_text,
+       coalesce(product_capture, 'N/A') AS method_text,
+       {_BRL.format(x='coalesce(amount, 0)')} AS amount_text"""
+
+TRANSACTION_STATEMENT_SQL = f"""
+SELECT people_id_conciliation AS merchant_id, {_STATEMENT_FIELDS}
+FROM transaction_splits
+WHERE people_id_conciliation IS NOT NULL AND seller_principal = 'S' AND {_P}
+"""
+
+TRANSACTION_LIST_PAGE_SQL = f"""
+WITH m AS (
+  SELECT *, people_id_conciliation AS merchant_id,
+         row_number() OVER (PARTITION BY people_id_conciliation
+           ORDER BY created_at_gmt_minus_3 DESC, transaction_id ASC, amount, status, entry_mode,
+                    product_capture, product_name, customer_document) AS rn,
+         count(*) OVER (PARTITION BY people_id_conciliation) AS match_count
+  FROM transaction_splits
+  WHERE people_id_conciliation IS NOT NULL AND seller_principal = 'S' AND {_P}
+    AND regexp_matches(product_name, 'joã', 'i')
+), p AS (
+  SELECT *, greatest(1, CAST(ceil(match_count / 5.0) AS BIGINT)) AS page_count FROM m
+), q AS (
+  SELECT *, CAST(CASE WHEN page_count > 1 THEN 1 ELSE 0 END AS INTEGER) AS page FROM p
+)
+SELECT merchant_id, page, CAST(rn - page * 5 AS INTEGER) AS position, match_count, page_count,
+       {_STATEMENT_FIELDS}
+FROM q WHERE rn > page * 5 AND rn <= (page + 1) * 5
+"""
+
+SALES_SUMMARY_TEXT_SQL = f"""
+WITH s AS ({SALES_SUMMARY_REPORT_SQL})
+SELECT merchant_id,
+       replace(format('{{:,}}', order_count), ',', '.') AS order_count_text,
+       replace(format('{{:,}}', transaction_count), ',', '.') AS transaction_count_text,
+       {_BRL.format(x='approved_amount')} AS approved_text,
+       {_BRL.format(x='platform_amount')} AS platform_text,
+       {_BRL.format(x='other_amount')} AS other_text,
+       {_BRL.format(x='average_ticket')} AS average_ticket_text
+FROM s
+"""

@@ -92,3 +92,190 @@ def kpi_scorecard_yearly_targets(spark, tables_dir) -> DataFrame:
 def kpi_attainment_alerts(spark, tables_dir, calendar: ReportCalendar = CLOSE_2024) -> DataFrame:
     """KPI merchants that missed 80% of a monthly GMV or TPV target in the alert month."""
     return kpi.attainment_alerts(kpi_scorecard_report(spark, tables_dir), calendar.alert_month)
+
+
+# Reference SQL (DuckDB dialect, over the raw views under their warehouse names) stating
+# what each report returns for the 2024 close calendar; the tests compare the plans with it.
+
+_TARGET_ENTRIES = """
+k AS (SELECT people_id, kpi_control, kpis[1] AS k1 FROM merchant_profiles),
+lists AS (
+  SELECT people_id, kpi_control, 'GMV' AS metric, k1.GMV AS maps FROM k
+  UNION ALL SELECT people_id, kpi_control, 'TPV', k1.TPV FROM k
+),
+maps AS (
+  SELECT people_id, kpi_control, metric, maps, unnest(generate_series(1, len(maps))) AS li
+  FROM lists WHERE maps IS NOT NULL
+),
+ent AS (
+  SELECT people_id, kpi_control, metric, li, map_entries(maps[li]) AS es,
+         unnest(generate_series(1, len(map_entries(maps[li])))) AS kj
+  FROM maps WHERE maps[li] IS NOT NULL
+),
+e AS (
+  SELECT people_id AS merchant_id, kpi_control, metric, li, kj, es[kj].key AS k, es[kj].value AS v,
+         CASE WHEN regexp_full_match(es[kj].key, '(0?[1-9]|1[0-2])/[0-9]{4}')
+              THEN make_date(CAST(split_part(es[kj].key, '/', 2) AS INTEGER),
+                             CAST(split_part(es[kj].key, '/', 1) AS INTEGER), 1) END AS month
+  FROM ent
+),
+targets AS (
+  SELECT merchant_id, metric, month, arg_max(v, li * 1000000 + kj) AS target
+  FROM e WHERE kpi_control = 'S' AND month IS NOT NULL AND v IS NOT NULL GROUP BY ALL
+)"""
+
+MERCHANT_TARGETS_TABLE_SQL = f"""
+WITH {_TARGET_ENTRIES}
+SELECT * FROM targets
+"""
+
+TARGET_ENTRY_AUDIT_SQL = f"""
+WITH {_TARGET_ENTRIES},
+f AS (
+  SELECT merchant_id, month IS NULL AS bad, month IS NOT NULL AND v IS NULL AS nul,
+         month IS NOT NULL AND v IS NOT NULL AND EXISTS (
+           SELECT 1 FROM e e2 WHERE e2.merchant_id = e.merchant_id AND e2.metric = e.metric
+             AND e2.month = e.month AND e2.v IS NOT NULL
+             AND (e2.li > e.li OR (e2.li = e.li AND e2.kj > e.kj))) AS over
+  FROM e
+), c AS (
+  SELECT merchant_id, count(*) AS entries, count(*) FILTER (WHERE bad) AS bad_key,
+         count(*) FILTER (WHERE nul) AS null_target, count(*) FILTER (WHERE over) AS overridden
+  FROM f GROUP BY 1
+)
+SELECT p.people_id AS merchant_id, coalesce(p.kpi_control = 'S', false) AS kpi_enabled,
+       coalesce(entries, 0) AS entries, coalesce(bad_key, 0) AS bad_key,
+       coalesce(null_target, 0) AS null_target, coalesce(overridden, 0) AS overridden,
+       coalesce(entries, 0) - coalesce(bad_key, 0) - coalesce(null_target, 0) - coalesce(overridden, 0)
+         AS used
+FROM merchant_profiles p LEFT JOIN c ON c.merchant_id = p.people_id
+"""
+
+CUMULATIVE_TARGETS_YEARLY_RESET_SQL = f"""
+WITH {_TARGET_ENTRIES}
+SELECT *, sum(target) OVER (PARTITION BY merchant_id, metric, year(month) ORDER BY month
+                            ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS cum_target
+FROM targets
+"""
+
+TARGET_MONTH_MENU_SQL = f"""
+WITH {_TARGET_ENTRIES},
+g AS (
+  SELECT merchant_id, month,
+         CAST(row_number() OVER (PARTITION BY merchant_id ORDER BY month DESC) AS INTEGER) AS position,
+         bool_or(month = DATE '2024-12-01') OVER (PARTITION BY merchant_id) AS has_current
+  FROM targets WHERE metric = 'GMV'
+)
+SELECT merchant_id, month, position,
+       CASE WHEN has_current THEN month = DATE '2024-12-01' ELSE position = 1 END AS is_default
+FROM g
+"""
+
+_MONTHLY = """
+o AS (
+  SELECT people_id_conciliation AS merchant_id, CAST(date_trunc('month', created_at_gmt_minus_3) AS DATE) AS month,
+         count(*) FILTER (WHERE {ob}) AS gmv_orders,
+         coalesce(sum(coalesce(total_amount, 0)) FILTER (WHERE {ob}), 0) AS gmv_actual,
+         count(*) AS gate_orders
+  FROM merchant_orders
+  WHERE people_id_conciliation IS NOT NULL AND created_at_gmt_minus_3 IS NOT NULL GROUP BY ALL
+),
+t AS (
+  SELECT people_id_conciliation AS merchant_id, CAST(date_trunc('month', created_at_gmt_minus_3) AS DATE) AS month,
+         count(*) FILTER (WHERE {pb}) AS tpv_count,
+         coalesce(sum(coalesce(amount, 0)) FILTER (WHERE {pb}), 0) AS tpv_actual,
+         count(*) AS gate_payments
+  FROM transaction_splits
+  WHERE seller_principal = 'S' AND people_id_conciliation IS NOT NULL AND created_at_gmt_minus_3 IS NOT NULL
+  GROUP BY ALL
+),
+g AS (
+  SELECT merchant_id, month, max(target) FILTER (WHERE metric = 'GMV') AS gmv_target,
+         max(target) FILTER (WHERE metric = 'TPV') AS tpv_target
+  FROM targets GROUP BY ALL
+),
+keys AS (SELECT merchant_id, month FROM o UNION SELECT merchant_id, month FROM t
+         UNION SELECT merchant_id, month FROM g),
+monthly AS (
+  SELECT keys.merchant_id, keys.month,
+         coalesce(o.gmv_orders, 0) AS gmv_orders, coalesce(o.gmv_actual, 0) AS gmv_actual,
+         g.gmv_target, coalesce(t.tpv_count, 0) AS tpv_count, coalesce(t.tpv_actual, 0) AS tpv_actual,
+         g.tpv_target, coalesce(o.gate_orders, 0) AS gate_orders, coalesce(t.gate_payments, 0) AS gate_payments
+  FROM keys LEFT JOIN o USING (merchant_id, month) LEFT JOIN t USING (merchant_id, month)
+  LEFT JOIN g USING (merchant_id, month)
+)"""
+
+_ALL = _MONTHLY.format(ob="true", pb="true")
+
+MONTHLY_ACTUALS_VS_TARGETS_SQL = f"""
+WITH {_TARGET_ENTRIES}, {_ALL}
+SELECT merchant_id, month, gmv_orders, gmv_actual, coalesce(gmv_target, 0) AS gmv_target,
+       tpv_count, tpv_actual, coalesce(tpv_target, 0) AS tpv_target
+FROM monthly
+"""
+
+_YTD_WINDOWS = """
+  WINDOW ytd AS (PARTITION BY merchant_id, year(month) ORDER BY month
+                 ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW),
+         cum AS (PARTITION BY merchant_id{cum_year} ORDER BY month
+                 ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW),
+         yr AS (PARTITION BY merchant_id, year(month))"""
+
+MONTHLY_YTD_ACTUALS_SQL = f"""
+WITH {_TARGET_ENTRIES}, {_ALL}
+SELECT merchant_id, month, sum(gmv_orders) OVER ytd AS gmv_ytd_orders,
+       sum(gmv_actual) OVER ytd AS gmv_ytd_actual,
+       sum(coalesce(gmv_target, 0)) OVER cum AS gmv_cum_target,
+       sum(tpv_count) OVER ytd AS tpv_ytd_count, sum(tpv_actual) OVER ytd AS tpv_ytd_actual,
+       sum(coalesce(tpv_target, 0)) OVER cum AS tpv_cum_target
+FROM monthly
+{_YTD_WINDOWS.format(cum_year="")}
+"""
+
+
+def _scorecard_sql(ob: str = "true", pb: str = "true", cum_year: str = "") -> str:
+    return f"""
+WITH {_TARGET_ENTRIES}, {_MONTHLY.format(ob=ob, pb=pb)},
+w AS (
+  SELECT *, sum(gmv_orders) OVER ytd AS gmv_ytd_orders, sum(gmv_actual) OVER ytd AS gmv_ytd_actual,
+         sum(coalesce(gmv_target, 0)) OVER cum AS gmv_ytd_target,
+         sum(tpv_count) OVER ytd AS tpv_ytd_count, sum(tpv_actual) OVER ytd AS tpv_ytd_actual,
+         sum(coalesce(tpv_target, 0)) OVER cum AS tpv_ytd_target,
+         sum(gate_orders) OVER yr > 0 AND sum(gate_payments) OVER yr > 0 AS active_year
+  FROM monthly
+  WHERE merchant_id IN (SELECT people_id FROM merchant_profiles WHERE kpi_control = 'S')
+  {_YTD_WINDOWS.format(cum_year=cum_year)}
+)
+SELECT merchant_id, month,
+  gmv_orders AS gmv_month_orders, coalesce(gmv_target, 0) AS gmv_month_target,
+  gmv_actual AS gmv_month_actual,
+  CASE WHEN coalesce(gmv_target, 0) > 0 THEN 100.0 * CAST(gmv_actual AS DOUBLE) / gmv_target ELSE 0.0 END
+    AS gmv_month_attainment,
+  gmv_ytd_orders, gmv_ytd_target, gmv_ytd_actual,
+  CASE WHEN gmv_ytd_target > 0 THEN 100.0 * CAST(gmv_ytd_actual AS DOUBLE) / gmv_ytd_target ELSE 0.0 END
+    AS gmv_ytd_attainment,
+  tpv_count AS tpv_month_count, coalesce(tpv_target, 0) AS tpv_month_target,
+  tpv_actual AS tpv_month_actual,
+  CASE WHEN coalesce(tpv_target, 0) > 0 THEN 100.0 * CAST(tpv_actual AS DOUBLE) / tpv_target ELSE 0.0 END
+    AS tpv_month_attainment,
+  tpv_ytd_count, tpv_ytd_target, tpv_ytd_actual,
+  CASE WHEN tpv_ytd_target > 0 THEN 100.0 * CAST(tpv_ytd_actual AS DOUBLE) / tpv_ytd_target ELSE 0.0 END
+    AS tpv_ytd_attainment
+FROM w WHERE gmv_target IS NOT NULL AND active_year
+"""
+
+
+KPI_SCORECARD_REPORT_SQL = _scorecard_sql()
+KPI_SCORECARD_COMPLETED_BASIS_SQL = _scorecard_sql(ob="status = 'PGCON'", pb="status = 'Aprovada'")
+KPI_SCORECARD_YEARLY_TARGETS_SQL = _scorecard_sql(cum_year=", year(month)")
+
+KPI_ATTAINMENT_ALERTS_SQL = f"""
+WITH s AS ({KPI_SCORECARD_REPORT_SQL})
+SELECT merchant_id, gmv_month_attainment, tpv_month_attainment,
+       gmv_month_target > 0 AND gmv_month_attainment < 80 AS gmv_missed,
+       tpv_month_target > 0 AND tpv_month_attainment < 80 AS tpv_missed
+FROM s
+WHERE month = DATE '2024-11-01'
+  AND ((gmv_month_target > 0 AND gmv_month_attainment < 80)
+    OR (tpv_month_target > 0 AND tpv_month_attainment < 80))
+"""
