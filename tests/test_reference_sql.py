@@ -3,7 +3,7 @@
 import pytest
 
 from tests.compare import assert_matches_sql
-from tillsight.plans import orders, sales, targets
+from tillsight.plans import customers, orders, sales, targets
 
 CASES = {
     "sales_summary_report": (sales.sales_summary_report, sales.SALES_SUMMARY_REPORT_SQL),
@@ -112,6 +112,16 @@ CASES = {
         targets.KPI_SCORECARD_YEARLY_TARGETS_SQL,
     ),
     "kpi_attainment_alerts": (targets.kpi_attainment_alerts, targets.KPI_ATTAINMENT_ALERTS_SQL),
+    "customer_retention_monthly": (
+        customers.customer_retention_monthly,
+        customers.CUSTOMER_RETENTION_MONTHLY_SQL,
+    ),
+    "top_customers_per_merchant": (
+        customers.top_customers_per_merchant,
+        customers.TOP_CUSTOMERS_PER_MERCHANT_SQL,
+    ),
+    "raw_view_validation": (customers.raw_view_validation, customers.RAW_VIEW_VALIDATION_SQL),
+    "duplicate_rows_report": (customers.duplicate_rows_report, customers.DUPLICATE_ROWS_REPORT_SQL),
 }
 
 
