@@ -9,21 +9,22 @@ Components are found with label propagation on DataFrames. Each vertex starts wi
 id as label; every round takes the minimum label over its neighbours, then jumps each label
 to its label's label (pointer jumping), which shortens chains so the number of rounds grows
 with the logarithm of the component diameter rather than the diameter. Each round's labels
-are checkpointed to the session's checkpoint folder, which keeps the plan short and lets a
-lost executor recompute from the last round only. The loop ends when no label changes.
+are written once to the shared checkpoint folder and read back, which keeps the plan short
+and lets a lost executor recompute from the last round only. The loop ends when no label
+changes.
+
+Names are composed to NFC with ICU's normaliser, which Spark ships, called through
+``reflect`` so the work stays in the JVM.
 """
 
 from __future__ import annotations
 
-import unicodedata
-
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tillsight.functions.expressions import NO_CUSTOMER_LABEL
-from tillsight.operators.ranking import ensure_checkpoint_dir
+from tillsight.operators.materialize import materialize, work_folder
 from tillsight.operators.sales import approved_rows
 
 _SEP = "\u001f"
@@ -31,10 +32,12 @@ _SEP = "\u001f"
 _ROUND_LIMIT = 200
 
 
-@F.pandas_udf(T.StringType())
-def nfc(names: pd.Series) -> pd.Series:
-    """Unicode NFC composition of each string (null stays null)."""
-    return names.map(lambda s: unicodedata.normalize("NFC", s) if isinstance(s, str) else s)
+def nfc(col: Column) -> Column:
+    """Unicode NFC composition of a string column (null stays null)."""
+    composed = F.call_function(
+        "reflect", F.lit("com.ibm.icu.text.Normalizer"), F.lit("compose"), col, F.lit(False)
+    )
+    return F.when(col.isNotNull(), composed)
 
 
 def name_key(col: str = "customer_name") -> Column:
@@ -62,7 +65,7 @@ def keyed_combinations(transactions: DataFrame) -> DataFrame:
 
     Raw rows are first reduced to distinct (merchant, document, name) values with a partial
     aggregate, so the name normalisation runs once per combination rather than per payment.
-    The result is checkpointed because three branches of the job read it.
+    The result is written once because three branches of the job read it.
     """
     combos = approved_rows(transactions).groupBy(
         "merchant_id", "customer_document", "customer_name"
@@ -70,43 +73,45 @@ def keyed_combinations(transactions: DataFrame) -> DataFrame:
     keyed = combos.select(
         "merchant_id", document_key().alias("doc"), name_key().alias("name"), "rows"
     ).where(F.col("doc").isNotNull() | F.col("name").isNotNull())
-    return (
-        keyed.groupBy(
-            "merchant_id", _node("D", "doc").alias("doc_node"), _node("N", "name").alias("name_node")
-        )
-        .agg(F.sum("rows").alias("rows"))
-        .checkpoint(eager=True)
-    )
+    combined = keyed.groupBy(
+        "merchant_id", _node("D", "doc").alias("doc_node"), _node("N", "name").alias("name_node")
+    ).agg(F.sum("rows").alias("rows"))
+    return materialize(combined, work_folder(transactions.sparkSession, "identity_keys"))
 
 
 def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     """Component label (the smallest vertex id in it) for every vertex.
 
-    ``vertices`` has a ``node`` column; ``edges`` has ``src`` and ``dst``, undirected.
+    ``vertices`` has a ``node`` column; ``edges`` has ``src`` and ``dst``, undirected. Each
+    round is one pass: offer labels along edges, keep the minimum, jump to the label's label,
+    and flag vertices whose label changed; the round's table is written once and the next
+    round, and the convergence test, read it.
     """
-    spark = vertices.sparkSession
-    ensure_checkpoint_dir(spark)
+    folder = work_folder(vertices.sparkSession, "connected_components")
     reverse = edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))
-    both = edges.select("src", "dst").unionByName(reverse)
-    both = both.distinct().checkpoint(eager=True)
-    labels = vertices.select("node", F.col("node").alias("label")).distinct().checkpoint(eager=True)
-    for _ in range(_ROUND_LIMIT):
+    both = materialize(
+        edges.select("src", "dst").unionByName(reverse).distinct(), f"{folder}/edges"
+    )
+    labels = materialize(
+        vertices.select("node", F.col("node").alias("label")).distinct(), f"{folder}/round=0"
+    )
+    for round_no in range(1, _ROUND_LIMIT + 1):
         offered = both.join(labels.withColumnRenamed("node", "src"), "src").select(
-            F.col("dst").alias("node"), "label"
+            F.col("dst").alias("node"), "label", F.lit(None).cast(T.StringType()).alias("previous")
+        )
+        kept = labels.select("node", "label", F.col("label").alias("previous"))
+        propagated = kept.unionByName(offered).groupBy("node").agg(
+            F.min("label").alias("label"), F.max("previous").alias("previous")
         )
-        propagated = labels.unionByName(offered).groupBy("node").agg(F.min("label").alias("label"))
         parent = propagated.select(F.col("node").alias("label"), F.col("label").alias("grand"))
         jumped = propagated.join(parent, "label", "left").select(
-            "node", F.least(F.col("label"), F.coalesce("grand", "label")).alias("label")
-        )
-        jumped = jumped.checkpoint(eager=True)
-        changed = (
-            jumped.join(labels.withColumnRenamed("label", "previous"), "node")
-            .where(F.col("label") != F.col("previous"))
-            .limit(1)
-            .count()
+            "node",
+            F.least(F.col("label"), F.coalesce("grand", "label")).alias("label"),
+            "previous",
         )
-        labels = jumped
+        current = materialize(jumped, f"{folder}/round={round_no}")
+        changed = current.where(F.col("label") != F.col("previous")).limit(1).count()
+        labels = current.select("node", "label")
         if changed == 0:
             return labels
     raise RuntimeError("connected components did not converge")
@@ -114,7 +119,6 @@ def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
 
 def customer_identity_groups(transactions: DataFrame) -> DataFrame:
     """Per merchant: keyed approved rows, identities and rows in the largest identity."""
-    ensure_checkpoint_dir(transactions.sparkSession)
     rows = keyed_combinations(transactions)
     # One row per vertex with the number of payments anchored on it: a row is anchored on its
     # document when it has one, else on its name. Aggregating first keeps hot keys off joins.

@@ -10,37 +10,20 @@ it here:
 * :func:`number_rows` numbers *every* row. It sorts globally (range partitioning splits a
   large group over many tasks), counts each group's rows per sorted partition, turns those
   counts into per-partition offsets with a window over the small count table, and adds the
-  offset to each row's index inside its partition. The sorted, indexed rows are checkpointed
-  to the session's checkpoint folder first, so both branches read the same numbering and a
-  lost executor cannot make them disagree.
+  offset to each row's index inside its partition. The sorted, indexed rows are written once
+  to the shared checkpoint folder first, so both branches read the same numbering and a lost
+  executor cannot make them disagree.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-_INDEX_BITS = 33  # monotonically_increasing_id keeps the row index in its lower 33 bits
-
-
-def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """The shared checkpoint folder named by ``spark.checkpoint.dir``, registered with the context.
+from tillsight.operators.materialize import materialize, work_folder
 
-    Raises when the session names none: a machine-local fallback would not survive the loss of
-    an executor on a cluster.
-    """
-    sc = spark.sparkContext
-    current = sc.getCheckpointDir()
-    if current:
-        return current
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    if not configured:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder shared by the cluster"
-        )
-    sc.setCheckpointDir(configured)
-    return sc.getCheckpointDir() or configured
+_INDEX_BITS = 33  # monotonically_increasing_id keeps the row index in its lower 33 bits
 
 
 def top_rows_per_group(
@@ -59,10 +42,11 @@ def number_rows(
     ``order_cols`` should make the order total (add tie-breakers); rows that tie on every
     column are interchangeable, so their numbers may come in either order.
     """
-    spark = df.sparkSession
-    ensure_checkpoint_dir(spark)
     ordered = df.orderBy(*[F.col(g).asc_nulls_first() for g in group_cols], *order_cols)
-    indexed = ordered.withColumn("_row_id", F.monotonically_increasing_id()).checkpoint(eager=True)
+    indexed = materialize(
+        ordered.withColumn("_row_id", F.monotonically_increasing_id()),
+        work_folder(df.sparkSession, "number_rows"),
+    )
     indexed = indexed.withColumn("_part", F.shiftright("_row_id", _INDEX_BITS)).withColumn(
         "_index", F.col("_row_id").bitwiseAND(F.lit((1 << _INDEX_BITS) - 1))
     )

@@ -16,10 +16,10 @@ from pyspark.sql import functions as F
 from tillsight.functions.expressions import flag_enabled
 from tillsight.functions.periods import Period
 from tillsight.operators import kpi, orders, quality, sales, statements
+from tillsight.operators.materialize import shared_root
 from tillsight.operators.targets import flatten_targets, merge_targets
 from tillsight.plans.calendar import CLOSE_2024, ReportCalendar
 from tillsight.sources import Tables, load_tables
-from tillsight.streaming.io import shared_root
 
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:

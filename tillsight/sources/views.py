@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import os
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -148,15 +149,39 @@ def to_view_columns(df: DataFrame, view: str, extra: list[str] | None = None) ->
     return df.select(*cols, *[F.col(e) for e in (extra or [])])
 
 
-@dataclass(frozen=True)
 class Tables:
-    """Lazily read views of one warehouse snapshot, under standard column names."""
+    """Views of one warehouse snapshot under standard column names, read on first use.
+
+    A report that needs two views only resolves those two, so no other view's files are
+    listed or their footers read.
+    """
+
+    def __init__(self, spark: SparkSession, tables_dir: str):
+        self._spark = spark
+        self._dir = tables_dir
+
+    def _read(self, spec: ViewSpec) -> DataFrame:
+        return read_view(self._spark, view_path(self._dir, spec.view), spec.view)
+
+    @cached_property
+    def transactions(self) -> DataFrame:
+        return self._read(TRANSACTIONS)
+
+    @cached_property
+    def orders(self) -> DataFrame:
+        return self._read(ORDERS)
+
+    @cached_property
+    def order_lines(self) -> DataFrame:
+        return self._read(ORDER_LINES)
+
+    @cached_property
+    def professionals(self) -> DataFrame:
+        return self._read(PROFESSIONALS)
 
-    transactions: DataFrame
-    orders: DataFrame
-    order_lines: DataFrame
-    professionals: DataFrame
-    profiles: DataFrame
+    @cached_property
+    def profiles(self) -> DataFrame:
+        return self._read(PROFILES)
 
 
 def view_path(tables_dir: str, view: str) -> str:
@@ -164,15 +189,5 @@ def view_path(tables_dir: str, view: str) -> str:
 
 
 def load_tables(spark: SparkSession, tables_dir: str) -> Tables:
-    """Read every view of the snapshot stored under ``tables_dir`` (one Parquet dataset each)."""
-
-    def read(spec: ViewSpec) -> DataFrame:
-        return read_view(spark, view_path(tables_dir, spec.view), spec.view)
-
-    return Tables(
-        transactions=read(TRANSACTIONS),
-        orders=read(ORDERS),
-        order_lines=read(ORDER_LINES),
-        professionals=read(PROFESSIONALS),
-        profiles=read(PROFILES),
-    )
+    """The snapshot stored under ``tables_dir`` (one Parquet dataset per view)."""
+    return Tables(spark, tables_dir)

@@ -22,19 +22,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillsight.operators.materialize import shared_root
 from tillsight.sources.views import SPECS, conform
 
 
-def shared_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``; streams keep their state under it."""
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder shared by the cluster"
-        )
-    return root
-
-
 def _is_file(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` is a single file, asked of the path's own Hadoop file system."""
     jvm = spark.sparkContext._jvm
