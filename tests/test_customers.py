@@ -137,3 +137,16 @@ def test_identity_groups_link_transitively(spark):
     ).selectExpr("*", "TIMESTAMP_NTZ'2024-03-01 10:00:00' AS created_at")
     got = {r.merchant_id: tuple(r)[1:] for r in customer_identity_groups(df).collect()}
     assert got == {"m1": (4, 2, 3), "m2": (1, 1, 1)}
+
+
+def test_components_fall_back_to_assigned_ids_on_hash_collisions(spark, monkeypatch):
+    # Force every vertex onto one hash value: the ids must then come from the assigned path.
+    from pyspark.sql import functions as F
+
+    from tillsight.operators import identity
+
+    monkeypatch.setattr(identity.F, "xxhash64", lambda *cols: F.lit(7).cast("long"))
+    vertices = spark.createDataFrame([("a",), ("b",), ("c",), ("d",)], "node string")
+    edges = spark.createDataFrame([("a", "b"), ("c", "b")], "src string, dst string")
+    labels = {r.node: r.label for r in identity.connected_components(vertices, edges).collect()}
+    assert labels["a"] == labels["b"] == labels["c"] != labels["d"]

@@ -79,31 +79,59 @@ def keyed_combinations(transactions: DataFrame) -> DataFrame:
     return materialize(combined, work_folder(transactions.sparkSession, "identity_keys"))
 
 
-def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
-    """Component label (the smallest vertex id in it) for every vertex.
+def vertex_ids(vertices: DataFrame, folder: str) -> tuple[DataFrame, bool]:
+    """A unique ``bigint`` id for every vertex, and whether that id is the vertex's hash.
+
+    The 64-bit hash is used when it is injective on the actual vertex set, checked with one
+    aggregate; then edges map to ids without a join. On a collision every vertex instead gets
+    an id from ``monotonically_increasing_id``, written once so it stays fixed. Either way
+    the ids are exact, never a probabilistic stand-in.
+    """
+    distinct = vertices.select("node").distinct()
+    hashed = distinct.withColumn("id", F.xxhash64("node"))
+    check = hashed.agg(F.count("*").alias("n"), F.count_distinct("id").alias("ids")).first()
+    if check["n"] == check["ids"]:
+        return hashed, True
+    assigned = distinct.withColumn("id", F.monotonically_increasing_id())
+    return materialize(assigned, f"{folder}/ids"), False
 
-    ``vertices`` has a ``node`` column; ``edges`` has ``src`` and ``dst``, undirected. Each
-    round is one pass: offer labels along edges, keep the minimum, jump to the label's label,
-    and flag vertices whose label changed; the round's table is written once and the next
-    round, and the convergence test, read it.
+
+def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
+    """Component label of every vertex: the smallest vertex id in its component.
+
+    ``vertices`` has a ``node`` column; ``edges`` has ``src`` and ``dst``, undirected. Labels
+    propagate over unique 64-bit vertex ids (:func:`vertex_ids`), which keeps the joins and
+    minimum aggregates on fixed-width keys. A round offers labels along edges, keeps the
+    minimum, and jumps to the label's label as of the previous round; the round's table is
+    written once and read by the next round and by the convergence test. Returns ``node``
+    and ``label`` (a ``bigint``).
     """
     folder = work_folder(vertices.sparkSession, "connected_components")
-    reverse = edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))
+    ids, by_hash = vertex_ids(vertices, folder)
+    if by_hash:
+        pairs = edges.select(F.xxhash64("src").alias("s"), F.xxhash64("dst").alias("d"))
+    else:
+        src_ids = ids.select(F.col("node").alias("src"), F.col("id").alias("s"))
+        dst_ids = ids.select(F.col("node").alias("dst"), F.col("id").alias("d"))
+        pairs = edges.join(src_ids, "src").join(dst_ids, "dst")
     both = materialize(
-        edges.select("src", "dst").unionByName(reverse).distinct(), f"{folder}/edges"
+        pairs.select(F.col("s").alias("src"), F.col("d").alias("dst"))
+        .unionByName(pairs.select(F.col("d").alias("src"), F.col("s").alias("dst")))
+        .distinct(),
+        f"{folder}/edges",
     )
     labels = materialize(
-        vertices.select("node", F.col("node").alias("label")).distinct(), f"{folder}/round=0"
+        ids.select(F.col("id").alias("node"), F.col("id").alias("label")), f"{folder}/round=0"
     )
     for round_no in range(1, _ROUND_LIMIT + 1):
         offered = both.join(labels.withColumnRenamed("node", "src"), "src").select(
-            F.col("dst").alias("node"), "label", F.lit(None).cast(T.StringType()).alias("previous")
+            F.col("dst").alias("node"), "label", F.lit(None).cast(T.LongType()).alias("previous")
         )
         kept = labels.select("node", "label", F.col("label").alias("previous"))
         propagated = kept.unionByName(offered).groupBy("node").agg(
             F.min("label").alias("label"), F.max("previous").alias("previous")
         )
-        parent = propagated.select(F.col("node").alias("label"), F.col("label").alias("grand"))
+        parent = labels.select(F.col("node").alias("label"), F.col("label").alias("grand"))
         jumped = propagated.join(parent, "label", "left").select(
             "node",
             F.least(F.col("label"), F.coalesce("grand", "label")).alias("label"),
@@ -113,7 +141,7 @@ def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
         changed = current.where(F.col("label") != F.col("previous")).limit(1).count()
         labels = current.select("node", "label")
         if changed == 0:
-            return labels
+            return ids.join(labels.withColumnRenamed("node", "id"), "id").select("node", "label")
     raise RuntimeError("connected components did not converge")
 
 
