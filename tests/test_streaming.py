@@ -77,3 +77,43 @@ def test_hourly_tpv_closes_hours_behind_the_watermark(spark, tiny):
     assert all(r.hour_end > r.hour_start for r in rows)
     keys = [(r.merchant_id, r.hour_start) for r in rows]
     assert len(keys) == len(set(keys))
+
+
+def _write_payments(path, rows):
+    import datetime as dt
+    from decimal import Decimal
+
+    import pyarrow as pa
+
+    schema = pa.schema(
+        [
+            ("transaction_id", pa.int64()),
+            ("people_id_conciliation", pa.string()),
+            ("created_at_gmt_minus_3", pa.timestamp("us")),
+            ("seller_principal", pa.string()),
+            ("status", pa.string()),
+            ("amount", pa.decimal128(18, 2)),
+            ("entry_mode", pa.string()),
+            ("product_capture", pa.string()),
+            ("product_name", pa.string()),
+            ("customer_document", pa.string()),
+        ]
+    )
+    cols = list(zip(*[
+        (i, "M", dt.datetime.fromisoformat(t), "S", "Aprovada", Decimal(a), "chip", "Pix", None, None)
+        for i, t, a in rows
+    ]))
+    pq.write_table(pa.Table.from_arrays([pa.array(c, type=f.type) for c, f in zip(cols, schema)], schema=schema), path)
+
+
+def test_hourly_tpv_drops_rows_later_than_the_allowance(spark):
+    # Made-up payments of one merchant; the second file brings a row for an hour already closed.
+    work = tempfile.mkdtemp(prefix="hourly-")
+    live = os.path.join(work, "transaction_splits.parquet")
+    os.makedirs(live)
+    _write_payments(os.path.join(live, "part-0.parquet"), [(1, "2024-03-01 10:15:00", "10.00"), (2, "2024-03-01 15:30:00", "20.00")])
+    jobs.run_hourly_tpv_watermarked(spark, work, max_files=1)
+    _write_payments(os.path.join(live, "part-1.parquet"), [(3, "2024-03-01 10:45:00", "5.00"), (4, "2024-03-01 18:00:00", "7.00")])
+    out = jobs.run_hourly_tpv_watermarked(spark, work, max_files=1)
+    got = sorted((str(r.hour_start), r.payments, str(r.tpv)) for r in out.collect())
+    assert got == [("2024-03-01 10:00:00", 1, "10.00"), ("2024-03-01 15:00:00", 1, "20.00")]
