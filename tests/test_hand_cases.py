@@ -296,3 +296,32 @@ def test_period_includes_the_last_fraction_of_a_second(spark):
         F.col("t").cast("timestamp_ntz").alias("created_at")
     )
     assert df.where(in_period(PERIOD)).count() == 1
+
+
+def test_calendar_periods_and_month_to_date():
+    from tillsight.functions.periods import calendar_period, month_to_date, resolve_period
+
+    assert calendar_period(date(2024, 2, 10), "month") == Period(date(2024, 2, 1), date(2024, 2, 29))
+    assert calendar_period(date(2024, 3, 10), "ytd") == Period(date(2024, 1, 1), date(2024, 3, 31))
+    assert calendar_period(date(2024, 3, 10), "year") == Period(date(2024, 1, 1), date(2024, 12, 31))
+    assert month_to_date(date(2024, 3, 15)) == Period(date(2024, 3, 1), date(2024, 3, 15))
+    assert resolve_period(None, date(2024, 3, 2), date(2024, 3, 15)) == month_to_date(date(2024, 3, 15))
+    with pytest.raises(ValueError):
+        resolve_period(date(2024, 3, 1), date(2024, 3, 20), date(2024, 3, 15))
+
+
+def test_merchant_filter_is_the_one_merchant_view(views):
+    tx, od, *_ = views
+    from tillsight.operators.scans import scan_main_seller
+
+    one = sales.sales_summary(scan_main_seller(tx, PERIOD, ["A"]), od, PERIOD).collect()
+    everyone = sales.sales_summary(tx, od, PERIOD).where("merchant_id = 'A'").collect()
+    assert one == everyone
+
+
+def test_format_report_adds_text_columns(spark):
+    from tillsight.functions.formatting import format_report
+
+    df = spark.createDataFrame([(Decimal("1234.5"), 1234, 12.345, Decimal("2500"))], "v decimal(28,2), n long, p double, r decimal(28,2)")
+    row = format_report(df, money=["v"], counts=["n"], percents=["p"], abbreviated=["r"]).first()
+    assert (row.v_text, row.n_text, row.p_text, row.r_text) == ("R$ 1.234,50", "1.234", "12.35%", "R$ 2 Mil")

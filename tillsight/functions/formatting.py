@@ -6,7 +6,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillsight.functions.expressions import NO_CUSTOMER_LABEL, money0
@@ -47,7 +47,25 @@ def abbreviated_brl(col: Column | str) -> Column:
 
 def percent_text(col: Column | str) -> Column:
     """``1234.50%``: two decimals, a point and no grouping."""
-    return F.concat(F.format_number(_c(col), "0.00"), F.lit("%"))
+    return F.concat(F.call_function("format_number", _c(col), F.lit("0.00")), F.lit("%"))
+
+
+def format_report(
+    df: DataFrame,
+    money: list[str] = (),
+    counts: list[str] = (),
+    percents: list[str] = (),
+    abbreviated: list[str] = (),
+) -> DataFrame:
+    """Add ``<column>_text`` display columns to a report or ranking table for export."""
+    formats = (
+        (money, brl_currency),
+        (counts, count_text),
+        (percents, percent_text),
+        (abbreviated, abbreviated_brl),
+    )
+    texts = {f"{name}_text": fmt(name) for names, fmt in formats for name in names}
+    return df.withColumns(texts)
 
 
 def strip_whitespace(col: Column | str) -> Column:

@@ -50,6 +50,34 @@ class Period:
         return Period(last_prev.replace(day=1), last_prev)
 
 
+def month_to_date(today: date) -> Period:
+    """The default period: the first of ``today``'s month through ``today``."""
+    return Period(today.replace(day=1), today)
+
+
+def resolve_period(
+    start: date | None, end: date | None, today: date, max_days: int | None = None
+) -> Period:
+    """A requested period, or month to date when either end is missing; never past ``today``."""
+    if start is None or end is None:
+        return month_to_date(today)
+    if end > today:
+        raise ValueError(f"period ends after today ({today})")
+    return Period(start, end).checked(max_days)
+
+
+def calendar_period(month: date, span: str) -> Period:
+    """The month of ``month``, January 1 through that month's end (``ytd``), or its whole year."""
+    this_month = month_period(month.year, month.month)
+    if span == "month":
+        return this_month
+    if span == "ytd":
+        return Period(date(month.year, 1, 1), this_month.end)
+    if span == "year":
+        return year_period(month.year)
+    raise ValueError(f"unknown span {span!r}; use 'month', 'ytd' or 'year'")
+
+
 def month_period(year: int, month: int) -> Period:
     first = date(year, month, 1)
     nxt = date(year + (month == 12), month % 12 + 1, 1)

@@ -373,9 +373,13 @@ def refund_chargeback_rates(transactions: DataFrame) -> DataFrame:
     )
 
 
-def tpv_monthly(transactions: DataFrame, approved_only: bool = False) -> DataFrame:
+def tpv_monthly(
+    transactions: DataFrame, approved_only: bool = False, statuses: list[str] | None = None
+) -> DataFrame:
     """Main-seller payment count and value per merchant and month (all statuses by default)."""
     rows = approved_rows(transactions) if approved_only else main_seller_rows(transactions)
+    if statuses is not None:
+        rows = rows.where(F.col("status").isin(*statuses))
     return rows.groupBy("merchant_id", month_of().alias("month")).agg(
         F.count("*").alias("payments"), sum_money("amount").alias("tpv")
     )

@@ -24,25 +24,35 @@ def with_merchant(df: DataFrame) -> DataFrame:
     return df.where(F.col("merchant_id").isNotNull())
 
 
-def scan_orders(orders: DataFrame, period: Period) -> DataFrame:
+def _for(df: DataFrame, merchants: list[str] | None) -> DataFrame:
+    """Rows of the given merchants only, when a list is given (the one-merchant dashboard view)."""
+    return df if merchants is None else df.where(F.col("merchant_id").isin(*merchants))
+
+
+def scan_orders(orders: DataFrame, period: Period, merchants: list[str] | None = None) -> DataFrame:
     """Orders of any status (null included) with a merchant and a time in ``period``."""
-    return orders.where(F.col("merchant_id").isNotNull() & in_period(period))
+    return _for(orders.where(F.col("merchant_id").isNotNull() & in_period(period)), merchants)
 
 
-def scan_completed_orders(orders: DataFrame, period: Period) -> DataFrame:
+def scan_completed_orders(
+    orders: DataFrame, period: Period, merchants: list[str] | None = None
+) -> DataFrame:
     """Completed (``PGCON``) orders with a merchant and a time in ``period``."""
-    return scan_orders(orders, period).where(F.col("status") == ORDER_COMPLETED)
+    return scan_orders(orders, period, merchants).where(F.col("status") == ORDER_COMPLETED)
 
 
-def scan_order_lines(lines: DataFrame, period: Period) -> DataFrame:
+def scan_order_lines(lines: DataFrame, period: Period, merchants: list[str] | None = None) -> DataFrame:
     """Order lines with a merchant and a line time in ``period``."""
-    return lines.where(F.col("merchant_id").isNotNull() & in_period(period))
+    return _for(lines.where(F.col("merchant_id").isNotNull() & in_period(period)), merchants)
 
 
-def scan_main_seller(transactions: DataFrame, period: Period) -> DataFrame:
+def scan_main_seller(
+    transactions: DataFrame, period: Period, merchants: list[str] | None = None
+) -> DataFrame:
     """Main-seller transaction rows of any status with a merchant and a time in ``period``."""
-    return transactions.where(
-        F.col("merchant_id").isNotNull() & in_period(period) & is_main_seller()
+    return _for(
+        transactions.where(F.col("merchant_id").isNotNull() & in_period(period) & is_main_seller()),
+        merchants,
     )
 
 
@@ -53,7 +63,20 @@ def approved_transactions(transactions: DataFrame) -> DataFrame:
 
 def paid_out_orders(orders: DataFrame) -> DataFrame:
     """Orders that paid money out: completed or partly paid, over the whole table."""
-    return orders.where(F.col("status").isin(ORDER_COMPLETED, ORDER_PARTLY_PAID))
+    return orders_by_payment_state(orders, "paid_out")
+
+
+# Order statuses of each payment state the order report shows.
+PAYMENT_STATES = {
+    "completed": (ORDER_COMPLETED,),
+    "partly_paid": (ORDER_PARTLY_PAID,),
+    "paid_out": (ORDER_COMPLETED, ORDER_PARTLY_PAID),
+}
+
+
+def orders_by_payment_state(orders: DataFrame, state: str) -> DataFrame:
+    """Orders in one payment state: ``completed``, ``partly_paid`` or ``paid_out`` (either)."""
+    return orders.where(F.col("status").isin(*PAYMENT_STATES[state]))
 
 
 def clean_transactions(transactions: DataFrame) -> DataFrame:

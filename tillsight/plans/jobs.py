@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 from tillsight.functions.expressions import flag_enabled
 from tillsight.functions.periods import Period
 from tillsight.operators import kpi, orders, quality, sales, statements
-from tillsight.operators.materialize import shared_root
+from tillsight.operators.materialize import materialize, shared_root, work_folder
+from tillsight.operators.scans import scan_main_seller
 from tillsight.operators.targets import flatten_targets, merge_targets
 from tillsight.plans.calendar import CLOSE_2024, ReportCalendar
 from tillsight.sources import Tables, load_tables
@@ -58,19 +59,26 @@ def report_features(t: Tables) -> DataFrame:
     )
 
 
-def dashboard_reports(t: Tables, calendar: ReportCalendar) -> dict[str, DataFrame]:
-    """Every report of the dashboard for every merchant that has it enabled."""
+def dashboard_reports(
+    t: Tables, calendar: ReportCalendar, period_payments: DataFrame | None = None
+) -> dict[str, DataFrame]:
+    """Every report of the dashboard for every merchant that has it enabled.
+
+    ``period_payments``, when given, holds the main-seller rows of the sales period already
+    cut from the payment table; the four sales reports read it instead of the whole table.
+    """
     sales_period = calendar.checked_sales_period()
     order_period = calendar.checked_order_period()
     order_merchants = orders.order_enabled_merchants(t.profiles)
     kpi_merchants = t.profiles.where(flag_enabled("kpi_control")).select("merchant_id")
     monthly = kpi.monthly_actuals(t.orders, t.transactions, flatten_targets(t.profiles))
+    payments = period_payments if period_payments is not None else t.transactions
     return {
-        "sales_summary_report": sales.sales_summary(t.transactions, t.orders, sales_period),
-        "sales_mix_breakdown": sales.sales_mix_breakdown(t.transactions, sales_period),
-        "daily_sales_series": sales.daily_sales_series(t.transactions, sales_period),
+        "sales_summary_report": sales.sales_summary(payments, t.orders, sales_period),
+        "sales_mix_breakdown": sales.sales_mix_breakdown(payments, sales_period),
+        "daily_sales_series": sales.daily_sales_series(payments, sales_period),
         "transaction_list_page": statements.transaction_list_page(
-            t.transactions, sales_period, calendar.search_pattern, calendar.page, calendar.page_size
+            payments, sales_period, calendar.search_pattern, calendar.page, calendar.page_size
         ),
         "order_management_report": orders.order_summary(t.orders, order_period, order_merchants),
         "revenue_rankings": orders.revenue_rankings(
@@ -92,7 +100,13 @@ def refresh_dashboard(
     t = load_tables(spark, tables_dir)
     features = report_features(t)
     write_table(features, os.path.join(output_dir, "merchant_features"))
-    for name, report in dashboard_reports(t, calendar).items():
+    # The payment table is the largest view; cut the sales period from it once, so the four
+    # sales reports scan a small written table instead of the whole history four times.
+    period_payments = materialize(
+        scan_main_seller(t.transactions, calendar.checked_sales_period()),
+        work_folder(spark, "dashboard_period_payments"),
+    )
+    for name, report in dashboard_reports(t, calendar, period_payments).items():
         write_table(report, os.path.join(output_dir, name))
     return spark.read.parquet(os.path.join(output_dir, "merchant_features"))
 
