@@ -1,7 +1,6 @@
 """Order value (GMV) and payment value (TPV) against monthly targets, month and year to date.
 
-The dashboard computes one merchant's month at a time; here every merchant and month comes
-out of one plan:
+Every merchant and month comes out of one plan:
 
 1. ``monthly_actuals`` reduces orders, main-seller transactions and targets to one row per
    (merchant, month) each, and merges them with a union and a second aggregate instead of
