@@ -325,3 +325,26 @@ def test_format_report_adds_text_columns(spark):
     df = spark.createDataFrame([(Decimal("1234.5"), 1234, 12.345, Decimal("2500"))], "v decimal(28,2), n long, p double, r decimal(28,2)")
     row = format_report(df, money=["v"], counts=["n"], percents=["p"], abbreviated=["r"]).first()
     assert (row.v_text, row.n_text, row.p_text, row.r_text) == ("R$ 1.234,50", "1.234", "12.35%", "R$ 2 Mil")
+
+
+def test_average_ticket_text_rounds_the_exact_quotient_half_to_even(spark):
+    from tillsight.functions.formatting import brl_currency
+
+    df = spark.createDataFrame(
+        [(Decimal("2.03"), 2), (Decimal("2.05"), 2), (Decimal("10.00"), 3)],
+        "approved_amount decimal(28,2), transaction_count long",
+    )
+    ticket = F.try_divide(F.col("approved_amount"), F.col("transaction_count").cast("decimal(20,0)"))
+    assert [r[0] for r in df.select(brl_currency(ticket)).collect()] == ["R$ 1,02", "R$ 1,02", "R$ 3,33"]
+
+
+def test_month_keys_with_trailing_line_breaks_are_invalid(spark):
+    schema = (
+        "people_id string, kpi_control string, dashboard_order_control string, "
+        "kpis array<struct<GMV: array<map<string,double>>, TPV: array<map<string,double>>>>"
+    )
+    profiles = conform(
+        spark.createDataFrame([("X", "S", "S", [{"GMV": [{"03/2024\n": 1.0, "12/2024": 2.0}], "TPV": None}])], schema),
+        "merchant_profiles",
+    )
+    assert [(r.month, r.target) for r in targets.flatten_targets(profiles).collect()] == [(date(2024, 12, 1), 2.0)]

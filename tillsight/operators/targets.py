@@ -20,8 +20,9 @@ from tillsight.functions.expressions import flag_enabled
 
 METRICS = ("GMV", "TPV")
 
-# A valid month key: month 1 to 12 with an optional leading zero, '/', a four-digit year.
-MONTH_KEY_PATTERN = r"^(0?[1-9]|1[0-2])/([0-9]{4})$"
+# A valid month key: month 1 to 12 with an optional leading zero, '/', a four-digit year, and
+# nothing after it (\z, unlike $, does not accept a trailing line break).
+MONTH_KEY_PATTERN = r"^(0?[1-9]|1[0-2])/([0-9]{4})\z"
 
 
 def target_entries(profiles: DataFrame) -> DataFrame:

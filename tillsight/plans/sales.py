@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillsight.functions.formatting import brl_currency, count_text
 from tillsight.operators import reconciliation as recon
@@ -30,6 +31,12 @@ def sales_summary_text(
 ) -> DataFrame:
     """The sales summary as display text: counts with thousands points, amounts in reais."""
     s = sales_summary_report(spark, tables_dir, calendar)
+    # The ticket is formatted from the exact decimal quotient, so a tie at the third decimal
+    # rounds half to even instead of following the binary double.
+    exact_ticket = F.coalesce(
+        F.try_divide(F.col("approved_amount"), F.col("transaction_count").cast("decimal(20,0)")),
+        F.lit(0).cast("decimal(28,2)"),
+    )
     return s.select(
         "merchant_id",
         count_text("order_count").alias("order_count_text"),
@@ -37,7 +44,7 @@ def sales_summary_text(
         brl_currency("approved_amount").alias("approved_text"),
         brl_currency("platform_amount").alias("platform_text"),
         brl_currency("other_amount").alias("other_text"),
-        brl_currency("average_ticket").alias("average_ticket_text"),
+        brl_currency(exact_ticket).alias("average_ticket_text"),
     )
 
 
@@ -619,6 +626,13 @@ SELECT merchant_id,
        {_BRL.format(x='approved_amount')} AS approved_text,
        {_BRL.format(x='platform_amount')} AS platform_text,
        {_BRL.format(x='other_amount')} AS other_text,
-       {_BRL.format(x='average_ticket')} AS average_ticket_text
-FROM s
+       {_BRL.format(x='ticket_cents / 100.0')} AS average_ticket_text
+FROM (
+  SELECT *, CAST(CASE WHEN transaction_count = 0 THEN 0
+                      WHEN 2 * (cents % transaction_count) > transaction_count THEN cents // transaction_count + 1
+                      WHEN 2 * (cents % transaction_count) = transaction_count
+                        THEN cents // transaction_count + (cents // transaction_count) % 2
+                      ELSE cents // transaction_count END AS DECIMAL(38, 0)) AS ticket_cents
+  FROM (SELECT *, CAST(approved_amount * 100 AS HUGEINT) AS cents FROM s)
+)
 """
