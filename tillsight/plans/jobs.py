@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -89,13 +90,19 @@ def dashboard_reports(
 
 
 def refresh_dashboard(
-    spark: SparkSession, tables_dir: str, output_dir: str, calendar: ReportCalendar = CLOSE_2024
+    spark: SparkSession,
+    tables_dir: str,
+    output_dir: str,
+    calendar: ReportCalendar = CLOSE_2024,
+    parallel_writes: int = 4,
 ) -> DataFrame:
     """Write every enabled report for every merchant under ``output_dir``; returns the features.
 
     Each report is its own table (``output_dir/<report>``), overwritten whole, so a rerun after
     a stop rewrites the same outputs. Bad values in one merchant's rows become nulls or zeros
-    under the declared schemas and never fail the job for the others.
+    under the declared schemas and never fail the job for the others. The report writes are
+    independent Spark jobs and are submitted together (``parallel_writes`` at a time), so
+    small stages of one report overlap with those of another instead of leaving executors idle.
     """
     t = load_tables(spark, tables_dir)
     features = report_features(t)
@@ -106,8 +113,14 @@ def refresh_dashboard(
         scan_main_seller(t.transactions, calendar.checked_sales_period()),
         work_folder(spark, "dashboard_period_payments"),
     )
-    for name, report in dashboard_reports(t, calendar, period_payments).items():
-        write_table(report, os.path.join(output_dir, name))
+    reports = dashboard_reports(t, calendar, period_payments)
+    with ThreadPoolExecutor(max_workers=max(1, parallel_writes)) as pool:
+        pending = [
+            pool.submit(write_table, report, os.path.join(output_dir, name))
+            for name, report in reports.items()
+        ]
+        for done in pending:
+            done.result()
     return spark.read.parquet(os.path.join(output_dir, "merchant_features"))
 
 
