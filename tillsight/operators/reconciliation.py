@@ -22,9 +22,10 @@ from tillsight.functions.expressions import (
     has_merchant_and_time,
     is_approved,
     is_main_seller,
+    ratio,
     sum_money,
 )
-from tillsight.functions.periods import in_period, year_period
+from tillsight.functions.periods import Period, in_period, year_period
 
 
 
@@ -126,3 +127,63 @@ def merchant_annual_statement(transactions: DataFrame, orders: DataFrame, year:
             ]
         )
     )
+
+
+def merchant_health_scorecard(transactions: DataFrame, orders: DataFrame, window: Period) -> DataFrame:
+    """Account-manager view of each merchant over ``window``: sales, losses, order completion.
+
+    Merchants with a main-seller payment or an order in the window get a row. Rates are null
+    when their base is 0; ``days_since_last_sale`` counts from the window's last day and is
+    null without an approved sale in the window.
+    """
+    in_window = in_period(window)
+    status = F.col("status")
+    payment_side = (
+        transactions.where(has_merchant_and_time() & is_main_seller() & in_window)
+        .groupBy("merchant_id")
+        .agg(
+            count_where(is_approved()).alias("approved_count"),
+            sum_money("amount", is_approved()).alias("approved_amount"),
+            sum_money("amount", status == REFUNDED).alias("refunded_amount"),
+            sum_money("amount", status == CHARGEBACK).alias("chargeback_amount"),
+            F.max(F.when(is_approved(), F.col("created_at"))).alias("last_sale"),
+            _zc().alias("orders"),
+            _zc().alias("completed_orders"),
+        )
+    )
+    order_side = (
+        orders.where(has_merchant_and_time() & in_window)
+        .groupBy("merchant_id")
+        .agg(
+            _zc().alias("approved_count"),
+            _zs().alias("approved_amount"),
+            _zs().alias("refunded_amount"),
+            _zs().alias("chargeback_amount"),
+            F.lit(None).cast(T.TimestampNTZType()).alias("last_sale"),
+            F.count("*").alias("orders"),
+            count_where(status == ORDER_COMPLETED).alias("completed_orders"),
+        )
+    )
+    merged = payment_side.unionByName(order_side).groupBy("merchant_id").agg(
+        F.sum("approved_count").cast(T.LongType()).alias("approved_count"),
+        F.sum("approved_amount").cast(MONEY_SUM).alias("approved_amount"),
+        F.sum("refunded_amount").cast(MONEY_SUM).alias("refunded_amount"),
+        F.sum("chargeback_amount").cast(MONEY_SUM).alias("chargeback_amount"),
+        F.max("last_sale").alias("last_sale"),
+        F.sum("orders").cast(T.LongType()).alias("orders"),
+        F.sum("completed_orders").cast(T.LongType()).alias("completed_orders"),
+    )
+    return merged.select(
+        "merchant_id",
+        "approved_count",
+        "approved_amount",
+        "refunded_amount",
+        "chargeback_amount",
+        ratio(F.col("refunded_amount"), F.col("approved_amount")).alias("refund_rate"),
+        ratio(F.col("chargeback_amount"), F.col("approved_amount")).alias("chargeback_rate"),
+        "orders",
+        "completed_orders",
+        ratio(F.col("completed_orders"), F.col("orders")).alias("completion_rate"),
+        "last_sale",
+        F.datediff(F.lit(window.end), F.to_date("last_sale")).alias("days_since_last_sale"),
+    )

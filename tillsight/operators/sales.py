@@ -205,6 +205,50 @@ def payment_method_share_monthly(transactions: DataFrame) -> DataFrame:
     return grouped.withColumn("share_pct", percent(F.col("amount"), total))
 
 
+def payment_method_trend_monthly(transactions: DataFrame) -> DataFrame:
+    """Approved amount per merchant, month and simplified method beside the month before.
+
+    Each month's sums are also offered to the next month as its prior amount; one union and
+    aggregate lines them up without a self-join. Rows exist for months with an approved row
+    of that method; the prior amount is 0 when the month before had none.
+    """
+    monthly = (
+        approved_rows(transactions)
+        .withColumn("method", method_class())
+        .where(F.col("method").isNotNull())
+        .groupBy("merchant_id", month_of().alias("month"), "method")
+        .agg(sum_money("amount").alias("amount"))
+    )
+    zero = F.lit(0).cast(MONEY_SUM)
+    current = monthly.select("merchant_id", "month", "method", "amount", zero.alias("prior"), F.lit(1).alias("here"))
+    shifted = monthly.select(
+        "merchant_id",
+        F.add_months("month", 1).alias("month"),
+        "method",
+        zero.alias("amount"),
+        F.col("amount").alias("prior"),
+        F.lit(0).alias("here"),
+    )
+    lined_up = (
+        current.unionByName(shifted)
+        .groupBy("merchant_id", "month", "method")
+        .agg(
+            F.sum("amount").cast(MONEY_SUM).alias("amount"),
+            F.sum("prior").cast(MONEY_SUM).alias("prior_amount"),
+            F.max("here").alias("here"),
+        )
+        .where(F.col("here") == 1)
+    )
+    return lined_up.select(
+        "merchant_id",
+        "month",
+        "method",
+        "amount",
+        "prior_amount",
+        percent(F.col("amount") - F.col("prior_amount"), F.col("prior_amount")).alias("change_pct"),
+    )
+
+
 def payment_method_classes(transactions: DataFrame) -> DataFrame:
     """Every payment method value seen (null included), its simplified class and row count."""
     return (

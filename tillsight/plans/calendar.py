@@ -7,7 +7,7 @@ the calendar of the 2024 year-end close. Pass another calendar to report other p
 from __future__ import annotations
 
 from dataclasses import dataclass, field
-from datetime import date
+from datetime import date, timedelta
 
 from tillsight.functions.periods import (
     MAX_ORDER_PERIOD_DAYS,
@@ -30,6 +30,7 @@ class ReportCalendar:
     scoring_start: date = date(2024, 10, 1)
     forecast_month: date = date(2025, 1, 1)
     search_pattern: str = "joã"
+    health_window_days: int = 90
     page: int = 1
     page_size: int = 5
     leaderboard_size: int = 100
@@ -41,5 +42,9 @@ class ReportCalendar:
     def checked_order_period(self) -> Period:
         return self.order_period.checked(MAX_ORDER_PERIOD_DAYS)
 
+    def health_window(self) -> Period:
+        """The ``health_window_days`` days ending on ``today``, both included."""
+        return Period(self.today - timedelta(days=self.health_window_days - 1), self.today)
+
 
 CLOSE_2024 = ReportCalendar()

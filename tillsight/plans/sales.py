@@ -161,6 +161,17 @@ def merchant_annual_statement(spark, tables_dir, calendar: ReportCalendar = CLOS
     return recon.merchant_annual_statement(t.transactions, t.orders, calendar.statement_year)
 
 
+def merchant_health_scorecard(spark, tables_dir, calendar: ReportCalendar = CLOSE_2024) -> DataFrame:
+    """Each merchant's sales, losses and order completion over the days before today."""
+    t = load_tables(spark, tables_dir)
+    return recon.merchant_health_scorecard(t.transactions, t.orders, calendar.health_window())
+
+
+def payment_method_trend_monthly(spark, tables_dir) -> DataFrame:
+    """Approved value per simplified payment method and month beside the month before."""
+    return ops.payment_method_trend_monthly(load_tables(spark, tables_dir).transactions)
+
+
 # Row-level extracts, in the warehouse's own column names.
 
 
@@ -636,3 +647,52 @@ FROM (
   FROM (SELECT *, CAST(approved_amount * 100 AS HUGEINT) AS cents FROM s)
 )
 """
+
+MERCHANT_HEALTH_SCORECARD_SQL = """
+WITH t AS (
+  SELECT people_id_conciliation AS merchant_id,
+         count(*) FILTER (WHERE status = 'Aprovada') AS approved_count,
+         coalesce(sum(coalesce(amount, 0)) FILTER (WHERE status = 'Aprovada'), 0) AS approved_amount,
+         coalesce(sum(coalesce(amount, 0)) FILTER (WHERE status = 'Estornada'), 0) AS refunded_amount,
+         coalesce(sum(coalesce(amount, 0)) FILTER (WHERE status = 'Chargeback'), 0) AS chargeback_amount,
+         max(created_at_gmt_minus_3) FILTER (WHERE status = 'Aprovada') AS last_sale
+  FROM transaction_splits
+  WHERE seller_principal = 'S' AND people_id_conciliation IS NOT NULL
+    AND created_at_gmt_minus_3 >= TIMESTAMP '2024-09-17' AND created_at_gmt_minus_3 < TIMESTAMP '2024-12-16'
+  GROUP BY 1
+), o AS (
+  SELECT people_id_conciliation AS merchant_id, count(*) AS orders,
+         count(*) FILTER (WHERE status = 'PGCON') AS completed_orders
+  FROM merchant_orders
+  WHERE people_id_conciliation IS NOT NULL
+    AND created_at_gmt_minus_3 >= TIMESTAMP '2024-09-17' AND created_at_gmt_minus_3 < TIMESTAMP '2024-12-16'
+  GROUP BY 1
+), m AS (
+  SELECT merchant_id, coalesce(approved_count, 0) AS approved_count,
+         coalesce(approved_amount, 0) AS approved_amount, coalesce(refunded_amount, 0) AS refunded_amount,
+         coalesce(chargeback_amount, 0) AS chargeback_amount, last_sale,
+         coalesce(orders, 0) AS orders, coalesce(completed_orders, 0) AS completed_orders
+  FROM t FULL OUTER JOIN o USING (merchant_id)
+)
+SELECT merchant_id, approved_count, approved_amount, refunded_amount, chargeback_amount,
+       CASE WHEN approved_amount = 0 THEN NULL ELSE CAST(refunded_amount AS DOUBLE) / CAST(approved_amount AS DOUBLE) END AS refund_rate,
+       CASE WHEN approved_amount = 0 THEN NULL ELSE CAST(chargeback_amount AS DOUBLE) / CAST(approved_amount AS DOUBLE) END AS chargeback_rate,
+       orders, completed_orders,
+       CASE WHEN orders = 0 THEN NULL ELSE CAST(completed_orders AS DOUBLE) / orders END AS completion_rate,
+       last_sale,
+       CAST(date_diff('day', CAST(last_sale AS DATE), DATE '2024-12-15') AS INTEGER) AS days_since_last_sale
+FROM m
+"""
+
+PAYMENT_METHOD_TREND_MONTHLY_SQL = f"""
+WITH a AS (
+  SELECT people_id_conciliation AS merchant_id, {_MONTH} AS month, {_METHOD} AS method,
+         sum(coalesce(amount, 0)) AS amount
+  FROM transaction_splits WHERE {_APPROVED} AND product_capture IS NOT NULL GROUP BY ALL
+)
+SELECT a.merchant_id, a.month, a.method, a.amount, coalesce(p.amount, 0) AS prior_amount,
+       CASE WHEN coalesce(p.amount, 0) = 0 THEN NULL
+            ELSE 100.0 * CAST(a.amount - p.amount AS DOUBLE) / CAST(p.amount AS DOUBLE) END AS change_pct
+FROM a LEFT JOIN a p ON p.merchant_id = a.merchant_id AND p.method = a.method
+  AND p.month = CAST(a.month - INTERVAL 1 MONTH AS DATE)
+"""
