@@ -9,7 +9,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from datetime import date, timedelta
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -97,3 +97,24 @@ def in_period(period: Period, col: str = "created_at") -> Column:
     """Half-open time filter for ``period``; null times fall outside."""
     c = F.col(col)
     return (c >= ntz(period.start)) & (c < ntz(period.end_exclusive))
+
+
+# A view stored partitioned by day carries this column: the calendar day of ``created_at``.
+PARTITION_DATE = "business_date"
+
+
+def prune_to(df: DataFrame, period: Period) -> DataFrame:
+    """Keep only the stored day partitions of ``period`` when ``df`` has them; else unchanged.
+
+    ``timestamp_ntz`` filters reach the Parquet reader but do not skip row groups, so on a
+    view partitioned by day this partition filter is what keeps a period report from reading
+    the whole history.
+    """
+    if PARTITION_DATE not in df.columns:
+        return df
+    return df.where(F.col(PARTITION_DATE).between(F.lit(period.start), F.lit(period.end)))
+
+
+def within(df: DataFrame, period: Period, col: str = "created_at") -> DataFrame:
+    """Rows of ``df`` whose time falls in ``period``, pruning day partitions when present."""
+    return prune_to(df, period).where(in_period(period, col))

@@ -25,7 +25,7 @@ from tillsight.functions.expressions import (
     ratio,
     sum_money,
 )
-from tillsight.functions.periods import Period, in_period, year_period
+from tillsight.functions.periods import Period, within, year_period
 
 
 
@@ -74,10 +74,11 @@ def order_payment_reconciliation_daily(orders: DataFrame, transactions: DataFram
 
 def merchant_annual_statement(transactions: DataFrame, orders: DataFrame, year: int) -> DataFrame:
     """One line per merchant active in ``year``: sales, refunds, chargebacks, orders and payouts."""
-    in_year = in_period(year_period(year))
+    year_span = year_period(year)
     status = F.col("status")
     payment_side = (
-        transactions.where(has_merchant_and_time() & is_main_seller() & in_year)
+        within(transactions, year_span)
+        .where(has_merchant_and_time() & is_main_seller())
         .groupBy("merchant_id")
         .agg(
             count_where(is_approved()).alias("approved_count"),
@@ -91,7 +92,8 @@ def merchant_annual_statement(transactions: DataFrame, orders: DataFrame, year:
         )
     )
     order_side = (
-        orders.where(has_merchant_and_time() & in_year)
+        within(orders, year_span)
+        .where(has_merchant_and_time())
         .groupBy("merchant_id")
         .agg(
             _zc().alias("approved_count"),
@@ -136,10 +138,10 @@ def merchant_health_scorecard(transactions: DataFrame, orders: DataFrame, window
     when their base is 0; ``days_since_last_sale`` counts from the window's last day and is
     null without an approved sale in the window.
     """
-    in_window = in_period(window)
     status = F.col("status")
     payment_side = (
-        transactions.where(has_merchant_and_time() & is_main_seller() & in_window)
+        within(transactions, window)
+        .where(has_merchant_and_time() & is_main_seller())
         .groupBy("merchant_id")
         .agg(
             count_where(is_approved()).alias("approved_count"),
@@ -152,7 +154,8 @@ def merchant_health_scorecard(transactions: DataFrame, orders: DataFrame, window
         )
     )
     order_side = (
-        orders.where(has_merchant_and_time() & in_window)
+        within(orders, window)
+        .where(has_merchant_and_time())
         .groupBy("merchant_id")
         .agg(
             _zc().alias("approved_count"),

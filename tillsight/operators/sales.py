@@ -31,7 +31,7 @@ from tillsight.functions.expressions import (
     ratio,
     sum_money,
 )
-from tillsight.functions.periods import Period, in_period, ntz, year_period
+from tillsight.functions.periods import Period, in_period, ntz, prune_to, within, year_period
 from tillsight.operators.scans import scan_main_seller, scan_orders
 
 
@@ -123,7 +123,7 @@ def daily_approved_sales(transactions: DataFrame, period: Period | None = None)
     """Approved row count and amount per merchant and calendar day (days without sales have no row)."""
     rows = approved_rows(transactions)
     if period is not None:
-        rows = rows.where(in_period(period))
+        rows = within(rows, period)
     return rows.groupBy("merchant_id", day_of().alias("day")).agg(
         F.count("*").alias("transactions"), sum_money("amount").alias("amount")
     )
@@ -293,8 +293,9 @@ def merchant_monthly_sales_history(transactions: DataFrame, orders: DataFrame) -
 def sales_period_comparison(transactions: DataFrame, current: Period, previous: Period) -> DataFrame:
     """Approved sales of ``current`` against ``previous`` per merchant, with the change in percent."""
     in_cur, in_prev = in_period(current), in_period(previous)
+    span = Period(min(current.start, previous.start), max(current.end, previous.end))
     return (
-        approved_rows(transactions)
+        approved_rows(prune_to(transactions, span))
         .where(in_cur | in_prev)
         .groupBy("merchant_id")
         .agg(
@@ -315,7 +316,7 @@ def sales_year_over_year(transactions: DataFrame, year: int) -> DataFrame:
     cur, prev = year_period(year), year_period(year - 1)
     in_cur, in_prev = in_period(cur), in_period(prev)
     return (
-        approved_rows(transactions)
+        approved_rows(prune_to(transactions, Period(prev.start, cur.end)))
         .where(in_cur | in_prev)
         .groupBy("merchant_id", F.month("created_at").alias("moy"))
         .agg(
@@ -478,8 +479,7 @@ def merchant_sales_leaderboard(transactions: DataFrame, period: Period, top: int
     it; ``orderBy(...).limit`` plans as a top-k that keeps ``top`` rows per task.
     """
     per_merchant = (
-        approved_rows(transactions)
-        .where(in_period(period))
+        within(approved_rows(transactions), period)
         .groupBy("merchant_id")
         .agg(F.count("*").alias("transactions"), sum_money("amount").alias("amount"))
     )

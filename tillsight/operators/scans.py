@@ -17,7 +17,8 @@ from tillsight.functions.expressions import (
     is_main_seller,
     money0,
 )
-from tillsight.functions.periods import Period, in_period
+from tillsight.functions.periods import Period, within
+from tillsight.sources.views import SPECS
 
 
 def with_merchant(df: DataFrame) -> DataFrame:
@@ -31,7 +32,7 @@ def _for(df: DataFrame, merchants: list[str] | None) -> DataFrame:
 
 def scan_orders(orders: DataFrame, period: Period, merchants: list[str] | None = None) -> DataFrame:
     """Orders of any status (null included) with a merchant and a time in ``period``."""
-    return _for(orders.where(F.col("merchant_id").isNotNull() & in_period(period)), merchants)
+    return _for(within(orders, period).where(F.col("merchant_id").isNotNull()), merchants)
 
 
 def scan_completed_orders(
@@ -43,17 +44,15 @@ def scan_completed_orders(
 
 def scan_order_lines(lines: DataFrame, period: Period, merchants: list[str] | None = None) -> DataFrame:
     """Order lines with a merchant and a line time in ``period``."""
-    return _for(lines.where(F.col("merchant_id").isNotNull() & in_period(period)), merchants)
+    return _for(within(lines, period).where(F.col("merchant_id").isNotNull()), merchants)
 
 
 def scan_main_seller(
     transactions: DataFrame, period: Period, merchants: list[str] | None = None
 ) -> DataFrame:
     """Main-seller transaction rows of any status with a merchant and a time in ``period``."""
-    return _for(
-        transactions.where(F.col("merchant_id").isNotNull() & in_period(period) & is_main_seller()),
-        merchants,
-    )
+    rows = within(transactions, period).where(F.col("merchant_id").isNotNull() & is_main_seller())
+    return _for(rows, merchants)
 
 
 def approved_transactions(transactions: DataFrame) -> DataFrame:
@@ -81,7 +80,8 @@ def orders_by_payment_state(orders: DataFrame, state: str) -> DataFrame:
 
 def clean_transactions(transactions: DataFrame) -> DataFrame:
     """Every transaction row under standard names with a null amount read as 0.00."""
-    return transactions.withColumn("amount", money0("amount"))
+    names = SPECS["transaction_splits"].standard_names
+    return transactions.withColumn("amount", money0("amount")).select(*names)
 
 
 def search_customers(transactions: DataFrame, pattern: str) -> DataFrame:

@@ -23,6 +23,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 MONEY = T.DecimalType(18, 2)
+# Day-partition column of views stored partitioned by the calendar day of their event time.
+PARTITION_DATE = "business_date"
 
 TARGET_MAPS = T.ArrayType(T.MapType(T.StringType(), T.DoubleType()))
 KPIS_TYPE = T.ArrayType(
@@ -129,12 +131,16 @@ def _conformed(df: DataFrame, column: ViewColumn) -> Column:
 def conform(df: DataFrame, view: str) -> DataFrame:
     """Project a raw extract onto the declared schema of ``view``, under standard names.
 
-    Extra columns are dropped; the projection is a single ``select`` so Catalyst still
+    Extra columns are dropped, except a ``business_date`` day-partition column, which period
+    filters use to prune partitions. The projection is a single ``select``, so Catalyst still
     prunes columns and pushes filters into the scan below it.
     """
     spec = SPECS[view]
     normalized = df.toDF(*[c.strip().lower() for c in df.columns])
-    return normalized.select(*[_conformed(normalized, c) for c in spec.columns])
+    columns = [_conformed(normalized, c) for c in spec.columns]
+    if PARTITION_DATE in normalized.columns:
+        columns.append(F.col(PARTITION_DATE).try_cast(T.DateType()).alias(PARTITION_DATE))
+    return normalized.select(*columns)
 
 
 def read_view(spark: SparkSession, path: str, view: str) -> DataFrame:
