@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tillsight.operators import sales as sales_ops
-from tillsight.plans import customers, jobs, models, orders, sales, targets
+from tillsight.plans import customers, models, orders, sales, targets
 from tillsight.plans.calendar import CLOSE_2024
 from tillsight.sources import load_tables
 

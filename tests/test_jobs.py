@@ -112,3 +112,12 @@ def test_quarantine_keeps_every_row_once(spark, odd):
         assert quarantined.count() == reasons.get("no_merchant", 0) + reasons.get("no_time", 0)
         assert clean.count() == reasons.get("ok", 0) + reasons.get("no_amount", 0)
         assert set(r.reason for r in quarantined.select("reason").distinct().collect()) <= {"no_merchant", "no_time"}
+
+
+def test_report_session_applies_the_report_settings(spark):
+    from tillsight.plans.session import REPORT_SETTINGS, report_session
+
+    session = report_session("reports-under-test")
+    for key in ("spark.sql.session.timeZone", "spark.sql.adaptive.enabled", "spark.sql.adaptive.skewJoin.enabled"):
+        assert session.conf.get(key) == REPORT_SETTINGS[key]
+    assert session.conf.get("spark.checkpoint.dir")

@@ -40,18 +40,6 @@ def _no_target():
     return F.lit(None).cast(T.DoubleType())
 
 
-MONTHLY_COLUMNS = [
-    "gmv_orders",
-    "gmv_actual",
-    "gmv_target",
-    "tpv_count",
-    "tpv_actual",
-    "tpv_target",
-    "gate_orders",
-    "gate_payments",
-]
-
-
 def monthly_actuals(
     orders: DataFrame,
     transactions: DataFrame,

@@ -21,10 +21,6 @@ from tillsight.functions.periods import Period, within
 from tillsight.sources.views import SPECS
 
 
-def with_merchant(df: DataFrame) -> DataFrame:
-    return df.where(F.col("merchant_id").isNotNull())
-
-
 def _for(df: DataFrame, merchants: list[str] | None) -> DataFrame:
     """Rows of the given merchants only, when a list is given (the one-merchant dashboard view)."""
     return df if merchants is None else df.where(F.col("merchant_id").isin(*merchants))
