@@ -117,3 +117,29 @@ def test_hourly_tpv_drops_rows_later_than_the_allowance(spark):
     out = jobs.run_hourly_tpv_watermarked(spark, work, max_files=1)
     got = sorted((str(r.hour_start), r.payments, str(r.tpv)) for r in out.collect())
     assert got == [("2024-03-01 10:00:00", 1, "10.00"), ("2024-03-01 15:00:00", 1, "20.00")]
+
+
+def test_upsert_log_compaction_keeps_the_current_table(spark, odd):
+    from tillsight.streaming.io import UpsertLog, stream_location
+
+    work = tempfile.mkdtemp(prefix="compact-")
+    steps = _split_views(odd, work, 3)
+    live = os.path.join(work, "live")
+    os.makedirs(os.path.join(live, "transaction_splits.parquet"))
+
+    def land(step):
+        for view, path in step:
+            if view == "transaction_splits":
+                shutil.copy(path, os.path.join(live, "transaction_splits.parquet", os.path.basename(path)))
+
+    land(steps[0])
+    jobs.run_daily_approved_sales(spark, live, max_files=1)
+    location = stream_location(spark, "daily_approved_sales", os.path.join(live, "transaction_splits.parquet"))
+    log = UpsertLog(location.output, ["merchant_id", "day"])
+    assert log.compact(spark) is not None
+    for step in steps[1:]:
+        land(step)
+    result = jobs.run_daily_approved_sales(spark, live, max_files=1)
+    assert_matches_sql(result, odd, streams.STREAMING_DAILY_APPROVED_SALES_SQL, "after compaction")
+    log.compact(spark)
+    assert_matches_sql(log.current(spark), odd, streams.STREAMING_DAILY_APPROVED_SALES_SQL, "from snapshot")

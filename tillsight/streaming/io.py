@@ -66,33 +66,95 @@ class StreamLocation:
         return os.path.join(self.root, "output")
 
 
+# Version of the checkpoint and sink layout; a job never resumes from state of another layout.
+STATE_LAYOUT = "layout-2"
+
+
 def stream_location(spark: SparkSession, job: str, *sources: str) -> StreamLocation:
     """The state location of ``job`` reading ``sources``, stable across sessions."""
     names = [s if "://" in s else os.path.abspath(s) for s in sources]
     digest = hashlib.sha256("\n".join(names).encode()).hexdigest()[:16]
-    return StreamLocation(os.path.join(shared_root(spark), "tillsight-streams", job, digest))
+    return StreamLocation(
+        os.path.join(shared_root(spark), "tillsight-streams", STATE_LAYOUT, job, digest)
+    )
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return jvm, hpath, hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def _numbered_folders(spark: SparkSession, path: str, prefix: str) -> list[int]:
+    """Numbers N of complete ``<prefix>=N`` folders (with a ``_SUCCESS`` marker) under ``path``."""
+    jvm, hpath, fs = _fs(spark, path)
+    if not fs.exists(hpath):
+        return []
+    found = []
+    for status in fs.listStatus(hpath):
+        name = status.getPath().getName()
+        if status.isDirectory() and name.startswith(prefix + "="):
+            if fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+                found.append(int(name.split("=", 1)[1]))
+    return sorted(found)
 
 
 class UpsertLog:
-    """foreachBatch sink keeping the latest version of each key of a changing aggregate."""
+    """foreachBatch sink keeping the latest version of each key of a changing aggregate.
+
+    Batches land in ``<path>/batches/batch_id=N``. :meth:`compact` writes the current table to
+    ``<path>/snapshots/upto=N``; readers then start from the newest complete snapshot and only
+    read the batches after it, so reading stays proportional to the table, not to its history.
+    Nothing is deleted: older folders stay until an operator removes them.
+    """
 
     def __init__(self, path: str, keys: list[str]):
         self.path = path
         self.keys = keys
+        self.batches = os.path.join(path, "batches")
+        self.snapshots = os.path.join(path, "snapshots")
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        target = os.path.join(self.path, f"batch_id={batch_id}")
+        target = os.path.join(self.batches, f"batch_id={batch_id}")
         batch.write.mode("overwrite").parquet(target)
 
     def current(self, spark: SparkSession) -> DataFrame:
         """The table as of the last committed batch: one row per key, its newest version."""
-        log = spark.read.parquet(self.path)
+        snapshots = _numbered_folders(spark, self.snapshots, "upto")
+        upto = snapshots[-1] if snapshots else -1
+        newer = [
+            os.path.join(self.batches, f"batch_id={b}")
+            for b in _numbered_folders(spark, self.batches, "batch_id")
+            if b > upto
+        ]
+        parts = []
+        if snapshots:
+            base = spark.read.parquet(os.path.join(self.snapshots, f"upto={upto}"))
+            parts.append(base.withColumn("batch_id", F.lit(upto)))
+        if newer:
+            parts.append(spark.read.option("basePath", self.batches).parquet(*newer))
+        if not parts:
+            raise FileNotFoundError(f"no committed batch under {self.path}")
+        log = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1], allowMissingColumns=True)
         values = [c for c in log.columns if c not in self.keys and c != "batch_id"]
         latest = log.groupBy(*self.keys).agg(
             F.max_by(F.struct(*values), F.col("batch_id")).alias("v")
         )
         return latest.select(*self.keys, *[F.col(f"v.{c}").alias(c) for c in values])
 
+    def compact(self, spark: SparkSession) -> int | None:
+        """Write the current table as a snapshot of every committed batch; returns its batch id."""
+        committed = _numbered_folders(spark, self.batches, "batch_id")
+        if not committed:
+            return None
+        upto = committed[-1]
+        existing = _numbered_folders(spark, self.snapshots, "upto")
+        if existing and existing[-1] >= upto:
+            return existing[-1]
+        table = self.current(spark)
+        table.write.mode("overwrite").parquet(os.path.join(self.snapshots, f"upto={upto}"))
+        return upto
+
 
 class DeltaLog:
     """foreachBatch sink appending per-batch partial sums; the table is their total per key."""

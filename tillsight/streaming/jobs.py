@@ -64,7 +64,10 @@ def _read_or_empty(spark: SparkSession, path: str, schema: T.StructType, read) -
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     if not fs.exists(hpath):
         return spark.createDataFrame([], schema)
-    return read()
+    try:
+        return read()
+    except FileNotFoundError:
+        return spark.createDataFrame([], schema)
 
 
 # Stream definitions -------------------------------------------------------------------------
