@@ -348,3 +348,29 @@ def test_month_keys_with_trailing_line_breaks_are_invalid(spark):
         "merchant_profiles",
     )
     assert [(r.month, r.target) for r in targets.flatten_targets(profiles).collect()] == [(date(2024, 12, 1), 2.0)]
+
+
+def test_text_times_keep_their_wall_clock_and_junk_becomes_null(spark):
+    df = spark.createDataFrame(
+        [("2024-03-01T10:00:00-03:00",), ("2024-03-01 10:00:00",), ("garbage",)], "created_at_gmt_minus_3 string"
+    )
+    got = [r.created_at for r in conform(df, "merchant_orders").select("created_at").collect()]
+    assert [str(t) if t else None for t in got] == ["2024-03-01 10:00:00", "2024-03-01 10:00:00", None]
+
+
+def test_completed_basis_counts_only_completed_orders_and_approved_payments(views):
+    tx, od, _, _, profiles = views
+    basis = kpi.monthly_actuals(
+        od,
+        tx,
+        targets.flatten_targets(profiles),
+        order_basis=F.col("status") == "PGCON",
+        payment_basis=F.col("status") == "Aprovada",
+    )
+    card = _by(kpi.kpi_scorecard(basis, profiles.select("merchant_id")).collect(), "month")
+    march = card[date(2024, 3, 1)]
+    # March: orders 1 and the id-less one are completed; payments 1 to 5 are approved.
+    assert (march.gmv_month_orders, march.gmv_month_actual) == (2, Decimal("515.00"))
+    assert (march.tpv_month_count, march.tpv_month_actual) == (5, Decimal("1375.50"))
+    # The year still qualifies on orders and payments of any status.
+    assert sorted(card) == [date(2024, 1, 1), date(2024, 3, 1), date(2024, 4, 1)]
