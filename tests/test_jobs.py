@@ -121,3 +121,12 @@ def test_report_session_applies_the_report_settings(spark):
     for key in ("spark.sql.session.timeZone", "spark.sql.adaptive.enabled", "spark.sql.adaptive.skewJoin.enabled"):
         assert session.conf.get(key) == REPORT_SETTINGS[key]
     assert session.conf.get("spark.checkpoint.dir")
+
+
+def test_command_line_writes_one_report(spark, tiny):
+    from tillsight.__main__ import main, report_functions
+
+    assert "sales_summary_report" in report_functions() and "kpi_scorecard_report" in report_functions()
+    out = os.path.join(tempfile.mkdtemp(prefix="cli-"), "summary")
+    assert main(["report", "sales_summary_report", "--tables", tiny, "--output", out]) == 0
+    assert_matches_sql(spark.read.parquet(out), tiny, sales.SALES_SUMMARY_REPORT_SQL)
