@@ -374,3 +374,11 @@ def test_completed_basis_counts_only_completed_orders_and_approved_payments(view
     assert (march.tpv_month_count, march.tpv_month_actual) == (5, Decimal("1375.50"))
     # The year still qualifies on orders and payments of any status.
     assert sorted(card) == [date(2024, 1, 1), date(2024, 3, 1), date(2024, 4, 1)]
+
+
+def test_deep_pages_use_the_global_numbering_with_the_same_rows(spark, views, monkeypatch):
+    tx, *_ = views
+    shallow = statements.transaction_list_page(tx, PERIOD, "", 1).collect()
+    monkeypatch.setattr(statements, "GROUP_LIMIT_THRESHOLD", 0)
+    deep = statements.transaction_list_page(tx, PERIOD, "", 1).collect()
+    assert sorted(map(tuple, deep)) == sorted(map(tuple, shallow))

@@ -16,6 +16,9 @@ from tillsight.operators.ranking import number_rows, top_rows_per_group
 from tillsight.operators.scans import scan_main_seller, search_customers
 
 PAGE_SIZE = 5
+# Spark trims ranked rows before the shuffle (WindowGroupLimit) only up to this rank; deeper
+# pages number every row with the skew-safe global sort instead.
+GROUP_LIMIT_THRESHOLD = 1000
 
 
 def list_order() -> list:
@@ -64,9 +67,10 @@ def transaction_list_page(
 ) -> DataFrame:
     """One zero-based page of each merchant's searched list, as statement lines with counts.
 
-    A page past the end returns page 0, as the dashboard does. Only the first
-    ``(page + 1) * page_size`` rows per merchant are ever ranked: the rank filter becomes a
-    ``WindowGroupLimit`` ahead of the shuffle. Counts come from a separate aggregate.
+    A page past the end returns page 0. Only the first ``(page + 1) * page_size`` rows per
+    merchant are kept: up to rank 1000 the rank filter becomes a ``WindowGroupLimit`` ahead
+    of the shuffle; deeper pages use the skew-safe numbering. Counts come from a separate
+    aggregate.
     """
     matches = search_customers(scan_main_seller(transactions, period), pattern)
     counts = matches.groupBy("merchant_id").agg(F.count("*").alias("match_count")).withColumn(
@@ -75,7 +79,12 @@ def transaction_list_page(
     ).withColumn(
         "page", F.when(F.col("page_count") > page, F.lit(page)).otherwise(F.lit(0)).cast(T.IntegerType())
     )
-    head = top_rows_per_group(matches, ["merchant_id"], list_order(), (page + 1) * page_size, "rn")
+    depth = (page + 1) * page_size
+    if depth <= GROUP_LIMIT_THRESHOLD:
+        head = top_rows_per_group(matches, ["merchant_id"], list_order(), depth, "rn")
+    else:
+        numbered = number_rows(matches, ["merchant_id"], list_order(), "rn")
+        head = numbered.where(F.col("rn") <= depth)
     joined = head.join(counts, "merchant_id", "inner").where(
         (F.col("rn") > F.col("page") * page_size) & (F.col("rn") <= (F.col("page") + 1) * page_size)
     )
