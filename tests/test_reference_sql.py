@@ -123,6 +123,7 @@ CASES = {
     "raw_view_validation": (customers.raw_view_validation, customers.RAW_VIEW_VALIDATION_SQL),
     "duplicate_rows_report": (customers.duplicate_rows_report, customers.DUPLICATE_ROWS_REPORT_SQL),
     "merchant_health_scorecard": (sales.merchant_health_scorecard, sales.MERCHANT_HEALTH_SCORECARD_SQL),
+    "customer_cohorts_monthly": (customers.customer_cohorts_monthly, customers.CUSTOMER_COHORTS_MONTHLY_SQL),
     "payment_method_trend_monthly": (
         sales.payment_method_trend_monthly,
         sales.PAYMENT_METHOD_TREND_MONTHLY_SQL,

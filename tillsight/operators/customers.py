@@ -47,6 +47,35 @@ def customer_retention_monthly(transactions: DataFrame) -> DataFrame:
     )
 
 
+def customer_cohorts_monthly(transactions: DataFrame) -> DataFrame:
+    """Customers per merchant by first-purchase month (cohort) and months since it.
+
+    ``customers`` counts the cohort's customers with an approved payment in that later month;
+    ``cohort_size`` is the count in the cohort month itself, and ``retention_pct`` their ratio.
+    Rows are reduced to distinct (merchant, customer, month) before any window, and the
+    cohort-size window runs over the aggregated cohort rows.
+    """
+    months = (
+        approved_rows(transactions)
+        .where(F.col("customer_document").isNotNull())
+        .select("merchant_id", "customer_document", month_of().alias("month"))
+        .distinct()
+    )
+    first = F.min("month").over(Window.partitionBy("merchant_id", "customer_document"))
+    aged = months.withColumn("cohort_month", first).withColumn(
+        "months_since", F.months_between("month", "cohort_month").cast(T.IntegerType())
+    )
+    counts = aged.groupBy("merchant_id", "cohort_month", "months_since").agg(
+        F.count("*").alias("customers")
+    )
+    size = F.max(F.when(F.col("months_since") == 0, F.col("customers"))).over(
+        Window.partitionBy("merchant_id", "cohort_month")
+    )
+    return counts.withColumn("cohort_size", size).withColumn(
+        "retention_pct", F.col("customers") * 100.0 / F.col("cohort_size")
+    )
+
+
 def top_customers(transactions: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` customers with the highest approved spend per merchant, over the whole history."""
     spend = (

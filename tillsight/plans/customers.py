@@ -16,6 +16,11 @@ def customer_retention_monthly(spark: SparkSession, tables_dir: str) -> DataFram
     return ops.customer_retention_monthly(load_tables(spark, tables_dir).transactions)
 
 
+def customer_cohorts_monthly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customers per merchant by first-purchase month and months since it."""
+    return ops.customer_cohorts_monthly(load_tables(spark, tables_dir).transactions)
+
+
 def top_customers_per_merchant(
     spark, tables_dir, calendar: ReportCalendar = CLOSE_2024
 ) -> DataFrame:
@@ -85,6 +90,22 @@ SELECT merchant_id, month, count(*) AS customers,
 FROM m GROUP BY ALL
 """
 
+CUSTOMER_COHORTS_MONTHLY_SQL = f"""
+WITH m AS (
+  SELECT DISTINCT people_id_conciliation AS merchant_id, customer_document,
+         CAST(date_trunc('month', created_at_gmt_minus_3) AS DATE) AS month
+  FROM transaction_splits WHERE {_APPROVED} AND customer_document IS NOT NULL
+), f AS (
+  SELECT merchant_id, customer_document, min(month) AS cohort_month FROM m GROUP BY ALL
+), c AS (
+  SELECT m.merchant_id, f.cohort_month,
+         CAST(date_diff('month', f.cohort_month, m.month) AS INTEGER) AS months_since, count(*) AS customers
+  FROM m JOIN f USING (merchant_id, customer_document) GROUP BY ALL
+)
+SELECT c.*, s.customers AS cohort_size, 100.0 * c.customers / s.customers AS retention_pct
+FROM c JOIN c s ON s.merchant_id = c.merchant_id AND s.cohort_month = c.cohort_month AND s.months_since = 0
+"""
+
 TOP_CUSTOMERS_PER_MERCHANT_SQL = f"""
 WITH g AS (
   SELECT people_id_conciliation AS merchant_id, customer_document, count(*) AS transactions,
