@@ -1,6 +1,7 @@
 """Command line: refresh the dashboard tables or write one report.
 
     python -m tillsight refresh --tables <snapshot> --output <folder>
+    python -m tillsight refresh --database <catalog database> --output <folder>
     python -m tillsight report sales_summary_report --tables <snapshot> --output <path>
     python -m tillsight list
 
@@ -14,6 +15,7 @@ import argparse
 import sys
 
 from tillsight.plans import customers, jobs, models, orders, sales, streams, targets
+from tillsight.sources.catalog import load_catalog_tables
 
 REPORT_MODULES = (sales, orders, targets, customers, models, streams)
 
@@ -35,8 +37,9 @@ def main(argv: list[str] | None = None) -> int:
     report = sub.add_parser("report", help="write one report as Parquet")
     report.add_argument("name")
     sub.add_parser("list", help="list the report names")
+    refresh.add_argument("--database", default=None, help="read the views from this catalog database")
     for p in (refresh, report):
-        p.add_argument("--tables", required=True, help="folder with one Parquet dataset per view")
+        p.add_argument("--tables", help="folder with one Parquet dataset per view")
         p.add_argument("--output", required=True)
         p.add_argument("--checkpoint-dir", default=None)
         p.add_argument("--shuffle-partitions", type=int, default=None)
@@ -50,8 +53,13 @@ def main(argv: list[str] | None = None) -> int:
 
     spark = report_session("tillsight", args.checkpoint_dir, args.shuffle_partitions)
     if args.command == "refresh":
-        jobs.refresh_dashboard(spark, args.tables, args.output)
+        if (args.tables is None) == (args.database is None):
+            parser.error("give --tables or --database")
+        tables = load_catalog_tables(spark, args.database) if args.database else None
+        jobs.refresh_dashboard(spark, args.tables, args.output, tables=tables)
     else:
+        if args.tables is None:
+            parser.error("give --tables")
         functions = report_functions()
         if args.name not in functions:
             parser.error(f"unknown report {args.name!r}; see 'python -m tillsight list'")

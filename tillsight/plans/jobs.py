@@ -91,10 +91,11 @@ def dashboard_reports(
 
 def refresh_dashboard(
     spark: SparkSession,
-    tables_dir: str,
+    tables_dir: str | None,
     output_dir: str,
     calendar: ReportCalendar = CLOSE_2024,
     parallel_writes: int = 4,
+    tables: Tables | None = None,
 ) -> DataFrame:
     """Write every enabled report for every merchant under ``output_dir``; returns the features.
 
@@ -103,8 +104,10 @@ def refresh_dashboard(
     under the declared schemas and never fail the job for the others. The report writes are
     independent Spark jobs and are submitted together (``parallel_writes`` at a time), so
     small stages of one report overlap with those of another instead of leaving executors idle.
+    Pass ``tables`` (for example bucketed catalog views) instead of ``tables_dir`` to read the
+    views from elsewhere.
     """
-    t = load_tables(spark, tables_dir)
+    t = tables if tables is not None else load_tables(spark, tables_dir)
     features = report_features(t)
     write_table(features, os.path.join(output_dir, "merchant_features"))
     # The payment table is the largest view; cut the sales period from it once, so the four

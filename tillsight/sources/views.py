@@ -159,14 +159,20 @@ class Tables:
     """Views of one warehouse snapshot under standard column names, read on first use.
 
     A report that needs two views only resolves those two, so no other view's files are
-    listed or their footers read.
+    listed or their footers read. Views come from Parquet datasets under ``tables_dir``, or,
+    with ``database``, from catalog tables of that database (which may be bucketed).
     """
 
-    def __init__(self, spark: SparkSession, tables_dir: str):
+    def __init__(self, spark: SparkSession, tables_dir: str | None = None, database: str | None = None):
+        if (tables_dir is None) == (database is None):
+            raise ValueError("give exactly one of tables_dir and database")
         self._spark = spark
         self._dir = tables_dir
+        self._database = database
 
     def _read(self, spec: ViewSpec) -> DataFrame:
+        if self._database is not None:
+            return conform(self._spark.table(f"{self._database}.{spec.view}"), spec.view)
         return read_view(self._spark, view_path(self._dir, spec.view), spec.view)
 
     @cached_property
