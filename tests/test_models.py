@@ -113,3 +113,42 @@ def test_clusters_cover_every_selling_merchant_once(spark, sf001):
     for r in clusters:
         sizes[r.cluster] += 1
     assert all(r.cluster_size == sizes[r.cluster] for r in clusters)
+
+
+def test_cluster_features_match_brute_force_and_clusters_beat_one_group(spark, tiny):
+    import statistics
+
+    rows = models.merchant_sales_clusters(spark, tiny).collect()
+    approved = duck(tiny).sql(
+        """SELECT people_id_conciliation, CAST(date_trunc('month', created_at_gmt_minus_3) AS DATE),
+                  sum(coalesce(amount, 0)), sum(CASE WHEN entry_mode IS DISTINCT FROM 'outros' THEN coalesce(amount, 0) ELSE 0 END)
+           FROM transaction_splits
+           WHERE seller_principal = 'S' AND status = 'Aprovada' AND people_id_conciliation IS NOT NULL
+             AND created_at_gmt_minus_3 IS NOT NULL GROUP BY ALL"""
+    ).fetchall()
+    monthly, platform = defaultdict(list), defaultdict(float)
+    for m, _, total, on_platform in approved:
+        monthly[m].append(float(total))
+        platform[m] += float(on_platform)
+    for r in rows:
+        months = monthly[r.merchant_id]
+        mean = sum(months) / len(months)
+        assert math.isclose(r.log_month_sales, math.log1p(mean), rel_tol=1e-9)
+        assert math.isclose(r.platform_share, platform[r.merchant_id] / sum(months), rel_tol=1e-9, abs_tol=1e-12)
+        assert math.isclose(r.month_cv, statistics.pstdev(months) / mean, rel_tol=1e-6, abs_tol=1e-9)
+    names = [c for c in rows[0].asDict() if c not in ("merchant_id", "cluster", "cluster_size")]
+    cols = {n: [getattr(r, n) for r in rows] for n in names}
+    scaled = {n: [(v - statistics.fmean(vs)) / (statistics.pstdev(vs) or 1.0) for v in vs] for n, vs in cols.items()}
+    points = [[scaled[n][i] for n in names] for i in range(len(rows))]
+
+    def sse(groups):
+        total = 0.0
+        for members in groups.values():
+            centre = [statistics.fmean(p[j] for p in members) for j in range(len(names))]
+            total += sum(sum((p[j] - centre[j]) ** 2 for j in range(len(names))) for p in members)
+        return total
+
+    by_cluster = defaultdict(list)
+    for r, p in zip(rows, points):
+        by_cluster[r.cluster].append(p)
+    assert sse(by_cluster) < 0.8 * sse({0: points})
