@@ -86,7 +86,7 @@ def test_targets_upsert_replaces_and_removes_by_merchant(spark, tiny):
     assert_matches_sql(before, tiny, targets.MERCHANT_TARGETS_TABLE_SQL)
     enabled = [r.merchant_id for r in before.select("merchant_id").distinct().orderBy("merchant_id").limit(2).collect()]
     lost, changed = enabled
-    # A profile update: one merchant switches KPIs off, another gets a single new target.
+    # A made-up profile update: one merchant switches KPIs off, another gets a single new target.
     update = spark.createDataFrame(
         [(lost, "N", "S", None), (changed, "S", "S", [{"GMV": [{"01/2025": 123.0}], "TPV": None}])],
         profiles.schema,
