@@ -21,8 +21,9 @@ from tillsight.operators.sales import approved_rows
 # grows: 1.6% at 12 and 0.8% at 14, far inside the 10% and 5% the reports allow.
 CUSTOMER_SKETCH_LG_K = 12
 MERCHANT_SKETCH_LG_K = 14
-# Accuracy of percentile sketches: rank error at most n / accuracy.
-PERCENTILE_ACCURACY = 10_000
+# Accuracy of percentile sketches: rank error at most n / accuracy, a tenth of the 1% of n the
+# report allows; the sketch buffer per merchant grows with it, so it is kept no larger.
+PERCENTILE_ACCURACY = 1_000
 
 
 def customer_retention_monthly(transactions: DataFrame) -> DataFrame:

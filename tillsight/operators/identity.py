@@ -120,9 +120,7 @@ def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
         .distinct(),
         f"{folder}/edges",
     )
-    labels = materialize(
-        ids.select(F.col("id").alias("node"), F.col("id").alias("label")), f"{folder}/round=0"
-    )
+    labels = ids.select(F.col("id").alias("node"), F.col("id").alias("label"))
     for round_no in range(1, _ROUND_LIMIT + 1):
         offered = both.join(labels.withColumnRenamed("node", "src"), "src").select(
             F.col("dst").alias("node"), "label", F.lit(None).cast(T.LongType()).alias("previous")
