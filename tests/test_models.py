@@ -9,7 +9,7 @@ from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
 
 from tests.compare import duck
-from tillsight.plans import models
+from tillsight.plans import models, orders
 
 ROWS = (
     "seller_principal = 'S' AND people_id_conciliation IS NOT NULL "
@@ -152,3 +152,30 @@ def test_cluster_features_match_brute_force_and_clusters_beat_one_group(spark, t
     for r, p in zip(rows, points):
         by_cluster[r.cluster].append(p)
     assert sse(by_cluster) < 0.8 * sse({0: points})
+
+
+@pytest.mark.parametrize("snapshot", ["sf001", "odd"])
+def test_fulfilment_lag_matches_brute_force(spark, request, snapshot):
+    tables = request.getfixturevalue(snapshot)
+    pairs = duck(tables).sql(
+        """SELECT l.responsible_id, CAST(date_trunc('month', o.created_at_gmt_minus_3) AS DATE),
+                  epoch_us(l.created_at_gmt_minus_3) - epoch_us(o.created_at_gmt_minus_3)
+           FROM order_lines l JOIN merchant_orders o
+             ON o.document_id = l.document_id AND o.people_id_conciliation = l.responsible_id
+           WHERE o.status = 'PGCON' AND l.created_at_gmt_minus_3 IS NOT NULL AND o.created_at_gmt_minus_3 IS NOT NULL"""
+    ).fetchall()
+    lags = defaultdict(list)
+    for m, month, us in pairs:
+        lags[(m, month)].append(us / 3_600_000_000.0)
+    rows = orders.order_fulfilment_lag(spark, tables).collect()
+    assert {(r.merchant_id, r.month) for r in rows} == set(lags)
+    for r in rows:
+        values = sorted(lags[(r.merchant_id, r.month)])
+        n = len(values)
+        assert r.lines == n
+        assert math.isclose(r.mean_lag_hours, sum(values) / n, rel_tol=1e-9, abs_tol=1e-9)
+        assert math.isclose(r.within_24h_share, sum(v < 24 for v in values) / n, rel_tol=1e-12)
+        assert r.lines_before_order == sum(v < 0 for v in values)
+        for q, v in ((0.5, r.p50_lag_hours), (0.9, r.p90_lag_hours)):
+            below, upto = sum(x < v for x in values), sum(x <= v for x in values)
+            assert below - 0.01 * n <= q * n <= upto + 0.01 * n

@@ -180,6 +180,52 @@ def revenue_rankings(
     return revenue.withColumn("rank", F.row_number().over(order).cast(T.IntegerType()))
 
 
+# Accuracy of the lag percentile sketches: rank error at most lines / accuracy.
+LAG_PERCENTILE_ACCURACY = 1_000
+
+
+def order_fulfilment_lag(lines: DataFrame, orders: DataFrame) -> DataFrame:
+    """How long after a completed order its lines are delivered, per merchant and order month.
+
+    Each line is paired with the completed rows of its order (same merchant and id) and its
+    lag is the line's time minus the order's time, in hours. Per merchant and month of the
+    order: line count, mean lag, approximate median and 90th percentile lag, the share of
+    lines delivered within 24 hours, and lines stamped before their order (a data issue).
+    """
+    completed = orders.where(
+        (F.col("status") == ORDER_COMPLETED) & F.col("created_at").isNotNull()
+    ).select(*ORDER_KEYS, F.col("created_at").alias("ordered_at"))
+    pairs = lines.where(F.col("created_at").isNotNull()).join(completed, ORDER_KEYS, "inner")
+    # Wall-clock times read in the UTC session map to instants one to one.
+    micros = F.unix_micros(F.col("created_at").cast("timestamp")) - F.unix_micros(
+        F.col("ordered_at").cast("timestamp")
+    )
+    lag = micros / F.lit(3_600_000_000.0)
+    q = F.percentile_approx(F.col("lag_hours"), [0.5, 0.9], LAG_PERCENTILE_ACCURACY)
+    order_month = F.trunc(F.to_date("ordered_at"), "month")
+    return (
+        pairs.select("merchant_id", order_month.alias("month"), lag.alias("lag_hours"))
+        .groupBy("merchant_id", "month")
+        .agg(
+            F.count("*").alias("lines"),
+            F.avg("lag_hours").alias("mean_lag_hours"),
+            q.alias("q"),
+            (count_where(F.col("lag_hours") < 24) / F.count("*")).alias("within_24h_share"),
+            count_where(F.col("lag_hours") < 0).alias("lines_before_order"),
+        )
+        .select(
+            "merchant_id",
+            "month",
+            "lines",
+            "mean_lag_hours",
+            F.col("q")[0].alias("p50_lag_hours"),
+            F.col("q")[1].alias("p90_lag_hours"),
+            "within_24h_share",
+            "lines_before_order",
+        )
+    )
+
+
 def professional_monthly_revenue(
     lines: DataFrame, orders: DataFrame, professionals: DataFrame
 ) -> DataFrame:

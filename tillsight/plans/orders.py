@@ -98,6 +98,12 @@ def order_line_integrity(spark, tables_dir) -> DataFrame:
     return ops.order_line_integrity(t.order_lines, t.orders, t.professionals)
 
 
+def order_fulfilment_lag(spark, tables_dir) -> DataFrame:
+    """Hours from a completed order to its lines' delivery, per merchant and order month."""
+    t = load_tables(spark, tables_dir)
+    return ops.order_fulfilment_lag(t.order_lines, t.orders)
+
+
 def orders_current_state(spark, tables_dir) -> DataFrame:
     """One current row per order after collapsing re-sent rows."""
     return ops.orders_current_state(load_tables(spark, tables_dir).orders)
