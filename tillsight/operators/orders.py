@@ -26,6 +26,7 @@ from tillsight.functions.expressions import (
 )
 from tillsight.functions.periods import Period
 from tillsight.operators.joins import left_join_skipping_null_keys
+from tillsight.operators.ranking import number_rows
 from tillsight.operators.scans import scan_order_lines, scan_orders
 
 ORDER_KEYS = ["merchant_id", "order_id"]
@@ -155,8 +156,9 @@ def revenue_rankings(
     """Revenue of completed orders' lines by professional name and by product, ranked per merchant.
 
     Both dimensions come out of one aggregation over ``(merchant, dimension, label)``; names
-    merge namesakes. The ranking window runs over these aggregated rows, whose count per
-    merchant is bounded by its catalogue and staff, not by its sales volume.
+    merge namesakes. Product descriptions are free text, so one merchant may hold very many
+    labels; the rank therefore uses the skew-safe numbering rather than a window that would
+    sort a merchant's labels in one task.
     """
     pairs = period_completed_lines(lines, orders, professionals, period)
     if enabled_merchants is not None:
@@ -174,10 +176,10 @@ def revenue_rankings(
     revenue = labelled.groupBy(
         "merchant_id", F.col("part.dimension").alias("dimension"), F.col("part.label").alias("label")
     ).agg(F.sum("net_value").cast(MONEY_SUM).alias("revenue"))
-    order = Window.partitionBy("merchant_id", "dimension").orderBy(
-        F.col("revenue").desc(), F.col("label").asc()
+    ranked = number_rows(
+        revenue, ["merchant_id", "dimension"], [F.col("revenue").desc(), F.col("label").asc()], "rank"
     )
-    return revenue.withColumn("rank", F.row_number().over(order).cast(T.IntegerType()))
+    return ranked.withColumn("rank", F.col("rank").cast(T.IntegerType()))
 
 
 # Accuracy of the lag percentile sketches: rank error at most lines / accuracy.
