@@ -112,7 +112,11 @@ def sales_mix_breakdown(transactions: DataFrame, period: Period) -> DataFrame:
     )
     grouped = (
         rows.where(F.col("part.label").isNotNull())
-        .groupBy("merchant_id", F.col("part.breakdown").alias("breakdown"), F.col("part.label").alias("label"))
+        .groupBy(
+            "merchant_id",
+            F.col("part.breakdown").alias("breakdown"),
+            F.col("part.label").alias("label"),
+        )
         .agg(F.sum("amount").cast(MONEY_SUM).alias("amount"))
     )
     total = F.sum("amount").over(Window.partitionBy("merchant_id", "breakdown"))
@@ -220,7 +224,9 @@ def payment_method_trend_monthly(transactions: DataFrame) -> DataFrame:
         .agg(sum_money("amount").alias("amount"))
     )
     zero = F.lit(0).cast(MONEY_SUM)
-    current = monthly.select("merchant_id", "month", "method", "amount", zero.alias("prior"), F.lit(1).alias("here"))
+    current = monthly.select(
+        "merchant_id", "month", "method", "amount", zero.alias("prior"), F.lit(1).alias("here")
+    )
     shifted = monthly.select(
         "merchant_id",
         F.add_months("month", 1).alias("month"),

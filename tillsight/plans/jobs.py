@@ -180,7 +180,10 @@ def upsert_targets_table(spark: SparkSession, table_path: str, changed_profiles:
     a half-written table and a failed upsert leaves the last version current.
     """
     current = read_targets_table(spark, table_path)
-    merged = flatten_targets(changed_profiles) if current is None else merge_targets(current, changed_profiles)
+    if current is None:
+        merged = flatten_targets(changed_profiles)
+    else:
+        merged = merge_targets(current, changed_profiles)
     version = (_latest_version(spark, table_path) or 0) + 1
     write_table(merged, os.path.join(table_path, f"version={version}"))
     return version

@@ -217,18 +217,16 @@ def run_daily_approved_sales(
     spark: SparkSession, tables_dir: str, max_files: int | None = None, trigger: dict | None = None
 ) -> DataFrame:
     tx, path = _tx(spark, tables_dir, max_files)
-    return _upsert_job(
-        spark, "daily_approved_sales", daily_approved_sales_stream(tx), ["merchant_id", "day"], [path], trigger
-    )
+    stream = daily_approved_sales_stream(tx)
+    return _upsert_job(spark, "daily_approved_sales", stream, ["merchant_id", "day"], [path], trigger)
 
 
 def run_merchant_running_totals(
     spark: SparkSession, tables_dir: str, max_files: int | None = None, trigger: dict | None = None
 ) -> DataFrame:
     tx, path = _tx(spark, tables_dir, max_files)
-    return _upsert_job(
-        spark, "merchant_running_totals", merchant_running_totals_stream(tx), ["merchant_id"], [path], trigger
-    )
+    stream = merchant_running_totals_stream(tx)
+    return _upsert_job(spark, "merchant_running_totals", stream, ["merchant_id"], [path], trigger)
 
 
 def run_monthly_gmv_tpv(
