@@ -382,3 +382,27 @@ def test_deep_pages_use_the_global_numbering_with_the_same_rows(spark, views, mo
     monkeypatch.setattr(statements, "GROUP_LIMIT_THRESHOLD", 0)
     deep = statements.transaction_list_page(tx, PERIOD, "", 1).collect()
     assert sorted(map(tuple, deep)) == sorted(map(tuple, shallow))
+
+
+def test_readers_conform_padded_upper_case_names_and_text_values(spark):
+    # Made-up extract: names padded and upper-cased, money and time as text, one column missing.
+    raw = spark.createDataFrame(
+        [("7", " m1", "2024-03-01 10:00:00", "S", "Aprovada", "12.5", "chip", "Pix", "Ana")],
+        "` TRANSACTION_ID ` string, `People_Id_Conciliation ` string, `CREATED_AT_GMT_MINUS_3` string, "
+        "`seller_principal` string, `STATUS` string, ` amount` string, `Entry_Mode` string, "
+        "`PRODUCT_CAPTURE` string, `product_name ` string",
+    ).union(
+        spark.createDataFrame(
+            [("x8", "m1", "yesterday", "S", "Aprovada", "12,50", "chip", "Pix", None)],
+            "a string, b string, c string, d string, e string, f string, g string, h string, i string",
+        )
+    )
+    got = conform(raw, "transaction_splits").collect()
+    assert [f for f in conform(raw, "transaction_splits").columns] == [
+        "transaction_id", "merchant_id", "created_at", "seller_principal", "status", "amount",
+        "entry_mode", "capture_method", "customer_name", "customer_document",
+    ]
+    first, second = got
+    assert (first.transaction_id, first.merchant_id, first.amount, first.customer_document) == (7, " m1", Decimal("12.50"), None)
+    assert str(first.created_at) == "2024-03-01 10:00:00"
+    assert (second.transaction_id, second.created_at, second.amount) == (None, None, None)
