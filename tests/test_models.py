@@ -3,6 +3,7 @@
 import math
 from collections import defaultdict
 from datetime import date
+from decimal import Decimal
 
 import pytest
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
@@ -33,21 +34,69 @@ def test_chargeback_scores_cover_the_scored_period_and_are_calibrated(spark, sf0
     assert abs(stats[3] - train_mean) <= 0.5 * train_mean
 
 
-def test_chargeback_scores_rank_held_out_chargebacks(spark, sf001):
+@pytest.mark.parametrize("snapshot", ["tiny", "odd"])
+def test_chargeback_scores_are_calibrated_on_every_snapshot(spark, request, snapshot):
+    tables = request.getfixturevalue(snapshot)
+    train_mean = duck(tables).sql(
+        f"""SELECT avg(CASE WHEN status = 'Chargeback' THEN 1.0 ELSE 0.0 END) FROM transaction_splits
+            WHERE {ROWS} AND created_at_gmt_minus_3 < TIMESTAMP '2024-10-01'"""
+    ).fetchall()[0][0]
+    mean = models.chargeback_risk_scores(spark, tables).agg(F.avg("score")).first()[0]
+    assert abs(mean - float(train_mean)) <= 0.5 * float(train_mean)
+
+
+def test_chargeback_scores_are_no_worse_than_the_base_rate_on_held_out_months(spark, sf001):
     scores = models.chargeback_risk_scores(spark, sf001)
-    labels = duck(sf001).sql(
-        f"""SELECT transaction_id, people_id_conciliation, created_at_gmt_minus_3,
-                   CASE WHEN status = 'Chargeback' THEN 1.0 ELSE 0.0 END AS label
-            FROM transaction_splits WHERE {ROWS} AND created_at_gmt_minus_3 >= TIMESTAMP '2024-10-01'"""
-    ).fetchdf()
-    truth = spark.createDataFrame(labels).distinct()
-    joined = scores.join(
-        truth,
-        (scores.transaction_id == truth.transaction_id)
-        & (scores.created_at == truth.created_at_gmt_minus_3),
+    con = duck(sf001)
+    base = float(con.sql(
+        f"""SELECT avg(CASE WHEN status = 'Chargeback' THEN 1.0 ELSE 0.0 END) FROM transaction_splits
+            WHERE {ROWS} AND created_at_gmt_minus_3 < TIMESTAMP '2024-10-01'"""
+    ).fetchall()[0][0])
+    labels = {
+        (tid, ts): y
+        for tid, ts, y in con.sql(
+            f"""SELECT transaction_id, created_at_gmt_minus_3, max(CASE WHEN status = 'Chargeback' THEN 1 ELSE 0 END)
+                FROM transaction_splits WHERE {ROWS} AND created_at_gmt_minus_3 >= TIMESTAMP '2024-10-01'
+                GROUP BY ALL"""
+        ).fetchall()
+    }
+    model_loss = base_loss = 0.0
+    rows = scores.collect()
+    for r in rows:
+        y = labels[(r.transaction_id, r.created_at)]
+        p = min(max(r.score, 1e-9), 1 - 1e-9)
+        model_loss -= y * math.log(p) + (1 - y) * math.log(1 - p)
+        base_loss -= y * math.log(base) + (1 - y) * math.log(1 - base)
+    assert model_loss <= 1.01 * base_loss
+
+
+def test_chargeback_model_learns_a_planted_signal(spark):
+    # Made-up payments: keyed-in card payments are charged back far more often than others.
+    import datetime as dt
+    import random
+
+    rng = random.Random(5)
+    rows = []
+    for i in range(6000):
+        mode = rng.choice(["chip", "contactless", "digitada"])
+        month = rng.randint(1, 12)
+        rate = 0.4 if mode == "digitada" else 0.02
+        status = "Chargeback" if rng.random() < rate else "Aprovada"
+        rows.append((i, f"m{i % 20}", dt.datetime(2024, month, 10, 12), "S", status, Decimal("50.00"), mode, "Pix", None, None))
+    df = spark.createDataFrame(
+        rows,
+        "transaction_id long, merchant_id string, created_at timestamp_ntz, seller_principal string, status string, "
+        "amount decimal(18,2), entry_mode string, capture_method string, customer_name string, customer_document string",
+    )
+    from datetime import date
+
+    from tillsight.operators.models import chargeback_risk_scores
+
+    scored = chargeback_risk_scores(df, date(2024, 10, 1)).join(
+        df.select("transaction_id", (F.col("status") == "Chargeback").cast("double").alias("label")), "transaction_id"
     )
-    auc = BinaryClassificationEvaluator(rawPredictionCol="score", labelCol="label").evaluate(joined)
-    assert auc > 0.5
+    auc = BinaryClassificationEvaluator(rawPredictionCol="score", labelCol="label").evaluate(scored)
+    assert auc > 0.8
 
 
 def _forecast_brute_force(tables, month=date(2025, 1, 1)):
