@@ -216,6 +216,7 @@ def _append_job(spark, job, stream, sources, trigger):
 def run_daily_approved_sales(
     spark: SparkSession, tables_dir: str, max_files: int | None = None, trigger: dict | None = None
 ) -> DataFrame:
+    """Keep approved sales per merchant and day current; returns the upserted table."""
     tx, path = _tx(spark, tables_dir, max_files)
     stream = daily_approved_sales_stream(tx)
     return _upsert_job(spark, "daily_approved_sales", stream, ["merchant_id", "day"], [path], trigger)
@@ -224,6 +225,7 @@ def run_daily_approved_sales(
 def run_merchant_running_totals(
     spark: SparkSession, tables_dir: str, max_files: int | None = None, trigger: dict | None = None
 ) -> DataFrame:
+    """Keep all-time row and approved totals per merchant current; returns the upserted table."""
     tx, path = _tx(spark, tables_dir, max_files)
     stream = merchant_running_totals_stream(tx)
     return _upsert_job(spark, "merchant_running_totals", stream, ["merchant_id"], [path], trigger)
@@ -232,6 +234,7 @@ def run_merchant_running_totals(
 def run_monthly_gmv_tpv(
     spark: SparkSession, tables_dir: str, max_files: int | None = None, trigger: dict | None = None
 ) -> DataFrame:
+    """Keep monthly GMV and TPV per merchant current from the order and payment streams."""
     tx, tx_path = _tx(spark, tables_dir, max_files)
     orders_path = view_path(tables_dir, "merchant_orders")
     orders = stream_view(spark, orders_path, "merchant_orders", max_files)
@@ -248,6 +251,7 @@ def run_monthly_gmv_tpv(
 def run_chargeback_feed(
     spark: SparkSession, tables_dir: str, max_files: int | None = None, trigger: dict | None = None
 ) -> DataFrame:
+    """Append each charged-back main-seller row once to the alert table; returns the table."""
     tx, path = _tx(spark, tables_dir, max_files)
     return _append_job(spark, "chargeback_feed", chargeback_feed_stream(tx), [path], trigger)
 
@@ -255,6 +259,7 @@ def run_chargeback_feed(
 def run_transaction_dedup(
     spark: SparkSession, tables_dir: str, max_files: int | None = None, trigger: dict | None = None
 ) -> DataFrame:
+    """Append each distinct transaction row once, under the warehouse column names."""
     tx, path = _tx(spark, tables_dir, max_files)
     stream = transaction_dedup_stream(tx)
     out = _append_job(spark, "transaction_dedup", stream, [path], trigger)
@@ -264,6 +269,7 @@ def run_transaction_dedup(
 def run_completed_line_revenue_daily(
     spark: SparkSession, tables_dir: str, max_files: int | None = None, trigger: dict | None = None
 ) -> DataFrame:
+    """Daily completed-line revenue per merchant from the line and order streams."""
     lines_path = view_path(tables_dir, "order_lines")
     orders_path = view_path(tables_dir, "merchant_orders")
     lines = stream_view(spark, lines_path, "order_lines", max_files)
@@ -304,5 +310,6 @@ def run_hourly_tpv_watermarked(
     trigger: dict | None = None,
     lateness: str = "2 hours",
 ) -> DataFrame:
+    """Hourly main-seller TPV per merchant, each hour emitted once ``lateness`` has passed."""
     tx, path = _tx(spark, tables_dir, max_files)
     return _append_job(spark, "hourly_tpv_watermarked", hourly_tpv_stream(tx, lateness), [path], trigger)
