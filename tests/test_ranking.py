@@ -42,3 +42,20 @@ def test_numbering_across_partitions_matches_row_number(spark):
     finally:
         for k, v in previous.items():
             spark.conf.set(k, v)
+
+
+def test_components_of_a_long_chain_a_star_and_isolated_vertices(spark):
+    from tillsight.operators.identity import connected_components
+
+    # Made-up graph: a 300-vertex path (deep for label propagation), a star, lone vertices.
+    chain = [(f"c{i:03d}", f"c{i + 1:03d}") for i in range(299)]
+    star = [("hub", f"s{i}") for i in range(50)]
+    edges = spark.createDataFrame(chain + star, "src string, dst string")
+    names = {v for e in chain + star for v in e} | {"lone1", "lone2"}
+    vertices = spark.createDataFrame([(v,) for v in sorted(names)], "node string")
+    labels = {r.node: r.label for r in connected_components(vertices, edges).collect()}
+    assert set(labels) == names
+    assert len({labels[f"c{i:03d}"] for i in range(300)}) == 1
+    assert len({labels["hub"], *[labels[f"s{i}"] for i in range(50)]}) == 1
+    groups = {labels["c000"], labels["hub"], labels["lone1"], labels["lone2"]}
+    assert len(groups) == 4
