@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tillsight.functions.expressions import NO_CUSTOMER_LABEL
-from tillsight.operators.materialize import materialize, work_folder
+from tillsight.operators.materialize import materialize, remove_written, work_folder
 from tillsight.operators.sales import approved_rows
 
 _SEP = "\u001f"
@@ -106,7 +106,8 @@ def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     written once and read by the next round and by the convergence test. Returns ``node``
     and ``label`` (a ``bigint``).
     """
-    folder = work_folder(vertices.sparkSession, "connected_components")
+    spark = vertices.sparkSession
+    folder = work_folder(spark, "connected_components")
     ids, by_hash = vertex_ids(vertices, folder)
     if by_hash:
         pairs = edges.select(F.xxhash64("src").alias("s"), F.xxhash64("dst").alias("d"))
@@ -140,7 +141,10 @@ def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
         current = materialize(jumped, f"{folder}/round={round_no}")
         changed = current.where(F.col("label") != F.col("previous")).limit(1).count()
         labels = current.select("node", "label")
+        # The previous round's table is no longer read by anything.
+        remove_written(spark, f"{folder}/round={round_no - 1}")
         if changed == 0:
+            remove_written(spark, f"{folder}/edges")
             return ids.join(labels.withColumnRenamed("node", "id"), "id").select("node", "label")
     raise RuntimeError("connected components did not converge")
 

@@ -38,3 +38,15 @@ def materialize(df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` once to ``path`` and return a DataFrame reading that copy."""
     df.write.mode("overwrite").parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+def remove_written(spark: SparkSession, path: str) -> None:
+    """Delete a folder this run wrote with :func:`materialize` once nothing reads it any more.
+
+    Only ever called on folders under :func:`work_folder` created by the same job.
+    """
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.exists(hpath):
+        fs.delete(hpath, True)

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tillsight.functions.expressions import flag_enabled
 from tillsight.functions.periods import Period
 from tillsight.operators import kpi, orders, quality, sales, statements
-from tillsight.operators.materialize import materialize, shared_root, work_folder
+from tillsight.operators.materialize import materialize, remove_written, shared_root, work_folder
 from tillsight.operators.scans import scan_main_seller
 from tillsight.operators.targets import flatten_targets, merge_targets
 from tillsight.plans.calendar import CLOSE_2024, ReportCalendar
@@ -112,9 +112,9 @@ def refresh_dashboard(
     write_table(features, os.path.join(output_dir, "merchant_features"))
     # The payment table is the largest view; cut the sales period from it once, so the four
     # sales reports scan a small written table instead of the whole history four times.
+    period_folder = work_folder(spark, "dashboard_period_payments")
     period_payments = materialize(
-        scan_main_seller(t.transactions, calendar.checked_sales_period()),
-        work_folder(spark, "dashboard_period_payments"),
+        scan_main_seller(t.transactions, calendar.checked_sales_period()), period_folder
     )
     reports = dashboard_reports(t, calendar, period_payments)
     with ThreadPoolExecutor(max_workers=max(1, parallel_writes)) as pool:
@@ -124,6 +124,7 @@ def refresh_dashboard(
         ]
         for done in pending:
             done.result()
+    remove_written(spark, period_folder)
     return spark.read.parquet(os.path.join(output_dir, "merchant_features"))
 
 
