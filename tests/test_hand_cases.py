@@ -406,3 +406,14 @@ def test_readers_conform_padded_upper_case_names_and_text_values(spark):
     assert (first.transaction_id, first.merchant_id, first.amount, first.customer_document) == (7, " m1", Decimal("12.50"), None)
     assert str(first.created_at) == "2024-03-01 10:00:00"
     assert (second.transaction_id, second.created_at, second.amount) == (None, None, None)
+
+
+def test_literal_search_matches_text_not_patterns(spark):
+    # Made-up customer names.
+    from tillsight.operators.scans import search_customers
+
+    rows = [(1, "S", "ANA.B"), (2, "S", "anaXb"), (3, "S", "x\\Ey ANA.B"), (4, "N", "ana.b")]
+    df = spark.createDataFrame(rows, "transaction_id long, seller_principal string, customer_name string")
+    assert sorted(r.transaction_id for r in search_customers(df, "ana.b").collect()) == [1, 2, 3]
+    assert sorted(r.transaction_id for r in search_customers(df, "ana.b", literal=True).collect()) == [1, 3]
+    assert [r.transaction_id for r in search_customers(df, "\\Ey", literal=True).collect()] == [3]

@@ -80,14 +80,21 @@ def clean_transactions(transactions: DataFrame) -> DataFrame:
     return transactions.withColumn("amount", money0("amount")).select(*names)
 
 
-def search_customers(transactions: DataFrame, pattern: str) -> DataFrame:
+def literal_pattern(text: str) -> str:
+    """A regular expression matching ``text`` literally (Java ``\\Q...\\E`` quoting)."""
+    return "\\Q" + text.replace("\\E", "\\E\\\\E\\Q") + "\\E"
+
+
+def search_customers(transactions: DataFrame, pattern: str, literal: bool = False) -> DataFrame:
     """Main-seller rows whose customer name contains a match of the regular expression ``pattern``.
 
     Matching ignores case with Unicode case folding (``JOÃ`` matches ``joã``) on code points
     as stored, so a decomposed accent does not match a composed one. Null names never match;
-    an empty pattern keeps every main-seller row.
+    an empty pattern keeps every main-seller row. With ``literal`` the pattern is plain text
+    (``a.b`` matches only ``a.b``).
     """
     rows = transactions.where(is_main_seller())
     if pattern == "":
         return rows
-    return rows.where(F.col("customer_name").rlike("(?iu)" + pattern))
+    regex = literal_pattern(pattern) if literal else pattern
+    return rows.where(F.col("customer_name").rlike("(?iu)" + regex))

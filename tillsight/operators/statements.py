@@ -64,6 +64,7 @@ def transaction_list_page(
     pattern: str,
     page: int,
     page_size: int = PAGE_SIZE,
+    literal: bool = False,
 ) -> DataFrame:
     """One zero-based page of each merchant's searched list, as statement lines with counts.
 
@@ -72,7 +73,7 @@ def transaction_list_page(
     of the shuffle; deeper pages use the skew-safe numbering. Counts come from a separate
     aggregate.
     """
-    matches = search_customers(scan_main_seller(transactions, period), pattern)
+    matches = search_customers(scan_main_seller(transactions, period), pattern, literal)
     counts = matches.groupBy("merchant_id").agg(F.count("*").alias("match_count")).withColumn(
         "page_count",
         F.greatest(F.lit(1), F.ceil(F.col("match_count") / F.lit(page_size))).cast(T.LongType()),

@@ -30,6 +30,7 @@ class ReportCalendar:
     scoring_start: date = date(2024, 10, 1)
     forecast_month: date = date(2025, 1, 1)
     search_pattern: str = "joã"
+    search_literal: bool = False
     health_window_days: int = 90
     page: int = 1
     page_size: int = 5

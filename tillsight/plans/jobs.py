@@ -79,7 +79,12 @@ def dashboard_reports(
         "sales_mix_breakdown": sales.sales_mix_breakdown(payments, sales_period),
         "daily_sales_series": sales.daily_sales_series(payments, sales_period),
         "transaction_list_page": statements.transaction_list_page(
-            payments, sales_period, calendar.search_pattern, calendar.page, calendar.page_size
+            payments,
+            sales_period,
+            calendar.search_pattern,
+            calendar.page,
+            calendar.page_size,
+            calendar.search_literal,
         ),
         "order_management_report": orders.order_summary(t.orders, order_period, order_merchants),
         "revenue_rankings": orders.revenue_rankings(

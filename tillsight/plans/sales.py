@@ -191,7 +191,8 @@ def customer_search(spark, tables_dir, calendar: ReportCalendar = CLOSE_2024) ->
     """Main-seller rows whose customer name matches the search pattern, any merchant or time."""
     t = load_tables(spark, tables_dir)
     return to_view_columns(
-        scans.search_customers(t.transactions, calendar.search_pattern), "transaction_splits"
+        scans.search_customers(t.transactions, calendar.search_pattern, calendar.search_literal),
+        "transaction_splits",
     )
 
 
@@ -221,6 +222,7 @@ def transaction_list_page(spark, tables_dir, calendar: ReportCalendar = CLOSE_20
         calendar.search_pattern,
         calendar.page,
         calendar.page_size,
+        calendar.search_literal,
     )
 
 
