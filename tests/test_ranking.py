@@ -59,3 +59,20 @@ def test_components_of_a_long_chain_a_star_and_isolated_vertices(spark):
     assert len({labels["hub"], *[labels[f"s{i}"] for i in range(50)]}) == 1
     groups = {labels["c000"], labels["hub"], labels["lone1"], labels["lone2"]}
     assert len(groups) == 4
+
+
+def test_components_join_a_long_chain_in_few_rounds(spark, monkeypatch):
+    from tillsight.operators import identity
+
+    rounds = []
+    hook = identity._hook
+    monkeypatch.setattr(identity, "_hook", lambda *a: rounds.append(1) or hook(*a))
+    name = lambda c: F.format_string("c%05d", c)
+    vertices = spark.range(2000).select(name(F.col("id")).alias("node"))
+    edges = spark.range(1999).select(
+        name(F.col("id")).alias("src"), name(F.col("id") + 1).alias("dst")
+    )
+    labels = identity.connected_components(vertices, edges)
+    assert labels.select("label").distinct().count() == 1
+    assert labels.count() == 2000
+    assert len(rounds) < 30

@@ -5,13 +5,13 @@ removed, and the customer name normalised (Unicode NFC, white space collapsed, u
 Rows sharing either key belong to one identity, transitively, so identities are the connected
 components of the graph whose vertices are keys and whose edges join the two keys of a row.
 
-Components are found with label propagation on DataFrames. Each vertex starts with its own
-id as label; every round takes the minimum label over its neighbours, then jumps each label
-to its label's label (pointer jumping), which shortens chains so the number of rounds grows
-with the logarithm of the component diameter rather than the diameter. Each round's labels
-are written once to the shared checkpoint folder and read back, which keeps the plan short
-and lets a lost executor recompute from the last round only. The loop ends when no label
-changes.
+Components are found on DataFrames by hooking and shortcutting trees of labels. Each vertex
+starts as its own parent. In a round every vertex learns the smallest grandparent among its
+neighbours, offers it to its own parent (so whole trees merge, not single vertices) and takes
+the smaller of that and its own grandparent. Trees merge and flatten at once, so the number of
+rounds grows with the logarithm of the longest chain. Each round's labels are written once to
+the shared checkpoint folder and read back, which keeps the plan short and lets a lost executor
+recompute from the last round only. The loop ends when no label changes.
 
 Names are composed to NFC with ICU's normaliser, which Spark ships, called through
 ``reflect`` so the work stays in the JVM.
@@ -19,6 +19,8 @@ Names are composed to NFC with ICU's normaliser, which Spark ships, called throu
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -28,8 +30,6 @@ from tillsight.operators.materialize import materialize, remove_written, work_fo
 from tillsight.operators.sales import approved_rows
 
 _SEP = "\u001f"
-# Label propagation always converges; this only turns a logic error into a clear failure.
-_ROUND_LIMIT = 200
 
 
 def nfc(col: Column) -> Column:
@@ -101,10 +101,8 @@ def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
 
     ``vertices`` has a ``node`` column; ``edges`` has ``src`` and ``dst``, undirected. Labels
     propagate over unique 64-bit vertex ids (:func:`vertex_ids`), which keeps the joins and
-    minimum aggregates on fixed-width keys. A round offers labels along edges, keeps the
-    minimum, and jumps to the label's label as of the previous round; the round's table is
-    written once and read by the next round and by the convergence test. Returns ``node``
-    and ``label`` (a ``bigint``).
+    minimum aggregates on fixed-width keys. Each round's table is written once and read by the
+    next round and by the convergence test. Returns ``node`` and ``label`` (a ``bigint``).
     """
     spark = vertices.sparkSession
     folder = work_folder(spark, "connected_components")
@@ -121,32 +119,47 @@ def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
         .distinct(),
         f"{folder}/edges",
     )
+    own = F.col("id")
     labels = materialize(
-        ids.select(F.col("id").alias("node"), F.col("id").alias("label")), f"{folder}/round=0"
+        ids.select(own.alias("node"), own.alias("parent"), own.alias("grand")),
+        f"{folder}/round=0",
     )
-    for round_no in range(1, _ROUND_LIMIT + 1):
-        offered = both.join(labels.withColumnRenamed("node", "src"), "src").select(
-            F.col("dst").alias("node"), "label", F.lit(None).cast(T.LongType()).alias("previous")
-        )
-        kept = labels.select("node", "label", F.col("label").alias("previous"))
-        propagated = kept.unionByName(offered).groupBy("node").agg(
-            F.min("label").alias("label"), F.max("previous").alias("previous")
-        )
-        parent = labels.select(F.col("node").alias("label"), F.col("label").alias("grand"))
-        jumped = propagated.join(parent, "label", "left").select(
-            "node",
-            F.least(F.col("label"), F.coalesce("grand", "label")).alias("label"),
-            "previous",
-        )
-        current = materialize(jumped, f"{folder}/round={round_no}")
-        changed = current.where(F.col("label") != F.col("previous")).limit(1).count()
-        labels = current.select("node", "label")
+    for round_no in count(1):
+        current = materialize(_hook(labels, both), f"{folder}/round={round_no}")
+        settled = current.where(F.col("changed")).limit(1).count() == 0
+        labels = current.drop("changed")
         # The previous round's table is no longer read by anything.
         remove_written(spark, f"{folder}/round={round_no - 1}")
-        if changed == 0:
-            remove_written(spark, f"{folder}/edges")
-            return ids.join(labels.withColumnRenamed("node", "id"), "id").select("node", "label")
-    raise RuntimeError("connected components did not converge")
+        if settled:
+            break
+    remove_written(spark, f"{folder}/edges")
+    return ids.join(labels.withColumnRenamed("node", "id"), "id").select(
+        "node", F.col("grand").alias("label")
+    )
+
+
+def _hook(labels: DataFrame, edges: DataFrame) -> DataFrame:
+    """One round over (node, parent, grand); adds ``changed``, true where a grandparent moved.
+
+    The smallest neighbouring grandparent is aggregated per vertex before anything else uses
+    it, so a hub's many edges shrink to one row in each task before they are shuffled.
+    """
+    near = (
+        edges.join(labels.select(F.col("node").alias("src"), "grand"), "src")
+        .groupBy(F.col("dst").alias("node"))
+        .agg(F.min("grand").alias("near"))
+    )
+    seen = labels.join(near, "node", "left").withColumn("near", F.coalesce("near", "grand"))
+    old = F.lit(None).cast(T.LongType())
+    own = seen.select("node", F.least("near", "grand").alias("parent"), F.col("grand").alias("old"))
+    hooked = seen.select(F.col("parent").alias("node"), F.col("near").alias("parent"), old.alias("old"))
+    parents = own.unionByName(hooked).groupBy("node").agg(
+        F.min("parent").alias("parent"), F.max("old").alias("old")
+    )
+    above = parents.select(F.col("node").alias("parent"), F.col("parent").alias("grand"))
+    return parents.join(above, "parent").select(
+        "node", "parent", "grand", (F.col("grand") != F.col("old")).alias("changed")
+    )
 
 
 def customer_identity_groups(transactions: DataFrame) -> DataFrame:
