@@ -159,18 +159,26 @@ def remove_repeated_passages(docs: DataFrame, all_rows: bool = True, **settings:
     """
     found = materialize(
         repeated_spans(docs, **settings), work_folder(docs.sparkSession, "repeated_documents")
-    ).withColumnsRenamed({"doc_id": "_id", "copy": "_copy"})
-    same = F.col("doc_id").eqNullSafe(F.col("_id")) & (text_key() == F.col("_copy"))
-    joined = docs.join(found, same, "left" if all_rows else "inner")
+    )
+    rows = docs.select(F.struct("*").alias("row"), text_key().alias("key"))
+    same = F.col("row.doc_id").eqNullSafe(found["doc_id"]) & (F.col("key") == found["copy"])
+    joined = rows.join(found, same, "left" if all_rows else "inner")
 
     @F.pandas_udf("string")
     def cleaned(text, cover):
-        return text.combine(cover, lambda t, c: without_sentences(t, [(r["start"], r["end"]) for r in c]))
-
-    text = F.when(F.size("cover") > 0, cleaned("text", "cover")).otherwise(F.col("text"))
-    kept = joined.withColumn("_kept", text)
-    return kept.select(
-        *[F.col("_kept").alias("text") if c == "text" else kept[c] for c in docs.columns],
-        F.coalesce("spans", F.lit(0)).alias("repeated_spans"),
-        (F.length("text") - F.length("_kept")).alias("removed_chars"),
+        ranges = cover.map(lambda rows: [(r["start"], r["end"]) for r in rows])
+        return text.combine(ranges, without_sentences)
+
+    before = F.col("row.text")
+    after = F.when(F.size("cover") > 0, cleaned(before, "cover")).otherwise(before)
+    added = {
+        "repeated_spans": F.coalesce("spans", F.lit(0)),
+        "removed_chars": F.length(before) - F.length("after"),
+    }
+    return joined.withColumn("after", after).select(
+        *[
+            (F.col("after") if c == "text" else F.col("row")[c]).alias(c)
+            for c in docs.columns if c not in added
+        ],
+        *[value.alias(name) for name, value in added.items()],
     )
