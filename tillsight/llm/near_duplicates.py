@@ -25,6 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillsight.llm.bitmap import hash_bitmap, in_bitmap
 from tillsight.llm.words import add_columns, mix, shingles, text_key, word_hashes
 from tillsight.operators.identity import connected_components
 from tillsight.operators.materialize import materialize, work_folder
@@ -33,6 +34,7 @@ WORDS = 5
 SIMILARITY = 0.8
 BANDS = 20
 BAND_ROWS = 5
+BITMAP_BITS = 27
 
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 _UNIT = 2.0**-53
@@ -204,8 +206,18 @@ def group_texts(
 
 def checked_pairs(pairs: DataFrame, texts: DataFrame, words: int, threshold: float) -> DataFrame:
     """The pairs (node, hub) whose texts are at least ``threshold`` similar."""
-    involved = pairs.select(F.explode(F.array("node", "hub")).alias("row")).distinct()
-    known = texts.join(involved, "row", "left_semi")
+    involved = pairs.select(F.explode(F.array(F.xxhash64("node"), F.xxhash64("hub"))).alias("key"))
+    bitmap = hash_bitmap(involved, "key", BITMAP_BITS)
+
+    def in_pairs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys = batch.column("key").to_numpy().view(np.uint64)
+            yield batch.select(["row", "text"]).filter(pa.array(in_bitmap(bitmap, keys)))
+
+    # Texts without a partner are dropped before the shuffle; the joins drop the few that slip by.
+    known = texts.select("row", "text", F.xxhash64("row").alias("key")).mapInArrow(
+        in_pairs, "row bigint, text string"
+    )
     rights = known.select(F.col("row").alias("hub"), F.col("text").alias("right"))
     lefts = known.select(F.col("row").alias("node"), F.col("text").alias("left"))
 

@@ -166,8 +166,10 @@ def remove_repeated_passages(docs: DataFrame, all_rows: bool = True, **settings:
 
     @F.pandas_udf("string")
     def cleaned(text, cover):
-        ranges = cover.map(lambda rows: [(r["start"], r["end"]) for r in rows])
-        return text.combine(ranges, without_sentences)
+        # Spark also evaluates this for rows that don't use it, which may hold nulls.
+        ranges = [[(r["start"], r["end"]) for r in rows] if rows is not None else [] for rows in cover]
+        pairs = zip(text, ranges, strict=True)
+        return type(text)([without_sentences(t, r) if r else t for t, r in pairs], dtype=object)
 
     before = F.col("row.text")
     after = F.when(F.size("cover") > 0, cleaned(before, "cover")).otherwise(before)
