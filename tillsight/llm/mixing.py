@@ -65,9 +65,11 @@ def _sent(size: Column, before: Column, budget: Column) -> Column:
 
 def _queued(docs: DataFrame, weights: tuple[float, ...], share: float) -> DataFrame:
     """Rows (source, size, _turn, ...) with their source's figures and the words sent before them."""
-    keyed = docs.withColumn("_part", F.pmod("_turn", F.lit(PARTS)))
+    # A key without nulls lets the window and the join below share one shuffle.
+    queue = F.coalesce(F.concat(F.lit("="), "source"), F.lit(""))
+    keyed = docs.withColumn("_queue", queue).withColumn("_part", F.pmod("_turn", F.lit(PARTS)))
     parts = materialize(
-        keyed.groupBy("source", "_part").agg(F.sum("size").alias("_sum")),
+        keyed.groupBy("source", "_queue", "_part").agg(F.sum("size").alias("_sum")),
         work_folder(docs.sparkSession, "mixing_parts"),
     )
     sources = parts.groupBy("source").agg(F.sum("_sum").alias("source_size"))
@@ -76,15 +78,14 @@ def _queued(docs: DataFrame, weights: tuple[float, ...], share: float) -> DataFr
     figures = (
         parts.withColumn("_earlier", F.coalesce(F.sum("_sum").over(earlier), F.lit(0)))
         .join(targets, F.col("source").eqNullSafe(F.col("_of")))
-        .select(F.col("source").alias("_of"), F.col("_part").alias("_of_part"), "_earlier", "source_size", "weight", "target")
+        .select("_queue", "_part", "_earlier", "source_size", "weight", "target")
     )
-    same = F.col("source").eqNullSafe(F.col("_of")) & (F.col("_part") == F.col("_of_part"))
-    within = Window.partitionBy("source", "_part").orderBy("_turn", "size").rowsBetween(Window.unboundedPreceding, -1)
+    within = Window.partitionBy("_queue", "_part").orderBy("_turn", "size").rowsBetween(Window.unboundedPreceding, -1)
     return (
         keyed.withColumn("_within", F.coalesce(F.sum("size").over(within), F.lit(0)))
-        .join(figures, same)
+        .join(figures, ["_queue", "_part"])
         .withColumn("_before", F.col("_earlier") + F.col("_within"))
-        .drop("_of", "_of_part", "_part", "_earlier", "_within")
+        .drop("_queue", "_part", "_earlier", "_within")
     )
 
 

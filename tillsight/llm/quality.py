@@ -205,51 +205,67 @@ def held_out() -> Column:
     return F.coalesce(crc("doc_id") % 4 == 2, F.lit(False))
 
 
-def with_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """The rows of ``docs``, without ``text``, and with ``quality_score`` (0 to 1).
-
-    Learns from all rows of ``labels`` (doc_id, quality) that aren't held out; where an id has
-    several labels, from their majority. A text that is null scores like an empty one. Without
-    any label all scores are 0.5.
-    """
-    folder = work_folder(docs.sparkSession, "quality")
+def describe(docs: DataFrame) -> DataFrame:
+    """``docs`` with the statistics of each text in place of the text, written once."""
     described = add_columns(
-        docs.drop("statistics"),
+        docs,
         lambda texts: {"statistics": [text_statistics(t) for t in texts]},
         {"statistics": "array<double>"},
     )
-    described = materialize(described, f"{folder}/described")
+    return materialize(described, work_folder(docs.sparkSession, "text_statistics"))
+
+
+def learn_quality(described: DataFrame, labels: DataFrame) -> QualityModel | None:
+    """A model from all rows of ``labels`` (doc_id, quality) that aren't held out; None without any.
+
+    Where an id has several labels, their majority counts. ``described`` has doc_id and statistics.
+    """
     votes = (
         labels.where("quality is not null and doc_id is not null").where(~held_out())
         .groupBy("doc_id").agg((F.avg("quality") >= 0.5).cast("int").alias("good"))
     )
-    labelled = materialize(
-        described.select("doc_id", "statistics").join(votes, "doc_id")
-        .select("statistics", "good", F.floor(crc("doc_id") / 4 % FOLDS).cast("int").alias("fold")),
-        f"{folder}/labelled",
+    labelled = described.select("doc_id", "statistics").join(votes, "doc_id").select(
+        "statistics", "good", F.floor(crc("doc_id") / 4 % FOLDS).cast("int").alias("fold")
+    )
+    return fit_quality(
+        materialize(labelled, work_folder(described.sparkSession, "quality_training"))
     )
-    model = fit_quality(labelled)
+
+
+def score_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """Per row of ``docs`` (doc_id, text): doc_id, held_out, score and predicted.
+
+    ``predicted`` is 1 from a score of ``ACCEPT`` on. A null text scores like an empty one. Without
+    any label all scores are 0.5.
+    """
+    described = describe(docs.select("doc_id", "text"))
+    model = learn_quality(described, labels)
 
     @F.pandas_udf("double")
-    def score(statistics):
+    def scored(statistics):
         rows = np.array(statistics.tolist(), float).reshape(-1, len(STATISTICS))
         return type(statistics)(model.score(rows))
 
-    scored = score("statistics") if model else F.lit(0.5)
-    return described.withColumn("quality_score", scored).drop("statistics")
-
-
-def score_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """Per row of ``docs``: doc_id, held_out, score and predicted (1 from ``ACCEPT`` on)."""
-    scored = with_quality(docs.select("doc_id", "text"), labels)
-    score = F.col("quality_score")
-    return scored.select(
-        "doc_id", held_out().alias("held_out"), score.alias("score"),
-        (score >= ACCEPT).cast("int").alias("predicted"),
+    score = scored("statistics") if model else F.lit(0.5)
+    return described.select("doc_id", held_out().alias("held_out"), score.alias("score")).withColumn(
+        "predicted", (F.col("score") >= ACCEPT).cast("int")
     )
 
 
 def drop_low_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """The rows of ``docs`` that score at least ``ACCEPT``, with all their columns."""
-    scored = with_quality(docs.select(F.struct("*").alias("_row"), "doc_id", "text"), labels)
-    return scored.where(F.col("quality_score") >= ACCEPT).select("_row.*")
+    """The rows of ``docs`` that score at least ``ACCEPT``, with all their columns.
+
+    Only documents with a label are read for learning; scoring is one pass that writes nothing in
+    between. Without any label nothing is dropped.
+    """
+    known = labels.where("quality is not null").select("doc_id").distinct()
+    model = learn_quality(describe(docs.select("doc_id", "text").join(known, "doc_id", "left_semi")), labels)
+    if model is None:
+        return docs
+
+    @F.pandas_udf("double")
+    def scored(text):
+        rows = [text_statistics(t or "") for t in text]
+        return type(text)(model.score(np.array(rows, float).reshape(-1, len(STATISTICS))))
+
+    return docs.where(scored("text") >= ACCEPT)
