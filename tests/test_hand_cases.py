@@ -417,3 +417,33 @@ def test_literal_search_matches_text_not_patterns(spark):
     assert sorted(r.transaction_id for r in search_customers(df, "ana.b").collect()) == [1, 2, 3]
     assert sorted(r.transaction_id for r in search_customers(df, "ana.b", literal=True).collect()) == [1, 3]
     assert [r.transaction_id for r in search_customers(df, "\\Ey", literal=True).collect()] == [3]
+
+
+def _approved(spark, rows):
+    """Approved main-seller payments from (merchant, document, method, time)."""
+    raw = [
+        (str(i), merchant, time, "Aprovada", "S", "chip", method, "Ana", document, "10.00")
+        for i, (merchant, document, method, time) in enumerate(rows)
+    ]
+    return conform(spark.createDataFrame(raw, TX_COLUMNS), "transaction_splits")
+
+
+def test_sketches_count_empty_text_as_a_value(spark):
+    from tillsight.operators import customers
+
+    tx = _approved(spark, [("", "", "Pix", "2024-03-01 10:00:00"), ("", None, "Pix", "2024-03-01 11:00:00")])
+    assert [r.customers for r in customers.approx_distinct_customers_monthly(tx).collect()] == [1]
+    assert [r.merchants for r in customers.approx_daily_active_merchants(tx).collect()] == [1]
+
+
+def test_an_instalment_method_ends_at_its_x(spark):
+    methods = ["Crédito 3x", "Crédito 3x\n", "Crédito x"]
+    tx = _approved(spark, [("A", "1", m, "2024-03-01 10:00:00") for m in methods])
+    assert [r.transactions for r in sales.installment_mix_monthly(tx).collect()] == [1]
+
+
+def test_a_statement_line_without_a_time_says_so(spark):
+    from tillsight.functions.formatting import statement_fields
+
+    row = _approved(spark, [("A", "1", "Pix", "not a time")]).select(*statement_fields()).first()
+    assert (row.date_text, row.time_text) == ("Data inválida", "")

@@ -81,12 +81,16 @@ def customer_label(col: Column | str = "customer_name") -> Column:
     ).otherwise(cleaned)
 
 
+# What a statement line shows for a payment without a time.
+INVALID_DATE = "Data inválida"
+
+
 def statement_fields(prefix_cols: list[Column] | None = None) -> list[Column]:
     """The export fields of one transaction statement line, from standard transaction columns."""
     return [
         *(prefix_cols or []),
-        F.date_format("created_at", "dd/MM/yyyy").alias("date_text"),
-        F.date_format("created_at", "HH:mm:ss").alias("time_text"),
+        F.coalesce(F.date_format("created_at", "dd/MM/yyyy"), F.lit(INVALID_DATE)).alias("date_text"),
+        F.coalesce(F.date_format("created_at", "HH:mm:ss"), F.lit("")).alias("time_text"),
         F.coalesce(F.col("transaction_id").cast("string"), F.lit("N/A")).alias("transaction_id"),
         F.coalesce(F.upper("status"), F.lit("N/A")).alias("status_text"),
         customer_label().alias("customer_text"),

@@ -8,7 +8,7 @@ one customer's months at most.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -101,6 +101,11 @@ def top_customers(transactions: DataFrame, k: int = 10) -> DataFrame:
     )
 
 
+def _sketched(col: str) -> Column:
+    """A value as the sketches take it: they ignore empty text, which is a value here."""
+    return F.concat(F.lit("="), F.col(col))
+
+
 def approx_distinct_customers_monthly(transactions: DataFrame) -> DataFrame:
     """Approximate distinct customer documents per merchant and month (mergeable HLL sketches)."""
     return (
@@ -109,7 +114,7 @@ def approx_distinct_customers_monthly(transactions: DataFrame) -> DataFrame:
         .groupBy("merchant_id", month_of().alias("month"))
         .agg(
             F.hll_sketch_estimate(
-                F.hll_sketch_agg("customer_document", CUSTOMER_SKETCH_LG_K)
+                F.hll_sketch_agg(_sketched("customer_document"), CUSTOMER_SKETCH_LG_K)
             ).alias("customers")
         )
     )
@@ -132,7 +137,7 @@ def approx_daily_active_merchants(transactions: DataFrame) -> DataFrame:
         approved_rows(transactions)
         .groupBy(day_of().alias("day"))
         .agg(
-            F.hll_sketch_estimate(F.hll_sketch_agg("merchant_id", MERCHANT_SKETCH_LG_K)).alias(
+            F.hll_sketch_estimate(F.hll_sketch_agg(_sketched("merchant_id"), MERCHANT_SKETCH_LG_K)).alias(
                 "merchants"
             )
         )

@@ -387,7 +387,7 @@ def hourly_weekday_sales_profile(transactions: DataFrame) -> DataFrame:
 
 # A credit payment in instalments is stored as the credit prefix, a blank, the number of
 # instalments and a lower-case 'x'.
-INSTALMENT_PATTERN = "^" + CREDIT_PREFIX + " ([0-9]+)x$"
+INSTALMENT_PATTERN = "^" + CREDIT_PREFIX + r" ([0-9]+)x\z"
 
 
 def installment_mix_monthly(transactions: DataFrame) -> DataFrame:
