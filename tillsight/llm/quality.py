@@ -255,11 +255,10 @@ def score_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
 def drop_low_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """The rows of ``docs`` that score at least ``ACCEPT``, with all their columns.
 
-    Only documents with a label are read for learning; scoring is one pass that writes nothing in
-    between. Without any label nothing is dropped.
+    Texts are described twice, once to learn and once to filter, which costs less than shuffling or
+    storing them. Without any label nothing is dropped.
     """
-    known = labels.where("quality is not null").select("doc_id").distinct()
-    model = learn_quality(describe(docs.select("doc_id", "text").join(known, "doc_id", "left_semi")), labels)
+    model = learn_quality(describe(docs.select("doc_id", "text")), labels)
     if model is None:
         return docs
 
