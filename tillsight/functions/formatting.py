@@ -6,6 +6,8 @@
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -50,6 +52,22 @@ def percent_text(col: Column | str) -> Column:
     return F.concat(F.call_function("format_number", _c(col), F.lit("0.00")), F.lit("%"))
 
 
+def attainment_text(actual: Column | str, target: Column | str) -> Column:
+    """``100 * actual / target`` as percent text; ``0.00%`` without a positive target.
+
+    Rounded once, half to even, from the exact quotient: decimals give the whole hundredths and
+    the remainder, since a double of the quotient may lie on the other side of a half.
+    """
+    goal = _c(target).cast("decimal(28,6)")
+    goal = F.when(goal > 0, goal)
+    part = F.abs(_c(actual)) * F.lit(Decimal(10_000))
+    whole, rest = F.call_function("div", part, goal), part % goal
+    up = (rest * 2 > goal) | ((rest * 2 == goal) & (whole % 2 == 1))
+    hundredths = whole + up.cast("int")
+    signed = F.when(_c(actual) < 0, -hundredths).otherwise(hundredths).cast("decimal(20,0)")
+    return F.coalesce(percent_text(signed * F.lit(Decimal("0.01"))), F.lit("0.00%"))
+
+
 def format_report(
     df: DataFrame,
     money: list[str] = (),

@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillsight.functions.formatting import abbreviated_brl
+from tillsight.functions.formatting import abbreviated_brl, brl_currency, count_text
 from tillsight.operators import orders as ops
 from tillsight.operators import scans
 from tillsight.plans.calendar import CLOSE_2024, ReportCalendar
+from tillsight.plans.sales import BRL_TEXT_SQL, COUNT_TEXT_SQL
 from tillsight.sources import load_tables, to_view_columns
 
 
@@ -22,6 +23,22 @@ def order_management_report(
     )
 
 
+def order_management_text(
+    spark: SparkSession, tables_dir: str, calendar: ReportCalendar = CLOSE_2024
+) -> DataFrame:
+    """The order management figures as display text: counts with thousands points, amounts in reais."""
+    figures = order_management_report(spark, tables_dir, calendar)
+    return figures.select(
+        "merchant_id",
+        count_text("completed_count").alias("completed_count_text"),
+        brl_currency("completed_value").alias("completed_value_text"),
+        count_text("partial_count").alias("partial_count_text"),
+        brl_currency("partial_paid").alias("partial_paid_text"),
+        brl_currency("partial_pending").alias("partial_pending_text"),
+        brl_currency("payout_total").alias("payout_total_text"),
+    )
+
+
 def order_summary_monthly(spark, tables_dir) -> DataFrame:
     """The order report's figures per merchant and month, every merchant, whole history."""
     return ops.order_summary_monthly(load_tables(spark, tables_dir).orders)
@@ -188,6 +205,18 @@ WHERE people_id_conciliation IS NOT NULL AND {_O}
 GROUP BY 1
 """
 
+ORDER_MANAGEMENT_TEXT_SQL = f"""
+WITH s AS ({ORDER_MANAGEMENT_REPORT_SQL})
+SELECT merchant_id,
+       {COUNT_TEXT_SQL.format(x='completed_count')} AS completed_count_text,
+       {BRL_TEXT_SQL.format(x='completed_value')} AS completed_value_text,
+       {COUNT_TEXT_SQL.format(x='partial_count')} AS partial_count_text,
+       {BRL_TEXT_SQL.format(x='partial_paid')} AS partial_paid_text,
+       {BRL_TEXT_SQL.format(x='partial_pending')} AS partial_pending_text,
+       {BRL_TEXT_SQL.format(x='payout_total')} AS payout_total_text
+FROM s
+"""
+
 ORDER_SUMMARY_MONTHLY_SQL = f"""
 SELECT people_id_conciliation AS merchant_id, {_MONTH} AS month, {_STATE_FIGURES}
 FROM merchant_orders WHERE {_KEYED} GROUP BY ALL

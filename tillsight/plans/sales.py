@@ -589,7 +589,9 @@ SELECT merchant_id, position, (position - 1) // 5 AS page, transaction_id, creat
 FROM r
 """
 
-_BRL = "'R$ ' || translate(format('{{:,.2f}}', {x}), ',.', '.,')"
+# Display text of a value ``x``: a count with points between thousands, and an amount in reais.
+COUNT_TEXT_SQL = "replace(format('{{:,}}', {x}), ',', '.')"
+BRL_TEXT_SQL = "'R$ ' || translate(format('{{:,.2f}}', {x}), ',.', '.,')"
 _CUSTOMER = (
     "CASE WHEN nullif(upper(regexp_replace(product_name, '^\\s+|\\s+$', '', 'g')), '') IS NULL "
     "OR upper(regexp_replace(product_name, '^\\s+|\\s+$', '', 'g')) = 'NONE' "
@@ -603,7 +605,7 @@ _STATEMENT_FIELDS = f"""
        {_CUSTOMER} AS customer_text,
        coalesce(customer_document, '') AS document_text,
        coalesce(product_capture, 'N/A') AS method_text,
-       {_BRL.format(x='coalesce(amount, 0)')} AS amount_text"""
+       {BRL_TEXT_SQL.format(x='coalesce(amount, 0)')} AS amount_text"""
 
 TRANSACTION_STATEMENT_SQL = f"""
 SELECT people_id_conciliation AS merchant_id, {_STATEMENT_FIELDS}
@@ -636,10 +638,10 @@ WITH s AS ({SALES_SUMMARY_REPORT_SQL})
 SELECT merchant_id,
        replace(format('{{:,}}', order_count), ',', '.') AS order_count_text,
        replace(format('{{:,}}', transaction_count), ',', '.') AS transaction_count_text,
-       {_BRL.format(x='approved_amount')} AS approved_text,
-       {_BRL.format(x='platform_amount')} AS platform_text,
-       {_BRL.format(x='other_amount')} AS other_text,
-       {_BRL.format(x='ticket_cents / 100.0')} AS average_ticket_text
+       {BRL_TEXT_SQL.format(x='approved_amount')} AS approved_text,
+       {BRL_TEXT_SQL.format(x='platform_amount')} AS platform_text,
+       {BRL_TEXT_SQL.format(x='other_amount')} AS other_text,
+       {BRL_TEXT_SQL.format(x='ticket_cents / 100.0')} AS average_ticket_text
 FROM (
   SELECT *, CAST(CASE WHEN transaction_count = 0 THEN 0
                       WHEN 2 * (cents % transaction_count) > transaction_count THEN cents // transaction_count + 1

@@ -6,9 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillsight.functions.expressions import APPROVED, ORDER_COMPLETED, flag_enabled
+from tillsight.functions.formatting import attainment_text, brl_currency, count_text
+from tillsight.functions.periods import within, year_period
 from tillsight.operators import kpi
 from tillsight.operators import targets as tg
 from tillsight.plans.calendar import CLOSE_2024, ReportCalendar
+from tillsight.plans.sales import BRL_TEXT_SQL, COUNT_TEXT_SQL
 from tillsight.sources import Tables, load_tables
 
 
@@ -77,6 +80,22 @@ def kpi_scorecard_report(spark, tables_dir) -> DataFrame:
     return kpi.kpi_scorecard(_monthly(t), _kpi_merchants(t))
 
 
+def kpi_scorecard_text(spark, tables_dir) -> DataFrame:
+    """The KPI scorecard as merchants see it: counts, amounts in reais and percentages as text."""
+    texts = []
+    for name, count in (
+        ("gmv_month", "orders"), ("gmv_ytd", "orders"), ("tpv_month", "count"), ("tpv_ytd", "count")
+    ):
+        actual, target = f"{name}_actual", f"{name}_target"
+        texts += [
+            count_text(f"{name}_{count}").alias(f"{name}_{count}_text"),
+            brl_currency(target).alias(f"{target}_text"),
+            brl_currency(actual).alias(f"{actual}_text"),
+            attainment_text(actual, target).alias(f"{name}_attainment_text"),
+        ]
+    return kpi_scorecard_report(spark, tables_dir).select("merchant_id", "month", *texts)
+
+
 def kpi_scorecard_completed_basis(spark, tables_dir) -> DataFrame:
     """The scorecard with GMV from completed orders and TPV from approved payments only."""
     t = load_tables(spark, tables_dir)
@@ -90,8 +109,17 @@ def kpi_scorecard_yearly_targets(spark, tables_dir) -> DataFrame:
 
 
 def kpi_attainment_alerts(spark, tables_dir, calendar: ReportCalendar = CLOSE_2024) -> DataFrame:
-    """KPI merchants that missed 80% of a monthly GMV or TPV target in the alert month."""
-    return kpi.attainment_alerts(kpi_scorecard_report(spark, tables_dir), calendar.alert_month)
+    """KPI merchants that missed 80% of a monthly GMV or TPV target in the alert month.
+
+    Whether a month counts depends on its own year only, so no other year is read.
+    """
+    t = load_tables(spark, tables_dir)
+    year = year_period(calendar.alert_month.year)
+    monthly = kpi.monthly_actuals(
+        within(t.orders, year), within(t.transactions, year), tg.flatten_targets(t.profiles)
+    )
+    scorecard = kpi.kpi_scorecard(monthly, _kpi_merchants(t))
+    return kpi.attainment_alerts(scorecard, calendar.alert_month)
 
 
 # Reference SQL (DuckDB dialect, over the raw views under their warehouse names) stating
@@ -269,6 +297,36 @@ KPI_SCORECARD_REPORT_SQL = _scorecard_sql()
 KPI_SCORECARD_COMPLETED_BASIS_SQL = _scorecard_sql(ob="status = 'PGCON'", pb="status = 'Aprovada'")
 KPI_SCORECARD_YEARLY_TARGETS_SQL = _scorecard_sql(cum_year=", year(month)")
 
+
+def _attainment_text_sql(name: str) -> str:
+    """Percent text from whole numbers: hundredths of a percent, the remainder rounded half to even."""
+    part = f"(abs(CAST({name}_actual * 100 AS HUGEINT)) * 100000000)"
+    goal = f"CAST(round({name}_target * 1000000) AS HUGEINT)"
+    whole, rest = f"({part} // {goal})", f"({part} % {goal})"
+    up = f"2 * {rest} > {goal} OR (2 * {rest} = {goal} AND {whole} % 2 = 1)"
+    rounded = f"({whole} + CASE WHEN {up} THEN 1 ELSE 0 END)"
+    return f"""CASE WHEN {name}_target > 0
+      THEN CASE WHEN {name}_actual < 0 THEN '-' ELSE '' END || CAST({rounded} // 100 AS VARCHAR)
+           || '.' || lpad(CAST({rounded} % 100 AS VARCHAR), 2, '0') || '%'
+      ELSE '0.00%' END AS {name}_attainment_text"""
+
+
+def _scorecard_text_sql() -> str:
+    texts = []
+    for name, count in (
+        ("gmv_month", "orders"), ("gmv_ytd", "orders"), ("tpv_month", "count"), ("tpv_ytd", "count")
+    ):
+        texts += [
+            f"{COUNT_TEXT_SQL.format(x=f'{name}_{count}')} AS {name}_{count}_text",
+            f"{BRL_TEXT_SQL.format(x=f'{name}_target')} AS {name}_target_text",
+            f"{BRL_TEXT_SQL.format(x=f'{name}_actual')} AS {name}_actual_text",
+            _attainment_text_sql(name),
+        ]
+    return f"WITH s AS ({KPI_SCORECARD_REPORT_SQL}) SELECT merchant_id, month, {', '.join(texts)} FROM s"
+
+
+KPI_SCORECARD_TEXT_SQL = _scorecard_text_sql()
+
 KPI_ATTAINMENT_ALERTS_SQL = f"""
 WITH s AS ({KPI_SCORECARD_REPORT_SQL})
 SELECT merchant_id, gmv_month_attainment, tpv_month_attainment,
