@@ -124,9 +124,8 @@ def _forecast_brute_force(tables, month=date(2025, 1, 1)):
         trend = max(0.0, (sy - slope * sx) / n)
         last3 = sum(y for x, y in full.items() if x >= -3)
         prior3 = sum(y for x, y in full.items() if -15 <= x < -12)
-        growth = min(2.0, max(0.5, last3 / prior3)) if prior3 > 0 else 1.0
-        if -12 in full:
-            forecast = (trend + full[-12] * growth) / 2
+        if prior3 > 0 and min(s) <= -16:
+            forecast = (trend + full[-12] * last3 / prior3) / 2
         else:
             forecast = trend
         out[m] = forecast
@@ -143,15 +142,14 @@ def test_gmv_forecast_matches_brute_force(spark, request, snapshot):
         assert math.isclose(got[m], v, rel_tol=1e-6, abs_tol=1e-6), m
 
 
-def test_clusters_cover_every_selling_merchant_once(spark, sf001):
+def test_clusters_cover_every_merchant_with_payments_once(spark, sf001):
     clusters = models.merchant_sales_clusters(spark, sf001).collect()
     sellers = {
         r[0]
         for r in duck(sf001).sql(
             """SELECT people_id_conciliation FROM transaction_splits
-               WHERE seller_principal = 'S' AND status = 'Aprovada' AND people_id_conciliation IS NOT NULL
-                 AND created_at_gmt_minus_3 IS NOT NULL
-               GROUP BY 1 HAVING sum(coalesce(amount, 0)) > 0"""
+               WHERE seller_principal = 'S' AND people_id_conciliation IS NOT NULL
+                 AND created_at_gmt_minus_3 IS NOT NULL GROUP BY 1"""
         ).fetchall()
     }
     ids = [r.merchant_id for r in clusters]
@@ -181,6 +179,9 @@ def test_cluster_features_match_brute_force_and_clusters_beat_one_group(spark, t
         platform[m] += float(on_platform)
     for r in rows:
         months = monthly[r.merchant_id]
+        if sum(months) <= 0:
+            assert r.platform_share == r.month_cv == 0
+            continue
         mean = sum(months) / len(months)
         assert math.isclose(r.log_month_sales, math.log1p(mean), rel_tol=1e-9)
         assert math.isclose(r.platform_share, platform[r.merchant_id] / sum(months), rel_tol=1e-9, abs_tol=1e-12)

@@ -1,9 +1,8 @@
-"""Join helpers that keep null join keys off the shuffle.
+"""Join helpers that keep null join keys from piling up in one task.
 
 Rows whose key is null can never match an equi-join, yet a hash shuffle sends all of them to
-one reducer. For outer joins they would still be shuffled and come back unmatched, so on a
-large table a small fraction of null ids turns into one oversized task. These helpers route
-such rows around the join and add the right side's columns as typed nulls.
+one reducer. For outer joins they still have to come back unmatched, so on a large table a small
+fraction of null ids turns into one oversized task.
 """
 
 from __future__ import annotations
@@ -18,15 +17,16 @@ def _any_null(keys: list[str]):
     return reduce(lambda a, b: a | b, [F.col(k).isNull() for k in keys])
 
 
-def left_join_skipping_null_keys(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
-    """``left.join(right, keys, 'left')`` with null-key left rows bypassing the shuffle.
+def left_join_spreading_null_keys(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
+    """``left.join(right, keys, 'left')`` with the left rows of null keys spread over all tasks.
 
-    The result is the same multiset as the plain left join: null keys never match, so
-    those rows appear once with null right-side columns.
+    Both sides are read once. A further key holds a hash of the row where a key is null and 0
+    elsewhere; null keys never match, so it changes where those rows go but not the result.
     """
-    right_cols = [f for f in right.schema.fields if f.name not in keys]
-    matched = left.where(~_any_null(keys)).join(right, keys, "left")
-    unmatched = left.where(_any_null(keys)).select(
-        *left.columns, *[F.lit(None).cast(f.dataType).alias(f.name) for f in right_cols]
+    row_hash = F.xxhash64(*left.columns)
+    spread = left.withColumn("_spread", F.when(_any_null(keys), row_hash).otherwise(F.lit(0)))
+    # Written as a condition too, since the optimizer would fold a plain 0 out of the join keys.
+    other = right.withColumn(
+        "_spread", F.when(_any_null(keys), F.lit(1)).otherwise(F.lit(0)).cast("bigint")
     )
-    return matched.unionByName(unmatched)
+    return spread.join(other, [*keys, "_spread"], "left").drop("_spread")

@@ -25,7 +25,7 @@ from tillsight.functions.expressions import (
     sum_money,
 )
 from tillsight.functions.periods import Period
-from tillsight.operators.joins import left_join_skipping_null_keys
+from tillsight.operators.joins import left_join_spreading_null_keys
 from tillsight.operators.ranking import number_rows
 from tillsight.operators.scans import scan_order_lines, scan_orders
 
@@ -118,7 +118,7 @@ def gmv_monthly(orders: DataFrame, statuses: list[str] | None = None) -> DataFra
 def lines_with_order_status(lines: DataFrame, orders: DataFrame) -> DataFrame:
     """Every order line with its order's status as ``order_status``; unmatched lines keep a null."""
     statuses = orders.select(*ORDER_KEYS, F.col("status").alias("order_status"))
-    return left_join_skipping_null_keys(lines, statuses, ORDER_KEYS)
+    return left_join_spreading_null_keys(lines, statuses, ORDER_KEYS)
 
 
 def completed_order_lines(lines: DataFrame, orders: DataFrame) -> DataFrame:
@@ -129,7 +129,7 @@ def completed_order_lines(lines: DataFrame, orders: DataFrame) -> DataFrame:
 
 def lines_with_professional(lines: DataFrame, professionals: DataFrame) -> DataFrame:
     """Adds ``alias_name``; a person listed twice doubles the line, an unknown one gives null."""
-    return left_join_skipping_null_keys(
+    return left_join_spreading_null_keys(
         lines, professionals.select("person_id", "alias_name"), ["person_id"]
     )
 
@@ -161,8 +161,6 @@ def revenue_rankings(
     sort a merchant's labels in one task.
     """
     pairs = period_completed_lines(lines, orders, professionals, period)
-    if enabled_merchants is not None:
-        pairs = pairs.join(enabled_merchants, "merchant_id", "left_semi")
     labelled = pairs.select(
         "merchant_id",
         money0("net_value").alias("net_value"),
@@ -176,6 +174,8 @@ def revenue_rankings(
     revenue = labelled.groupBy(
         "merchant_id", F.col("part.dimension").alias("dimension"), F.col("part.label").alias("label")
     ).agg(F.sum("net_value").cast(MONEY_SUM).alias("revenue"))
+    if enabled_merchants is not None:
+        revenue = revenue.join(enabled_merchants, "merchant_id", "left_semi")
     ranked = number_rows(
         revenue, ["merchant_id", "dimension"], [F.col("revenue").desc(), F.col("label").asc()], "rank"
     )
@@ -303,8 +303,8 @@ def order_line_integrity(
         .withColumn("has_order", F.lit(True))
     )
     people = professionals.select("person_id").distinct().withColumn("known_person", F.lit(True))
-    flagged = left_join_skipping_null_keys(
-        left_join_skipping_null_keys(lines.where(F.col("merchant_id").isNotNull()), order_keys, ORDER_KEYS),
+    flagged = left_join_spreading_null_keys(
+        left_join_spreading_null_keys(lines.where(F.col("merchant_id").isNotNull()), order_keys, ORDER_KEYS),
         people,
         ["person_id"],
     )

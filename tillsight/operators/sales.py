@@ -136,22 +136,25 @@ def daily_approved_sales(transactions: DataFrame, period: Period | None = None)
 def daily_sales_series(transactions: DataFrame, period: Period) -> DataFrame:
     """Approved amount for every day of ``period``, 0.00 on days without approved sales.
 
-    Merchants are those with a main-seller row of any status in the period. The calendar is
-    generated per merchant with ``sequence``; the daily sums join it on (merchant, day).
+    Merchants are those with a main-seller row of any status in the period. The payments are read
+    once: a merchant's daily sums become a map, no larger than the period, and ``sequence``
+    generates the days to look up in it.
     """
-    merchants = scan_main_seller(transactions, period).select("merchant_id").distinct()
-    calendar = merchants.select(
-        "merchant_id",
-        F.explode(F.sequence(F.lit(period.start), F.lit(period.end))).alias("day"),
-    )
     daily = (
         scan_main_seller(transactions, period)
-        .where(is_approved())
         .groupBy("merchant_id", day_of().alias("day"))
-        .agg(sum_money("amount").alias("amount"))
+        .agg(sum_money("amount", is_approved()).alias("amount"))
     )
-    return calendar.join(daily, ["merchant_id", "day"], "left").select(
-        "merchant_id", "day", F.coalesce("amount", F.lit(0)).cast(MONEY_SUM).alias("amount")
+    days = F.explode(F.sequence(F.lit(period.start), F.lit(period.end)))
+    return (
+        daily.groupBy("merchant_id")
+        .agg(F.map_from_entries(F.collect_list(F.struct("day", "amount"))).alias("by_day"))
+        .select("merchant_id", "by_day", days.alias("day"))
+        .select(
+            "merchant_id",
+            "day",
+            F.coalesce(F.col("by_day")[F.col("day")], F.lit(0)).cast(MONEY_SUM).alias("amount"),
+        )
     )
 
 
@@ -163,20 +166,23 @@ def monthly_approved_sales(transactions: DataFrame) -> DataFrame:
 
 
 def monthly_sales_series_filled(transactions: DataFrame) -> DataFrame:
-    """Approved sales for every month from a merchant's first to its last approved month."""
-    monthly = monthly_approved_sales(transactions)
-    spans = monthly.groupBy("merchant_id").agg(
-        F.min("month").alias("first"), F.max("month").alias("last")
-    )
-    calendar = spans.select(
-        "merchant_id",
-        F.explode(F.sequence("first", "last", F.expr("INTERVAL 1 MONTH"))).alias("month"),
-    )
-    return calendar.join(monthly, ["merchant_id", "month"], "left").select(
+    """Approved sales for every month from a merchant's first to its last approved month.
+
+    Each merchant's months become a map, one entry a month, in which the gaps are looked up.
+    """
+    figures = F.struct("transactions", "amount")
+    by_merchant = monthly_approved_sales(transactions).groupBy("merchant_id").agg(
+        F.min("month").alias("first"),
+        F.max("month").alias("last"),
+        F.map_from_entries(F.collect_list(F.struct("month", figures))).alias("by_month"),
+    )
+    months = F.explode(F.sequence("first", "last", F.expr("INTERVAL 1 MONTH")))
+    found = F.col("by_month")[F.col("month")]
+    return by_merchant.select("merchant_id", "by_month", months.alias("month")).select(
         "merchant_id",
         "month",
-        F.coalesce("transactions", F.lit(0)).cast(T.LongType()).alias("transactions"),
-        F.coalesce("amount", F.lit(0)).cast(MONEY_SUM).alias("amount"),
+        F.coalesce(found["transactions"], F.lit(0)).cast(T.LongType()).alias("transactions"),
+        F.coalesce(found["amount"], F.lit(0)).cast(MONEY_SUM).alias("amount"),
     )
 
 
