@@ -54,6 +54,21 @@ def test_groups_of_near_duplicates(spark, corpus):
     assert sum(r.keep for r in rows) == 10
 
 
+def test_texts_similar_to_each_other_but_not_to_the_first_text_are_grouped(spark):
+    docs = []
+    for family in range(12):
+        first = prose(100 + family, 300).split()
+        second = [*prose(200 + family, 20).split(), *first[20:]]
+        third = [*second[:50], *prose(300 + family, 20).split(), *second[70:]]
+        texts = [" ".join(t) for t in (first, second, third)]
+        alike = [near_duplicates.similarity(*pair, 5) for pair in zip(texts, texts[1:] + texts[:1], strict=True)]
+        assert alike[0] >= 0.8 and alike[1] >= 0.8 and alike[2] < 0.8
+        docs += [(3 * family + i, t) for i, t in enumerate(texts)]
+    # Few short bands, so that all three nearly always meet in the first text's.
+    rows = near_duplicates.near_duplicate_groups(frame(spark, docs), bands=4, band_rows=1).collect()
+    assert {r.doc_id: r.group_id for r in rows} == {i: i - i % 3 for i in range(36)}
+
+
 def test_one_row_of_each_group_stays_with_all_columns(spark, corpus):
     docs = frame(spark, corpus)
     kept = near_duplicates.drop_near_duplicates(docs)

@@ -12,21 +12,27 @@ Bands of coordinates then propose pairs. In every band each distinct text is com
 first text that shares the band, so a group of any size yields as many pairs as it has members
 instead of all pairs. Each proposed pair is checked on the whole texts, and groups are the
 connected components of the pairs that pass. Exact copies take part once.
+
+Texts that met the same first text but ended in different groups may still be similar to each
+other. Similar texts always share one of their rarest runs, so each such text is also compared with
+one text of another group for each of those. That is repeated, with other texts to compare with,
+until it finds nothing more.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import count
 from math import log
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillsight.llm.bitmap import hash_bitmap, in_bitmap
-from tillsight.llm.words import add_columns, mix, shingles, text_key, word_hashes
+from tillsight.llm.words import add_columns, groups, mix, shingles, text_key, word_hashes
 from tillsight.operators.identity import connected_components
 from tillsight.operators.materialize import materialize, work_folder
 
@@ -192,8 +198,23 @@ def group_texts(
         checked_pairs(pairs, rows.select("row", "text"), words, threshold), f"{folder}/links"
     )
     known = materialize(_components(texts, links), f"{folder}/groups")
+    rare = materialize(
+        rare_runs(texts_apart(pairs, known), rows.select("row", "text"), words, threshold, folder),
+        f"{folder}/rare_runs",
+    )
+    for turn in count(1):
+        fresh = pairs_apart(rare, known, threshold, turn).join(pairs, ["node", "hub"], "left_anti")
+        apart = materialize(fresh, f"{folder}/apart={turn}")
+        pairs = pairs.unionByName(apart)
+        more = materialize(
+            checked_pairs(apart, rows.select("row", "text"), words, threshold), f"{folder}/more={turn}"
+        )
+        if more.isEmpty():
+            break
+        links = links.unionByName(more)
+        known = materialize(_components(texts, links), f"{folder}/groups={turn}")
     ids = rows.select("row", F.col("rest.doc_id").alias("doc_id"), "copy")
-    groups = ids.join(known, "copy", "left").select(
+    found = ids.join(known, "copy", "left").select(
         "row",
         "doc_id",
         F.coalesce("copy_id", "doc_id").alias("copy_id"),
@@ -201,23 +222,98 @@ def group_texts(
         F.coalesce("links", F.lit(0)).alias("links"),
         F.coalesce(F.col("head") == F.col("row"), F.lit(True)).alias("keep"),
     )
-    return Grouped(rows, groups)
+    return Grouped(rows, found)
 
 
-def checked_pairs(pairs: DataFrame, texts: DataFrame, words: int, threshold: float) -> DataFrame:
-    """The pairs (node, hub) whose texts are at least ``threshold`` similar."""
-    involved = pairs.select(F.explode(F.array(F.xxhash64("node"), F.xxhash64("hub"))).alias("key"))
-    bitmap = hash_bitmap(involved, "key", BITMAP_BITS)
+def texts_apart(pairs: DataFrame, known: DataFrame) -> DataFrame:
+    """Texts (node) that were compared with the same hub and are in different groups."""
+    grouped = pairs.join(known.select("node", "head"), "node")
+    split = (
+        grouped.groupBy("hub")
+        .agg(F.min("head").alias("low"), F.max("head").alias("high"))
+        .where("low <> high")
+    )
+    return grouped.join(split, "hub", "left_semi").select("node").distinct()
+
+
+def rare_runs(nodes: DataFrame, texts: DataFrame, words: int, threshold: float, folder: str) -> DataFrame:
+    """The rarest runs (node, size, run) of the texts that ``nodes`` (node) names, without unique ones.
+
+    Of its ``size`` runs a text shares at least ``threshold * size`` with a similar one, so one of
+    any ``size - threshold * size + 1``. Taking the rarest leaves out the passages that many share.
+    """
+    nodes = materialize(nodes, f"{folder}/texts_apart")
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = batch.column("text").to_pylist()
+            for start, end in groups(texts):
+                runs, doc = shingles(*word_hashes(texts[start:end]), words)
+                columns = {
+                    "node": batch.column("node").slice(start, end - start).take(pa.array(doc)),
+                    "size": pa.array(np.bincount(doc)[doc], pa.int64()),
+                    "run": pa.array(weight_units(runs, doc).view(np.int64)),
+                }
+                yield pa.RecordBatch.from_pydict(columns)
+
+    runs = materialize(
+        texts_of(nodes, texts)
+        .withColumnRenamed("row", "node")
+        .join(nodes, "node", "left_semi")
+        .mapInArrow(run, "node bigint, size bigint, run bigint"),
+        f"{folder}/runs",
+    )
+    common = runs.groupBy("run").agg(F.count("*").alias("n")).where("n > 1")
+    by_node = Window.partitionBy("node")
+    unique = F.col("size") - F.count("*").over(by_node)
+    needed = F.col("size") - F.ceil(F.col("size") * threshold - 1e-9) + 1
+    return (
+        runs.join(common, "run")
+        .withColumn("place", unique + F.row_number().over(by_node.orderBy("n", "run")))
+        .where(F.col("place") <= needed)
+        .select("node", "size", "run")
+    )
 
-    def in_pairs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+
+def pairs_apart(rare: DataFrame, known: DataFrame, threshold: float, turn: int) -> DataFrame:
+    """Pairs (node, hub) of different groups that share a rare run.
+
+    Each ``turn`` has other hubs. The first has one for each run, which joins most texts at once;
+    later ones have more, to find what is left in few turns.
+    """
+    grouped = rare.join(known.select("node", "head"), "node")
+    orders = [F.xxhash64("node", "run", F.lit(turn), F.lit(i)) for i in range(min(4 ** (turn - 1), 16))]
+    firsts = [F.min(F.struct(order.alias("order"), "node", "head", "size")) for order in orders]
+    hubs = grouped.groupBy("run").agg(F.array(*firsts).alias("hubs")).select("run", F.explode("hubs").alias("hub"))
+    alike = F.least("size", "hub.size") >= F.greatest("size", "hub.size") * threshold - 1e-9
+    return (
+        grouped.join(hubs, "run")
+        .where((F.col("head") != F.col("hub.head")) & alike)
+        .select(F.greatest("node", "hub.node").alias("node"), F.least("node", "hub.node").alias("hub"))
+        .distinct()
+    )
+
+
+def texts_of(nodes: DataFrame, texts: DataFrame) -> DataFrame:
+    """The rows (row, text) that ``nodes`` (node) names, and a few others.
+
+    Other texts are dropped before any shuffle; a join drops the few that slip by.
+    """
+    bitmap = hash_bitmap(nodes.select(F.xxhash64("node").alias("key")), "key", BITMAP_BITS)
+
+    def named(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keys = batch.column("key").to_numpy().view(np.uint64)
             yield batch.select(["row", "text"]).filter(pa.array(in_bitmap(bitmap, keys)))
 
-    # Texts without a partner are dropped before the shuffle; the joins drop the few that slip by.
-    known = texts.select("row", "text", F.xxhash64("row").alias("key")).mapInArrow(
-        in_pairs, "row bigint, text string"
+    return texts.select("row", "text", F.xxhash64("row").alias("key")).mapInArrow(
+        named, "row bigint, text string"
     )
+
+
+def checked_pairs(pairs: DataFrame, texts: DataFrame, words: int, threshold: float) -> DataFrame:
+    """The pairs (node, hub) whose texts are at least ``threshold`` similar."""
+    known = texts_of(pairs.select(F.explode(F.array("node", "hub")).alias("node")), texts)
     rights = known.select(F.col("row").alias("hub"), F.col("text").alias("right"))
     lefts = known.select(F.col("row").alias("node"), F.col("text").alias("left"))
 
@@ -249,7 +345,7 @@ def _components(texts: DataFrame, links: DataFrame) -> DataFrame:
         F.min("copy_id").alias("group_id"), F.min("node").alias("head")
     )
     alone = texts.join(labels, "node", "left_anti").select(
-        "copy", "copy_id", F.col("copy_id").alias("group_id"), F.col("node").alias("head"),
+        "copy", "node", "copy_id", F.col("copy_id").alias("group_id"), F.col("node").alias("head"),
         F.lit(0).cast("bigint").alias("links"),
     )
     return linked.join(heads, "label").select(alone.columns).unionByName(alone)
