@@ -40,7 +40,8 @@ WORDS = 5
 SIMILARITY = 0.8
 BANDS = 20
 BAND_ROWS = 5
-BITMAP_BITS = 27
+# 2 MB; every task that compares texts holds one.
+BITMAP_BITS = 24
 
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 _UNIT = 2.0**-53
@@ -198,17 +199,18 @@ def group_texts(
         checked_pairs(pairs, rows.select("row", "text"), words, threshold), f"{folder}/links"
     )
     known = materialize(_components(texts, links), f"{folder}/groups")
-    rare = materialize(
-        rare_runs(texts_apart(pairs, known), rows.select("row", "text"), words, threshold, folder),
-        f"{folder}/rare_runs",
+    # Few texts are left to compare. They are set aside, so that no turn reads all texts again.
+    nodes = materialize(texts_apart(pairs, known), f"{folder}/nodes_apart")
+    left = materialize(
+        texts_of(nodes, rows).join(nodes.withColumnRenamed("node", "row"), "row", "left_semi"),
+        f"{folder}/texts_apart",
     )
+    rare = materialize(rare_runs(left, words, threshold, folder), f"{folder}/rare_runs")
     for turn in count(1):
         fresh = pairs_apart(rare, known, threshold, turn).join(pairs, ["node", "hub"], "left_anti")
         apart = materialize(fresh, f"{folder}/apart={turn}")
         pairs = pairs.unionByName(apart)
-        more = materialize(
-            checked_pairs(apart, rows.select("row", "text"), words, threshold), f"{folder}/more={turn}"
-        )
+        more = materialize(checked_pairs(apart, left, words, threshold), f"{folder}/more={turn}")
         if more.isEmpty():
             break
         links = links.unionByName(more)
@@ -236,33 +238,25 @@ def texts_apart(pairs: DataFrame, known: DataFrame) -> DataFrame:
     return grouped.join(split, "hub", "left_semi").select("node").distinct()
 
 
-def rare_runs(nodes: DataFrame, texts: DataFrame, words: int, threshold: float, folder: str) -> DataFrame:
-    """The rarest runs (node, size, run) of the texts that ``nodes`` (node) names, without unique ones.
+def rare_runs(texts: DataFrame, words: int, threshold: float, folder: str) -> DataFrame:
+    """The rarest runs (node, size, run) of each of ``texts`` (row, text), without unique ones.
 
     Of its ``size`` runs a text shares at least ``threshold * size`` with a similar one, so one of
     any ``size - threshold * size + 1``. Taking the rarest leaves out the passages that many share.
     """
-    nodes = materialize(nodes, f"{folder}/texts_apart")
-
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = batch.column("text").to_pylist()
             for start, end in groups(texts):
                 runs, doc = shingles(*word_hashes(texts[start:end]), words)
                 columns = {
-                    "node": batch.column("node").slice(start, end - start).take(pa.array(doc)),
+                    "node": batch.column("row").slice(start, end - start).take(pa.array(doc)),
                     "size": pa.array(np.bincount(doc)[doc], pa.int64()),
                     "run": pa.array(weight_units(runs, doc).view(np.int64)),
                 }
                 yield pa.RecordBatch.from_pydict(columns)
 
-    runs = materialize(
-        texts_of(nodes, texts)
-        .withColumnRenamed("row", "node")
-        .join(nodes, "node", "left_semi")
-        .mapInArrow(run, "node bigint, size bigint, run bigint"),
-        f"{folder}/runs",
-    )
+    runs = materialize(texts.mapInArrow(run, "node bigint, size bigint, run bigint"), f"{folder}/runs")
     common = runs.groupBy("run").agg(F.count("*").alias("n")).where("n > 1")
     by_node = Window.partitionBy("node")
     unique = F.col("size") - F.count("*").over(by_node)
