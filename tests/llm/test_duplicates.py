@@ -69,6 +69,31 @@ def test_texts_similar_to_each_other_but_not_to_the_first_text_are_grouped(spark
     assert {r.doc_id: r.group_id for r in rows} == {i: i - i % 3 for i in range(36)}
 
 
+def test_two_similar_texts_are_found_among_many_of_one_template(spark):
+    # Made-up texts of ten parts in one of two versions each. Any two differ in at least two parts.
+    parts = [[prose(1000 + 2 * i + j, 6) for j in range(2)] for i in range(10)]
+    texts = [" ".join(parts[i][n >> i & 1] for i in range(10)) for n in range(1024) if n.bit_count() % 2]
+    again = f"{texts[170].rsplit(' ', 1)[0]} other"
+    docs = list(enumerate([*texts, again]))
+    rows = near_duplicates.near_duplicate_groups(frame(spark, docs), bands=4, band_rows=1).collect()
+    assert {r.doc_id: r.group_id for r in rows if r.group_id != r.doc_id} == {len(texts): 170}
+
+
+def test_any_two_texts_of_different_groups_share_a_block(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "PART_CHARS", 5 * near_duplicates.LEAST_CHARS)
+    heads = {n: 0 if n < 23 else n // 2 for n in range(60)}
+    known = spark.createDataFrame(list(heads.items()), "node bigint, head bigint")
+    pairs = spark.createDataFrame([(n, 0) for n in range(1, 60)], "node bigint, hub bigint")
+    rows = spark.createDataFrame([(n, 9) for n in range(60)], "row bigint, chars int")
+    blocks = {}
+    for r in near_duplicates.blocks_apart(pairs, known, rows).collect():
+        blocks.setdefault((r.left, r.right), set()).add(r.node)
+    assert len(blocks) > 20 and max(map(len, blocks.values())) < 30
+    for a in range(1, 60):
+        for b in range(a):
+            assert b == 0 or heads[a] == heads[b] or any({a, b} <= block for block in blocks.values())
+
+
 def test_one_row_of_each_group_stays_with_all_columns(spark, corpus):
     docs = frame(spark, corpus)
     kept = near_duplicates.drop_near_duplicates(docs)

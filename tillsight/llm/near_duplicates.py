@@ -14,21 +14,20 @@ instead of all pairs. Each proposed pair is checked on the whole texts, and grou
 connected components of the pairs that pass. Exact copies take part once.
 
 Texts that met the same first text but ended in different groups may still be similar to each
-other. Similar texts always share one of their rarest runs, so each such text is also compared with
-one text of another group for each of those. That is repeated, with other texts to compare with,
-until it finds nothing more.
+other, so all of these are compared with each other too. They are dealt into blocks of bounded size
+such that any two of different groups share one, and a block counts the shared runs of all its texts
+at once. So every two texts that share a band are either compared or already in one group.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from itertools import count
 from math import log
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillsight.llm.bitmap import hash_bitmap, in_bitmap
@@ -42,6 +41,10 @@ BANDS = 20
 BAND_ROWS = 5
 # 2 MB; every task that compares texts holds one.
 BITMAP_BITS = 24
+# Texts that a task compares with each other come in parts of about this many characters. A short
+# text counts as a longer one, which bounds the number of texts too.
+PART_CHARS = 1 << 21
+LEAST_CHARS = 1 << 12
 
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 _UNIT = 2.0**-53
@@ -162,6 +165,7 @@ def group_texts(
         F.monotonically_increasing_id().alias("row"),
         "text",
         text_key().alias("copy"),
+        F.length("text").alias("chars"),
         F.struct(*[c for c in docs.columns if c != "text"]).alias("rest"),
     )
     rows = materialize(
@@ -199,22 +203,10 @@ def group_texts(
         checked_pairs(pairs, rows.select("row", "text"), words, threshold), f"{folder}/links"
     )
     known = materialize(_components(texts, links), f"{folder}/groups")
-    # Few texts are left to compare. They are set aside, so that no turn reads all texts again.
-    nodes = materialize(texts_apart(pairs, known), f"{folder}/nodes_apart")
-    left = materialize(
-        texts_of(nodes, rows).join(nodes.withColumnRenamed("node", "row"), "row", "left_semi"),
-        f"{folder}/texts_apart",
-    )
-    rare = materialize(rare_runs(left, words, threshold, folder), f"{folder}/rare_runs")
-    for turn in count(1):
-        fresh = pairs_apart(rare, known, threshold, turn).join(pairs, ["node", "hub"], "left_anti")
-        apart = materialize(fresh, f"{folder}/apart={turn}")
-        pairs = pairs.unionByName(apart)
-        more = materialize(checked_pairs(apart, left, words, threshold), f"{folder}/more={turn}")
-        if more.isEmpty():
-            break
-        links = links.unionByName(more)
-        known = materialize(_components(texts, links), f"{folder}/groups={turn}")
+    blocks = materialize(blocks_apart(pairs, known, rows), f"{folder}/blocks")
+    more = materialize(links_apart(blocks, rows, words, threshold), f"{folder}/links_apart")
+    if not more.isEmpty():
+        known = materialize(_components(texts, links.unionByName(more)), f"{folder}/groups_joined")
     ids = rows.select("row", F.col("rest.doc_id").alias("doc_id"), "copy")
     found = ids.join(known, "copy", "left").select(
         "row",
@@ -227,63 +219,110 @@ def group_texts(
     return Grouped(rows, found)
 
 
-def texts_apart(pairs: DataFrame, known: DataFrame) -> DataFrame:
-    """Texts (node) that were compared with the same hub and are in different groups."""
-    grouped = pairs.join(known.select("node", "head"), "node")
-    split = (
-        grouped.groupBy("hub")
-        .agg(F.min("head").alias("low"), F.max("head").alias("high"))
-        .where("low <> high")
-    )
-    return grouped.join(split, "hub", "left_semi").select("node").distinct()
-
-
-def rare_runs(texts: DataFrame, words: int, threshold: float, folder: str) -> DataFrame:
-    """The rarest runs (node, size, run) of each of ``texts`` (row, text), without unique ones.
+def blocks_apart(pairs: DataFrame, known: DataFrame, rows: DataFrame) -> DataFrame:
+    """Texts (node, head) that met the same hub, in blocks (hub, left, right).
 
-    Of its ``size`` runs a text shares at least ``threshold * size`` with a similar one, so one of
-    any ``size - threshold * size + 1``. Taking the rarest leaves out the passages that many share.
+    Any two of them that are in different groups share a block. At least one of the two is outside
+    the hub's group, so the texts of that group, which may be many, only meet those outside.
     """
-    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            texts = batch.column("text").to_pylist()
-            for start, end in groups(texts):
-                runs, doc = shingles(*word_hashes(texts[start:end]), words)
-                columns = {
-                    "node": batch.column("row").slice(start, end - start).take(pa.array(doc)),
-                    "size": pa.array(np.bincount(doc)[doc], pa.int64()),
-                    "run": pa.array(weight_units(runs, doc).view(np.int64)),
-                }
-                yield pa.RecordBatch.from_pydict(columns)
-
-    runs = materialize(texts.mapInArrow(run, "node bigint, size bigint, run bigint"), f"{folder}/runs")
-    common = runs.groupBy("run").agg(F.count("*").alias("n")).where("n > 1")
-    by_node = Window.partitionBy("node")
-    unique = F.col("size") - F.count("*").over(by_node)
-    needed = F.col("size") - F.ceil(F.col("size") * threshold - 1e-9) + 1
-    return (
-        runs.join(common, "run")
-        .withColumn("place", unique + F.row_number().over(by_node.orderBy("n", "run")))
-        .where(F.col("place") <= needed)
-        .select("node", "size", "run")
+    heads = known.select("node", "head")
+    met = (
+        pairs.join(heads, "node")
+        .join(heads.select(F.col("node").alias("hub"), F.col("head").alias("hub_head")), "hub")
+        .join(rows.select(F.col("row").alias("node"), "chars"), "node")
+        .select("hub", "node", "head", (F.col("head") != F.col("hub_head")).alias("outside"),
+                (F.greatest("chars", F.lit(LEAST_CHARS)) / PART_CHARS).alias("parts"))
     )
-
-
-def pairs_apart(rare: DataFrame, known: DataFrame, threshold: float, turn: int) -> DataFrame:
-    """Pairs (node, hub) of different groups that share a rare run.
-
-    Each ``turn`` has other hubs. The first has one for each run, which joins most texts at once;
-    later ones have more, to find what is left in few turns.
-    """
-    grouped = rare.join(known.select("node", "head"), "node")
-    orders = [F.xxhash64("node", "run", F.lit(turn), F.lit(i)) for i in range(min(4 ** (turn - 1), 16))]
-    firsts = [F.min(F.struct(order.alias("order"), "node", "head", "size")) for order in orders]
-    hubs = grouped.groupBy("run").agg(F.array(*firsts).alias("hubs")).select("run", F.explode("hubs").alias("hub"))
-    alike = F.least("size", "hub.size") >= F.greatest("size", "hub.size") * threshold - 1e-9
+    parts = lambda some: F.coalesce(F.sum(F.when(some, F.col("parts"))), F.lit(0.0))
+    hubs = (
+        met.groupBy("hub")
+        .agg(F.min("head").alias("low"), F.max("head").alias("high"),
+             parts(~F.col("outside")).alias("inner"), parts(F.col("outside")).alias("outer"))
+        .where("low <> high")
+        .select("hub", (F.col("inner") + F.col("outer") <= 1).alias("small"),
+                F.ceil("inner").cast("int").alias("inner"), F.ceil("outer").cast("int").alias("outer"))
+    )
+    # Blocks pair a part from outside (left) with one of the hub's group or from outside (right).
+    placed = met.drop("parts").join(hubs, "hub").withColumn(
+        "part", F.pmod(F.xxhash64("node"), F.when(F.col("outside"), F.col("outer")).otherwise(F.col("inner"))).cast("int")
+    )
+    block = lambda left, right: F.struct(left.cast("int").alias("left"), right.cast("int").alias("right"))
+    part, inner = F.col("part"), F.col("inner")
+    lefts = F.sequence(F.lit(0), F.col("outer") - 1)
+    rights = F.sequence(F.lit(0), inner + F.col("outer") - 1)
+    blocks = (
+        F.when(F.col("small"), F.array(block(F.lit(0), F.lit(0))))
+        .when(~F.col("outside"), F.transform(lefts, lambda left: block(left, part)))
+        .otherwise(F.concat(
+            F.transform(F.filter(rights, lambda r: (r < inner) | (r >= inner + part)), lambda r: block(part, r)),
+            F.transform(F.filter(lefts, lambda left: left < part), lambda left: block(left, inner + part)),
+        ))
+    )
+    return placed.select("hub", "node", "head", F.inline(blocks))
+
+
+def joining_pairs(texts: list[str], heads: np.ndarray, words: int, threshold: float) -> list[tuple[int, int]]:
+    """Places of similar texts of different groups (``heads``), enough to join all such groups."""
+    found, owner, sizes = [], [], []
+    for start, end in groups(texts):
+        runs, doc = shingles(*word_hashes(texts[start:end]), words)
+        found.append(weight_units(runs, doc))
+        owner.append(doc + start)
+        sizes.append(np.bincount(doc, minlength=end - start))
+    size = np.concatenate(sizes)
+    _, unit, often = np.unique(np.concatenate(found), return_inverse=True, return_counts=True)
+    shared = often > 1
+    column = (np.cumsum(shared) - 1)[unit]
+    kept = np.flatnonzero(shared[unit])
+    kept = kept[np.argsort(column[kept])]
+    column, owner = column[kept], np.concatenate(owner)[kept]
+    # One of two texts of different groups is always outside the largest group.
+    _, group, members = np.unique(heads, return_inverse=True, return_counts=True)
+    left = np.flatnonzero(group != members.argmax())
+    common = np.zeros((len(left), len(texts)), np.float32)
+    width = 4096
+    for low in range(0, int(shared.sum()), width):
+        start, end = np.searchsorted(column, (low, low + width))
+        holds = np.zeros((len(texts), min(width, int(column[end - 1]) + 1 - low)), np.float32)
+        holds[owner[start:end], column[start:end] - low] = 1
+        common += holds[left] @ holds.T
+    total = size[left][:, None] + size[None, :] - common.astype(np.float64)
+    alike = (common / np.maximum(total, 1) >= threshold) & (group[left][:, None] != group[None, :])
+    a, b = np.nonzero(alike)
+    a = left[a]
+    once = np.unique(group[a] * len(members) + group[b], return_index=True)[1]
+    joined = list(range(len(members)))
+
+    def root(i: int) -> int:
+        while joined[i] != i:
+            joined[i] = i = joined[joined[i]]
+        return i
+
+    pairs = []
+    for i, j in zip(a[once].tolist(), b[once].tolist(), strict=True):
+        one, other = root(int(group[i])), root(int(group[j]))
+        if one != other:
+            joined[one] = other
+            pairs.append((i, j))
+    return pairs
+
+
+def links_apart(blocks: DataFrame, rows: DataFrame, words: int, threshold: float) -> DataFrame:
+    """Pairs (node, hub) of similar texts that join the groups within each of ``blocks``."""
+
+    def compared(block: pa.Table) -> pa.Table:
+        nodes, heads = (block.column(c).to_numpy() for c in ("node", "head"))
+        pairs = []
+        if (heads != heads[0]).any():
+            pairs = joining_pairs(block.column("text").to_pylist(), heads, words, threshold)
+        ends = np.sort(nodes[np.array(pairs, np.int64).reshape(-1, 2)], axis=1)
+        return pa.table({"node": ends[:, 1], "hub": ends[:, 0]})
+
+    texts = texts_of(blocks.select("node"), rows).withColumnRenamed("row", "node")
     return (
-        grouped.join(hubs, "run")
-        .where((F.col("head") != F.col("hub.head")) & alike)
-        .select(F.greatest("node", "hub.node").alias("node"), F.least("node", "hub.node").alias("hub"))
+        blocks.join(texts, "node")
+        .groupBy("hub", "left", "right")
+        .applyInArrow(compared, "node bigint, hub bigint")
         .distinct()
     )
 
