@@ -107,6 +107,12 @@ def test_checksums_and_context():
     assert personal_data.redact(text) == "Pay by card [card] or to [iban]."
 
 
+def test_account_numbers_end_before_what_follows():
+    text = "AB12 CD DE89 3704 0044 0532 0130 00 BIC COBADEFFXXX GB82 WEST 1234 5698 7654 32 NO93 8601 1117 947 EUR 100"
+    assert personal_data.redact(text) == "AB12 CD [iban] BIC COBADEFFXXX [iban] [iban] EUR 100"
+    assert personal_data.redact("DE88 3704 0044 0532 0130 00 BIC") == "DE88 3704 0044 0532 0130 00 BIC"
+
+
 def test_redaction_keeps_rows_and_columns(spark):
     docs = odd_documents(spark)
     out = personal_data.redact_personal_data(docs)

@@ -3,6 +3,7 @@
 Kinds are e-mail addresses, IPv4 addresses, payment cards (14 to 19 digits with a valid Luhn
 checksum), international phone numbers (10 to 15 digits) and bank accounts (IBAN with a remainder
 of 1 modulo 97). A match that fails its check is dropped; no shorter or later part of it is tried.
+Only bank accounts end where their country's length says, whatever capitals or digits follow.
 
 A span's score starts from how telling its check is and rises when a word that belongs to its
 kind ("card", "call", "iban") stands within a few words before or after it. Scores rank spans for
@@ -31,7 +32,21 @@ _DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 _IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
-_IBAN = re.compile(r"\b[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30}\b")
+_IBAN_START = re.compile(r"\b[A-Z]{2}[0-9]{2}(?= ?[A-Z0-9])")
+# Characters of an account number by country, without spaces.
+_IBAN_LENGTHS = {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK",
+    21: "CH HR LI LV", 22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL",
+    24: "AD CZ ES MD PK RO SA SE SK TN VG", 25: "AO CV GW LY MZ PT ST", 26: "DZ IR IS TR",
+    27: "BI CF CG CM DJ FR GA GQ GR IT KM MC MG MR SM TD",
+    28: "AL AZ BF BJ BY CI CY DO GT HN HU LB MA ML NE NI PL SN SV TG", 29: "BR EG PS QA UA",
+    30: "JO KW MU YE", 31: "MT SC", 32: "LC", 33: "RU",
+}
+_IBANS = {
+    country: re.compile(rf"[A-Z0-9]{{4}}(?: ?[A-Z0-9]){{{length - 4}}}\b")
+    for length, countries in _IBAN_LENGTHS.items() for country in countries.split()
+}
+_OTHER_IBAN = re.compile(r"[A-Z0-9]{4}(?: ?[A-Z0-9]){11,30}\b")
 
 _CONTEXT = {
     "email": re.compile(r"\b(?:e-?mail|mail|contact|write|correo|courriel)\b", re.IGNORECASE),
@@ -86,6 +101,17 @@ def _emails(text: str) -> Iterator[tuple[int, int]]:
             yield start, end
 
 
+def _ibans(text: str) -> Iterator[tuple[int, int]]:
+    """Account numbers; the search goes on right after each start that fails."""
+    end = 0
+    for start in _IBAN_START.finditer(text):
+        if start.start() >= end:
+            found = _IBANS.get(start.group()[:2], _OTHER_IBAN).match(text, start.start())
+            if found and _is_iban(found.group()):
+                end = found.end()
+                yield found.span()
+
+
 _LOCAL_CHARS = [bool(_LOCAL.match(chr(c))) for c in range(128)]
 
 
@@ -98,7 +124,7 @@ _FINDERS = {
     "ip": _confirmed(_IP, _is_ip),
     "card": _confirmed(_CARD, _is_card),
     "phone": _confirmed(_PHONE, _is_phone),
-    "iban": _confirmed(_IBAN, _is_iban),
+    "iban": _ibans,
 }
 
 
