@@ -149,6 +149,15 @@ def test_spans_cover_every_long_run_that_two_texts_share():
     assert not a & set(repeated_passages.spans(prose(10, 500), 25, 2)[0].tolist())
 
 
+def test_passages_without_punctuation_hold_spans():
+    plain = lambda seed, words: prose(seed, words).lower().replace(".", "")
+    for seed in range(200):
+        shared = plain(seed, 51)
+        left, right = f"{plain(300, 40)} {shared} {plain(301, 9)}", f"{plain(302, 7)} {shared} {plain(303, 30)}"
+        a, b = (set(repeated_passages.spans(t, 25, 2)[0].tolist()) for t in (left, right))
+        assert a & b
+
+
 ITEM = "Anna has 12 apples and gives 5 apples to Bert, then how many kg of apples does Anna still keep at home?"
 
 

@@ -2,6 +2,8 @@
 
 A sentence is taken with its clauses: a new one starts after any punctuation mark or line break
 and at a capitalised word, so that a passage pasted into the middle of a sentence starts its own.
+Where none of these comes for a dozen words, one starts at the word whose hash is the smallest of
+them, so copies of a text without punctuation are cut alike and every passage of over 50 words holds a span.
 From every such sentence a span runs over at least two of them and 25 words. Where it ends depends on its
 own words only, so each copy of a longer passage has the same spans wherever it stands. Spans are
 hashed and counted over all documents; the first place of a span keeps it, and the sentences of
@@ -27,10 +29,27 @@ from tillsight.operators.materialize import materialize, work_folder
 SPAN_WORDS = 25
 SPAN_SENTENCES = 2
 BITMAP_BITS = 27
+# In any so many words in a row a sentence starts.
+SENTENCE_WORDS = 12
 
 _STOPS = np.array([ord(c) for c in ",;:.!?\n\r… 。！？"], np.uint32)
 
 
+def with_cuts(words: np.ndarray, fresh: np.ndarray) -> np.ndarray:
+    """``fresh`` (whether a word starts a sentence) with starts added in long runs without any."""
+    width = SENTENCE_WORDS
+    if len(words) <= width:
+        return fresh
+    # The next word counts too, so that a frequent word doesn't start a sentence everywhere.
+    ranks = mix(words[:-1] + mix(words[1:]))
+    before = np.concatenate(([0], np.cumsum(fresh)))
+    bare = np.flatnonzero(before[width:-1] == before[: -width - 1])
+    cuts = bare + np.lib.stride_tricks.sliding_window_view(ranks, width)[bare].argmin(axis=1)
+    fresh = fresh.copy()
+    fresh[cuts] = True
+    return fresh
+
+
 def sentences(text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Word hashes of a text, the first word of each sentence, and where in the text that starts."""
     hashes, firsts, places = [], [], []
@@ -44,7 +63,8 @@ def sentences(text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
             used = np.unique(np.concatenate((first, second)))
             upper = np.array([chr(c).isupper() for c in used], bool)
             capital = upper[np.searchsorted(used, first)] & ~upper[np.searchsorted(used, second)]
-            fresh = np.flatnonzero(np.concatenate(([True], stops[1:] > stops[:-1])) | capital)
+            marked = np.concatenate(([True], stops[1:] > stops[:-1])) | capital
+            fresh = np.flatnonzero(with_cuts(found, marked))
             hashes.append(found)
             firsts.append(fresh + words)
             places.append(starts[fresh] + chars)
