@@ -6,7 +6,7 @@ import re
 import numpy as np
 import pytest
 
-from tillsight.llm import decontamination, near_duplicates, repeated_passages
+from tillsight.llm import decontamination, near_duplicates, queries, repeated_passages
 
 SCHEMA = "doc_id bigint, text string, row string, keep int, cover int"
 
@@ -141,6 +141,14 @@ def test_later_copies_of_a_passage_are_removed(spark):
     assert {r.doc_id for r in only.collect()} == {1, 3}
 
 
+def test_the_corpus_without_repeated_passages_has_all_documents(spark, tmp_path):
+    passage = prose(9, 60)
+    docs = [(1, passage), (2, f"{prose(20, 40)}\n{passage}"), (3, prose(21, 80)), (4, None)]
+    frame(spark, docs).write.parquet(str(tmp_path / "documents.parquet"))
+    found = {r.doc_id: r.text for r in queries.repeated_passage_removal(spark, str(tmp_path)).collect()}
+    assert len(found) == 4 and found[3] == docs[2][1] and len(found[2]) < len(docs[1][1])
+
+
 def test_spans_cover_every_long_run_that_two_texts_share():
     shared = prose(5, 70)
     left, right = f"{prose(6, 30)} {shared} {prose(7, 30)}", f"{prose(8, 11)} {shared}"

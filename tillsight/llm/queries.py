@@ -74,10 +74,8 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def repeated_passage_removal(spark: SparkSession, folder: str) -> DataFrame:
-    """Documents that hold passages repeated elsewhere, without all but the first copy of each."""
-    return repeated_passages.remove_repeated_passages(
-        table(spark, folder, "documents"), all_rows=False
-    )
+    """All documents, without all but the first copy of each repeated passage."""
+    return repeated_passages.remove_repeated_passages(table(spark, folder, "documents"))
 
 
 def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
