@@ -174,8 +174,9 @@ ITEM = "Anna has 12 apples and gives 5 apples to Bert, then how many kg of apple
     [
         (ITEM, 1.0),
         (re.sub("Anna", "Clara", re.sub("Bert", "David", ITEM)).replace("12", "40").replace("5", "9"), 1.0),
-        # The same name for both people no longer fits the item's two.
-        (ITEM.replace("Bert", "Anna"), None),
+        # Two values of the item may become the same.
+        (ITEM.replace("Bert", "Anna"), 1.0),
+        (ITEM.replace("12", "4").replace("5", "4"), 1.0),
         (ITEM.replace("apples", "pears"), None),
         ("", None),
         (None, None),
@@ -191,6 +192,13 @@ def test_items_are_found_with_other_names_and_numbers(spark, text, share):
     assert left.columns == docs.columns and left.count() == (1 if share else 3)
 
 
+def test_one_changed_name_only_costs_the_windows_that_hold_it(spark):
+    items = spark.createDataFrame([(7, ITEM)], "item_id bigint, text string")
+    docs = frame(spark, [(1, "Clara".join(ITEM.rsplit("Anna", 1)))])
+    (found,) = decontamination.contamination(docs, items).collect()
+    assert found.share > 0.9
+
+
 def test_an_empty_benchmark_leaks_nowhere(spark):
     items = spark.createDataFrame([], "item_id bigint, text string")
     assert decontamination.contamination(frame(spark, [(1, ITEM)]), items).count() == 0

@@ -4,9 +4,8 @@ Texts are compared as templates: every word that starts with a digit becomes the
 for a number, a capitalised word the one for a name, and a unit of measure after a number the one
 for a unit. Windows of consecutive template words are hashed on both sides and joined. Where a
 window agrees, the words behind its placeholders are its slots. Along one alignment of an item
-with a document each slot value of the item must stand for one value in the document and the
-other way round, which holds for a copy and for a question asked again with new values, but
-not for a text that happens to have the same shape.
+with a document each slot value of the item should stand for one value in the document. Windows
+that differ from what most others say don't count, unless their words are the item's own.
 
 Only windows that the benchmark may contain leave the scan of the documents: their hashes are
 looked up in a bitmap of fixed size that is made from all benchmark windows. A larger benchmark
@@ -19,7 +18,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillsight.llm.bitmap import hash_bitmap, in_bitmap
@@ -144,22 +143,16 @@ def contaminated_texts(docs: DataFrame, benchmark: DataFrame, share: float = SHA
         _window_rows(docs.select(text_key().alias("copy"), "text"), "copy", "binary", lengths, hash_bitmap(items, "window", BITMAP_BITS))
         .dropDuplicates(["copy", "length", "place"])
     )
-    pairs = F.arrays_zip("item_slots", "slots")
+    window = F.struct("item_place", F.arrays_zip("item_slots", "slots").alias("pairs"))
     aligned = (
         found.join(items.drop("length"), "window")
         .groupBy("copy", "item_id", (F.col("place") - F.col("item_place")).alias("shift"))
-        .agg(
-            F.collect_set("item_place").alias("places"),
-            F.array_distinct(F.flatten(F.collect_list(pairs))).alias("pairs"),
-        )
-    )
-    one_to_one = (F.size("pairs") == F.size(F.array_distinct("pairs.item_slots"))) & (
-        F.size("pairs") == F.size(F.array_distinct("pairs.slots"))
+        .agg(F.collect_set(window).alias("held"))
+        .select("copy", "item_id", F.transform(agreeing(F.col("held")), lambda w: w["item_place"]).alias("places"))
     )
     totals = items.groupBy("item_id").agg(F.count_distinct("item_place").alias("total"))
     return (
-        aligned.where(one_to_one)
-        .groupBy("copy", "item_id")
+        aligned.groupBy("copy", "item_id")
         .agg(F.size(F.array_distinct(F.flatten(F.collect_list("places")))).alias("windows"))
         .join(totals, "item_id")
         .select("copy", "item_id", "windows", (F.col("windows") / F.col("total")).alias("share"))
@@ -167,6 +160,28 @@ def contaminated_texts(docs: DataFrame, benchmark: DataFrame, share: float = SHA
     )
 
 
+def agreeing(held: Column) -> Column:
+    """The windows of an alignment (with ``pairs`` of slots) that have the item's own words or agree.
+
+    They agree if each slot value of the item stands for what it stands for most often.
+    """
+    pairs = F.flatten(F.transform(held, lambda w: w["pairs"]))
+    kinds = F.array_distinct(pairs)
+    clear = F.size(kinds) == F.size(F.array_distinct(F.transform(kinds, lambda k: k["item_slots"])))
+    counted = F.transform(kinds, lambda kind: F.struct(
+        F.size(F.filter(pairs, lambda pair: pair == kind)).alias("n"),
+        (kind["item_slots"] == kind["slots"]).alias("own"), kind["slots"].alias("slots"), kind["item_slots"].alias("item_slots"),
+    ))
+    rank = lambda kind: F.struct(kind["n"], kind["own"], kind["slots"])
+    beaten = lambda kind: F.exists(counted, lambda other: (other["item_slots"] == kind["item_slots"]) & (rank(other) > rank(kind)))
+    usual = F.transform(
+        F.filter(counted, lambda kind: ~beaten(kind)), lambda kind: F.struct(kind["item_slots"], kind["slots"])
+    )
+    own = lambda w: F.forall(w["pairs"], lambda pair: pair["item_slots"] == pair["slots"])
+    agrees = lambda w: F.forall(w["pairs"], lambda pair: F.array_contains(usual, pair))
+    return F.when(clear, held).otherwise(F.filter(held, lambda w: own(w) | agrees(w)))
+
+
 def contamination(docs: DataFrame, benchmark: DataFrame, share: float = SHARE) -> DataFrame:
     """One row per document of ``docs`` (doc_id, text) and benchmark item (item_id, text) it holds.
 
