@@ -199,6 +199,15 @@ def test_one_changed_name_only_costs_the_windows_that_hold_it(spark):
     assert found.share > 0.9
 
 
+def test_items_of_few_ordinary_words_are_found_as_exact_copies(spark):
+    texts = ["Compute 12 + 7 * 3 - 4", "What is photosynthesis?", "Anna 1 Bert 2 Clara 3 David 4 Emil 5"]
+    items = spark.createDataFrame(list(enumerate(texts)), "item_id bigint, text string")
+    docs = [(i, f"{prose(1, 30)} {t} {prose(2, 30)}") for i, t in enumerate(texts)]
+    docs += [(8, "Compute 12 + 7 * 3 - 5"), (9, "What is osmosis?")]
+    found = decontamination.contamination(frame(spark, docs), items).collect()
+    assert sorted((r.doc_id, r.item_id, r.share) for r in found) == [(i, i, 1.0) for i in range(3)]
+
+
 def test_an_empty_benchmark_leaks_nowhere(spark):
     items = spark.createDataFrame([], "item_id bigint, text string")
     assert decontamination.contamination(frame(spark, [(1, ITEM)]), items).count() == 0

@@ -7,6 +7,9 @@ window agrees, the words behind its placeholders are its slots. Along one alignm
 with a document each slot value of the item should stand for one value in the document. Windows
 that differ from what most others say don't count, unless their words are the item's own.
 
+Windows with few ordinary words say too little as templates. They are hashed with their own words,
+so only exact copies of them are found.
+
 Only windows that the benchmark may contain leave the scan of the documents: their hashes are
 looked up in a bitmap of fixed size that is made from all benchmark windows. A larger benchmark
 lets more windows through to the join, which is exact.
@@ -26,7 +29,7 @@ from tillsight.llm.words import code_points, cut, groups, mix, shingles, text_ke
 from tillsight.operators.materialize import materialize, work_folder
 
 WINDOW = 8
-# A window with fewer ordinary words than this says too little.
+# A window with fewer ordinary words than this says too little as a template.
 LITERALS = 4
 # Part of an item's windows that a document must hold.
 SHARE = 0.5
@@ -74,28 +77,37 @@ def template_words(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray
 
 def windows(
     texts: list[str], lengths: list[int], wanted: np.ndarray | None
-) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, list[np.ndarray]]]:
-    """For each length: hash, text and place of each window in the bitmap, and its slot values."""
+) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, list[np.ndarray], np.ndarray]]:
+    """For each length: hash, text, place and slot values of each window, and whether it is exact.
+
+    Exact windows have no slots. Without the bitmap ``wanted``, each window is either a template or
+    exact; with it, all that it holds of both are returned.
+    """
     hashes, codes, counts = template_words(texts)
     starts = np.cumsum(counts) - counts
     literal = np.concatenate(([0], np.cumsum(codes > _UNIT)))
     for length in lengths:
-        keys, doc = shingles(codes, counts, length)
-        # Texts shorter than the window are no window of this length.
-        full = counts[doc] >= length
-        keys, doc = keys[full], doc[full]
-        place = np.arange(len(keys)) - np.searchsorted(doc, doc)
-        keys = mix(keys + np.uint64(length))
-        at = starts[doc] + place
-        kept = literal[at + length] - literal[at] >= min(LITERALS, length)
-        if wanted is not None:
-            kept &= in_bitmap(wanted, keys)
-        kept = np.flatnonzero(kept)
-        slots = []
-        for i in at[kept]:
-            span = slice(i, i + length)
-            slots.append(hashes[span][codes[span] <= _UNIT].view(np.int64))
-        yield keys[kept].view(np.int64), doc[kept], place[kept], slots
+        found = []
+        for exact, words in enumerate((codes, hashes)):
+            keys, doc = shingles(words, counts, length)
+            # Texts shorter than the window are no window of this length.
+            full = counts[doc] >= length
+            keys, doc = keys[full], doc[full]
+            place = np.arange(len(keys)) - np.searchsorted(doc, doc)
+            keys = mix(keys + np.uint64(length + (exact << 32)))
+            at = starts[doc] + place
+            telling = literal[at + length] - literal[at] >= min(LITERALS, length)
+            if wanted is None:
+                kept = np.flatnonzero(telling != bool(exact))
+            else:
+                kept = np.flatnonzero(in_bitmap(wanted, keys) & (telling | bool(exact)))
+            slots = []
+            for i in at[kept]:
+                span = slice(i, i + length)
+                slots.append(hashes[span][(codes[span] <= _UNIT) & (not exact)].view(np.int64))
+            found.append((keys[kept].view(np.int64), doc[kept], place[kept], slots, np.full(len(kept), bool(exact))))
+        keys, doc, place, slots, exact = zip(*found, strict=True)
+        yield (*map(np.concatenate, (keys, doc, place)), slots[0] + slots[1], np.concatenate(exact))
 
 
 def _window_rows(
@@ -113,7 +125,7 @@ def _window_rows(
                 some = texts[start:end]
                 sizes = lengths or [min(WINDOW, max(1, int(template_words(some)[2][0])))]
                 ids = batch.column(key).slice(start, end - start)
-                for length, (keys, doc, place, slots) in zip(sizes, windows(some, sizes, wanted), strict=True):
+                for length, (keys, doc, place, slots, exact) in zip(sizes, windows(some, sizes, wanted), strict=True):
                     yield pa.RecordBatch.from_pydict(
                         {
                             key: ids.take(pa.array(doc)),
@@ -121,10 +133,11 @@ def _window_rows(
                             "place": pa.array(place, pa.int32()),
                             "slots": pa.array(slots, pa.list_(pa.int64())),
                             "length": pa.array([length] * len(keys), pa.int32()),
+                            "exact": pa.array(exact),
                         }
                     )
 
-    schema = f"{key} {kind}, window bigint, place int, slots array<bigint>, length int"
+    schema = f"{key} {kind}, window bigint, place int, slots array<bigint>, length int, exact boolean"
     return df.select(key, "text").mapInArrow(run, schema)
 
 
@@ -141,21 +154,32 @@ def contaminated_texts(docs: DataFrame, benchmark: DataFrame, share: float = SHA
         lengths = [WINDOW]
     found = (
         _window_rows(docs.select(text_key().alias("copy"), "text"), "copy", "binary", lengths, hash_bitmap(items, "window", BITMAP_BITS))
-        .dropDuplicates(["copy", "length", "place"])
+        .dropDuplicates(["copy", "window", "place"])
     )
-    window = F.struct("item_place", F.arrays_zip("item_slots", "slots").alias("pairs"))
+    window = F.struct("item_place", "exact", F.arrays_zip("item_slots", "slots").alias("pairs"))
     aligned = (
-        found.join(items.drop("length"), "window")
+        found.drop("length", "exact").join(items.drop("length"), "window")
         .groupBy("copy", "item_id", (F.col("place") - F.col("item_place")).alias("shift"))
         .agg(F.collect_set(window).alias("held"))
-        .select("copy", "item_id", F.transform(agreeing(F.col("held")), lambda w: w["item_place"]).alias("places"))
+        .select("copy", "item_id", agreeing(F.col("held")).alias("held"))
+        .select("copy", "item_id", F.transform("held", lambda w: F.struct(w["item_place"], w["exact"])).alias("places"))
+    )
+    templates = lambda places: F.size(F.filter(places, lambda place: ~place["exact"]))
+    totals = items.groupBy("item_id").agg(
+        F.count_distinct("item_place").alias("total"),
+        F.count_distinct(F.when(~F.col("exact"), F.col("item_place"))).alias("templates"),
+    )
+    # An item asked again with new values only has its templates.
+    part = F.greatest(
+        F.col("windows") / F.col("total"),
+        F.when(F.col("templates") > 0, templates(F.col("places")) / F.col("templates")),
     )
-    totals = items.groupBy("item_id").agg(F.count_distinct("item_place").alias("total"))
     return (
         aligned.groupBy("copy", "item_id")
-        .agg(F.size(F.array_distinct(F.flatten(F.collect_list("places")))).alias("windows"))
+        .agg(F.array_distinct(F.flatten(F.collect_list("places"))).alias("places"))
+        .withColumn("windows", F.size("places"))
         .join(totals, "item_id")
-        .select("copy", "item_id", "windows", (F.col("windows") / F.col("total")).alias("share"))
+        .select("copy", "item_id", "windows", part.alias("share"))
         .where(F.col("share") >= share)
     )
 
@@ -186,9 +210,9 @@ def contamination(docs: DataFrame, benchmark: DataFrame, share: float = SHARE) -
     """One row per document of ``docs`` (doc_id, text) and benchmark item (item_id, text) it holds.
 
     Returns ``doc_id``, ``item_id``, ``windows`` (the item's windows found) and ``share`` (their
-    part of all). An item shorter than a window is one window itself; one with too few ordinary
-    words is never reported, nor are null or empty texts. Repeated documents are all reported;
-    a repeated item once.
+    part of all, or of those with enough ordinary words if that is more). An item shorter than a window
+    is one window itself. Null or empty texts are never reported. Repeated documents are all
+    reported; a repeated item once.
     """
     hits = materialize(
         contaminated_texts(docs, benchmark, share),
