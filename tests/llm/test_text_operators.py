@@ -63,6 +63,15 @@ def test_copies_of_a_page_are_no_template(spark):
     assert {r.text for r in out.collect()} == {"The same story"}
 
 
+def test_a_block_of_one_section_is_a_template_on_a_host_of_any_size(spark):
+    block = "<div><div>Our shop in the old town</div><div>is open on every day but Sunday</div></div>"
+    cell = "<table><tr><td>Yes</td></tr></table>"
+    rows = [(i, f"http://a.example/{i}", f"<body>{block if i < 20 else ''}<p>Own text {i}{cell if i < 40 else ''}</body>") for i in range(400)]
+    out = pages.extract_main_text(spark.createDataFrame(rows, "page_id int, url string, html string"))
+    found = {r.page_id: r.text for r in out.collect()}
+    assert found == {i: f"Own text {i}" + ("\nYes" if i < 40 else "") for i in range(400)}
+
+
 PATTERNS = {
     "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
     "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",

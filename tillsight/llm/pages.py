@@ -4,7 +4,8 @@ Each page is parsed once into blocks of text. What never is main text goes by it
 forms, scripts, ...) or by the name that its class or id gives it ("cookie-notice", "comments").
 Templates without such names are found by counting: every element that holds blocks is hashed with
 all it contains, the hashes are counted per host over pages with different main texts, and
-elements that recur on many of them are deleted. If a page has an article, only the article is
+elements that recur are deleted. A few words, as in a table's cell, recur by chance on a large host, so
+they must also be on a good part of its pages; longer elements need not. If a page has an article, only the article is
 kept, and its own headings and paragraphs are never counted as a template, since many pages may
 carry the same article.
 """
@@ -21,9 +22,11 @@ from pyspark.sql import functions as F
 from tillsight.llm.words import add_columns
 from tillsight.operators.materialize import materialize, work_folder
 
-# An element is a template if it is on this many of a host's different pages, and on this part.
+# An element is a template if it is on this many of a host's different pages. One with fewer words
+# than LONG_WORDS must also be on this part of them.
 MIN_PAGES = 10
 MIN_SHARE = 0.2
+LONG_WORDS = 8
 
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _DROPPED = frozenset(
@@ -152,23 +155,27 @@ def _parsed(pages: list[str]) -> dict[str, list]:
         "blocks": blocks,
         "main": [_digest("\n".join(b)) for b in blocks],
         "elements": [
-            [{"first": i, "end": j, "content": _digest("\n".join(b[i:j]))} for i, j in sorted(set(found))]
+            [
+                {"first": i, "end": j, "content": _digest("\n".join(b[i:j])),
+                 "long": sum(len(text.split()) for text in b[i:j]) >= LONG_WORDS}
+                for i, j in sorted(set(found))
+            ]
             for b, found in zip(blocks, elements, strict=True)
         ],
     }
 
 
 def site_templates(elements: DataFrame, min_pages: int, min_share: float) -> DataFrame:
-    """(host, content) of the elements that recur on a host, from rows (host, main, content).
+    """(host, content) of the elements that recur on a host, from rows (host, main, content, long).
 
     Pages with the same main text count once, so copies of a page don't make it a template.
     """
     of = lambda *keys: elements.groupBy(*keys).agg(F.count_distinct("main").alias("n"))
     hosts = of("host").withColumnsRenamed({"n": "pages", "host": "_host"})
     return (
-        of("host", "content").where(F.col("n") >= min_pages)
+        of("host", "content", "long").where(F.col("n") >= min_pages)
         .join(hosts, F.col("host") == F.col("_host"))
-        .where(F.col("n") >= F.col("pages") * min_share)
+        .where(F.col("long") | (F.col("n") >= F.col("pages") * min_share))
         .select("host", "content")
     )
 
@@ -188,7 +195,7 @@ def extract_main_text(pages: DataFrame, min_pages: int = MIN_PAGES, min_share: f
             {
                 "blocks": "array<string>",
                 "main": "bigint",
-                "elements": "array<struct<first:int,end:int,content:bigint>>",
+                "elements": "array<struct<first:int,end:int,content:bigint,long:boolean>>",
             },
             text="html",
         ),
