@@ -251,7 +251,7 @@ def test_fingerprints_estimate_the_weighted_similarity(spark, sf001):
         for a, b in zip(texts, edits, strict=True)
     ]
     error = out["near_edited"].to_numpy() - true
-    assert abs(error.mean()) < 0.02 and np.sqrt((error**2).mean()) < 0.15
+    assert abs(error.mean()) < 0.01 and np.sqrt((error**2).mean()) < 0.045
     by_text = collections.defaultdict(set)
     for text, mark in zip(texts, out["fingerprint"], strict=True):
         by_text[text].add(mark)

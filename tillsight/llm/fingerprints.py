@@ -1,11 +1,10 @@
-"""Fingerprints of texts by consistent weighted sampling, with built-in functions only.
+"""Fingerprints of texts by their smallest hashes, with built-in functions only.
 
-A text is a weighted set: its words, each weighing as often as it occurs. For every word and
-sample, two gamma variates and a uniform one are drawn from the word's hash, so they are the same
-in every text. They place a grid on the logarithm of the word's weight and give the word a time of
-arrival that depends only on the grid cell its weight falls into; the sample is the earliest word
-with its cell. Two texts have the same sample with a probability equal to their generalised
-Jaccard similarity: the sum of the smaller weights over the sum of the larger.
+A text is a weighted set: its words, each weighing as often as it occurs. Every occurrence is hashed
+with its number, so the third "the" of one text equals the third of another. A fingerprint keeps the
+smallest of these hashes. The smallest of two texts together are a random sample of all they hold, and
+the share of them that is in both estimates the generalised Jaccard similarity: the sum of the smaller
+weights over the sum of the larger. The standard error is at most 0.045; short texts have none.
 
 Texts are dealt to ranges of ids once. Neighbours, edits, word counts and samples are then worked
 out inside each range without any further shuffle.
@@ -18,45 +17,20 @@ from math import ceil, isqrt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-SAMPLES = 16
+SAMPLES = 128
 RANGE_ROWS = 2000
 # More ranges than this would make the table of their bounds large; ranges then grow instead.
 MAX_RANGES = 250_000
 
 _WORD_ENDS = r"[^\p{L}\p{M}\p{N}]+"
 _HEADER = 6
-_RANK_SCALE = 1 << 22
-_RANK_SHIFT = 128
-_LOW = (1 << 32) - 1
 
 
-def _uniform(bits: Column, shift: int) -> Column:
-    """A number between 0 and 1, both excluded, from 21 bits of a hash."""
-    part = F.shiftrightunsigned(bits, shift).bitwiseAND(F.lit((1 << 21) - 1))
-    return (part + F.lit(0.5)) * F.lit(2.0**-21)
-
-
-def weighted_sample(word: Column, log_weight: Column, sample: int) -> Column:
-    """A word's arrival time (high bits) and identity with its grid cell (low 32 bits).
-
-    The smallest value over the words of a text is the text's sample.
-    """
-    first, second = (F.xxhash64(word, F.lit(2 * sample + i)) for i in (0, 1))
-    step = -F.log(_uniform(first, 0) * _uniform(first, 21))
-    arrival = F.log(-F.log(_uniform(second, 0) * _uniform(second, 21)))
-    offset = _uniform(first, 42)
-    cell = F.floor(log_weight / step + offset)
-    rank = arrival - step * (cell - offset) - step
-    high = F.shiftleft(((rank + F.lit(_RANK_SHIFT)) * F.lit(_RANK_SCALE)).cast("bigint"), 32)
-    return high.bitwiseOR((word + cell * F.lit(0x9E3779B1)).bitwiseAND(F.lit(_LOW)))
-
-
-def likeness(left: Column, right: Column) -> Column:
-    """The share of equal samples of two fingerprints (arrays); 1 for two texts without words."""
-    same = F.size(F.filter(F.zip_with(left, right, lambda a, b: a == b), lambda equal: equal))
-    return F.when(left[0].isNull() | right[0].isNull(), (left[0].isNull() & right[0].isNull()).cast("double")).otherwise(
-        same / F.size(left)
-    )
+def likeness(left: Column, right: Column, samples: int) -> Column:
+    """The estimated similarity of two fingerprints (arrays); 1 for two texts without words."""
+    smallest = F.slice(F.sort_array(F.array_union(left, right)), 1, samples)
+    shared = F.size(F.array_intersect(smallest, F.array_intersect(left, right)))
+    return F.when((F.size(left) == 0) & (F.size(right) == 0), 1.0).otherwise(shared / F.size(smallest))
 
 
 def id_ranges(docs: DataFrame, rows: int) -> Column:
@@ -139,17 +113,19 @@ def fingerprint_neighbours(docs: DataFrame, samples: int = SAMPLES, rows: int =
     values = each.select("range", "place", "version", "guest", F.posexplode(F.concat(header, _words(F.col("text")))).alias("slot", "value"))
     keys = ["range", "place", "version", "guest"]
     counted = values.groupBy(*keys, F.least("slot", F.lit(_HEADER)).alias("slot"), "value").agg(
-        F.log(F.count("*")).alias("log_weight")
+        F.count("*").alias("weight")
+    )
+    numbered = lambda number: F.shiftrightunsigned(F.xxhash64("value", number), 32)
+    one = F.lit(1).cast("bigint")
+    # Most words occur once, and the array of one is much faster to make.
+    hashes = F.when(F.col("weight") == 1, F.array(numbered(one))).otherwise(
+        F.transform(F.sequence(one, F.col("weight")), numbered)
     )
-    is_word = F.col("slot") == _HEADER
     signed = counted.groupBy(*keys).agg(
         *[F.max(F.when(F.col("slot") == i, F.col("value"))).alias(f"h{i}") for i in range(_HEADER)],
-        *[
-            F.min(F.when(is_word, weighted_sample(F.col("value"), F.col("log_weight"), i))).alias(f"s{i}")
-            for i in range(samples)
-        ],
+        F.collect_list(F.when(F.col("slot") == _HEADER, hashes)).alias("hashes"),
     )
-    fingerprint = F.array(*[F.col(f"s{i}").bitwiseAND(F.lit(_LOW)) for i in range(samples)])
+    fingerprint = F.slice(F.sort_array(F.array_distinct(F.flatten("hashes"))), 1, samples)
     sha = F.concat(*[F.lpad(F.lower(F.hex(f"h{i}")), 16, "0") for i in range(2, _HEADER)])
     rows_of = signed.select(*keys, "h0", "h1", sha.alias("sha"), fingerprint.alias("samples"))
     following = Window.partitionBy("range").orderBy("place", "version")
@@ -161,6 +137,6 @@ def fingerprint_neighbours(docs: DataFrame, samples: int = SAMPLES, rows: int =
     return lined.select(
         F.col("h0").alias("doc_id"), F.col("h1").alias("n_chars"), "edited_sha256",
         as_text(F.col("samples")).alias("fingerprint"), as_text(F.col("edited")).alias("edited_fingerprint"),
-        likeness(F.col("samples"), F.col("edited")).alias("near_edited"),
-        likeness(F.col("samples"), F.col("next")).alias("near_next"),
+        likeness(F.col("samples"), F.col("edited"), samples).alias("near_edited"),
+        likeness(F.col("samples"), F.col("next"), samples).alias("near_next"),
     )
