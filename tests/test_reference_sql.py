@@ -3,7 +3,7 @@
 import pytest
 
 from tests.compare import assert_matches_sql
-from tillsight.plans import customers, orders, sales, targets
+from tillsight.plans import customers, jobs, orders, sales, targets
 
 CASES = {
     "sales_summary_report": (sales.sales_summary_report, sales.SALES_SUMMARY_REPORT_SQL),
@@ -124,6 +124,27 @@ CASES = {
     "duplicate_rows_report": (customers.duplicate_rows_report, customers.DUPLICATE_ROWS_REPORT_SQL),
     "merchant_health_scorecard": (sales.merchant_health_scorecard, sales.MERCHANT_HEALTH_SCORECARD_SQL),
     "customer_cohorts_monthly": (customers.customer_cohorts_monthly, customers.CUSTOMER_COHORTS_MONTHLY_SQL),
+    "customer_rfm_scores": (customers.customer_rfm_scores, customers.CUSTOMER_RFM_SCORES_SQL),
+    "daily_sales_anomalies": (sales.daily_sales_anomalies, sales.DAILY_SALES_ANOMALIES_SQL),
+    "platform_growth_monthly": (sales.platform_growth_monthly, sales.PLATFORM_GROWTH_MONTHLY_SQL),
+    "split_settlement_monthly": (sales.split_settlement_monthly, sales.SPLIT_SETTLEMENT_MONTHLY_SQL),
+    "receivables_aging": (orders.receivables_aging, orders.RECEIVABLES_AGING_SQL),
+    "products_bought_together": (orders.products_bought_together, orders.PRODUCTS_BOUGHT_TOGETHER_SQL),
+    "transaction_statement_archive": (
+        jobs.publish_statement_archive,
+        sales.TRANSACTION_STATEMENT_ARCHIVE_SQL,
+    ),
+    "published sales_summary_report": (jobs.publish_sales_summary, sales.SALES_SUMMARY_REPORT_SQL),
+    "published order_management_report": (
+        jobs.publish_order_management,
+        orders.ORDER_MANAGEMENT_REPORT_SQL,
+    ),
+    "published kpi_scorecard_report": (jobs.publish_kpi_scorecard, targets.KPI_SCORECARD_REPORT_SQL),
+    "published merchant_targets_table": (
+        jobs.publish_merchant_targets,
+        targets.MERCHANT_TARGETS_TABLE_SQL,
+    ),
+    "published raw_view_validation": (jobs.publish_view_validation, customers.RAW_VIEW_VALIDATION_SQL),
     "payment_method_trend_monthly": (
         sales.payment_method_trend_monthly,
         sales.PAYMENT_METHOD_TREND_MONTHLY_SQL,

@@ -20,6 +20,7 @@ CANCELLED = "Cancelada"
 REFUNDED = "Estornada"
 CHARGEBACK = "Chargeback"
 MAIN_SELLER = "S"
+SPLIT_PARTNER = "N"
 OUTSIDE_PLATFORM = "outros"
 ORDER_COMPLETED = "PGCON"
 ORDER_PARTLY_PAID = "PGPAG"

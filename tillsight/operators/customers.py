@@ -12,8 +12,16 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tillsight.functions.expressions import count_where, day_of, money0, month_of, sum_money
-from tillsight.operators.ranking import top_rows_per_group
+from tillsight.functions.expressions import (
+    MONEY_SUM,
+    count_where,
+    day_of,
+    money0,
+    month_of,
+    sum_money,
+)
+from tillsight.operators.materialize import materialize, remove_written, work_folder
+from tillsight.operators.ranking import sums_before, top_rows_per_group
 from tillsight.operators.sales import approved_rows
 
 # log2 of the HLL sketch size. DataSketches HLL keeps an exact coupon list while a group is
@@ -142,3 +150,68 @@ def approx_daily_active_merchants(transactions: DataFrame) -> DataFrame:
             )
         )
     )
+
+
+# Scores run from 1 to this; 5 is best.
+TOP_SCORE = 5
+
+
+def customer_rfm_scores(transactions: DataFrame) -> DataFrame:
+    """Every customer of each merchant scored from 1 to 5 on recency, frequency and amount.
+
+    A score compares the customer with the merchant's ``n`` customers: ``1 + floor(5 * w / n)``,
+    where ``w`` of them have a strictly lower value; equal values get equal scores.
+
+    A score only depends on the value, and rises with it. So customers are counted by value, the
+    counts summed up in the order of the values over many tasks, and what remains for a merchant is
+    the lowest value of each score, which its customers are then compared with.
+    """
+    spark = transactions.sparkSession
+    customers = materialize(
+        approved_rows(transactions)
+        .where(F.col("customer_document").isNotNull())
+        .groupBy("merchant_id", "customer_document")
+        .agg(
+            F.max(day_of()).alias("last_day"),
+            F.count("*").alias("transactions"),
+            sum_money("amount").alias("amount"),
+        ),
+        work_folder(spark, "customer_rfm_scores"),
+    )
+    measures = {
+        "recency": F.unix_date("last_day").cast(MONEY_SUM),
+        "frequency": F.col("transactions").cast(MONEY_SUM),
+        "amount": F.col("amount"),
+    }
+    values = [F.struct(F.lit(m).alias("measure"), v.alias("value")) for m, v in measures.items()]
+    by_value = (
+        customers.select("merchant_id", F.inline(F.array(*values)))
+        .groupBy("merchant_id", "measure", "value")
+        .agg(F.count("*").alias("holders"))
+    )
+    sorted_folder = work_folder(spark, "customer_rfm_scores_sorted")
+    lower = sums_before(by_value, ["merchant_id", "measure"], "value", "holders", "lower", sorted_folder)
+    sizes = customers.groupBy("merchant_id").agg(F.count("*").alias("n"))
+    score = F.floor(TOP_SCORE * F.col("lower") / F.col("n")) + 1
+    lowest = {
+        (m, s): F.min(F.when((F.col("measure") == m) & (F.col("score") >= s), F.col("value")))
+        for m in measures
+        for s in range(2, TOP_SCORE + 1)
+    }
+    bounds = materialize(
+        lower.join(sizes, "merchant_id")
+        .withColumn("score", score)
+        .groupBy("merchant_id")
+        .agg(*[low.alias(f"{m}_{s}") for (m, s), low in lowest.items()]),
+        work_folder(spark, "customer_rfm_scores_bounds"),
+    )
+    remove_written(spark, sorted_folder)
+
+    def scored(measure: str) -> Column:
+        reached = [
+            F.coalesce(measures[measure] >= F.col(f"{measure}_{s}"), F.lit(False)).cast("int")
+            for s in range(2, TOP_SCORE + 1)
+        ]
+        return sum(reached, F.lit(1)).alias(f"{measure}_score")
+
+    return customers.join(bounds, "merchant_id").select(*customers.columns, *map(scored, measures))

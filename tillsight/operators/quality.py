@@ -37,13 +37,13 @@ def with_reason(df: DataFrame, view: str) -> DataFrame:
     return df.withColumn("reason", reason)
 
 
-def split_quarantine(checked: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(passed rows with money nulls as 0.00 and no ``reason``, quarantined rows with ``reason``)."""
-    quarantined = checked.where(F.col("reason").isin(*QUARANTINE_REASONS))
-    passed = checked.where(~F.col("reason").isin(*QUARANTINE_REASONS)).drop("reason")
-    money_cols = [f.name for f in passed.schema.fields if f.dataType == MONEY]
-    passed = passed.withColumns({c: money0(c) for c in money_cols})
-    return passed, quarantined
+def marked_quarantine(checked: DataFrame) -> DataFrame:
+    """Adds ``quarantined``, and reads null money as 0.00 in the rows that pass."""
+    aside = F.col("reason").isin(*QUARANTINE_REASONS)
+    money_cols = [f.name for f in checked.schema.fields if f.dataType == MONEY]
+    return checked.withColumns(
+        {c: F.when(aside, F.col(c)).otherwise(money0(c)) for c in money_cols} | {"quarantined": aside}
+    )
 
 
 def reason_counts(checked: DataFrame, view: str) -> DataFrame:

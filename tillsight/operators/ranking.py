@@ -67,3 +67,33 @@ def number_rows(
     return indexed.join(blocks, cond, "inner").select(
         *df.columns, position.cast(T.LongType()).alias(name)
     )
+
+
+def sums_before(
+    df: DataFrame, group_cols: list[str], order_col: str, value: str, name: str, folder: str
+) -> DataFrame:
+    """Adds ``name``: the sum of ``value`` over the rows of the group with a smaller ``order_col``.
+
+    ``df`` has one row for each group and ``order_col``, neither null. The sorted rows are written
+    to ``folder``, which the result reads; the caller may delete it when nothing needs the result.
+    """
+    ordered = df.orderBy(*group_cols, order_col).withColumn("_part", F.spark_partition_id())
+    placed = materialize(ordered, folder)
+    keys = ["_part", *group_cols]
+    earlier_parts = Window.partitionBy(*group_cols).orderBy("_part").rowsBetween(
+        Window.unboundedPreceding, -1
+    )
+    earlier_rows = Window.partitionBy(*keys).orderBy(order_col).rowsBetween(
+        Window.unboundedPreceding, -1
+    )
+    offsets = (
+        placed.groupBy(*keys)
+        .agg(F.sum(value).alias("_sum"))
+        .select(*keys, F.coalesce(F.sum("_sum").over(earlier_parts), F.lit(0)).alias("_offset"))
+    )
+    inside = F.coalesce(F.sum(value).over(earlier_rows), F.lit(0))
+    return (
+        placed.withColumn("_inside", inside)
+        .join(offsets, keys)
+        .select(*df.columns, (F.col("_inside") + F.col("_offset")).alias(name))
+    )

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tillsight.functions.expressions import is_main_seller
 from tillsight.functions.formatting import statement_fields
 from tillsight.functions.periods import Period
 from tillsight.operators.ranking import number_rows, top_rows_per_group
@@ -41,6 +42,15 @@ def transaction_statement(transactions: DataFrame, period: Period) -> DataFrame:
     )
 
 
+def statement_archive(transactions: DataFrame) -> DataFrame:
+    """The statement line of every main-seller row with a merchant, and the ``year`` it belongs to.
+
+    A row without a time keeps its line, with a null year.
+    """
+    rows = transactions.where(F.col("merchant_id").isNotNull() & is_main_seller())
+    return rows.select(*statement_fields([F.col("merchant_id"), F.year("created_at").alias("year")]))
+
+
 def transaction_list_all_pages(
     transactions: DataFrame, period: Period, page_size: int = PAGE_SIZE
 ) -> DataFrame:

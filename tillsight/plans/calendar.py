@@ -43,6 +43,11 @@ class ReportCalendar:
     def checked_order_period(self) -> Period:
         return self.order_period.checked(MAX_ORDER_PERIOD_DAYS)
 
+    @property
+    def closing_day(self) -> date:
+        """The last day of the statement year."""
+        return date(self.statement_year, 12, 31)
+
     def health_window(self) -> Period:
         """The ``health_window_days`` days ending on ``today``, both included."""
         return Period(self.today - timedelta(days=self.health_window_days - 1), self.today)

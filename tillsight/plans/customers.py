@@ -28,6 +28,11 @@ def top_customers_per_merchant(
     return ops.top_customers(load_tables(spark, tables_dir).transactions, calendar.top_customers)
 
 
+def customer_rfm_scores(spark, tables_dir) -> DataFrame:
+    """Every customer of each merchant scored on how recently, how often and how much it paid."""
+    return ops.customer_rfm_scores(load_tables(spark, tables_dir).transactions)
+
+
 def approx_distinct_customers_monthly(spark, tables_dir) -> DataFrame:
     """Approximate distinct paying customers per merchant and month."""
     return ops.approx_distinct_customers_monthly(load_tables(spark, tables_dir).transactions)
@@ -119,6 +124,25 @@ WITH g AS (
 SELECT merchant_id, rank, customer_document, transactions, amount FROM r WHERE rank <= 10
 """
 
+CUSTOMER_RFM_SCORES_SQL = f"""
+WITH g AS (
+  SELECT people_id_conciliation AS merchant_id, customer_document,
+         CAST(max(created_at_gmt_minus_3) AS DATE) AS last_day, count(*) AS transactions,
+         sum(coalesce(amount, 0)) AS amount
+  FROM transaction_splits WHERE {_APPROVED} AND customer_document IS NOT NULL GROUP BY ALL
+), r AS (
+  SELECT *, count(*) OVER (PARTITION BY merchant_id) AS n,
+         rank() OVER (PARTITION BY merchant_id ORDER BY last_day) - 1 AS recency,
+         rank() OVER (PARTITION BY merchant_id ORDER BY transactions) - 1 AS frequency,
+         rank() OVER (PARTITION BY merchant_id ORDER BY amount) - 1 AS spend
+  FROM g
+)
+SELECT merchant_id, customer_document, last_day, transactions, amount,
+       1 + 5 * recency // n AS recency_score, 1 + 5 * frequency // n AS frequency_score,
+       1 + 5 * spend // n AS amount_score
+FROM r
+"""
+
 RAW_VIEW_VALIDATION_SQL = """
 SELECT 'transaction_splits' AS table_name,
        CASE WHEN people_id_conciliation IS NULL THEN 'no_merchant'

@@ -1,8 +1,8 @@
 """Batch jobs that write report tables: the dashboard refresh, period summaries, targets, quarantine.
 
-Every write either overwrites a whole table or replaces exactly the partitions it computed
-(``partitionOverwriteMode=dynamic``), so a job stopped half-way is repaired by running it
-again, and a rerun writes the same output. Nothing is ever collected to the driver.
+Every write replaces exactly what it computed: a whole table, or the one period of a report for
+which it ran. So a job stopped half-way is repaired by running it again, and a rerun writes the
+same output. Nothing is ever collected to the driver.
 """
 
 from __future__ import annotations
@@ -10,26 +10,72 @@ from __future__ import annotations
 import hashlib
 import os
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillsight.functions.expressions import flag_enabled
-from tillsight.functions.periods import Period
+from tillsight.functions.periods import MAX_SALES_PERIOD_DAYS, Period
 from tillsight.operators import kpi, orders, quality, sales, statements
 from tillsight.operators.materialize import materialize, remove_written, shared_root, work_folder
 from tillsight.operators.scans import scan_main_seller
 from tillsight.operators.targets import flatten_targets, merge_targets
+from tillsight.plans import orders as order_plans
+from tillsight.plans import sales as sales_plans
+from tillsight.plans import targets as target_plans
 from tillsight.plans.calendar import CLOSE_2024, ReportCalendar
 from tillsight.sources import Tables, load_tables
 
 
-def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
-    """Write ``df`` as Parquet at ``path``; with ``partition_by``, replace only its partitions."""
-    writer = df.write.mode("overwrite")
-    if partition_by:
-        writer = writer.option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by)
-    writer.parquet(path)
+def write_table(df: DataFrame, path: str) -> None:
+    """Write ``df`` as Parquet at ``path``, replacing what is there."""
+    df.write.mode("overwrite").parquet(path)
+
+
+# Reports over a period that the caller chooses. Their tables keep one result for each period.
+SALES_PERIOD_REPORTS = (
+    "sales_summary_report",
+    "sales_mix_breakdown",
+    "daily_sales_series",
+    "transaction_list_page",
+)
+ORDER_PERIOD_REPORTS = ("order_management_report", "revenue_rankings")
+
+
+def report_path(output_dir: str, name: str, calendar: ReportCalendar) -> str:
+    """Where a report's rows for ``calendar`` lie: its table, or the partition of their period.
+
+    The path names the partition, so that a write replaces it even with an empty result, and
+    leaves the other periods alone.
+    """
+    table = os.path.join(output_dir, name)
+    if name in SALES_PERIOD_REPORTS:
+        period = calendar.checked_sales_period()
+    elif name in ORDER_PERIOD_REPORTS:
+        period = calendar.checked_order_period()
+    else:
+        return table
+    return _period_path(table, period)
+
+
+def _period_path(table: str, period: Period) -> str:
+    return os.path.join(table, f"period_start={period.start}", f"period_end={period.end}")
+
+
+def read_report(
+    spark: SparkSession, output_dir: str, name: str, calendar: ReportCalendar = CLOSE_2024
+) -> DataFrame:
+    """The written rows of one report for ``calendar``."""
+    return spark.read.parquet(report_path(output_dir, name, calendar))
+
+
+def published(
+    spark: SparkSession, report: DataFrame, output_dir: str, name: str, calendar: ReportCalendar
+) -> DataFrame:
+    """Write one report, replacing its earlier result for the same period, and return what it wrote."""
+    write_table(report, report_path(output_dir, name, calendar))
+    return read_report(spark, output_dir, name, calendar)
 
 
 def report_features(t: Tables) -> DataFrame:
@@ -104,8 +150,9 @@ def refresh_dashboard(
 ) -> DataFrame:
     """Write every enabled report for every merchant under ``output_dir``; returns the features.
 
-    Each report is its own table (``output_dir/<report>``), overwritten whole, so a rerun after
-    a stop rewrites the same outputs. Bad values in one merchant's rows become nulls or zeros
+    Each report is its own table (``output_dir/<report>``). Of a report over a period only that
+    period is replaced, so a rerun after a stop rewrites the same outputs and earlier months
+    stay. Bad values in one merchant's rows become nulls or zeros
     under the declared schemas and never fail the job for the others. The report writes are
     independent Spark jobs and are submitted together (``parallel_writes`` at a time), so
     small stages of one report overlap with those of another instead of leaving executors idle.
@@ -124,7 +171,7 @@ def refresh_dashboard(
     reports = dashboard_reports(t, calendar, period_payments)
     with ThreadPoolExecutor(max_workers=max(1, parallel_writes)) as pool:
         pending = [
-            pool.submit(write_table, report, os.path.join(output_dir, name))
+            pool.submit(write_table, report, report_path(output_dir, name, calendar))
             for name, report in reports.items()
         ]
         for done in pending:
@@ -133,15 +180,43 @@ def refresh_dashboard(
     return spark.read.parquet(os.path.join(output_dir, "merchant_features"))
 
 
-def merchant_dashboard_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Run the dashboard refresh into the shared work folder and return each merchant's reports.
+def reports_folder(spark: SparkSession, tables_dir: str) -> str:
+    """The folder for the written reports of one snapshot, under the shared checkpoint folder.
 
-    The output folder is derived from ``spark.checkpoint.dir`` and the snapshot path, so the
-    same snapshot always refreshes the same tables.
+    It follows from the snapshot's path, so a later run of a report replaces its earlier result.
     """
     digest = hashlib.sha256(os.path.abspath(tables_dir).encode()).hexdigest()[:16]
-    output_dir = os.path.join(shared_root(spark), "tillsight-reports", digest)
-    return refresh_dashboard(spark, tables_dir, output_dir)
+    return os.path.join(shared_root(spark), "tillsight-reports", digest)
+
+
+def merchant_dashboard_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run the dashboard refresh into the snapshot's reports folder; returns each merchant's reports."""
+    return refresh_dashboard(spark, tables_dir, reports_folder(spark, tables_dir))
+
+
+def publish_sales_summary(
+    spark: SparkSession, tables_dir: str, calendar: ReportCalendar = CLOSE_2024
+) -> DataFrame:
+    """Write the sales summary of the sales period to the reports folder and return it."""
+    report = sales_plans.sales_summary_report(spark, tables_dir, calendar)
+    folder = reports_folder(spark, tables_dir)
+    return published(spark, report, folder, "sales_summary_report", calendar)
+
+
+def publish_order_management(
+    spark: SparkSession, tables_dir: str, calendar: ReportCalendar = CLOSE_2024
+) -> DataFrame:
+    """Write the order report of the order period to the reports folder and return it."""
+    report = order_plans.order_management_report(spark, tables_dir, calendar)
+    folder = reports_folder(spark, tables_dir)
+    return published(spark, report, folder, "order_management_report", calendar)
+
+
+def publish_kpi_scorecard(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the KPI scorecard of all months to the reports folder and return it."""
+    report = target_plans.kpi_scorecard_report(spark, tables_dir)
+    folder = reports_folder(spark, tables_dir)
+    return published(spark, report, folder, "kpi_scorecard_report", CLOSE_2024)
 
 
 def write_sales_summary(
@@ -149,11 +224,26 @@ def write_sales_summary(
 ) -> None:
     """Write the period's sales summary, replacing only that period's earlier result."""
     t = load_tables(spark, tables_dir)
-    checked = period.checked(31)
-    summary = sales.sales_summary(t.transactions, t.orders, checked).withColumns(
-        {"period_start": F.lit(checked.start), "period_end": F.lit(checked.end)}
-    )
-    write_table(summary, output_path, partition_by=["period_start", "period_end"])
+    checked = period.checked(MAX_SALES_PERIOD_DAYS)
+    summary = sales.sales_summary(t.transactions, t.orders, checked)
+    write_table(summary, _period_path(output_path, checked))
+
+
+def archive_statements(spark: SparkSession, tables_dir: str, output_path: str) -> DataFrame:
+    """Write every merchant's statement lines by year and return what was written.
+
+    Lines without a time go to a part of their own. Payments arrive mostly in time order, so each
+    task writes few years and the rows need no shuffle.
+    """
+    lines = statements.statement_archive(load_tables(spark, tables_dir).transactions)
+    lines.write.mode("overwrite").partitionBy("year").parquet(output_path)
+    return spark.read.schema(lines.schema).parquet(output_path).select(*lines.columns)
+
+
+def publish_statement_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Archive the statement lines of the whole history in the reports folder and return them."""
+    folder = reports_folder(spark, tables_dir)
+    return archive_statements(spark, tables_dir, os.path.join(folder, "transaction_statement_archive"))
 
 
 def _latest_version(spark: SparkSession, table_path: str) -> int | None:
@@ -195,11 +285,43 @@ def upsert_targets_table(spark: SparkSession, table_path: str, changed_profiles:
     return version
 
 
+def refresh_targets_table(spark: SparkSession, table_path: str, profiles: DataFrame) -> DataFrame:
+    """Bring a targets table in line with the whole profile store, and return it.
+
+    The table keeps a hash of the profile that each merchant's rows came from. Only merchants whose
+    profile changed are flattened again; rows of the others are carried over as they are, and those
+    of merchants that left the store go. Without any change no new version is written.
+    """
+    keys = ["merchant_id", "profile"]
+    now = profiles.withColumn("profile", F.md5(F.to_json(F.struct("kpi_control", "kpis"))))
+    flat = flatten_targets(now).join(now.select(*keys), "merchant_id")
+    current = read_targets_table(spark, table_path)
+    if current is None:
+        merged = flat
+    else:
+        known = current.select(*keys).distinct()
+        fresh = flat.join(known, keys, "left_anti")
+        outdated = known.join(now, keys, "left_anti")
+        if fresh.isEmpty() and outdated.isEmpty():
+            return current.drop("profile")
+        merged = current.join(now, keys, "left_semi").select(*flat.columns).unionByName(fresh)
+    version = (_latest_version(spark, table_path) or 0) + 1
+    write_table(merged, os.path.join(table_path, f"version={version}"))
+    return read_targets_table(spark, table_path).drop("profile")
+
+
+def publish_merchant_targets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Upsert the snapshot's profiles into the targets table of the reports folder and return it."""
+    table = os.path.join(reports_folder(spark, tables_dir), "merchant_targets_table")
+    return refresh_targets_table(spark, table, load_tables(spark, tables_dir).profiles)
+
+
 def write_validated_views(spark: SparkSession, tables_dir: str, output_dir: str) -> DataFrame:
     """Check each raw view on arrival: quarantine rows without merchant or time, pass the rest on.
 
-    Writes ``quarantine/<view>`` (rows with their reason) and ``clean/<view>`` (the other
-    rows, money nulls as 0.00), and returns the per-reason row counts.
+    Each view is read once and written to ``output_dir/<view>`` in two parts: ``quarantined=true``
+    holds the rows set aside, as they came, and ``quarantined=false`` the others, with null money
+    as 0.00. Both keep the ``reason``. Returns the row counts by reason.
     """
     t = load_tables(spark, tables_dir)
     views = {
@@ -208,7 +330,19 @@ def write_validated_views(spark: SparkSession, tables_dir: str, output_dir: str)
         "order_lines": t.order_lines,
     }
     for name, df in views.items():
-        passed, quarantined = quality.split_quarantine(quality.with_reason(df, name))
-        write_table(quarantined, os.path.join(output_dir, "quarantine", name))
-        write_table(passed, os.path.join(output_dir, "clean", name))
-    return quality.validation_report(views)
+        checked = quality.marked_quarantine(quality.with_reason(df, name))
+        checked.write.mode("overwrite").partitionBy("quarantined").parquet(os.path.join(output_dir, name))
+    counts = [quality.reason_counts(read_validated(spark, output_dir, name), name) for name in views]
+    return reduce(DataFrame.unionByName, counts)
+
+
+def read_validated(spark: SparkSession, output_dir: str, view: str) -> DataFrame:
+    """A checked view with its ``reason`` and ``quarantined`` columns; filter on the latter."""
+    written = spark.read.parquet(os.path.join(output_dir, view))
+    return written.withColumn("quarantined", F.col("quarantined").cast("boolean"))
+
+
+def publish_view_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Check the snapshot's raw views into the reports folder; returns the row counts by reason."""
+    folder = os.path.join(reports_folder(spark, tables_dir), "validated_views")
+    return write_validated_views(spark, tables_dir, folder)

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillsight.functions.formatting import abbreviated_brl, brl_currency, count_text
+from tillsight.operators import baskets, scans
 from tillsight.operators import orders as ops
-from tillsight.operators import scans
+from tillsight.operators import settlement
 from tillsight.plans.calendar import CLOSE_2024, ReportCalendar
 from tillsight.plans.sales import BRL_TEXT_SQL, COUNT_TEXT_SQL
 from tillsight.sources import load_tables, to_view_columns
@@ -39,6 +40,17 @@ def order_management_text(
     )
 
 
+def receivables_aging(spark, tables_dir, calendar: ReportCalendar = CLOSE_2024) -> DataFrame:
+    """Money still owed on partly paid orders at the close of the statement year, by age."""
+    return settlement.receivables_aging(load_tables(spark, tables_dir).orders, calendar.closing_day)
+
+
+def products_bought_together(spark, tables_dir) -> DataFrame:
+    """Pairs of products that share a completed order, with how much more often than by chance."""
+    t = load_tables(spark, tables_dir)
+    return baskets.products_bought_together(t.order_lines, t.orders)
+
+
 def order_summary_monthly(spark, tables_dir) -> DataFrame:
     """The order report's figures per merchant and month, every merchant, whole history."""
     return ops.order_summary_monthly(load_tables(spark, tables_dir).orders)
@@ -374,3 +386,43 @@ SELECT *,
     AS value_text
 FROM r
 """
+
+RECEIVABLES_AGING_SQL = """
+WITH o AS (
+  SELECT people_id_conciliation AS merchant_id,
+         CAST(min(created_at_gmt_minus_3) FILTER (WHERE status = 'PGPAG') AS DATE) AS day,
+         coalesce(min(value_pending) FILTER (WHERE status = 'PGPAG'), 0) AS pending
+  FROM (SELECT *, row_number() OVER () AS row FROM merchant_orders)
+  WHERE people_id_conciliation IS NOT NULL
+  GROUP BY people_id_conciliation, document_id, CASE WHEN document_id IS NULL THEN row END
+  HAVING bool_or(status = 'PGPAG') AND NOT coalesce(bool_or(status = 'PGCON'), false)
+), a AS (SELECT *, DATE '2024-12-31' - day AS age FROM o WHERE day <= DATE '2024-12-31')
+SELECT merchant_id, count(*) AS open_orders,
+       coalesce(sum(pending) FILTER (WHERE age <= 30), 0) AS pending_0_30,
+       coalesce(sum(pending) FILTER (WHERE age BETWEEN 31 AND 60), 0) AS pending_31_60,
+       coalesce(sum(pending) FILTER (WHERE age BETWEEN 61 AND 90), 0) AS pending_61_90,
+       coalesce(sum(pending) FILTER (WHERE age > 90), 0) AS pending_over_90,
+       sum(pending) AS pending_total
+FROM a GROUP BY merchant_id
+"""
+
+PRODUCTS_BOUGHT_TOGETHER_SQL = """
+WITH i AS (
+  SELECT DISTINCT l.responsible_id AS merchant_id, l.document_id, l.description AS product
+  FROM order_lines l JOIN merchant_orders o
+    ON o.people_id_conciliation = l.responsible_id AND o.document_id = l.document_id
+  WHERE o.status = 'PGCON' AND l.description IS NOT NULL
+), n AS (SELECT merchant_id, count(DISTINCT document_id) AS n FROM i GROUP BY ALL
+), c AS (SELECT merchant_id, product, count(*) AS orders FROM i GROUP BY ALL
+), p AS (
+  SELECT a.merchant_id, a.product AS product_a, b.product AS product_b, count(*) AS orders_both
+  FROM i a JOIN i b ON a.merchant_id = b.merchant_id AND a.document_id = b.document_id
+    AND a.product < b.product
+  GROUP BY ALL
+)
+SELECT p.*, a.orders AS orders_a, b.orders AS orders_b,
+       CAST(orders_both * n AS DOUBLE) / (a.orders * b.orders) AS lift
+FROM p JOIN n USING (merchant_id)
+JOIN c a ON a.merchant_id = p.merchant_id AND a.product = product_a
+JOIN c b ON b.merchant_id = p.merchant_id AND b.product = product_b
+"""

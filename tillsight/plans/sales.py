@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillsight.functions.formatting import brl_currency, count_text
 from tillsight.operators import reconciliation as recon
 from tillsight.operators import sales as ops
-from tillsight.operators import scans
+from tillsight.operators import scans, settlement, trends
 from tillsight.operators.statements import (
     transaction_list_all_pages as list_all_pages,
     transaction_list_page as list_page,
@@ -99,6 +99,21 @@ def sales_period_comparison(spark, tables_dir, calendar: ReportCalendar = CLOSE_
     )
 
 
+def daily_sales_anomalies(spark, tables_dir, calendar: ReportCalendar = CLOSE_2024) -> DataFrame:
+    """Days on which a merchant's approved sales were far from those of the four weeks before."""
+    return trends.daily_sales_anomalies(load_tables(spark, tables_dir).transactions, calendar.closing_day)
+
+
+def platform_growth_monthly(spark, tables_dir) -> DataFrame:
+    """New, returning, growing, shrinking and lost merchants of each month, with their amounts."""
+    return trends.platform_growth_monthly(load_tables(spark, tables_dir).transactions)
+
+
+def split_settlement_monthly(spark, tables_dir) -> DataFrame:
+    """Approved payments of each merchant and month, divided between main seller and partners."""
+    return settlement.split_settlement_monthly(load_tables(spark, tables_dir).transactions)
+
+
 def sales_year_over_year(spark, tables_dir, calendar: ReportCalendar = CLOSE_2024) -> DataFrame:
     """Approved sales per month of the statement year beside the year before."""
     t = load_tables(spark, tables_dir)
@@ -700,3 +715,84 @@ SELECT a.merchant_id, a.month, a.method, a.amount, coalesce(p.amount, 0) AS prio
 FROM a LEFT JOIN a p ON p.merchant_id = a.merchant_id AND p.method = a.method
   AND p.month = CAST(a.month - INTERVAL 1 MONTH AS DATE)
 """
+
+TRANSACTION_STATEMENT_ARCHIVE_SQL = f"""
+SELECT * REPLACE (coalesce(date_text, 'Data inválida') AS date_text, coalesce(time_text, '') AS time_text)
+FROM (
+  SELECT people_id_conciliation AS merchant_id, CAST(year(created_at_gmt_minus_3) AS INTEGER) AS year,
+         {_STATEMENT_FIELDS}
+  FROM transaction_splits WHERE people_id_conciliation IS NOT NULL AND seller_principal = 'S'
+)
+"""
+
+# Whole cents keep the comparison exact; x and v are the distance from the mean and the variance,
+# times 28 and 28 squared.
+DAILY_SALES_ANOMALIES_SQL = f"""
+WITH d AS (
+  SELECT people_id_conciliation AS merchant_id, CAST(created_at_gmt_minus_3 AS DATE) AS day,
+         sum(coalesce(amount, 0)) AS amount
+  FROM transaction_splits WHERE {_APPROVED} AND created_at_gmt_minus_3 < DATE '2025-01-01' GROUP BY ALL
+), f AS (
+  SELECT merchant_id, CAST(unnest(generate_series(min(day), DATE '2024-12-31', INTERVAL 1 DAY)) AS DATE) AS day
+  FROM d GROUP BY merchant_id
+), s AS (
+  SELECT merchant_id, day, coalesce(amount, 0) AS amount, CAST(100 * coalesce(amount, 0) AS HUGEINT) AS cents
+  FROM f LEFT JOIN d USING (merchant_id, day)
+), w AS (
+  SELECT *, row_number() OVER (PARTITION BY merchant_id ORDER BY day) AS n,
+         28 * cents - sum(cents) OVER b AS x,
+         28 * sum(cents * cents) OVER b - (sum(cents) OVER b) * (sum(cents) OVER b) AS v,
+         CAST(sum(cents) OVER b AS DOUBLE) / 2800 AS usual_amount
+  FROM s WINDOW b AS (PARTITION BY merchant_id ORDER BY day ROWS BETWEEN 28 PRECEDING AND 1 PRECEDING)
+)
+SELECT merchant_id, day, amount, usual_amount, sqrt(CAST(v AS DOUBLE)) / 2800 AS spread,
+       CASE WHEN x > 0 THEN 'high' ELSE 'low' END AS direction
+FROM w WHERE n > 28 AND v > 0 AND x * x > 9 * v
+"""
+
+PLATFORM_GROWTH_MONTHLY_SQL = f"""
+WITH m AS (
+  SELECT people_id_conciliation AS merchant_id, {_MONTH} AS month, sum(coalesce(amount, 0)) AS a
+  FROM transaction_splits WHERE {_APPROVED} GROUP BY ALL
+), c AS (
+  SELECT CAST(unnest(generate_series(min(month), max(month), INTERVAL 1 MONTH)) AS DATE) AS month FROM m
+), f AS (SELECT merchant_id, min(month) AS first FROM m GROUP BY ALL
+), j AS (
+  SELECT c.month, n.merchant_id IS NOT NULL AS now, p.merchant_id IS NOT NULL AS prior,
+         f.first < c.month AS known, coalesce(n.a, 0) AS a, coalesce(p.a, 0) AS b
+  FROM c CROSS JOIN f
+  LEFT JOIN m n ON n.merchant_id = f.merchant_id AND n.month = c.month
+  LEFT JOIN m p ON p.merchant_id = f.merchant_id AND p.month = c.month - INTERVAL 1 MONTH
+)
+SELECT month, count(*) FILTER (WHERE now) AS active_merchants,
+       count(*) FILTER (WHERE now AND NOT known) AS new_merchants,
+       count(*) FILTER (WHERE now AND known AND NOT prior) AS returned_merchants,
+       count(*) FILTER (WHERE prior AND NOT now) AS lost_merchants,
+       coalesce(sum(a) FILTER (WHERE now AND NOT known), 0) AS new_amount,
+       coalesce(sum(a) FILTER (WHERE now AND known AND NOT prior), 0) AS returned_amount,
+       coalesce(sum(a - b) FILTER (WHERE now AND prior AND a > b), 0) AS growth_amount,
+       coalesce(sum(b - a) FILTER (WHERE now AND prior AND b > a), 0) AS decline_amount,
+       coalesce(sum(b) FILTER (WHERE prior AND NOT now), 0) AS lost_amount, sum(a) AS amount
+FROM j GROUP BY month
+"""
+
+SPLIT_SETTLEMENT_MONTHLY_SQL = f"""
+WITH r AS (
+  SELECT people_id_conciliation AS merchant_id, {_MONTH} AS month, transaction_id,
+         seller_principal = 'N' AS partner, coalesce(amount, 0) AS amount
+  FROM transaction_splits
+  WHERE status = 'Aprovada' AND seller_principal IN ('S', 'N')
+    AND people_id_conciliation IS NOT NULL AND created_at_gmt_minus_3 IS NOT NULL
+), s AS (
+  SELECT DISTINCT people_id_conciliation AS merchant_id, transaction_id, true AS has_seller
+  FROM transaction_splits WHERE seller_principal = 'S'
+)
+SELECT merchant_id, month, count(DISTINCT transaction_id) AS payments,
+       count(DISTINCT transaction_id) FILTER (WHERE partner) AS split_payments,
+       coalesce(sum(amount) FILTER (WHERE NOT partner), 0) AS seller_amount,
+       coalesce(sum(amount) FILTER (WHERE partner), 0) AS partner_amount,
+       CASE WHEN sum(amount) <> 0 THEN 100 * CAST(coalesce(sum(amount) FILTER (WHERE partner), 0) AS DOUBLE)
+                                       / CAST(sum(amount) AS DOUBLE) END AS partner_pct,
+       count(*) FILTER (WHERE partner AND has_seller IS NULL) AS orphan_rows
+FROM r LEFT JOIN s USING (merchant_id, transaction_id) GROUP BY merchant_id, month
+"""

@@ -160,20 +160,37 @@ class Tables:
 
     A report that needs two views only resolves those two, so no other view's files are
     listed or their footers read. Views come from Parquet datasets under ``tables_dir``, or,
-    with ``database``, from catalog tables of that database (which may be bucketed).
+    with ``database``, from catalog tables of that database (which may be bucketed). With
+    ``merchants``, every view that has a merchant holds only their rows, so any report runs for
+    them alone and the filter reaches each scan.
     """
 
-    def __init__(self, spark: SparkSession, tables_dir: str | None = None, database: str | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        tables_dir: str | None = None,
+        database: str | None = None,
+        merchants: list[str] | None = None,
+    ):
         if (tables_dir is None) == (database is None):
             raise ValueError("give exactly one of tables_dir and database")
         self._spark = spark
         self._dir = tables_dir
         self._database = database
+        self._merchants = merchants
+
+    def for_merchants(self, merchants: list[str]) -> "Tables":
+        """The same snapshot, cut to the rows of ``merchants``."""
+        return Tables(self._spark, self._dir, self._database, merchants)
 
     def _read(self, spec: ViewSpec) -> DataFrame:
         if self._database is not None:
-            return conform(self._spark.table(f"{self._database}.{spec.view}"), spec.view)
-        return read_view(self._spark, view_path(self._dir, spec.view), spec.view)
+            view = conform(self._spark.table(f"{self._database}.{spec.view}"), spec.view)
+        else:
+            view = read_view(self._spark, view_path(self._dir, spec.view), spec.view)
+        if self._merchants is None or "merchant_id" not in view.columns:
+            return view
+        return view.where(F.col("merchant_id").isin(self._merchants))
 
     @cached_property
     def transactions(self) -> DataFrame:
