@@ -10,13 +10,17 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillsight.llm import (
+    clusters,
     decontamination,
+    filter_audit,
     fingerprints,
     languages,
     mixing,
     near_duplicates,
+    packing,
     pages,
     personal_data,
     quality,
@@ -30,6 +34,11 @@ def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(os.path.join(folder, f"{name}.parquet"))
 
 
+def vocabulary_file() -> str:
+    """The byte-level vocabulary in the folder ``TOKENIZER_DIR``."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+
+
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How many words a mix of all sources takes of each document."""
     return mixing.mix_shares(table(spark, folder, "documents"))
@@ -62,8 +71,7 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 
 def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """Tokens of every document for the byte-level vocabulary in the folder ``TOKENIZER_DIR``."""
-    vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    return token_counts.count_tokens(table(spark, folder, "documents"), vocabulary)
+    return token_counts.count_tokens(table(spark, folder, "documents"), vocabulary_file())
 
 
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
@@ -81,3 +89,23 @@ def repeated_passage_removal(spark: SparkSession, folder: str) -> DataFrame:
 def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
     """Fingerprints of every document and of an edit of it, and how alike they are."""
     return fingerprints.fingerprint_neighbours(table(spark, folder, "documents"))
+
+
+def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Where the tokens of every document lie in training sequences, with a checksum of the ids."""
+    pieces = packing.pack_documents(table(spark, folder, "documents"), vocabulary_file())
+    return pieces.select(
+        "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
+    )
+
+
+def vector_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """The cluster of every embedding, with a hash of its centroid's components."""
+    clustered = clusters.cluster_vectors(table(spark, folder, "embeddings"))
+    components = F.array_join(F.col("centroid").cast("array<string>"), ",")
+    return clustered.withColumn("centroid_sha256", F.sha2(components, 256)).drop("centroid")
+
+
+def filter_order_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """What five text filters remove in each of their orders, by language."""
+    return filter_audit.audit_filters(table(spark, folder, "documents"), table(spark, folder, "labels"))
