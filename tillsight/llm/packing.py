@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from tillsight.llm.token_counts import byte_letters
 from tillsight.llm.words import groups
-from tillsight.operators.materialize import materialize, work_folder
+from tillsight.operators.materialize import work_folder
 
 # How byte-level vocabularies of this family cut texts before merging; part of the format.
 _PRETOKENS = (
@@ -125,7 +125,7 @@ def pack_documents(
 
     sequences = F.sequence(F.call_function("div", place, size), F.call_function("div", end - 1, size))
     return (
-        tokens.join(places, "task")
+        tokens.join(F.broadcast(places), "task")
         .withColumn("place", F.col("task_place") + F.col("before"))
         .select("doc_id", "doc_tokens", F.inline(F.transform(sequences, piece)))
     )
