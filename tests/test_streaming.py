@@ -1,5 +1,6 @@
 """Streaming jobs reach the batch result, survive a stop between files and never double count."""
 
+import itertools
 import os
 import shutil
 import tempfile
@@ -143,3 +144,43 @@ def test_upsert_log_compaction_keeps_the_current_table(spark, odd):
     assert_matches_sql(result, odd, streams.STREAMING_DAILY_APPROVED_SALES_SQL, "after compaction")
     log.compact(spark)
     assert_matches_sql(log.current(spark), odd, streams.STREAMING_DAILY_APPROVED_SALES_SQL, "from snapshot")
+
+
+def test_a_trigger_returns_the_running_query_and_a_lost_table_is_an_error(spark, tiny):
+    from tillsight.streaming.io import stream_location
+
+    work = tempfile.mkdtemp(prefix="trigger-")
+    path = os.path.join(work, "transaction_splits.parquet")
+    os.makedirs(path)
+    assert jobs.run_daily_approved_sales(spark, work).collect() == []
+    shutil.copy(os.path.join(tiny, "transaction_splits.parquet"), os.path.join(path, "part-0.parquet"))
+    query = jobs.run_daily_approved_sales(spark, work, trigger={"processingTime": "1 second"})
+    try:
+        query.processAllAvailable()
+        assert query.isActive
+    finally:
+        query.stop()
+    assert_matches_sql(jobs.run_daily_approved_sales(spark, work), tiny, streams.STREAMING_DAILY_APPROVED_SALES_SQL)
+    output = stream_location(spark, "daily_approved_sales", path).output
+    os.rename(output, output + "-gone")
+    with pytest.raises(FileNotFoundError):
+        jobs.run_daily_approved_sales(spark, work)
+
+
+def test_delta_log_snapshots_keep_the_sums(spark, odd, monkeypatch):
+    work = tempfile.mkdtemp(prefix="delta-")
+    steps = _split_views(odd, work, 3)
+    for view in VIEWS:
+        os.makedirs(os.path.join(work, f"{view}.parquet"))
+    for _, path in itertools.chain(*steps):
+        view = os.path.basename(os.path.dirname(path))
+        shutil.copy(path, os.path.join(work, f"{view}.parquet", os.path.basename(path)))
+    monkeypatch.setattr(jobs, "COMPACT_AFTER", 2)
+    for _ in range(2):
+        result = jobs.run_completed_line_revenue_daily(spark, work, max_files=1)
+        assert_matches_sql(result, odd, streams.STREAMING_COMPLETED_LINE_REVENUE_DAILY_SQL)
+    found = [folder for folder, _, _ in os.walk(jobs.stream_location(
+        spark, "completed_line_revenue_daily",
+        *[os.path.join(work, f"{v}.parquet") for v in ("order_lines", "merchant_orders")],
+    ).output)]
+    assert any("upto=" in f for f in found) and sum(f.split("/")[-1].startswith("batch_id=") for f in found) > 1

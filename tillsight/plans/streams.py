@@ -11,40 +11,44 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillsight.streaming import jobs
 
+# Files of a view that one batch takes, so that the first run over a long history works through it
+# in steps whose state and output are committed one by one.
+BATCH_FILES = 1_000
+
 
 def streaming_daily_approved_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approved sales per merchant and day, kept current as transaction rows land."""
-    return jobs.run_daily_approved_sales(spark, tables_dir)
+    return jobs.run_daily_approved_sales(spark, tables_dir, BATCH_FILES)
 
 
 def streaming_merchant_running_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All-time sales totals per merchant, kept current as transaction rows land."""
-    return jobs.run_merchant_running_totals(spark, tables_dir)
+    return jobs.run_merchant_running_totals(spark, tables_dir, BATCH_FILES)
 
 
 def streaming_monthly_gmv_tpv(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Monthly order and payment value per merchant from the order and transaction streams."""
-    return jobs.run_monthly_gmv_tpv(spark, tables_dir)
+    return jobs.run_monthly_gmv_tpv(spark, tables_dir, BATCH_FILES)
 
 
 def streaming_chargeback_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every charged-back main-seller payment, delivered once to the alert sink."""
-    return jobs.run_chargeback_feed(spark, tables_dir)
+    return jobs.run_chargeback_feed(spark, tables_dir, BATCH_FILES)
 
 
 def streaming_transaction_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Transaction rows with exact repeats dropped."""
-    return jobs.run_transaction_dedup(spark, tables_dir)
+    return jobs.run_transaction_dedup(spark, tables_dir, BATCH_FILES)
 
 
 def streaming_completed_line_revenue_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily completed-order line revenue per merchant from the line and order streams."""
-    return jobs.run_completed_line_revenue_daily(spark, tables_dir)
+    return jobs.run_completed_line_revenue_daily(spark, tables_dir, BATCH_FILES)
 
 
 def streaming_hourly_tpv_watermarked(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hourly payment value per merchant, each hour closed two hours after it ends."""
-    return jobs.run_hourly_tpv_watermarked(spark, tables_dir)
+    return jobs.run_hourly_tpv_watermarked(spark, tables_dir, BATCH_FILES)
 
 
 # Reference SQL (DuckDB dialect, over the raw views) for the final state of the streams whose

@@ -18,9 +18,11 @@ from __future__ import annotations
 import hashlib
 import os
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
 from tillsight.operators.materialize import shared_root
 from tillsight.sources.views import SPECS, conform
@@ -67,7 +69,7 @@ class StreamLocation:
 
 
 # Version of the checkpoint and sink layout; a job never resumes from state of another layout.
-STATE_LAYOUT = "layout-2"
+STATE_LAYOUT = "layout-3"
 
 
 def stream_location(spark: SparkSession, job: str, *sources: str) -> StreamLocation:
@@ -85,6 +87,12 @@ def _fs(spark: SparkSession, path: str):
     return jvm, hpath, hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
+def has_committed(spark: SparkSession, location: StreamLocation) -> bool:
+    """Whether the job at ``location`` ever finished a batch."""
+    _, hpath, fs = _fs(spark, os.path.join(location.checkpoint, "commits"))
+    return fs.exists(hpath) and any(s.getPath().getName().isdigit() for s in fs.listStatus(hpath))
+
+
 def _numbered_folders(spark: SparkSession, path: str, prefix: str) -> list[int]:
     """Numbers N of complete ``<prefix>=N`` folders (with a ``_SUCCESS`` marker) under ``path``."""
     jvm, hpath, fs = _fs(spark, path)
@@ -99,8 +107,8 @@ def _numbered_folders(spark: SparkSession, path: str, prefix: str) -> list[int]:
     return sorted(found)
 
 
-class UpsertLog:
-    """foreachBatch sink keeping the latest version of each key of a changing aggregate.
+class BatchLog:
+    """foreachBatch sink of a changing table: each batch's rows in a folder of their own.
 
     Batches land in ``<path>/batches/batch_id=N``. :meth:`compact` writes the current table to
     ``<path>/snapshots/upto=N``; readers then start from the newest complete snapshot and only
@@ -118,58 +126,63 @@ class UpsertLog:
         target = os.path.join(self.batches, f"batch_id={batch_id}")
         batch.write.mode("overwrite").parquet(target)
 
+    def _merged(self, log: DataFrame) -> DataFrame:
+        """One row per key from rows of several batches, told apart by ``batch_id``."""
+        raise NotImplementedError
+
+    def _since_snapshot(self, spark: SparkSession) -> tuple[int, list[int]]:
+        """The newest snapshot's batch (-1 without any) and the committed batches after it."""
+        upto = max(_numbered_folders(spark, self.snapshots, "upto"), default=-1)
+        return upto, [b for b in _numbered_folders(spark, self.batches, "batch_id") if b > upto]
+
     def current(self, spark: SparkSession) -> DataFrame:
-        """The table as of the last committed batch: one row per key, its newest version."""
-        snapshots = _numbered_folders(spark, self.snapshots, "upto")
-        upto = snapshots[-1] if snapshots else -1
-        newer = [
-            os.path.join(self.batches, f"batch_id={b}")
-            for b in _numbered_folders(spark, self.batches, "batch_id")
-            if b > upto
-        ]
+        """The table as of the last committed batch, one row per key."""
+        upto, newer = self._since_snapshot(spark)
         parts = []
-        if snapshots:
+        if upto >= 0:
             base = spark.read.parquet(os.path.join(self.snapshots, f"upto={upto}"))
             parts.append(base.withColumn("batch_id", F.lit(upto)))
         if newer:
-            parts.append(spark.read.option("basePath", self.batches).parquet(*newer))
+            folders = [os.path.join(self.batches, f"batch_id={b}") for b in newer]
+            parts.append(spark.read.option("basePath", self.batches).parquet(*folders))
         if not parts:
             raise FileNotFoundError(f"no committed batch under {self.path}")
-        log = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1], allowMissingColumns=True)
+        return self._merged(reduce(DataFrame.unionByName, parts))
+
+    def compact(self, spark: SparkSession, least: int = 1) -> int | None:
+        """Write the current table as a snapshot if ``least`` batches came since the last one.
+
+        Returns the batch that the newest snapshot reaches to, or None without any.
+        """
+        upto, newer = self._since_snapshot(spark)
+        if len(newer) >= max(1, least):
+            upto = newer[-1]
+            self.current(spark).write.mode("overwrite").parquet(os.path.join(self.snapshots, f"upto={upto}"))
+        return upto if upto >= 0 else None
+
+
+class UpsertLog(BatchLog):
+    """A log whose batches hold new versions of rows; the newest version of each key counts."""
+
+    def _merged(self, log: DataFrame) -> DataFrame:
         values = [c for c in log.columns if c not in self.keys and c != "batch_id"]
         latest = log.groupBy(*self.keys).agg(
             F.max_by(F.struct(*values), F.col("batch_id")).alias("v")
         )
         return latest.select(*self.keys, *[F.col(f"v.{c}").alias(c) for c in values])
 
-    def compact(self, spark: SparkSession) -> int | None:
-        """Write the current table as a snapshot of every committed batch; returns its batch id."""
-        committed = _numbered_folders(spark, self.batches, "batch_id")
-        if not committed:
-            return None
-        upto = committed[-1]
-        existing = _numbered_folders(spark, self.snapshots, "upto")
-        if existing and existing[-1] >= upto:
-            return existing[-1]
-        table = self.current(spark)
-        table.write.mode("overwrite").parquet(os.path.join(self.snapshots, f"upto={upto}"))
-        return upto
-
 
-class DeltaLog:
-    """foreachBatch sink appending per-batch partial sums; the table is their total per key."""
+class DeltaLog(BatchLog):
+    """A log whose batches hold partial sums; the table is their total per key.
 
-    def __init__(self, path: str, keys: list[str]):
-        self.path = path
-        self.keys = keys
+    ``sums`` maps each summed column to its type.
+    """
 
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        target = os.path.join(self.path, f"batch_id={batch_id}")
-        batch.write.mode("overwrite").parquet(target)
+    def __init__(self, path: str, keys: list[str], sums: dict[str, DataType]):
+        super().__init__(path, keys)
+        self.sums = sums
 
-    def current(self, spark: SparkSession, sums: dict[str, object]) -> DataFrame:
-        """Sum every batch's contribution per key; ``sums`` maps column to its output type."""
-        log = spark.read.parquet(self.path)
+    def _merged(self, log: DataFrame) -> DataFrame:
         return log.groupBy(*self.keys).agg(
-            *[F.sum(c).cast(t).alias(c) for c, t in sums.items()]
+            *[F.sum(c).cast(t).alias(c) for c, t in self.sums.items()]
         )

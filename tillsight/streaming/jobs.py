@@ -18,7 +18,8 @@ Event times are wall-clock ``timestamp_ntz`` values; the session runs in UTC, so
 to ``timestamp`` for watermarks keeps the wall clock unchanged.
 
 ``run_*`` functions run a job until the available input is processed (``availableNow``) and
-return the current result table as a batch DataFrame; pass ``trigger`` to run continuously.
+return the current result table as a batch DataFrame. With a ``trigger`` they start the job and
+return its running query instead.
 """
 
 from __future__ import annotations
@@ -26,6 +27,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming import StreamingQuery
 
 from tillsight.functions.expressions import (
     CHARGEBACK,
@@ -39,35 +41,52 @@ from tillsight.functions.expressions import (
     money0,
     month_of,
 )
-from tillsight.streaming.io import DeltaLog, UpsertLog, stream_location, stream_view
-from tillsight.sources.views import SPECS, view_path
+from tillsight.sources.views import to_view_columns, view_path
+from tillsight.streaming.io import (
+    BatchLog,
+    DeltaLog,
+    StreamLocation,
+    UpsertLog,
+    has_committed,
+    stream_location,
+    stream_view,
+)
 
 _COUNT = T.LongType()
 
 
-def _start(df: DataFrame, location, sink, mode: str, trigger: dict | None):
-    writer = df.writeStream.outputMode(mode).option("checkpointLocation", location.checkpoint)
-    writer = writer.trigger(**(trigger or {"availableNow": True}))
-    if sink is None:
-        return writer.format("parquet").option("path", location.output).start()
-    return writer.foreachBatch(sink).start()
-
+# Batches after which a job writes its log's current table as a snapshot.
+COMPACT_AFTER = 50
 
-def _finish(query, trigger: dict | None) -> None:
-    if trigger is None:
-        query.awaitTermination()
 
+def _run(
+    df: DataFrame, location: StreamLocation, mode: str, trigger: dict | None, table: BatchLog | None, sink=None
+) -> DataFrame | StreamingQuery:
+    """Start a job; with a ``trigger`` return its query, else process all input and return its table.
 
-def _read_or_empty(spark: SparkSession, path: str, schema: T.StructType, read) -> DataFrame:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(hpath):
-        return spark.createDataFrame([], schema)
-    try:
-        return read()
-    except FileNotFoundError:
-        return spark.createDataFrame([], schema)
+    The table is a log that ``sink`` (by default the log itself) writes, or without one the files
+    that Spark appends.
+    """
+    spark = df.sparkSession
+    writer = df.writeStream.outputMode(mode).option("checkpointLocation", location.checkpoint)
+    writer = writer.trigger(**(trigger or {"availableNow": True}))
+    if table is None:
+        query = writer.format("parquet").option("path", location.output).start()
+    else:
+        query = writer.foreachBatch(sink or table).start()
+    if trigger is not None:
+        return query
+    query.awaitTermination()
+    if table is None:
+        if not has_committed(spark, location):
+            return spark.createDataFrame([], df.schema)
+        return spark.read.schema(df.schema).parquet(location.output)
+    if not has_committed(spark, location):
+        columns = [f for f in df.schema if f.name in table.keys]
+        sums = [T.StructField(c, t) for c, t in table.sums.items()] if isinstance(table, DeltaLog) else None
+        return spark.createDataFrame([], T.StructType(columns + sums) if sums else df.schema)
+    table.compact(spark, COMPACT_AFTER)
+    return table.current(spark)
 
 
 # Stream definitions -------------------------------------------------------------------------
@@ -196,26 +215,16 @@ def _tx(spark: SparkSession, tables_dir: str, max_files: int | None) -> tuple[Da
 
 def _upsert_job(spark, job, stream, keys, sources, trigger):
     location = stream_location(spark, job, *sources)
-    sink = UpsertLog(location.output, keys)
-    query = _start(stream, location, sink, "update", trigger)
-    _finish(query, trigger)
-    return _read_or_empty(spark, location.output, stream.schema, lambda: sink.current(spark)).select(
-        *stream.columns
-    )
+    return _run(stream, location, "update", trigger, UpsertLog(location.output, keys))
 
 
 def _append_job(spark, job, stream, sources, trigger):
-    location = stream_location(spark, job, *sources)
-    query = _start(stream, location, None, "append", trigger)
-    _finish(query, trigger)
-    return _read_or_empty(
-        spark, location.output, stream.schema, lambda: spark.read.parquet(location.output)
-    ).select(*stream.columns)
+    return _run(stream, stream_location(spark, job, *sources), "append", trigger, None)
 
 
 def run_daily_approved_sales(
     spark: SparkSession, tables_dir: str, max_files: int | None = None, trigger: dict | None = None
-) -> DataFrame:
+) -> DataFrame | StreamingQuery:
     """Keep approved sales per merchant and day current; returns the upserted table."""
     tx, path = _tx(spark, tables_dir, max_files)
     stream = daily_approved_sales_stream(tx)
@@ -224,7 +233,7 @@ def run_daily_approved_sales(
 
 def run_merchant_running_totals(
     spark: SparkSession, tables_dir: str, max_files: int | None = None, trigger: dict | None = None
-) -> DataFrame:
+) -> DataFrame | StreamingQuery:
     """Keep all-time row and approved totals per merchant current; returns the upserted table."""
     tx, path = _tx(spark, tables_dir, max_files)
     stream = merchant_running_totals_stream(tx)
@@ -233,7 +242,7 @@ def run_merchant_running_totals(
 
 def run_monthly_gmv_tpv(
     spark: SparkSession, tables_dir: str, max_files: int | None = None, trigger: dict | None = None
-) -> DataFrame:
+) -> DataFrame | StreamingQuery:
     """Keep monthly GMV and TPV per merchant current from the order and payment streams."""
     tx, tx_path = _tx(spark, tables_dir, max_files)
     orders_path = view_path(tables_dir, "merchant_orders")
@@ -250,7 +259,7 @@ def run_monthly_gmv_tpv(
 
 def run_chargeback_feed(
     spark: SparkSession, tables_dir: str, max_files: int | None = None, trigger: dict | None = None
-) -> DataFrame:
+) -> DataFrame | StreamingQuery:
     """Append each charged-back main-seller row once to the alert table; returns the table."""
     tx, path = _tx(spark, tables_dir, max_files)
     return _append_job(spark, "chargeback_feed", chargeback_feed_stream(tx), [path], trigger)
@@ -258,17 +267,17 @@ def run_chargeback_feed(
 
 def run_transaction_dedup(
     spark: SparkSession, tables_dir: str, max_files: int | None = None, trigger: dict | None = None
-) -> DataFrame:
+) -> DataFrame | StreamingQuery:
     """Append each distinct transaction row once, under the warehouse column names."""
     tx, path = _tx(spark, tables_dir, max_files)
     stream = transaction_dedup_stream(tx)
-    out = _append_job(spark, "transaction_dedup", stream, [path], trigger)
-    return out.select(*[F.col(c.name).alias(c.source) for c in SPECS["transaction_splits"].columns])
+    stream = to_view_columns(stream, "transaction_splits")
+    return _append_job(spark, "transaction_dedup", stream, [path], trigger)
 
 
 def run_completed_line_revenue_daily(
     spark: SparkSession, tables_dir: str, max_files: int | None = None, trigger: dict | None = None
-) -> DataFrame:
+) -> DataFrame | StreamingQuery:
     """Daily completed-line revenue per merchant from the line and order streams."""
     lines_path = view_path(tables_dir, "order_lines")
     orders_path = view_path(tables_dir, "merchant_orders")
@@ -277,7 +286,7 @@ def run_completed_line_revenue_daily(
     pairs = completed_line_pairs_stream(lines, orders)
     location = stream_location(spark, "completed_line_revenue_daily", lines_path, orders_path)
     keys = ["merchant_id", "day"]
-    log = DeltaLog(location.output, keys)
+    log = DeltaLog(location.output, keys, {"lines": _COUNT, "revenue": MONEY_SUM})
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         partial = batch.groupBy(*keys).agg(
@@ -285,22 +294,7 @@ def run_completed_line_revenue_daily(
         )
         log(partial, batch_id)
 
-    query = _start(pairs, location, per_batch, "append", trigger)
-    _finish(query, trigger)
-    schema = T.StructType(
-        [
-            T.StructField("merchant_id", T.StringType()),
-            T.StructField("day", T.DateType()),
-            T.StructField("lines", _COUNT),
-            T.StructField("revenue", MONEY_SUM),
-        ]
-    )
-    return _read_or_empty(
-        spark,
-        location.output,
-        schema,
-        lambda: log.current(spark, {"lines": _COUNT, "revenue": MONEY_SUM}),
-    )
+    return _run(pairs, location, "append", trigger, log, per_batch)
 
 
 def run_hourly_tpv_watermarked(
@@ -309,7 +303,7 @@ def run_hourly_tpv_watermarked(
     max_files: int | None = None,
     trigger: dict | None = None,
     lateness: str = "2 hours",
-) -> DataFrame:
+) -> DataFrame | StreamingQuery:
     """Hourly main-seller TPV per merchant, each hour emitted once ``lateness`` has passed."""
     tx, path = _tx(spark, tables_dir, max_files)
     return _append_job(spark, "hourly_tpv_watermarked", hourly_tpv_stream(tx, lateness), [path], trigger)
