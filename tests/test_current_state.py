@@ -2,6 +2,10 @@
 
 from collections import defaultdict
 from decimal import Decimal
+from functools import reduce
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tests.compare import duck
 from tillsight.operators.orders import ORDER_STATUS_PROGRESSION, orders_current_state
@@ -47,3 +51,16 @@ def test_merging_new_rows_into_the_current_table_equals_collapsing_everything(sp
     merged = orders_current_state(current.unionByName(later.withColumn("versions", later["order_id"] * 0 + 1)))
     whole = orders_current_state(all_orders)
     assert merged.exceptAll(whole).count() == 0 and whole.exceptAll(merged).count() == 0
+
+
+def test_rows_that_differ_in_one_amount_alone_collapse_alike_in_any_order(spark, odd):
+    # Made-up copies of one order, told apart by its gross or pending value.
+    some = load_tables(spark, odd).orders.where("order_id IS NOT NULL AND merchant_id IS NOT NULL").limit(1)
+    rows = [
+        some.withColumn(c, F.lit(v).cast("decimal(18,2)")) for c in ("total_amount", "value_pending") for v in (None, 1, 2)
+    ]
+    found = {
+        tuple(orders_current_state(reduce(DataFrame.unionByName, order).coalesce(1)).first())
+        for order in (rows, rows[::-1], rows[3:] + rows[:3])
+    }
+    assert len(found) == 1

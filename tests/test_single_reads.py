@@ -15,6 +15,11 @@ CASES = [
     (sales.daily_sales_series, {TRANSACTIONS: 1}),
     (sales.monthly_sales_series_filled, {TRANSACTIONS: 1}),
     (models.monthly_gmv_forecast, {ORDERS: 1}),
+    (sales.merchant_sales_leaderboard, {TRANSACTIONS: 1}),
+    (sales.daily_sales_anomalies, {TRANSACTIONS: 1}),
+    (sales.platform_growth_monthly, {TRANSACTIONS: 1}),
+    (sales.split_settlement_monthly, {TRANSACTIONS: 1}),
+    (orders.receivables_aging, {ORDERS: 1}),
 ]
 
 

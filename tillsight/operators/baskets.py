@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillsight.operators.materialize import materialize, work_folder
 from tillsight.operators.orders import ORDER_KEYS, completed_order_lines
 
 # Products of one order that are paired within a task; larger orders are cut into blocks.
@@ -50,11 +51,13 @@ def products_bought_together(
     ``product_b`` by code point. ``lift`` is ``orders_both * n / (orders_a * orders_b)`` with the
     merchant's ``n`` orders: above 1 the products meet more often than by chance.
     """
-    items = (
+    # Written once, since pairs and counts all read it.
+    items = materialize(
         completed_order_lines(lines, orders)
         .where(F.col("description").isNotNull())
         .select(*ORDER_KEYS, F.col("description").alias("product"))
-        .distinct()
+        .distinct(),
+        work_folder(lines.sparkSession, "products_in_orders"),
     )
     blocks = _in_blocks(items, block)
     place = [*ORDER_KEYS, "first", "second"]

@@ -354,6 +354,10 @@ def orders_current_state(orders: DataFrame) -> DataFrame:
         F.col("created_at").alias("t"),
         money0("value").alias("v"),
         F.col("status").alias("st"),
+        # Rows that still tie differ in these alone or not at all.
+        F.col("total_amount").alias("g"),
+        F.col("value_pending").alias("w"),
+        *[F.col(c).isNull().alias(f"no_{c}") for c in ("value_paid", "total_split", "value")],
     )
     collapsed = keyed.groupBy(*ORDER_KEYS).agg(
         F.max_by(F.struct(*payload), ordering).alias("current"),

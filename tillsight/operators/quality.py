@@ -62,10 +62,13 @@ def validation_report(views: dict[str, DataFrame]) -> DataFrame:
 def duplicate_counts(df: DataFrame, view: str) -> DataFrame:
     """Rows, distinct rows (all columns, nulls equal) and repeated rows of one view.
 
-    Grouping by every column partially aggregates before the shuffle, so a row repeated many
-    times costs one partial row per task.
+    Rows are told apart by 128 bits of hash over their values and which of them are null, so the
+    shuffle carries two numbers a row and not the row; at a trillion rows the chance of one wrong
+    count is about one in 10**14. A row repeated many times costs one partial row per task.
     """
-    groups = df.groupBy(*df.columns).agg(F.count("*").alias("n"))
+    whole = [*df.columns, *[F.col(c).isNull() for c in df.columns]]
+    hashes = [F.xxhash64(F.lit(seed), *whole).alias(f"hash_{seed}") for seed in (1, 2)]
+    groups = df.groupBy(*hashes).agg(F.count("*").alias("n"))
     return groups.agg(
         F.sum("n").cast(T.LongType()).alias("rows"), F.count("*").alias("distinct_rows")
     ).select(

@@ -487,21 +487,23 @@ def merchant_activity_status(
 def merchant_sales_leaderboard(transactions: DataFrame, period: Period, top: int = 100) -> DataFrame:
     """The ``top`` merchants by approved amount in ``period``, with their share of the platform total.
 
-    The total is a scalar subquery over the same aggregate, so no row is duplicated to carry
-    it; ``orderBy(...).limit`` plans as a top-k that keeps ``top`` rows per task.
+    One aggregate gives the merchants and, as a further row, the platform. That row sorts first,
+    so the top-k that keeps ``top`` rows a task keeps it too and the payments are read once.
     """
+    platform = F.grouping("merchant_id")
     per_merchant = (
         within(approved_rows(transactions), period)
-        .groupBy("merchant_id")
-        .agg(F.count("*").alias("transactions"), sum_money("amount").alias("amount"))
+        .rollup("merchant_id")
+        .agg(F.count("*").alias("transactions"), sum_money("amount").alias("amount"), platform.alias("platform"))
     )
-    total = per_merchant.select(F.sum("amount")).scalar()
-    leaders = per_merchant.orderBy(F.col("amount").desc(), F.col("merchant_id").asc()).limit(top)
-    rank = F.row_number().over(Window.orderBy(F.col("amount").desc(), F.col("merchant_id").asc()))
+    order = [F.col("platform").desc(), F.col("amount").desc(), F.col("merchant_id").asc()]
+    leaders = per_merchant.orderBy(*order).limit(top + 1)
+    # Over the few rows that are left.
+    total = F.max(F.when(F.col("platform") == 1, F.col("amount"))).over(Window.partitionBy())
     return leaders.select(
-        rank.cast(T.IntegerType()).alias("rank"),
+        (F.row_number().over(Window.orderBy(*order)) - 1).cast(T.IntegerType()).alias("rank"),
         "merchant_id",
         "transactions",
         "amount",
         percent(F.col("amount"), total).alias("share_pct"),
-    )
+    ).where(F.col("rank") > 0)
