@@ -6,7 +6,7 @@ import re
 import numpy as np
 import pytest
 
-from tillsight.llm import decontamination, near_duplicates, queries, repeated_passages
+from tillsight.llm import words, decontamination, near_duplicates, queries, repeated_passages
 
 SCHEMA = "doc_id bigint, text string, row string, keep int, cover int"
 
@@ -166,6 +166,36 @@ def test_passages_without_punctuation_hold_spans():
         assert a & b
 
 
+def test_sentences_do_not_depend_on_where_a_long_text_is_cut():
+    plain = lambda seed, words: prose(seed, words).lower().replace(".", "").replace(",", "")
+    shared = plain(77, 51)
+    alone = set(repeated_passages.spans(f"{plain(1, 30)} {shared} {plain(2, 30)}", 25, 2)[0].tolist())
+    filler = plain(4, 30_000)
+    for edge in range(0, len(shared), 23):
+        before = filler[: words.PIECE_CHARS - edge - 1]
+        text = f"{before} {shared} {plain(5, 40)}"
+        found = repeated_passages.spans(text, 25, 2)[0].tolist()
+        assert alone & set(found), edge
+    whole = repeated_passages.sentences(f"{filler}. {filler}")
+    places = whole[2]
+    assert (np.diff(whole[1]) > 0).all() and (np.diff(places) > 0).all() and whole[1][0] == places[0] == 0
+
+
+def test_a_very_common_passage_keeps_its_first_place_only(spark):
+    passage = prose(9, 60)
+    docs = [(i, f"{prose(100 + i, 20)}\n{passage}") for i in range(40)] + [(90, prose(5, 50)), (91, prose(5, 50))]
+    found = {r.doc_id: r for r in repeated_passages.remove_repeated_passages(frame(spark, docs)).collect()}
+    assert passage in found[0].text and found[90].removed_chars == 0
+    assert all(found[i].removed_chars > 0.7 * len(passage) for i in range(1, 40)) and found[91].removed_chars > 0
+
+
+def test_a_unit_after_a_number_is_one_wherever_a_long_text_is_cut():
+    start = "word " * ((words.PIECE_CHARS - 3) // 5)
+    for gap in range(12):
+        hashes, codes, _ = decontamination.template_words([f"{start}{'x' * gap} 12 kg of apples"])
+        assert codes[-4] == decontamination._NUMBER and codes[-3] == decontamination._UNIT and codes[-2] == hashes[-2]
+
+
 ITEM = "Anna has 12 apples and gives 5 apples to Bert, then how many kg of apples does Anna still keep at home?"
 
 

@@ -264,3 +264,14 @@ def test_fingerprints_of_odd_rows(spark):
     assert len(out) == docs.count()
     assert out["near_edited"].between(0, 1).all() and out["near_next"].between(0, 1).all()
     assert fingerprints.fingerprint_neighbours(docs.limit(0)).count() == 0
+
+
+def test_rare_letters_get_a_language_and_many_languages_share_the_sample(spark):
+    letters = [chr(c) for c in range(0x20000, 0x20100)]
+    rng = random.Random(2)
+    text = lambda lang: " ".join("".join(rng.choices(letters[lang * 8 : lang * 8 + 8], k=5)) for _ in range(20))
+    rows = [(i, text(i % 30), f"x{i % 30:02}") for i in range(1200)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, lang string")
+    found = {r.doc_id: r.lang_pred for r in languages.predict_languages(docs).collect()}
+    assert sum(found[i] == lang for i, _, lang in rows) > 0.98 * len(rows)
+    assert 200 < languages._sample(docs, 300).count() < 420

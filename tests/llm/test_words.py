@@ -50,3 +50,8 @@ def test_bitmap_keeps_every_hash_it_was_made_from():
     np.bitwise_or.at(bitmap, cell, np.uint64(1) << (keys & np.uint64(63)))
     assert in_bitmap(bitmap, keys).all()
     assert not in_bitmap(np.zeros(1 << 10, np.uint64), keys).any()
+
+
+def test_rare_ideographs_are_letters():
+    hashes, counts = words.word_hashes(["\U00020000\U0002A6D6 \U00020001", "\U00020001\U0001F600"])
+    assert counts.tolist() == [2, 1] and hashes[1] == hashes[2] != hashes[0]

@@ -45,8 +45,8 @@ UNITS = (
 _NUMBER, _NAME, _UNIT = np.array([11, 12, 13], np.uint64)
 
 
-def _template(text: str, units: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Word hashes of a piece, and the same with placeholders."""
+def _template(text: str) -> tuple[np.ndarray, np.ndarray]:
+    """Word hashes of a piece, and the same with placeholders for names and numbers."""
     hashes, starts = words_of(text)
     if not len(hashes):
         return hashes, hashes
@@ -59,20 +59,23 @@ def _template(text: str, units: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         np.array([test(c) for c in letters], bool) for test in (str.isdigit, str.isupper, str.islower)
     )
     at, then = np.searchsorted(used, first), np.searchsorted(used, second)
-    number = digit[at]
-    codes = np.where(upper[at] & lower[then], _NAME, np.where(number, _NUMBER, hashes))
-    after = np.flatnonzero(number[:-1]) + 1
-    codes[after[np.isin(hashes[after], units) & ~number[after]]] = _UNIT
+    return hashes, np.where(digit[at], _NUMBER, np.where(upper[at] & lower[then], _NAME, hashes))
+
+
+def _whole_template(text: str, units: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Word hashes of a text, and the same with all placeholders; a unit follows a number."""
+    hashes, codes = map(np.concatenate, zip(*map(_template, cut(text)), strict=True))
+    after = np.flatnonzero(codes[:-1] == _NUMBER) + 1
+    codes[after[np.isin(hashes[after], units) & (codes[after] != _NUMBER)]] = _UNIT
     return hashes, codes
 
 
 def template_words(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Word hashes of the texts, the same with placeholders, and the number of words of each."""
     units = words_of(UNITS)[0]
-    pieces = [[_template(piece, units) for piece in cut(text)] for text in texts]
-    counts = np.array([sum(len(h) for h, _ in p) for p in pieces])
-    flat = [p for text in pieces for p in text]
-    return np.concatenate([h for h, _ in flat]), np.concatenate([c for _, c in flat]), counts
+    found = [_whole_template(text, units) for text in texts]
+    hashes, codes = map(np.concatenate, zip(*found, strict=True))
+    return hashes, codes, np.array([len(h) for h, _ in found])
 
 
 def windows(

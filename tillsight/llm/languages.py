@@ -6,7 +6,7 @@ that family from all others. Within a family there is one machine for each pair
 each gives its vote, and the language with the most votes wins, ties going to the larger sum of
 margins. So closely related languages are told apart by machines that saw only those two.
 
-The machines learn on the driver from a bounded sample: up to ``SAMPLE`` documents of each
+The machines learn on the driver from a bounded sample: about ``SAMPLE`` documents, as many of each
 language, picked by a hash of their ids.
 """
 
@@ -17,14 +17,16 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillsight.llm.quality import held_out
-from tillsight.llm.words import add_columns, code_points, cut, mix
+from tillsight.llm.words import add_columns, code_points, cut, from_table, mix
 
 CELLS = 1024
-SAMPLE = 1500
+SAMPLE = 15_000
+# Of one language, however few there are.
+LANGUAGE_SAMPLE = 1500
 COST = 10.0
 UNKNOWN = "und"
 
@@ -58,7 +60,7 @@ def letter_triples(text: str) -> np.ndarray:
     """Square roots of the shares of the text's letter triples by cell; all 0 without a letter."""
     counts = np.zeros(CELLS)
     for piece in cut(text):
-        letters = _LETTERS[np.minimum(code_points(piece), len(_LETTERS) - 1)]
+        letters = from_table(code_points(piece), _LETTERS, lambda high: high)
         letters = np.concatenate(([0], letters, [0])).astype(np.uint64)
         # Runs of other characters are one separator.
         letters = letters[np.concatenate(([True], (letters[1:] > 0) | (letters[:-1] > 0)))]
@@ -134,11 +136,14 @@ class LanguageModel:
 
 
 def _sample(docs: DataFrame, size: int) -> DataFrame:
-    """About ``size`` documents with text of each language, never from the held-out ones."""
+    """About ``size`` documents with text, spread over the languages, never from the held-out ones."""
     known = docs.where(~held_out() & F.col("doc_id").isNotNull() & F.col("lang").isNotNull() & (F.length("text") > 0))
+    # One row for each language.
     counts = known.groupBy("lang").agg(F.count("*").alias("n"))
-    picked = F.xxhash64("doc_id", F.lit("sample")) % 1_000_000
-    return known.join(F.broadcast(counts), "lang").where(F.abs(picked) < F.lit(1e6 * size) / F.col("n"))
+    counts = counts.withColumn("langs", F.count("*").over(Window.partitionBy()))
+    wanted = F.least(F.lit(LANGUAGE_SAMPLE), size / F.col("langs"))
+    picked = F.abs(F.xxhash64("doc_id", F.lit("sample")).cast("double")) / 2.0**63
+    return known.join(F.broadcast(counts), "lang").where(picked < wanted / F.col("n"))
 
 
 def predict_languages(docs: DataFrame, sample: int = SAMPLE) -> DataFrame:

@@ -182,11 +182,13 @@ def personal_data_report(docs: DataFrame) -> DataFrame:
     """Per document: counts by kind, all spans as text, and a digest of those but bank accounts."""
     found = find_personal_data(docs.select("doc_id", "text"))
     of = lambda kind: F.filter("pii", lambda s: s["kind"] == kind)
+    count = lambda kind: F.size(of(kind)).cast("bigint").alias(f"n_{kind}")
     base = F.filter("pii", lambda s: s["kind"] != "iban")
     return found.select(
         "doc_id",
-        *[F.size(of(kind)).cast("bigint").alias(f"n_{kind}") for kind in KINDS],
+        *[count(kind) for kind in KINDS if kind != "iban"],
         F.sha2(_listed(base), 256).alias("base_sha256"),
         _listed(F.col("pii")).alias("spans"),
+        count("iban"),
         F.array_max(F.col("pii.score")).alias("top_score"),
     )

@@ -24,14 +24,20 @@ from pyspark.sql import functions as F
 
 from tillsight.llm.bitmap import hash_bitmap, in_bitmap
 from tillsight.llm.words import code_points, cut, mix, run_hashes, text_key, words_of
+from tillsight.operators.joins import left_join_spreading_null_keys
 from tillsight.operators.materialize import materialize, work_folder
 
 SPAN_WORDS = 25
 SPAN_SENTENCES = 2
 BITMAP_BITS = 27
+# Spans that hold more than one in so many of all places are joined apart.
+COMMON_SPANS = 1000
 # In any so many words in a row a sentence starts.
 SENTENCE_WORDS = 12
 
+# Runs of words looked at together, which bounds the memory for a long text.
+_AT_ONCE = 1 << 16
+
 _STOPS = np.array([ord(c) for c in ",;:.!?\n\r… 。！？"], np.uint32)
 
 
@@ -44,35 +50,37 @@ def with_cuts(words: np.ndarray, fresh: np.ndarray) -> np.ndarray:
     ranks = mix(words[:-1] + mix(words[1:]))
     before = np.concatenate(([0], np.cumsum(fresh)))
     bare = np.flatnonzero(before[width:-1] == before[: -width - 1])
-    cuts = bare + np.lib.stride_tricks.sliding_window_view(ranks, width)[bare].argmin(axis=1)
+    runs = np.lib.stride_tricks.sliding_window_view(ranks, width)
     fresh = fresh.copy()
-    fresh[cuts] = True
+    for some in np.array_split(bare, len(bare) // _AT_ONCE + 1):
+        fresh[some + runs[some].argmin(axis=1)] = True
     return fresh
 
 
 def sentences(text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Word hashes of a text, the first word of each sentence, and where in the text that starts."""
-    hashes, firsts, places = [], [], []
-    words, chars = 0, 0
+    hashes, marks, places = [np.zeros(0, np.uint64)], [np.zeros(0, bool)], [np.zeros(0, np.int64)]
+    chars, passed, last = 0, 0, -1
     for piece in cut(text):
         found, starts = words_of(piece)
+        points = code_points(piece)
+        # Stops before each word, those of earlier pieces included.
+        stops = passed + np.cumsum(np.isin(points, _STOPS))
         if len(found):
-            points = code_points(piece)
-            stops = np.cumsum(np.isin(points, _STOPS))[starts]
             first, second = points[starts], points[np.minimum(starts + 1, len(points) - 1)]
             used = np.unique(np.concatenate((first, second)))
             upper = np.array([chr(c).isupper() for c in used], bool)
             capital = upper[np.searchsorted(used, first)] & ~upper[np.searchsorted(used, second)]
-            marked = np.concatenate(([True], stops[1:] > stops[:-1])) | capital
-            fresh = np.flatnonzero(with_cuts(found, marked))
+            marks.append((np.diff(stops[starts], prepend=last) > 0) | capital)
             hashes.append(found)
-            firsts.append(fresh + words)
-            places.append(starts[fresh] + chars)
-        words += len(found)
+            places.append(starts + chars)
+            last = stops[starts[-1]]
+        if len(points):
+            passed = stops[-1]
         chars += len(piece)
-    if not hashes:
-        return np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
-    return np.concatenate(hashes), np.concatenate(firsts), np.concatenate(places)
+    words = np.concatenate(hashes)
+    firsts = np.flatnonzero(with_cuts(words, np.concatenate(marks)))
+    return words, firsts, np.concatenate(places)[firsts]
 
 
 def spans(text: str, words: int, least: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -152,25 +160,46 @@ def repeated_spans(
         _span_rows(words, least, hash_bitmap(counted, "span", BITMAP_BITS)),
         "doc_id bigint, copy binary, span bigint, start int, end int",
     )
+    # A few spans that occur once slip by the bitmap; they have no further place and go below.
     places = materialize(
-        located.join(counted, "span").dropDuplicates(["span", "doc_id", "copy", "start"]),
-        f"{folder}/places",
+        located.dropDuplicates(["span", "doc_id", "copy", "start"]), f"{folder}/places"
     )
     # Null ids come after all others.
     place = F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "copy", "start")
-    firsts = (
+    firsts = materialize(
         places.groupBy("span")
         .agg(F.min(place).alias("first"), F.count("*").alias("n"))
-        .where("n > 1")
+        .where("n > 1"),
+        f"{folder}/firsts",
     )
     again = F.when(~place.eqNullSafe(F.col("first")), F.struct("start", "end"))
     return (
-        places.join(firsts, "span")
+        with_first_places(places, firsts)
         .groupBy("doc_id", "copy")
         .agg(F.count("*").alias("spans"), F.collect_list(again).alias("cover"))
     )
 
 
+def with_first_places(places: DataFrame, firsts: DataFrame) -> DataFrame:
+    """``places`` with the ``first`` place of their span; spans without one are left out.
+
+    A span that holds a good part of all places would send them to one task. There are fewer than
+    ``COMMON_SPANS`` of those, so they are broadcast, and their places stay where they are.
+    """
+    total = firsts.agg(F.sum("n")).first()[0] or 0
+    common = F.col("n") * COMMON_SPANS > total
+    few = firsts.where(common).select("span", F.col("first").alias("known"))
+    rest = firsts.where(~common).select(F.col("span").alias("key"), "first")
+    marked = places.join(F.broadcast(few), "span", "left").withColumn(
+        "key", F.when(F.col("known").isNull(), F.col("span"))
+    )
+    return (
+        left_join_spreading_null_keys(marked, rest, ["key"])
+        .withColumn("first", F.coalesce("known", "first"))
+        .where(F.col("first").isNotNull())
+    )
+
+
 def remove_repeated_passages(docs: DataFrame, all_rows: bool = True, **settings: int) -> DataFrame:
     """``docs`` (doc_id, text, ...) with later copies of repeated passages cut from the texts.
 

@@ -24,8 +24,9 @@ from pyspark.sql.types import StructType
 PIECE_CHARS = 1 << 17
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)
-# Code points from here on are private or rare ideographs; each counts as its own letter.
+# The letter table covers the first two planes. The next two hold rare ideographs, each its own letter.
 _TABLE_SIZE = 0x20000
+_RARE_END = 0x40000
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -67,9 +68,21 @@ def word_bounds(is_word: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return edge[0::2], edge[1::2]
 
 
+def from_table(points: np.ndarray, table: np.ndarray, rare: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
+    """The entry of ``table`` for each code point; ``rare`` gives those of rare ideographs."""
+    found = table[np.minimum(points, _TABLE_SIZE - 1)]
+    beyond = np.flatnonzero(points >= _TABLE_SIZE)
+    if len(beyond):
+        high = points[beyond]
+        found[beyond] = np.where(high < _RARE_END, rare(high), 0)
+    return found
+
+
 def words_of(text: str) -> tuple[np.ndarray, np.ndarray]:
     """Hash and start of every word of one piece."""
-    codes = letter_codes()[np.minimum(code_points(text), _TABLE_SIZE - 1)]
+    codes = from_table(
+        code_points(text), letter_codes(), lambda high: mix(high.astype(np.uint64) + np.uint64(1)) | np.uint64(1)
+    )
     if not len(codes):
         return np.zeros(0, np.uint64), np.zeros(0, np.int64)
     size = 1 << max(18, int(len(codes) - 1).bit_length())
