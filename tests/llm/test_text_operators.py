@@ -239,7 +239,8 @@ def test_mix_of_odd_rows(spark):
 def test_fingerprints_estimate_the_weighted_similarity(spark, sf001):
     docs = read(spark, sf001, "documents")
     rows = docs.select("doc_id", "text").orderBy("doc_id").toPandas()
-    out = fingerprints.fingerprint_neighbours(docs, rows=150).toPandas().sort_values("doc_id")
+    # As many samples as give a standard error of 0.044.
+    out = fingerprints.fingerprint_neighbours(docs, samples=128, rows=150).toPandas().sort_values("doc_id")
     texts = [t or "" for t in rows["text"]]
     after = texts[1:] + texts[:1]
     edits = [t[: len(t) - len(t) // 2] + n[: len(t) // 2] for t, n in zip(texts, after, strict=True)]
@@ -252,6 +253,8 @@ def test_fingerprints_estimate_the_weighted_similarity(spark, sf001):
     ]
     error = out["near_edited"].to_numpy() - true
     assert abs(error.mean()) < 0.01 and np.sqrt((error**2).mean()) < 0.045
+    few = fingerprints.fingerprint_neighbours(docs).toPandas().sort_values("doc_id")["near_edited"].to_numpy()
+    assert abs((few - true).mean()) < 0.015 and np.sqrt(((few - true) ** 2).mean()) < 0.089
     by_text = collections.defaultdict(set)
     for text, mark in zip(texts, out["fingerprint"], strict=True):
         by_text[text].add(mark)

@@ -1,13 +1,14 @@
-"""Fingerprints of texts by their smallest hashes, with built-in functions only.
+"""Fingerprints of texts by consistent weighted sampling, with built-in functions only.
 
-A text is a weighted set: its words, each weighing as often as it occurs. Every occurrence is hashed
-with its number, so the third "the" of one text equals the third of another. A fingerprint keeps the
-smallest of these hashes. The smallest of two texts together are a random sample of all they hold, and
-the share of them that is in both estimates the generalised Jaccard similarity: the sum of the smaller
-weights over the sum of the larger. The standard error is at most 0.045; short texts have none.
+A text is a weighted set: its words, each weighing as often as it occurs. For each place of the
+fingerprint every word draws, by its hash, two gamma-distributed numbers and a shift; from them and its
+weight follow a level and a rank, and the word with the lowest rank is the sample. Draws depend on word
+and weight alone, so two texts have the same sample with a probability equal to their generalised
+Jaccard similarity: the sum of the smaller weights over the sum of the larger. The share of equal
+samples estimates it with a standard error of at most 0.089 (``0.5 / sqrt(SAMPLES)``).
 
-Texts are dealt to ranges of ids once. Neighbours, edits, word counts and samples are then worked
-out inside each range without any further shuffle.
+Texts are dealt to ranges of ids once. Neighbours, edits, word counts and samples are then worked out
+inside each range without any further shuffle.
 """
 
 from __future__ import annotations
@@ -17,20 +18,45 @@ from math import ceil, isqrt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-SAMPLES = 128
+SAMPLES = 32
 RANGE_ROWS = 2000
 # More ranges than this would make the table of their bounds large; ranges then grow instead.
 MAX_RANGES = 250_000
 
 _WORD_ENDS = r"[^\p{L}\p{M}\p{N}]+"
 _HEADER = 6
+_SAMPLE_BITS = (1 << 32) - 1
+_NO_SAMPLE = (1 << 63) - 1
 
 
-def likeness(left: Column, right: Column, samples: int) -> Column:
+def likeness(left: Column, right: Column) -> Column:
     """The estimated similarity of two fingerprints (arrays); 1 for two texts without words."""
-    smallest = F.slice(F.sort_array(F.array_union(left, right)), 1, samples)
-    shared = F.size(F.array_intersect(smallest, F.array_intersect(left, right)))
-    return F.when((F.size(left) == 0) & (F.size(right) == 0), 1.0).otherwise(shared / F.size(smallest))
+    equal = F.size(F.filter(F.zip_with(left, right, lambda a, b: a == b), lambda same: same))
+    return (
+        F.when(left.isNull() & right.isNull(), 1.0)
+        .when(left.isNull() | right.isNull(), 0.0)
+        .otherwise(equal / F.size(left))
+    )
+
+
+def ranked_sample(word: Column, log_weight: Column, place: int) -> Column:
+    """What a word puts up for one place of the fingerprint: its rank, then 32 bits for the sample.
+
+    The lowest number of a text wins. Ranks are logarithms in steps of 2**-24.
+    """
+    first, second = F.xxhash64(word, F.lit(2 * place)), F.xxhash64(word, F.lit(2 * place + 1))
+
+    def uniform(number: Column, shift: int) -> Column:
+        return (F.shiftrightunsigned(number, shift).bitwiseAND(F.lit((1 << 21) - 1)) + F.lit(0.5)) * F.lit(2.0**-21)
+
+    scale = -F.log(uniform(first, 0) * uniform(first, 21))
+    chance = -F.log(uniform(second, 0) * uniform(second, 21))
+    shift = uniform(first, 42)
+    level = F.floor(log_weight / scale + shift)
+    rank = F.log(chance) - scale * (level - shift + F.lit(1.0))
+    # Ranks lie between -64 and 4, also for the rarest draws and the heaviest words.
+    steps = F.greatest(F.lit(0).cast("bigint"), F.floor((rank + F.lit(64.0)) * F.lit(2.0**24)))
+    return F.shiftleft(steps, 32).bitwiseOR(F.xxhash64(first, level).bitwiseAND(F.lit(_SAMPLE_BITS)))
 
 
 def id_ranges(docs: DataFrame, rows: int) -> Column:
@@ -113,30 +139,30 @@ def fingerprint_neighbours(docs: DataFrame, samples: int = SAMPLES, rows: int =
     values = each.select("range", "place", "version", "guest", F.posexplode(F.concat(header, _words(F.col("text")))).alias("slot", "value"))
     keys = ["range", "place", "version", "guest"]
     counted = values.groupBy(*keys, F.least("slot", F.lit(_HEADER)).alias("slot"), "value").agg(
-        F.count("*").alias("weight")
+        F.log(F.count("*")).alias("log_weight")
     )
-    numbered = lambda number: F.shiftrightunsigned(F.xxhash64("value", number), 32)
-    one = F.lit(1).cast("bigint")
-    # Most words occur once, and the array of one is much faster to make.
-    hashes = F.when(F.col("weight") == 1, F.array(numbered(one))).otherwise(
-        F.transform(F.sequence(one, F.col("weight")), numbered)
-    )
-    signed = counted.groupBy(*keys).agg(
+    # The numbers of a header put up nothing lower than this.
+    least = F.when(F.col("slot") == _HEADER, F.lit(0)).otherwise(F.lit(_NO_SAMPLE)).cast("bigint")
+    samples_of = [F.min(ranked_sample(F.col("value"), F.col("log_weight"), i).bitwiseOR(F.col("least"))) for i in range(samples)]
+    signed = counted.withColumn("least", least).groupBy(*keys).agg(
         *[F.max(F.when(F.col("slot") == i, F.col("value"))).alias(f"h{i}") for i in range(_HEADER)],
-        F.collect_list(F.when(F.col("slot") == _HEADER, hashes)).alias("hashes"),
+        F.array(*samples_of).alias("samples"),
     )
-    fingerprint = F.slice(F.sort_array(F.array_distinct(F.flatten("hashes"))), 1, samples)
     sha = F.concat(*[F.lpad(F.lower(F.hex(f"h{i}")), 16, "0") for i in range(2, _HEADER)])
-    rows_of = signed.select(*keys, "h0", "h1", sha.alias("sha"), fingerprint.alias("samples"))
+    low_bits = F.transform("samples", lambda s: s.bitwiseAND(F.lit(_SAMPLE_BITS)))
+    found = F.when(F.get("samples", F.lit(0)) < _NO_SAMPLE, low_bits)
+    rows_of = signed.select(*keys, "h0", "h1", sha.alias("sha"), found.alias("samples"))
     following = Window.partitionBy("range").orderBy("place", "version")
     lined = rows_of.select(
         "*", F.lead("sha").over(following).alias("edited_sha256"),
         F.lead("samples").over(following).alias("edited"), F.lead("samples", 2).over(following).alias("next"),
     ).where((F.col("version") == 0) & ~F.col("guest"))
-    as_text = lambda array: F.array_join(F.transform(array, lambda s: F.lpad(F.lower(F.hex(s)), 8, "0")), "")
+    as_text = lambda array: F.coalesce(
+        F.array_join(F.transform(array, lambda s: F.lpad(F.lower(F.hex(s)), 8, "0")), ""), F.lit("")
+    )
     return lined.select(
         F.col("h0").alias("doc_id"), F.col("h1").alias("n_chars"), "edited_sha256",
         as_text(F.col("samples")).alias("fingerprint"), as_text(F.col("edited")).alias("edited_fingerprint"),
-        likeness(F.col("samples"), F.col("edited"), samples).alias("near_edited"),
-        likeness(F.col("samples"), F.col("next"), samples).alias("near_next"),
+        likeness(F.col("samples"), F.col("edited")).alias("near_edited"),
+        likeness(F.col("samples"), F.col("next")).alias("near_next"),
     )
