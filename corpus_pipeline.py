@@ -16,7 +16,7 @@ from tillsight.llm.near_duplicates import drop_near_duplicates
 from tillsight.llm.personal_data import redact_personal_data
 from tillsight.llm.quality import drop_low_quality
 from tillsight.llm.queries import table
-from tillsight.operators.materialize import materialize, work_folder
+from tillsight.operators.materialize import materialize, passing_work, remove_written, work_folder
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -54,9 +54,13 @@ STAGES = [
 
 
 def run(spark: SparkSession, folder: str) -> DataFrame:
-    """All stages over the folder's documents; returns the mix."""
-    docs = table(spark, folder, "documents")
+    """All stages over the folder's documents; returns the mix, the one table that is left behind."""
+    docs, before = table(spark, folder, "documents"), None
     for name, stage in STAGES:
         written = work_folder(spark, f"corpus_{name.replace(' ', '_')}")
-        docs = materialize(stage(spark, docs, folder), written)
+        with passing_work(spark):
+            docs = materialize(stage(spark, docs, folder), written)
+        if before:
+            remove_written(spark, before)
+        before = written
     return docs

@@ -11,6 +11,9 @@ from __future__ import annotations
 
 import os
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -29,9 +32,30 @@ def shared_root(spark: SparkSession) -> str:
     return root
 
 
+# The work folders handed out inside :func:`passing_work`, if any.
+_passing: ContextVar[list[str] | None] = ContextVar("passing", default=None)
+
+
 def work_folder(spark: SparkSession, job: str) -> str:
     """A new folder for one run of ``job`` under the shared checkpoint folder."""
-    return os.path.join(shared_root(spark), "tillsight-work", job, uuid.uuid4().hex)
+    folder = os.path.join(shared_root(spark), "tillsight-work", job, uuid.uuid4().hex)
+    made = _passing.get()
+    if made is not None:
+        made.append(folder)
+    return folder
+
+
+@contextmanager
+def passing_work(spark: SparkSession) -> Iterator[None]:
+    """Delete the work folders that were made inside, once the result that read them is written."""
+    made: list[str] = []
+    token = _passing.set(made)
+    try:
+        yield
+    finally:
+        _passing.reset(token)
+    for folder in made:
+        remove_written(spark, folder)
 
 
 def materialize(df: DataFrame, path: str) -> DataFrame:
