@@ -7,7 +7,7 @@ from decimal import Decimal
 
 from pyspark.sql import functions as F
 
-from tillsight.operators import baskets, settlement, trends
+from tillsight.operators import baskets, recovery, settlement, trends
 from tillsight.operators.customers import customer_rfm_scores
 from tillsight.operators.materialize import work_folder
 from tillsight.operators.ranking import sums_before
@@ -161,3 +161,49 @@ def test_no_rows_give_no_rows(spark):
         baskets.products_bought_together(frame(spark, ORDER_LINES, []), frame(spark, ORDERS, [])),
     ):
         assert report.where(F.lit(True)).collect() == []
+
+
+def test_cancelled_payments_are_made_good_within_a_week_by_their_own_customer(spark):
+    day, known = date(2024, 3, 1), {"customer_document": "1.2-3"}
+    gone = known | {"status": "Cancelada"}
+    rows = [
+        payment("m", day, 1, **gone), payment("m", day + timedelta(days=7), 2, customer_document="123"),
+        payment("m", day + timedelta(days=8), 4, **gone), payment("m", day + timedelta(days=7), 8, **gone),
+        payment("m", day - timedelta(days=1), 16, **gone), payment("x", day, 32, **known),
+        payment("m", day, 64, status="Cancelada"), payment("m", day, 128, status="Cancelada", customer_document="-"),
+    ]
+    found = {r.month.month: r for r in recovery.cancelled_sales_recovery(frame(spark, TRANSACTIONS, rows)).collect()}
+    assert (found[3].cancelled_amount, found[3].recovered_amount, found[3].lost_amount) == (205, 9, 4)
+    assert (found[2].recovered_count, found[2].lost_amount) == (0, 16)
+
+
+def test_chargebacks_count_at_other_merchants_within_ninety_days(spark):
+    day = date(2024, 6, 1)
+    back = {"status": "Chargeback", "customer_document": "123"}
+    rows = [payment("a", day - timedelta(days=d), 5, transaction_id=d, **back) for d in (0, 1, 1, 90, 91)]
+    rows += [payment("b", day - timedelta(days=2), 5, transaction_id=2, **back)]
+    rows += [payment("b", day, 7, customer_document="1-23")] * 2 + [payment("c", day, 7, customer_document="9")]
+    found = recovery.repeat_chargeback_alerts(frame(spark, TRANSACTIONS, rows)).collect()
+    assert [(r.merchant_id, r.earlier_chargebacks, r.last_chargeback_at.date()) for r in found] == [
+        ("b", 2, day - timedelta(days=1))
+    ] * 2
+
+
+def test_the_first_instalment_takes_the_cents_left_over_and_all_end_at_zero(spark):
+    rows = [
+        payment("m", date(2024, 1, 31), "10.00", capture_method="Crédito 3x"),
+        payment("m", date(2024, 6, 1), "-0.05", capture_method="Crédito 2x"),
+        payment("m", date(2024, 6, 1), "9.00", capture_method="Crédito 100x"),
+    ]
+    found = recovery.instalment_receivables_schedule(frame(spark, TRANSACTIONS, rows)).orderBy("month").collect()
+    assert [str(r.due_amount) for r in found] == ["0.00", "3.34", "3.33", "3.33", "0.00", "0.00", "-0.03", "-0.02"]
+    assert [str(r.open_amount) for r in found] == ["10.00", "6.66", "3.33", "0.00", "0.00", "-0.05", "-0.02", "0.00"]
+
+
+def test_spellings_of_a_product_share_the_most_frequent_name(spark):
+    said = ["Café", "Café ", " CAFÉ", " CAFÉ", "Cafe", " ", "cafÉ com  leite", "Café com leite"]
+    lines = [{"merchant_id": "m", "description": d} for d in said] + [{"merchant_id": "x", "description": "Café"}] * 5
+    found = baskets.product_name_catalogue(frame(spark, ORDER_LINES, lines)).where("merchant_id = 'm'").collect()
+    names = {r.description: (r.product, r.product_lines) for r in found}
+    assert names["Café"] == names["Café "] == names[" CAFÉ"] == (" CAFÉ", 4) and names["Cafe"] == ("Cafe", 1)
+    assert names["cafÉ com  leite"] == ("Café com leite", 2) and len(names) == 6

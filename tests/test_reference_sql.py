@@ -124,6 +124,10 @@ CASES = {
     "duplicate_rows_report": (customers.duplicate_rows_report, customers.DUPLICATE_ROWS_REPORT_SQL),
     "merchant_health_scorecard": (sales.merchant_health_scorecard, sales.MERCHANT_HEALTH_SCORECARD_SQL),
     "customer_cohorts_monthly": (customers.customer_cohorts_monthly, customers.CUSTOMER_COHORTS_MONTHLY_SQL),
+    "product_name_catalogue": (orders.product_name_catalogue, orders.PRODUCT_NAME_CATALOGUE_SQL),
+    "cancelled_sales_recovery": (sales.cancelled_sales_recovery, sales.CANCELLED_SALES_RECOVERY_SQL),
+    "repeat_chargeback_alerts": (sales.repeat_chargeback_alerts, sales.REPEAT_CHARGEBACK_ALERTS_SQL),
+    "instalment_receivables_schedule": (sales.instalment_receivables_schedule, sales.INSTALMENT_RECEIVABLES_SCHEDULE_SQL),
     "customer_rfm_scores": (customers.customer_rfm_scores, customers.CUSTOMER_RFM_SCORES_SQL),
     "daily_sales_anomalies": (sales.daily_sales_anomalies, sales.DAILY_SALES_ANOMALIES_SQL),
     "platform_growth_monthly": (sales.platform_growth_monthly, sales.PLATFORM_GROWTH_MONTHLY_SQL),

@@ -1,10 +1,11 @@
-"""Products that are bought together, counted over the orders that hold them."""
+"""Products: which are bought together, and which spellings of a name are one product."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillsight.operators.identity import nfc
 from tillsight.operators.materialize import materialize, work_folder
 from tillsight.operators.orders import ORDER_KEYS, completed_order_lines
 
@@ -95,3 +96,29 @@ def products_bought_together(
             lift.alias("lift"),
         )
     )
+
+
+def product_name_catalogue(lines: DataFrame) -> DataFrame:
+    """For each description on a merchant's order lines, the one name of its product.
+
+    Descriptions are one product if they differ only in case, white space around or between words,
+    or in how accents are encoded. The most frequent spelling names it, the lowest of equals.
+    ``lines`` counts the description's lines and ``product_lines`` the product's. Descriptions of
+    white space alone are left out.
+    """
+    blanks = r"\p{IsWhite_Space}+"
+    words = F.trim(F.regexp_replace(nfc(F.col("description")), blanks, " "))
+    spellings = (
+        lines.where(F.col("merchant_id").isNotNull() & F.col("description").isNotNull())
+        .groupBy("merchant_id", "description")
+        .agg(F.count("*").alias("lines"))
+        .withColumn("key", F.upper(words))
+        .where("key <> ''")
+    )
+    products = spellings.groupBy("merchant_id", "key").agg(
+        F.min_by("description", F.struct(-F.col("lines"), "description")).alias("product"),
+        F.sum("lines").alias("product_lines"),
+    )
+    return spellings.join(products, ["merchant_id", "key"]).select(
+        "merchant_id", "description", "product", "lines", "product_lines"
+    )

@@ -51,6 +51,11 @@ def products_bought_together(spark, tables_dir) -> DataFrame:
     return baskets.products_bought_together(t.order_lines, t.orders)
 
 
+def product_name_catalogue(spark, tables_dir) -> DataFrame:
+    """Every spelling of a product on a merchant's order lines, with the product's one name."""
+    return baskets.product_name_catalogue(load_tables(spark, tables_dir).order_lines)
+
+
 def order_summary_monthly(spark, tables_dir) -> DataFrame:
     """The order report's figures per merchant and month, every merchant, whole history."""
     return ops.order_summary_monthly(load_tables(spark, tables_dir).orders)
@@ -426,3 +431,16 @@ FROM p JOIN n USING (merchant_id)
 JOIN c a ON a.merchant_id = p.merchant_id AND a.product = product_a
 JOIN c b ON b.merchant_id = p.merchant_id AND b.product = product_b
 """
+
+PRODUCT_NAME_CATALOGUE_SQL = """
+WITH s AS (
+  SELECT responsible_id AS merchant_id, description, count(*) AS lines,
+         upper(trim(regexp_replace(nfc_normalize(description), '\\s+', ' ', 'g'))) AS key
+  FROM order_lines WHERE responsible_id IS NOT NULL AND description IS NOT NULL GROUP BY ALL
+), r AS (
+  SELECT *, sum(lines) OVER p AS product_lines,
+         first_value(description) OVER (p ORDER BY lines DESC, description) AS product
+  FROM s WHERE key <> '' WINDOW p AS (PARTITION BY merchant_id, key)
+)
+SELECT merchant_id, description, product, lines, product_lines FROM r
+"""

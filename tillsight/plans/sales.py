@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillsight.functions.formatting import brl_currency, count_text
 from tillsight.operators import reconciliation as recon
 from tillsight.operators import sales as ops
-from tillsight.operators import scans, settlement, trends
+from tillsight.operators import recovery, scans, settlement, trends
 from tillsight.operators.statements import (
     transaction_list_all_pages as list_all_pages,
     transaction_list_page as list_page,
@@ -114,6 +114,21 @@ def split_settlement_monthly(spark, tables_dir) -> DataFrame:
     return settlement.split_settlement_monthly(load_tables(spark, tables_dir).transactions)
 
 
+def cancelled_sales_recovery(spark, tables_dir) -> DataFrame:
+    """Cancelled payments of each merchant and month that the customer made good, and those lost."""
+    return recovery.cancelled_sales_recovery(load_tables(spark, tables_dir).transactions)
+
+
+def repeat_chargeback_alerts(spark, tables_dir) -> DataFrame:
+    """Approved payments by customers with a recent charged-back payment at another merchant."""
+    return recovery.repeat_chargeback_alerts(load_tables(spark, tables_dir).transactions)
+
+
+def instalment_receivables_schedule(spark, tables_dir) -> DataFrame:
+    """Credit sold, instalments due and still to come, per merchant and month."""
+    return recovery.instalment_receivables_schedule(load_tables(spark, tables_dir).transactions)
+
+
 def sales_year_over_year(spark, tables_dir, calendar: ReportCalendar = CLOSE_2024) -> DataFrame:
     """Approved sales per month of the statement year beside the year before."""
     t = load_tables(spark, tables_dir)
@@ -796,3 +811,64 @@ SELECT merchant_id, month, count(DISTINCT transaction_id) AS payments,
        count(*) FILTER (WHERE partner AND has_seller IS NULL) AS orphan_rows
 FROM r LEFT JOIN s USING (merchant_id, transaction_id) GROUP BY merchant_id, month
 """
+
+_MAIN_DATED = (
+    "seller_principal = 'S' AND people_id_conciliation IS NOT NULL AND created_at_gmt_minus_3 IS NOT NULL"
+)
+_CUSTOMER_ROWS = f"""
+  SELECT people_id_conciliation AS merchant_id, transaction_id, status, created_at_gmt_minus_3 AS paid_at, amount,
+         nullif(regexp_replace(customer_document, '[^0-9]', '', 'g'), '') AS customer
+  FROM transaction_splits WHERE {_MAIN_DATED}
+"""
+
+CANCELLED_SALES_RECOVERY_SQL = f"""
+WITH r AS ({_CUSTOMER_ROWS}), c AS (
+  SELECT merchant_id, CAST(date_trunc('month', paid_at) AS DATE) AS month, coalesce(amount, 0) AS amount,
+         customer IS NOT NULL AS known,
+         EXISTS (SELECT 1 FROM r a WHERE a.status = 'Aprovada' AND a.merchant_id = r.merchant_id
+                 AND a.customer = r.customer AND a.paid_at BETWEEN r.paid_at AND r.paid_at + INTERVAL 7 DAY) AS back
+  FROM r WHERE status = 'Cancelada'
+)
+SELECT merchant_id, month, count(*) AS cancelled_count, sum(amount) AS cancelled_amount,
+       count(*) FILTER (WHERE back) AS recovered_count,
+       coalesce(sum(amount) FILTER (WHERE back), 0) AS recovered_amount,
+       count(*) FILTER (WHERE known AND NOT back) AS lost_count,
+       coalesce(sum(amount) FILTER (WHERE known AND NOT back), 0) AS lost_amount
+FROM c GROUP BY merchant_id, month
+"""
+
+REPEAT_CHARGEBACK_ALERTS_SQL = f"""
+WITH r AS ({_CUSTOMER_ROWS}), c AS (
+  SELECT DISTINCT merchant_id, transaction_id, customer, paid_at FROM r WHERE status = 'Chargeback' AND customer IS NOT NULL
+), a AS (SELECT *, row_number() OVER () AS row FROM r WHERE status = 'Aprovada')
+SELECT a.transaction_id, a.merchant_id, a.paid_at AS created_at, a.amount,
+       count(*) AS earlier_chargebacks, max(c.paid_at) AS last_chargeback_at
+FROM a JOIN c ON c.customer = a.customer AND c.merchant_id <> a.merchant_id
+  AND c.paid_at < a.paid_at AND c.paid_at >= a.paid_at - INTERVAL 90 DAY
+GROUP BY a.row, a.transaction_id, a.merchant_id, a.paid_at, a.amount
+"""
+
+INSTALMENT_RECEIVABLES_SCHEDULE_SQL = f"""
+WITH p AS (
+  SELECT people_id_conciliation AS merchant_id, {_MONTH} AS month,
+         CAST(100 * coalesce(amount, 0) AS BIGINT) AS cents,
+         CAST(regexp_extract(product_capture, '^Crédito ([1-9][0-9]?)x$', 1) AS BIGINT) AS n
+  FROM transaction_splits WHERE {_APPROVED} AND regexp_full_match(product_capture, 'Crédito [1-9][0-9]?x')
+), i AS (
+  SELECT merchant_id, month, n, cents, cents // n AS part, unnest(range(1, n + 1)) AS k FROM p
+), f AS (
+  SELECT merchant_id, month, cents AS sold, 0 AS due FROM p
+  UNION ALL
+  SELECT merchant_id, CAST(month + to_months(CAST(k AS INTEGER)) AS DATE), 0,
+         CASE WHEN k = 1 THEN cents - part * (n - 1) ELSE part END FROM i
+), m AS (
+  SELECT merchant_id, CAST(unnest(generate_series(min(month), max(month), INTERVAL 1 MONTH)) AS DATE) AS month
+  FROM f GROUP BY merchant_id
+), g AS (
+  SELECT merchant_id, month, coalesce(sum(sold), 0) AS sold, coalesce(sum(due), 0) AS due
+  FROM m LEFT JOIN f USING (merchant_id, month) GROUP BY ALL
+)
+SELECT merchant_id, month, sold / 100 AS sold_amount, due / 100 AS due_amount,
+       sum(sold - due) OVER (PARTITION BY merchant_id ORDER BY month) / 100 AS open_amount
+FROM g
+"""
