@@ -3,7 +3,7 @@
 import pytest
 
 from tests.compare import assert_matches_sql
-from tillsight.plans import customers, jobs, orders, sales, targets
+from tillsight.plans import customers, extracts, jobs, orders, sales, targets
 
 CASES = {
     "sales_summary_report": (sales.sales_summary_report, sales.SALES_SUMMARY_REPORT_SQL),
@@ -123,6 +123,14 @@ CASES = {
     "raw_view_validation": (customers.raw_view_validation, customers.RAW_VIEW_VALIDATION_SQL),
     "duplicate_rows_report": (customers.duplicate_rows_report, customers.DUPLICATE_ROWS_REPORT_SQL),
     "merchant_health_scorecard": (sales.merchant_health_scorecard, sales.MERCHANT_HEALTH_SCORECARD_SQL),
+    "merchant_health_scorecard_targets": (
+        targets.merchant_health_scorecard_targets,
+        targets.MERCHANT_HEALTH_SCORECARD_TARGETS_SQL,
+    ),
+    "transaction_search_literal": (
+        extracts.transaction_search_literal,
+        extracts.TRANSACTION_SEARCH_LITERAL_SQL,
+    ),
     "customer_cohorts_monthly": (customers.customer_cohorts_monthly, customers.CUSTOMER_COHORTS_MONTHLY_SQL),
     "product_name_catalogue": (orders.product_name_catalogue, orders.PRODUCT_NAME_CATALOGUE_SQL),
     "cancelled_sales_recovery": (sales.cancelled_sales_recovery, sales.CANCELLED_SALES_RECOVERY_SQL),

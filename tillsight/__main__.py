@@ -4,8 +4,12 @@
     python -m tillsight refresh --database <catalog database> --output <folder>
     python -m tillsight report sales_summary_report --tables <snapshot> --output <path>
     python -m tillsight merchant <merchant id> --tables <snapshot> --output <path>
+    python -m tillsight store-days --tables <snapshot> --output <folder> [--day 2024-03-31]
     python -m tillsight list
 
+``store-days`` stores the views by day, or only each ``--day`` anew; ``undated`` names the rows
+without a time.
+
 ``--start`` and ``--end`` choose the sales period, ``--order-start`` and ``--order-end`` the order
 period, and ``--today`` the day of the report; once any of them is given, a period without both
 of its dates is the month to date. ``--merchant`` (repeatable) cuts ``refresh`` and ``report`` to
@@ -30,11 +34,12 @@ from tillsight.functions.periods import (
     MAX_SALES_PERIOD_DAYS,
     resolve_period,
 )
-from tillsight.plans import customers, dashboard, jobs, models, orders, sales, streams, targets
+from tillsight.plans import customers, dashboard, extracts, jobs, models, orders, sales, streams, targets
 from tillsight.plans.calendar import CLOSE_2024, ReportCalendar
 from tillsight.sources import Tables, load_tables
+from tillsight.sources.by_day import store_views_by_day
 
-REPORT_MODULES = (sales, orders, targets, customers, models, streams)
+REPORT_MODULES = (sales, orders, targets, customers, extracts, models, streams)
 
 
 def report_functions() -> dict:
@@ -47,6 +52,11 @@ def report_functions() -> dict:
     return found
 
 
+def stored_day(text: str) -> date | None:
+    """A day to store: a date, or None for the rows without a time."""
+    return None if text == "undated" else date.fromisoformat(text)
+
+
 def chosen_calendar(args: argparse.Namespace) -> ReportCalendar | None:
     """The calendar that the date options ask for; None without any of them."""
     if not any((args.start, args.end, args.order_start, args.order_end, args.today)):
@@ -70,6 +80,8 @@ def main(argv: list[str] | None = None) -> int:
     report.add_argument("name")
     merchant = sub.add_parser("merchant", help="write one merchant's dashboard as a list of figures")
     merchant.add_argument("id")
+    store = sub.add_parser("store-days", help="store payments, orders and order lines by day")
+    store.add_argument("--day", action="append", type=stored_day, help="YYYY-MM-DD or 'undated'; repeat for more")
     sub.add_parser("list", help="list the report names")
     refresh.add_argument("--database", default=None, help="read the views from this catalog database")
     for p in (refresh, report):
@@ -77,6 +89,7 @@ def main(argv: list[str] | None = None) -> int:
     for p in (refresh, report, merchant):
         for option in ("--start", "--end", "--order-start", "--order-end", "--today"):
             p.add_argument(option, type=date.fromisoformat, default=None, help="YYYY-MM-DD")
+    for p in (refresh, report, merchant, store):
         p.add_argument("--tables", help="folder with one Parquet dataset per view")
         p.add_argument("--output", required=True)
         p.add_argument("--checkpoint-dir", default=None)
@@ -91,8 +104,11 @@ def main(argv: list[str] | None = None) -> int:
 
     if args.tables is None and getattr(args, "database", None) is None:
         parser.error("give --tables")
-    calendar = chosen_calendar(args)
     spark = report_session("tillsight", args.checkpoint_dir, args.shuffle_partitions)
+    if args.command == "store-days":
+        store_views_by_day(spark, args.tables, args.output, args.day)
+        return 0
+    calendar = chosen_calendar(args)
     if args.command == "refresh":
         if args.tables is not None and args.database is not None:
             parser.error("give --tables or --database, not both")

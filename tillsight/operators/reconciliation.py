@@ -25,7 +25,7 @@ from tillsight.functions.expressions import (
     ratio,
     sum_money,
 )
-from tillsight.functions.periods import Period, within, year_period
+from tillsight.functions.periods import Period, in_period, ntz, within, year_period
 
 
 
@@ -190,3 +190,57 @@ def merchant_health_scorecard(transactions: DataFrame, orders: DataFrame, window
         "last_sale",
         F.datediff(F.lit(window.end), F.to_date("last_sale")).alias("days_since_last_sale"),
     )
+
+
+def merchant_health_with_targets(
+    transactions: DataFrame, orders: DataFrame, scorecard: DataFrame, window: Period
+) -> DataFrame:
+    """Each merchant's sales, losses, order completion and silence, with its target attainment.
+
+    Every merchant with a main-seller payment or an order up to the window's last day has a row,
+    however long ago that was; the amounts cover ``window``. ``scorecard`` holds at most one KPI row
+    per merchant (:func:`tillsight.operators.kpi.kpi_scorecard`); merchants without one have null
+    attainments. ``days_since_last_sale`` is null for merchants that never sold.
+    """
+    inside, status = in_period(window), F.col("status")
+    known = has_merchant_and_time() & (F.col("created_at") < ntz(window.end_exclusive))
+    payment_side = (
+        transactions.where(known & is_main_seller())
+        .groupBy("merchant_id")
+        .agg(
+            count_where(inside & is_approved()).alias("approved_count"),
+            sum_money("amount", inside & is_approved()).alias("approved_amount"),
+            sum_money("amount", inside & (status == REFUNDED)).alias("refunded_amount"),
+            sum_money("amount", inside & (status == CHARGEBACK)).alias("chargeback_amount"),
+            F.max(F.when(is_approved(), F.col("created_at"))).alias("last_sale"),
+        )
+    )
+    order_side = (
+        orders.where(known)
+        .groupBy("merchant_id")
+        .agg(
+            count_where(inside).alias("orders"),
+            count_where(inside & (status == ORDER_COMPLETED)).alias("completed_orders"),
+        )
+    )
+    attained = scorecard.select(
+        "merchant_id",
+        F.col("gmv_month_attainment").alias("gmv_attainment"),
+        F.col("tpv_month_attainment").alias("tpv_attainment"),
+    )
+    # Both sides have one row per merchant by now, so joining them moves little.
+    merged = payment_side.join(order_side, "merchant_id", "full").join(attained, "merchant_id", "left")
+    money = lambda name: F.coalesce(name, _zs()).alias(name)
+    return merged.select(
+        "merchant_id",
+        F.coalesce("approved_count", _zc()).alias("approved_count"),
+        money("approved_amount"),
+        money("refunded_amount"),
+        money("chargeback_amount"),
+        ratio(F.col("refunded_amount"), F.col("approved_amount")).alias("refund_rate"),
+        ratio(F.col("chargeback_amount"), F.col("approved_amount")).alias("chargeback_rate"),
+        ratio(F.col("completed_orders"), F.col("orders")).alias("completion_rate"),
+        F.datediff(F.lit(window.end), F.to_date("last_sale")).alias("days_since_last_sale"),
+        "gmv_attainment",
+        "tpv_attainment",
+    )

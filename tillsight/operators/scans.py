@@ -98,3 +98,21 @@ def search_customers(transactions: DataFrame, pattern: str, literal: bool = Fals
         return rows
     regex = literal_pattern(pattern) if literal else pattern
     return rows.where(F.col("customer_name").rlike("(?iu)" + regex))
+
+
+def search_customer_texts(transactions: DataFrame, texts: list[str], literal: bool = False) -> DataFrame:
+    """One row per search text and main-seller row whose customer name contains it, in one scan.
+
+    ``search_text`` comes before the row's own columns. Matching is that of :func:`search_customers`:
+    the texts are regular expressions, or plain text with ``literal``, where no character is
+    special. Null names never match, and a text given twice counts once.
+    """
+    name = F.col("customer_name")
+    found = [
+        F.when(name.rlike("(?iu)" + (literal_pattern(text) if literal else text)), F.lit(text))
+        for text in dict.fromkeys(texts)
+    ]
+    if not found:
+        return transactions.select(F.lit("").alias("search_text"), "*").limit(0)
+    rows = transactions.where(is_main_seller() & F.coalesce(*found).isNotNull())
+    return rows.select(F.explode(F.array_compact(F.array(*found))).alias("search_text"), "*")

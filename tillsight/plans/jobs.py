@@ -10,6 +10,7 @@ from __future__ import annotations
 import hashlib
 import os
 from concurrent.futures import ThreadPoolExecutor
+from datetime import date
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,6 +27,7 @@ from tillsight.plans import sales as sales_plans
 from tillsight.plans import targets as target_plans
 from tillsight.plans.calendar import CLOSE_2024, ReportCalendar
 from tillsight.sources import Tables, load_tables
+from tillsight.sources.by_day import store_views_by_day
 
 
 def write_table(df: DataFrame, path: str) -> None:
@@ -346,3 +348,14 @@ def publish_view_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Check the snapshot's raw views into the reports folder; returns the row counts by reason."""
     folder = os.path.join(reports_folder(spark, tables_dir), "validated_views")
     return write_validated_views(spark, tables_dir, folder)
+
+
+def publish_views_by_day(
+    spark: SparkSession, tables_dir: str, days: list[date | None] | None = None
+) -> DataFrame:
+    """Store the snapshot's views by day in the reports folder; returns each stored day's totals.
+
+    With ``days`` only those are stored anew, None being the rows without a time.
+    """
+    folder = os.path.join(reports_folder(spark, tables_dir), "views_by_day")
+    return store_views_by_day(spark, tables_dir, folder, days)

@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillsight.functions.expressions import APPROVED, ORDER_COMPLETED, flag_enabled
 from tillsight.functions.formatting import attainment_text, brl_currency, count_text
 from tillsight.functions.periods import within, year_period
-from tillsight.operators import kpi
+from tillsight.operators import kpi, reconciliation
 from tillsight.operators import targets as tg
 from tillsight.plans.calendar import CLOSE_2024, ReportCalendar
 from tillsight.plans.sales import BRL_TEXT_SQL, COUNT_TEXT_SQL
@@ -122,6 +125,32 @@ def kpi_attainment_alerts(spark, tables_dir, calendar: ReportCalendar = CLOSE_20
     return kpi.attainment_alerts(scorecard, calendar.alert_month)
 
 
+def _scorecard_of(t: Tables, month: date) -> DataFrame:
+    """The KPI scorecard's rows of one month.
+
+    Whether a month counts depends on its own year only, so no other year is read.
+    """
+    year = year_period(month.year)
+    monthly = kpi.monthly_actuals(
+        within(t.orders, year), within(t.transactions, year), tg.flatten_targets(t.profiles)
+    )
+    return kpi.kpi_scorecard(monthly, _kpi_merchants(t)).where(F.col("month") == F.lit(month))
+
+
+def merchant_health_scorecard_targets(
+    spark, tables_dir, calendar: ReportCalendar = CLOSE_2024
+) -> DataFrame:
+    """Every merchant's health over the 90 days up to the year's end, with its last month's targets.
+
+    For account managers: who sells less, refunds more, went silent or misses its targets.
+    """
+    t = load_tables(spark, tables_dir)
+    closing = replace(calendar, today=calendar.closing_day)
+    return reconciliation.merchant_health_with_targets(
+        t.transactions, t.orders, _scorecard_of(t, closing.today.replace(day=1)), closing.health_window()
+    )
+
+
 # Reference SQL (DuckDB dialect, over the raw views under their warehouse names) stating
 # what each report returns for the 2024 close calendar; the tests compare the plans with it.
 
@@ -337,3 +366,38 @@ WHERE month = DATE '2024-11-01'
   AND ((gmv_month_target > 0 AND gmv_month_attainment < 80)
     OR (tpv_month_target > 0 AND tpv_month_attainment < 80))
 """
+
+
+MERCHANT_HEALTH_SCORECARD_TARGETS_SQL = f"""
+WITH k AS ({KPI_SCORECARD_REPORT_SQL}),
+p AS (
+  SELECT people_id_conciliation AS merchant_id, status, coalesce(amount, 0) AS amount,
+         created_at_gmt_minus_3 AS created, created_at_gmt_minus_3 >= TIMESTAMP '2024-10-03' AS recent
+  FROM transaction_splits
+  WHERE seller_principal = 'S' AND people_id_conciliation IS NOT NULL
+    AND created_at_gmt_minus_3 < TIMESTAMP '2025-01-01'
+), o AS (
+  SELECT people_id_conciliation AS merchant_id, status, created_at_gmt_minus_3 >= TIMESTAMP '2024-10-03' AS recent
+  FROM merchant_orders
+  WHERE people_id_conciliation IS NOT NULL AND created_at_gmt_minus_3 < TIMESTAMP '2025-01-01'
+), m AS (SELECT merchant_id FROM p UNION SELECT merchant_id FROM o),
+ps AS (
+  SELECT merchant_id, count(*) FILTER (WHERE recent AND status = 'Aprovada') AS n,
+         sum(amount) FILTER (WHERE recent AND status = 'Aprovada') AS approved,
+         sum(amount) FILTER (WHERE recent AND status = 'Estornada') AS refunded,
+         sum(amount) FILTER (WHERE recent AND status = 'Chargeback') AS charged_back,
+         max(CAST(created AS DATE)) FILTER (WHERE status = 'Aprovada') AS last_day
+  FROM p GROUP BY 1
+), os AS (
+  SELECT merchant_id, avg(CASE WHEN status = 'PGCON' THEN 1.0 ELSE 0.0 END) AS completion_rate
+  FROM o WHERE recent GROUP BY 1
+)
+SELECT m.merchant_id, coalesce(n, 0) AS approved_count, coalesce(approved, 0) AS approved_amount,
+       coalesce(refunded, 0) AS refunded_amount, coalesce(charged_back, 0) AS chargeback_amount,
+       coalesce(refunded, 0)::DOUBLE / nullif(approved, 0)::DOUBLE AS refund_rate,
+       coalesce(charged_back, 0)::DOUBLE / nullif(approved, 0)::DOUBLE AS chargeback_rate,
+       completion_rate, DATE '2024-12-31' - last_day AS days_since_last_sale,
+       k.gmv_month_attainment AS gmv_attainment, k.tpv_month_attainment AS tpv_attainment
+FROM m LEFT JOIN ps USING (merchant_id) LEFT JOIN os USING (merchant_id)
+LEFT JOIN k ON k.merchant_id = m.merchant_id AND k.month = DATE '2024-12-01'
+"""
