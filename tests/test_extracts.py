@@ -6,6 +6,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
+from tillsight.__main__ import main
 from tillsight.operators.privacy import customer_key, pseudonymised_payments
 from tillsight.operators.scans import search_customer_texts
 from tillsight.plans import extracts, sales
@@ -97,3 +98,14 @@ def test_views_stored_by_day_keep_every_row_and_replace_only_their_days(spark, o
     assert all(r.amount == r.rows for r in again if r.business_date is None)
     with pytest.raises(ValueError):
         store_views_by_day(spark, odd, odd)
+
+
+def test_command_line_stores_the_chosen_days(spark, tiny):
+    out = tempfile.mkdtemp(prefix="chosen-days-")
+    args = ["store-days", "--tables", tiny, "--output", out, "--day", "2024-03-01", "--day", "undated"]
+    assert main(args) == 0
+    stored = spark.read.parquet(os.path.join(out, "merchant_orders.parquet"))
+    raw = spark.read.parquet(os.path.join(tiny, "merchant_orders.parquet"))
+    day = F.to_date("created_at_gmt_minus_3")
+    expected = raw.where(day.isNull() | (day == "2024-03-01"))
+    assert stored.count() == expected.count() > 0
