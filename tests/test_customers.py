@@ -139,6 +139,28 @@ def test_identity_groups_link_transitively(spark):
     assert got == {"m1": (4, 2, 3), "m2": (1, 1, 1)}
 
 
+def test_only_names_shared_by_documents_need_rounds(spark, monkeypatch):
+    # Made-up payments: 200 customers with a name each; Ana's name goes with three documents,
+    # and Bia and Lia pay without one.
+    from tillsight.operators import identity
+
+    linked = []
+    components = identity.connected_components
+    monkeypatch.setattr(
+        identity, "connected_components",
+        lambda vertices, edges: linked.append(vertices.distinct().count()) or components(vertices, edges),
+    )
+    rows = [("m1", str(1000 + i), f"Customer {i}") for i in range(200)]
+    rows += [("m1", "1", "Ana"), ("m1", "2", "ana"), ("m1", "3", "Ana "), ("m1", "3", "Eva"), ("m1", None, "Eva")]
+    rows += [("m1", None, "Bia"), ("m1", None, "Bia"), ("m1", None, "Lia"), ("m2", "1", "Ana"), ("m2", "2", None)]
+    df = spark.createDataFrame(rows, "merchant_id string, customer_document string, customer_name string").selectExpr(
+        "*", "'S' AS seller_principal", "'Aprovada' AS status", "TIMESTAMP_NTZ'2024-03-01 10:00:00' AS created_at"
+    )
+    got = {r.merchant_id: tuple(r)[1:] for r in identity.customer_identity_groups(df).collect()}
+    assert got == {"m1": (208, 203, 5), "m2": (2, 2, 1)}
+    assert linked == [3]
+
+
 def test_components_fall_back_to_assigned_ids_on_hash_collisions(spark, monkeypatch):
     # Force every vertex onto one hash value: the ids must then come from the assigned path.
     from pyspark.sql import functions as F

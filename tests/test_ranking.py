@@ -76,3 +76,16 @@ def test_components_join_a_long_chain_in_few_rounds(spark, monkeypatch):
     assert labels.select("label").distinct().count() == 1
     assert labels.count() == 2000
     assert len(rounds) < 30
+
+
+def test_components_of_a_long_chain_move_a_few_times_its_links(spark, monkeypatch):
+    from tillsight.operators import identity
+
+    sizes = []
+    hook = identity._hook
+    monkeypatch.setattr(identity, "_hook", lambda *a: sizes.append(a[0].count()) or hook(*a))
+    vertices = spark.range(3000).select(F.col("id").alias("node"))
+    edges = spark.range(2999).select(F.col("id").alias("src"), (F.col("id") + 1).alias("dst"))
+    labels = identity.connected_components(vertices, edges)
+    assert labels.select("label").distinct().count() == 1
+    assert sizes and sum(sizes) < 3 * 3000

@@ -5,13 +5,17 @@ removed, and the customer name normalised (Unicode NFC, white space collapsed, u
 Rows sharing either key belong to one identity, transitively, so identities are the connected
 components of the graph whose vertices are keys and whose edges join the two keys of a row.
 
-Components are found on DataFrames by hooking and shortcutting trees of labels. Each vertex
-starts as its own parent. In a round every vertex learns the smallest grandparent among its
-neighbours, offers it to its own parent (so whole trees merge, not single vertices) and takes
-the smaller of that and its own grandparent. Trees merge and flatten at once, so the number of
-rounds grows with the logarithm of the longest chain. Each round's labels are written once to
-the shared checkpoint folder and read back, which keeps the plan short and lets a lost executor
-recompute from the last round only. The loop ends when no label changes.
+Most names go with one document, and such a name links nothing. So a name first gives way to
+the smallest document it was used with; what is left are links between documents that share a
+name, and only these need rounds.
+
+Components are found on DataFrames by contraction. In a round every vertex moves to the first
+vertex among its neighbours and itself, in an order drawn anew each round; links follow their
+ends, and those that became loops or repeats are dropped. About half of the linked vertices go
+in each round, so all rounds together move a small multiple of the links, however long a chain
+is. Each round's tables are written once to the shared checkpoint folder and read back, which
+keeps the plan short and lets a lost executor recompute from the last round only. The loop ends
+when no link is left; the moves, followed from the last round to the first, give the labels.
 
 Names are composed to NFC with ICU's normaliser, which Spark ships, called through
 ``reflect`` so the work stays in the JVM.
@@ -29,8 +33,6 @@ from tillsight.functions.expressions import NO_CUSTOMER_LABEL
 from tillsight.operators.materialize import materialize, remove_written, work_folder
 from tillsight.operators.sales import approved_rows
 
-_SEP = "\u001f"
-
 
 def nfc(col: Column) -> Column:
     """Unicode NFC composition of a string column (null stays null)."""
@@ -53,29 +55,16 @@ def document_key(col: str = "customer_document") -> Column:
     return F.when(digits != "", digits)
 
 
-def _node(kind: str, key: str) -> Column:
-    """Vertex id of a key: merchant, kind and key, so keys never link across merchants."""
-    return F.when(
-        F.col(key).isNotNull(), F.concat_ws(_SEP, F.col("merchant_id"), F.lit(kind), F.col(key))
-    )
-
-
 def keyed_combinations(transactions: DataFrame) -> DataFrame:
-    """Distinct (merchant_id, doc_node, name_node) of approved rows with a key, and their row count.
+    """Distinct (merchant_id, doc, name) of approved rows with a key, and their row count.
 
-    Raw rows are first reduced to distinct (merchant, document, name) values with a partial
-    aggregate, so the name normalisation runs once per combination rather than per payment.
-    The result is written once because three branches of the job read it.
+    The keys are made before the one shuffle, so each combination is moved once. The result is
+    written once because several branches of the job read it.
     """
-    combos = approved_rows(transactions).groupBy(
-        "merchant_id", "customer_document", "customer_name"
-    ).agg(F.count("*").alias("rows"))
-    keyed = combos.select(
-        "merchant_id", document_key().alias("doc"), name_key().alias("name"), "rows"
+    keyed = approved_rows(transactions).select(
+        "merchant_id", document_key().alias("doc"), name_key().alias("name")
     ).where(F.col("doc").isNotNull() | F.col("name").isNotNull())
-    combined = keyed.groupBy(
-        "merchant_id", _node("D", "doc").alias("doc_node"), _node("N", "name").alias("name_node")
-    ).agg(F.sum("rows").alias("rows"))
+    combined = keyed.groupBy("merchant_id", "doc", "name").agg(F.count("*").alias("rows"))
     return materialize(combined, work_folder(transactions.sparkSession, "identity_keys"))
 
 
@@ -97,94 +86,125 @@ def vertex_ids(vertices: DataFrame, folder: str) -> tuple[DataFrame, bool]:
 
 
 def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
-    """Component label of every vertex: the smallest vertex id in its component.
+    """Component label of every vertex: the id of one vertex of its component.
 
-    ``vertices`` has a ``node`` column; ``edges`` has ``src`` and ``dst``, undirected. Labels
-    propagate over unique 64-bit vertex ids (:func:`vertex_ids`), which keeps the joins and
-    minimum aggregates on fixed-width keys. Each round's table is written once and read by the
-    next round and by the convergence test. Returns ``node`` and ``label`` (a ``bigint``).
+    ``vertices`` has a ``node`` column; ``edges`` has ``src`` and ``dst``, undirected. The rounds
+    run over unique 64-bit vertex ids (:func:`vertex_ids`), which keeps the joins on fixed-width
+    keys, and over the links that are left. Returns ``node`` and ``label`` (a ``bigint``).
     """
     spark = vertices.sparkSession
     folder = work_folder(spark, "connected_components")
     ids, by_hash = vertex_ids(vertices, folder)
     if by_hash:
-        pairs = edges.select(F.xxhash64("src").alias("s"), F.xxhash64("dst").alias("d"))
+        pairs = edges.select(F.xxhash64("src").alias("src"), F.xxhash64("dst").alias("dst"))
     else:
         src_ids = ids.select(F.col("node").alias("src"), F.col("id").alias("s"))
         dst_ids = ids.select(F.col("node").alias("dst"), F.col("id").alias("d"))
-        pairs = edges.join(src_ids, "src").join(dst_ids, "dst")
-    both = materialize(
-        pairs.select(F.col("s").alias("src"), F.col("d").alias("dst"))
-        .unionByName(pairs.select(F.col("d").alias("src"), F.col("s").alias("dst")))
-        .distinct(),
-        f"{folder}/edges",
-    )
-    own = F.col("id")
-    labels = materialize(
-        ids.select(own.alias("node"), own.alias("parent"), own.alias("grand")),
-        f"{folder}/round=0",
-    )
+        pairs = edges.join(src_ids, "src").join(dst_ids, "dst").select(
+            F.col("s").alias("src"), F.col("d").alias("dst")
+        )
+    links = materialize(_distinct_links(pairs), f"{folder}/links=0")
+    rounds = []
     for round_no in count(1):
-        current = materialize(_hook(labels, both), f"{folder}/round={round_no}")
-        settled = current.where(F.col("changed")).limit(1).count() == 0
-        labels = current.drop("changed")
-        # The previous round's table is no longer read by anything.
-        remove_written(spark, f"{folder}/round={round_no - 1}")
-        if settled:
+        if links.isEmpty():
             break
-    remove_written(spark, f"{folder}/edges")
-    return ids.join(labels.withColumnRenamed("node", "id"), "id").select(
-        "node", F.col("grand").alias("label")
+        moves = materialize(_hook(links, round_no), f"{folder}/moves={round_no}")
+        rounds.append(moves)
+        links = materialize(_contract(links, moves), f"{folder}/links={round_no}")
+        # The previous round's links are no longer read by anything.
+        remove_written(spark, f"{folder}/links={round_no - 1}")
+    if not rounds:
+        return ids.select("node", F.col("id").alias("label"))
+    labels = rounds.pop()
+    for moves in reversed(rounds):
+        labels = _follow(moves, labels)
+    labels = materialize(labels, f"{folder}/labels")
+    return ids.join(labels.withColumnRenamed("node", "id"), "id", "left").select(
+        "node", F.coalesce("label", "id").alias("label")
     )
 
 
-def _hook(labels: DataFrame, edges: DataFrame) -> DataFrame:
-    """One round over (node, parent, grand); adds ``changed``, true where a grandparent moved.
+def _distinct_links(pairs: DataFrame) -> DataFrame:
+    """Each undirected link between two different vertices once."""
+    return pairs.where("src != dst").select(
+        F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst")
+    ).distinct()
+
 
-    The smallest neighbouring grandparent is aggregated per vertex before anything else uses
-    it, so a hub's many edges shrink to one row in each task before they are shuffled.
+def _hook(links: DataFrame, round_no: int) -> DataFrame:
+    """Where each linked vertex moves in a round (node, label); some stay where they are.
+
+    The order differs from round to round, so that no chain of ids makes every round slow.
     """
-    near = (
-        edges.join(labels.select(F.col("node").alias("src"), "grand"), "src")
-        .groupBy(F.col("dst").alias("node"))
-        .agg(F.min("grand").alias("near"))
+
+    def place(vertex: str) -> Column:
+        return F.struct(F.hash(F.lit(round_no), F.col(vertex)).alias("place"), F.col(vertex).alias("id"))
+
+    both = links.unionByName(links.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
+    first = both.groupBy("src").agg(F.min(place("dst")).alias("first"))
+    return first.select(
+        F.col("src").alias("node"), F.least("first", place("src")).getField("id").alias("label")
     )
-    seen = labels.join(near, "node", "left").withColumn("near", F.coalesce("near", "grand"))
-    old = F.lit(None).cast(T.LongType())
-    own = seen.select("node", F.least("near", "grand").alias("parent"), F.col("grand").alias("old"))
-    hooked = seen.select(F.col("parent").alias("node"), F.col("near").alias("parent"), old.alias("old"))
-    parents = own.unionByName(hooked).groupBy("node").agg(
-        F.min("parent").alias("parent"), F.max("old").alias("old")
+
+
+def _contract(links: DataFrame, moves: DataFrame) -> DataFrame:
+    """The links between the places that the vertices moved to."""
+    for end in ("src", "dst"):
+        to = moves.select(F.col("node").alias(end), F.col("label").alias("to"))
+        links = links.join(to, end).drop(end).withColumnRenamed("to", end)
+    return _distinct_links(links)
+
+
+def _follow(moves: DataFrame, labels: DataFrame) -> DataFrame:
+    """The labels of a round's vertices, given those of the vertices left after it."""
+    later = labels.select(F.col("node").alias("label"), F.col("label").alias("last"))
+    return moves.join(later, "label", "left").select("node", F.coalesce("last", "label").alias("label"))
+
+
+def _linking_names(rows: DataFrame) -> DataFrame:
+    """Names that link documents or stand on payments without one, with what replaces them.
+
+    ``doc`` is the smallest document used with the name at the merchant (null if none), ``shared``
+    tells whether there are others, and ``rows`` counts the name's payments without a document.
+    """
+    names = rows.where(F.col("name").isNotNull()).groupBy("merchant_id", "name").agg(
+        F.min("doc").alias("doc"),
+        F.max("doc").alias("last"),
+        F.sum(F.when(F.col("doc").isNull(), F.col("rows"))).alias("rows"),
     )
-    above = parents.select(F.col("node").alias("parent"), F.col("parent").alias("grand"))
-    return parents.join(above, "parent").select(
-        "node", "parent", "grand", (F.col("grand") != F.col("old")).alias("changed")
+    shared = F.coalesce(F.col("doc") != F.col("last"), F.lit(False))
+    linking = names.select("merchant_id", "name", "doc", shared.alias("shared"), "rows").where(
+        F.col("shared") | F.col("rows").isNotNull()
     )
+    return materialize(linking, work_folder(rows.sparkSession, "identity_names"))
 
 
 def customer_identity_groups(transactions: DataFrame) -> DataFrame:
     """Per merchant: keyed approved rows, identities and rows in the largest identity."""
     rows = keyed_combinations(transactions)
-    # One row per vertex with the number of payments anchored on it: a row is anchored on its
-    # document when it has one, else on its name. Aggregating first keeps hot keys off joins.
-    anchored = rows.groupBy(
-        "merchant_id", F.coalesce("doc_node", "name_node").alias("node")
-    ).agg(F.sum("rows").alias("rows"))
+    names = _linking_names(rows)
+    document = F.struct("merchant_id", "doc")
     edges = (
-        rows.where(F.col("doc_node").isNotNull() & F.col("name_node").isNotNull())
-        .select(F.col("doc_node").alias("src"), F.col("name_node").alias("dst"))
-        .distinct()
+        rows.join(
+            names.where("shared").select("merchant_id", "name", document.alias("dst")),
+            ["merchant_id", "name"],
+        )
+        .select(document.alias("src"), "dst")
+        .where(F.col("doc").isNotNull() & (F.col("src") != F.col("dst")))
     )
-    vertices = (
-        rows.select(F.col("doc_node").alias("node"))
-        .unionByName(rows.select(F.col("name_node").alias("node")))
-        .where(F.col("node").isNotNull())
-        .distinct()
+    edges = materialize(edges.distinct(), work_folder(rows.sparkSession, "identity_links"))
+    vertices = edges.select(F.explode(F.array("src", "dst")).alias("node"))
+    labels = connected_components(vertices, edges).select("node.merchant_id", "node.doc", "label")
+    # Each payment counts for its document, else for the document of its name, else for its name.
+    nameless = F.lit(None).cast("string").alias("name")
+    counted = rows.where(F.col("doc").isNotNull()).select("merchant_id", "doc", nameless, "rows").unionByName(
+        names.where(F.col("rows").isNotNull()).select(
+            "merchant_id", "doc", F.when(F.col("doc").isNull(), F.col("name")).alias("name"), "rows"
+        )
     )
-    labels = connected_components(vertices, edges)
     sizes = (
-        anchored.join(labels, "node")
-        .groupBy("merchant_id", "label")
+        counted.join(labels, ["merchant_id", "doc"], "left")
+        .groupBy("merchant_id", "label", F.when(F.col("label").isNull(), F.col("doc")).alias("doc"), "name")
         .agg(F.sum("rows").alias("rows"))
     )
     return sizes.groupBy("merchant_id").agg(
