@@ -45,7 +45,11 @@ def test_bucketed_views_join_without_exchanging_either_side(spark, odd, catalog)
 def test_refresh_reads_catalog_views(spark, odd, catalog):
     from tests.compare import assert_matches_sql
     from tillsight.plans import jobs, orders
+    from tillsight.plans.calendar import CLOSE_2024
 
     out = tempfile.mkdtemp(prefix="refresh-catalog-")
     jobs.refresh_dashboard(spark, None, out, tables=catalog)
-    assert_matches_sql(spark.read.parquet(os.path.join(out, "revenue_rankings")), odd, orders.REVENUE_RANKINGS_SQL)
+    period = CLOSE_2024.order_period
+    sql = f"""SELECT r.*, DATE '{period.start}' AS period_start, DATE '{period.end}' AS period_end
+              FROM ({orders.REVENUE_RANKINGS_SQL}) r"""
+    assert_matches_sql(spark.read.parquet(os.path.join(out, "revenue_rankings")), odd, sql)
