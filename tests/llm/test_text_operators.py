@@ -269,6 +269,20 @@ def test_fingerprints_of_odd_rows(spark):
     assert fingerprints.fingerprint_neighbours(docs.limit(0)).count() == 0
 
 
+def test_words_are_counted_inside_the_row_of_their_text(spark):
+    texts = ["b A, a! b; a", "", None, "?!", "one", "one", "word " * 30_000]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    found = collections.defaultdict(list)
+    for r in fingerprints.with_word_counts(docs).collect():
+        found[r.doc_id].append(r["count"])
+    assert {i: sorted(n, key=str) for i, n in found.items()} == {
+        0: [2, 3], 1: [None], 2: [None], 3: [None], 4: [1], 5: [1], 6: [30_000]
+    }
+    # Above the words stands the aggregate that picks the samples of each text, and no other.
+    plan = fingerprints.fingerprint_neighbours(docs)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.split("Generate ")[0].count("Aggregate [") == 1
+
+
 def test_rare_letters_get_a_language_and_many_languages_share_the_sample(spark):
     letters = [chr(c) for c in range(0x20000, 0x20100)]
     rng = random.Random(2)

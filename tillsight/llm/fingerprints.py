op10_document_fingerprints: count words inside each text's row

Symptom: Tasks spilled 588 MB over 0.10 GB of documents, and the largest task held 976 MB.
Evidence: All of the spill came from the two hash aggregates that counted words. They held every word of every text of a task at once: 30 million groups for 51,282 documents.
Fix: Each text's words are sorted and counted within its own row, so a task holds the words of one text at a time. The aggregate that picks the samples keeps one row for each text, as before. Fingerprints are the same.
Effect: at 0.6 GB of input CPU 1669 -> 1280 s, shuffle 0.69 -> 0.69 GB, spill 4.88 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 132 -> 102 s, peak JVM execution memory of a task 3059 -> 207 MB; at 6 GB of input CPU 13233 -> 9688 s, shuffle 6.85 -> 6.85 GB, spill 50.08 -> 0.00 GB, read 12.14 -> 12.14 GB, longest task 146 -> 116 s, peak JVM execution memory of a task 3747 -> 243 MB; with hot keys, at 0.6 GB of input CPU 688 -> 478 s, shuffle 0.20 -> 0.20 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 0.38 GB, longest task 47 -> 31 s, peak JVM execution memory of a task 1751 -> 140 MB.

@@ -24,7 +24,6 @@ RANGE_ROWS = 2000
 MAX_RANGES = 250_000
 
 _WORD_ENDS = r"[^\p{L}\p{M}\p{N}]+"
-_HEADER = 6
 _SAMPLE_BITS = (1 << 32) - 1
 _NO_SAMPLE = (1 << 63) - 1
 
@@ -116,6 +115,23 @@ def _words(text: Column) -> Column:
     return F.transform(words, lambda word: F.xxhash64(word))
 
 
+def with_word_counts(texts: DataFrame) -> DataFrame:
+    """One row per distinct word of each text: its hash ``word`` and its ``count`` there; ``text`` goes.
+
+    Words are counted inside the row of their text, so that a task holds those of one text at a time
+    and not of all its texts. A text without words keeps one row, with a null ``word``.
+    """
+    kept = [name for name in texts.columns if name != "text"]
+    words = texts.select(*kept, F.sort_array(_words(F.col("text"))).alias("words"))
+    # Equal words stand together: each ends where another follows, and began where the last one ended.
+    end = lambda word, i: F.when(~word.eqNullSafe(F.get("words", i + 1)), i + 1)
+    ends = words.withColumn("ends", F.array_compact(F.transform("words", end)))
+    counted = F.transform("ends", lambda end, i: F.struct(
+        F.get("words", end - 1).alias("word"), (end - F.coalesce(F.get("ends", i - 1), F.lit(0))).alias("count")
+    ))
+    return ends.select(*kept, F.inline_outer(counted))
+
+
 def fingerprint_neighbours(docs: DataFrame, samples: int = SAMPLES, rows: int = RANGE_ROWS) -> DataFrame:
     """Fingerprints of each text and of its edit, and how alike it is to that and the next text.
 
@@ -131,27 +147,18 @@ def fingerprint_neighbours(docs: DataFrame, samples: int = SAMPLES, rows: int =
     )
     versions = F.when(F.col("guest"), F.array("text")).otherwise(F.array(F.col("text"), edited))
     each = with_next_text(texts, rows).select("range", "place", "doc_id", "guest", F.posexplode(versions).alias("version", "text"))
-    # What belongs to the whole text goes before its words as numbers, so that one aggregate of
-    # fixed-width columns carries both. The digest takes four of them.
-    digest = F.sha2("text", 256)
-    parts = [F.conv(F.substring(digest, 1 + 16 * i, 16), 16, -10).cast("bigint") for i in range(4)]
-    header = F.array(F.col("doc_id"), F.length("text").cast("bigint"), *parts)
-    values = each.select("range", "place", "version", "guest", F.posexplode(F.concat(header, _words(F.col("text")))).alias("slot", "value"))
-    keys = ["range", "place", "version", "guest"]
-    counted = values.groupBy(*keys, F.least("slot", F.lit(_HEADER)).alias("slot"), "value").agg(
-        F.log(F.count("*")).alias("log_weight")
-    )
-    # The numbers of a header put up nothing lower than this.
-    least = F.when(F.col("slot") == _HEADER, F.lit(0)).otherwise(F.lit(_NO_SAMPLE)).cast("bigint")
-    samples_of = [F.min(ranked_sample(F.col("value"), F.col("log_weight"), i).bitwiseOR(F.col("least"))) for i in range(samples)]
-    signed = counted.withColumn("least", least).groupBy(*keys).agg(
-        *[F.max(F.when(F.col("slot") == i, F.col("value"))).alias(f"h{i}") for i in range(_HEADER)],
-        F.array(*samples_of).alias("samples"),
+    whole = ["range", "place", "version", "guest", "doc_id", "n_chars", "sha"]
+    sized = each.withColumns({"n_chars": F.length("text").cast("bigint"), "sha": F.sha2("text", 256)})
+    counted = with_word_counts(sized).select(
+        *whole, "word", F.log("count").alias("log_weight"),
+        # The missing word of a text without any puts up nothing lower than this.
+        F.when(F.col("word").isNull(), F.lit(_NO_SAMPLE)).otherwise(F.lit(0)).alias("least"),
     )
-    sha = F.concat(*[F.lpad(F.lower(F.hex(f"h{i}")), 16, "0") for i in range(2, _HEADER)])
+    samples_of = [F.min(ranked_sample(F.col("word"), F.col("log_weight"), i).bitwiseOR(F.col("least"))) for i in range(samples)]
+    signed = counted.groupBy(*whole).agg(F.array(*samples_of).alias("samples"))
     low_bits = F.transform("samples", lambda s: s.bitwiseAND(F.lit(_SAMPLE_BITS)))
     found = F.when(F.get("samples", F.lit(0)) < _NO_SAMPLE, low_bits)
-    rows_of = signed.select(*keys, "h0", "h1", sha.alias("sha"), found.alias("samples"))
+    rows_of = signed.select(*whole, found.alias("samples"))
     following = Window.partitionBy("range").orderBy("place", "version")
     lined = rows_of.select(
         "*", F.lead("sha").over(following).alias("edited_sha256"),
@@ -161,7 +168,7 @@ def fingerprint_neighbours(docs: DataFrame, samples: int = SAMPLES, rows: int =
         F.array_join(F.transform(array, lambda s: F.lpad(F.lower(F.hex(s)), 8, "0")), ""), F.lit("")
     )
     return lined.select(
-        F.col("h0").alias("doc_id"), F.col("h1").alias("n_chars"), "edited_sha256",
+        "doc_id", "n_chars", "edited_sha256",
         as_text(F.col("samples")).alias("fingerprint"), as_text(F.col("edited")).alias("edited_fingerprint"),
         likeness(F.col("samples"), F.col("edited")).alias("near_edited"),
         likeness(F.col("samples"), F.col("next")).alias("near_next"),
