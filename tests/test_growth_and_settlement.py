@@ -50,6 +50,39 @@ def test_a_silent_day_is_unusual_and_days_after_the_last_are_ignored(spark):
     assert found[0].usual_amount == 100.5 and abs(found[0].spread - 0.5) < 1e-12
 
 
+def test_only_silent_days_after_steady_sales_are_looked_at(spark):
+    first = date(2024, 1, 1)
+    sold = {"steady": [*range(28), 40], "gaps": [i for i in range(30) if i not in (5, 12, 29)], "rare": [0, 200]}
+    rows = [(m, first + timedelta(days=i), Decimal(i)) for m, days in sold.items() for i in days]
+    daily = spark.createDataFrame(rows, "merchant_id string, day date, amount decimal(28,2)")
+    found = trends.with_telling_silence(daily, first + timedelta(days=300)).collect()
+    days = {m: sorted((r.day - first).days for r in found if r.merchant_id == m) for m in sold}
+    assert days == {"steady": [*range(31), 40], "gaps": [*sold["gaps"], 29, 30, 31], "rare": [0, 200]}
+    assert all(r.amount == ((r.day - first).days if (r.day - first).days in sold[r.merchant_id] else 0) for r in found)
+
+
+def test_unusual_days_are_those_of_the_whole_series(spark):
+    # Made-up merchants that sell on nearly all to few days; some amounts are 0, negative or very large.
+    rng, first, length = random.Random(5), date(2024, 1, 1), 150
+    series = {}
+    for i in range(40):
+        size = Decimal(8 * 10**13 if i % 5 == 4 else 1)
+        sells = lambda: rng.random() < (0.98, 0.95, 0.9, 0.5)[i % 4]
+        amount = lambda: rng.choices([rng.randint(95, 105), 0, -100, 120], [90, 2, 2, 6])[0] * size
+        series[f"m{i}"] = [amount() if day == 0 or sells() else None for day in range(length)]
+    rows = [payment(m, first + timedelta(days=i), a) for m, days in series.items() for i, a in enumerate(days) if a is not None]
+    expected = set()
+    for m, days in series.items():
+        for i in range(28, length):
+            past = [int(a or 0) for a in days[i - 28 : i]]
+            variance, off = 28 * sum(a * a for a in past) - sum(past) ** 2, 28 * int(days[i] or 0) - sum(past)
+            if variance > 0 and off * off > 9 * variance:
+                expected.add((m, first + timedelta(days=i), days[i] or 0, "high" if off > 0 else "low"))
+    found = trends.daily_sales_anomalies(frame(spark, TRANSACTIONS, rows), first + timedelta(days=length - 1)).collect()
+    assert {(r.merchant_id, r.day, r.amount, r.direction) for r in found} == expected and len(found) == len(expected)
+    assert {"high", "low"} == {e[3] for e in expected} and any(series[m][(day - first).days] is None for m, day, *_ in expected)
+
+
 def test_growth_explains_every_change_also_across_empty_months(spark):
     rows = [
         payment("a", date(2024, 1, 5), "10"), payment("b", date(2024, 1, 6), "7"),

@@ -19,6 +19,9 @@ from tillsight.operators.sales import daily_approved_sales, monthly_approved_sal
 # Days that make a merchant's usual amount, and how many spreads off it is unusual.
 USUAL_DAYS = 28
 UNUSUAL_SPREADS = 3
+# With k silent days among the usual ones, their mean is at most sqrt((USUAL_DAYS - k) / k) spreads off 0,
+# whatever was sold on the others. So a further silent day can be unusual only after this many or fewer.
+MOST_SILENT_DAYS = (USUAL_DAYS - 1) // (UNUSUAL_SPREADS**2 + 1)
 
 _CENTS = T.DecimalType(19, 0)
 _EXACT = T.DecimalType(38, 0)
@@ -29,6 +32,27 @@ def _times(a: Column, b: Column) -> Column:
     return F.call_function("try_multiply", a, b)
 
 
+def with_telling_silence(daily: DataFrame, last_day: date) -> DataFrame:
+    """The days with sales up to ``last_day``, and with an amount of 0 those silent ones that can be unusual.
+
+    These follow within days on a time in which the merchant sold nearly every day.
+    """
+    order = Window.partitionBy("merchant_id").orderBy(F.unix_date("day"))
+    sold_days = F.count("*").over(order.rangeBetween(1 - USUAL_DAYS, Window.currentRow))
+    next_sale = F.lead("day").over(order)
+    silent_until = F.least(F.date_add("day", MOST_SILENT_DAYS + 1), F.date_sub(next_sale, 1), F.lit(last_day))
+    until = F.when(sold_days >= USUAL_DAYS - MOST_SILENT_DAYS, silent_until).otherwise(F.col("day"))
+    return (
+        daily.select("merchant_id", F.col("day").alias("sale_day"), F.col("amount").alias("sold"), until.alias("until"))
+        .select("merchant_id", "sale_day", "sold", F.explode(F.sequence("sale_day", "until")).alias("day"))
+        .select(
+            "merchant_id",
+            "day",
+            F.when(F.col("day") == F.col("sale_day"), F.col("sold")).otherwise(F.lit(0)).cast(MONEY_SUM).alias("amount"),
+        )
+    )
+
+
 def daily_sales_anomalies(transactions: DataFrame, last_day: date) -> DataFrame:
     """Days on which a merchant's approved sales were far from those of the 28 days before.
 
@@ -41,33 +65,33 @@ def daily_sales_anomalies(transactions: DataFrame, last_day: date) -> DataFrame:
     limit are judged alike whatever their size. Only sums too large for that use doubles.
     """
     daily = daily_approved_sales(transactions, Period(date(1, 1, 1), last_day))
-    by_merchant = daily.groupBy("merchant_id").agg(
-        F.min("day").alias("first"),
-        F.map_from_entries(F.collect_list(F.struct("day", "amount"))).alias("by_day"),
-    )
-    days = F.explode(F.sequence("first", F.lit(last_day)))
-    series = by_merchant.select("merchant_id", "by_day", days.alias("day")).select(
-        "merchant_id",
-        "day",
-        F.coalesce(F.col("by_day")[F.col("day")], F.lit(0)).cast(MONEY_SUM).alias("amount"),
-    )
     cents = (F.col("amount") * 100).try_cast(_CENTS)
-    order = Window.partitionBy("merchant_id").orderBy("day")
-    before = order.rowsBetween(-USUAL_DAYS, -1)
+    order = Window.partitionBy("merchant_id").orderBy(F.unix_date("day"))
+    # Days left out sold nothing, so they add nothing to these sums.
+    before = order.rangeBetween(-USUAL_DAYS, -1)
+
+    def sum_before(name: str) -> Column:
+        # Two running sums take each row once, where a moving frame would add up all its rows for each day.
+        until = lambda day: F.sum(name).over(order.rangeBetween(Window.unboundedPreceding, day))
+        return until(-1) - F.coalesce(until(-USUAL_DAYS - 1), F.lit(0))
+
     moving = (
-        series.withColumns({"cents": cents, "square": _times(cents, cents).cast(_EXACT)})
+        with_telling_silence(daily, last_day)
+        .withColumns({"cents": cents, "square": _times(cents, cents).cast(_EXACT)})
         .select(
             "merchant_id",
             "day",
             "amount",
             "cents",
-            F.row_number().over(order).alias("number"),
-            F.sum("amount").over(before).alias("total"),
-            F.sum("cents").over(before).alias("sum"),
+            F.min("day").over(order).alias("first"),
+            sum_before("amount").alias("total"),
+            sum_before("cents").alias("sum"),
+            # Over a whole history these could be too large for 38 digits.
             F.call_function("try_sum", F.col("square")).over(before).alias("squares"),
-            F.stddev_pop(F.col("amount").cast("double")).over(before).alias("rough_spread"),
+            F.count("*").over(before).alias("days"),
+            F.var_pop(F.col("amount").cast("double")).over(before).alias("days_variance"),
         )
-        .where(F.col("number") > USUAL_DAYS)
+        .where((F.col("day") >= F.date_add("first", USUAL_DAYS)) & (F.col("days") > 0))
     )
     n = F.lit(USUAL_DAYS).cast(T.DecimalType(4, 0))
     off = n * F.col("cents") - F.col("sum")
@@ -79,9 +103,10 @@ def daily_sales_anomalies(transactions: DataFrame, last_day: date) -> DataFrame:
     rough = (F.col("spread") > 0) & (
         F.abs(F.col("amount").cast("double") - F.col("usual_amount")) > UNUSUAL_SPREADS * F.col("spread")
     )
-    spread = F.coalesce(
-        F.sqrt(F.col("variance").cast("double")) / (100 * USUAL_DAYS), F.col("rough_spread")
-    )
+    # The variance of the days that are there, and what those left out add to it.
+    left_out = (USUAL_DAYS - F.col("days")) / F.col("days") * F.pow(usual, F.lit(2))
+    rough_spread = F.sqrt(F.col("days_variance") * F.col("days") / USUAL_DAYS + left_out)
+    spread = F.coalesce(F.sqrt(F.col("variance").cast("double")) / (100 * USUAL_DAYS), rough_spread)
     return (
         moving.withColumn("variance", variance)
         .withColumns({"usual_amount": usual, "spread": spread})
