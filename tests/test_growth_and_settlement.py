@@ -210,6 +210,36 @@ def test_cancelled_payments_are_made_good_within_a_week_by_their_own_customer(sp
     assert (found[2].recovered_count, found[2].lost_amount) == (0, 16)
 
 
+def test_recoveries_are_those_found_by_comparing_all_payments(spark):
+    # Made-up payments of few customers, close together, so that many lie exactly a week apart or at one time.
+    rng = random.Random(3)
+    rows = [
+        payment(rng.choice("mn"), date(2024, 1, 20) + timedelta(days=rng.randrange(60)), rng.randint(1, 9),
+                customer_document=rng.choice(["1", "2-", "3", "4.", None, "-"]), status=rng.choice(["Aprovada", "Cancelada", "Pendente"]))
+        for _ in range(300)
+    ]
+    rows = [r | {"created_at": r["created_at"] + timedelta(hours=rng.choice([0, 12]))} for r in rows]
+    rows += [r | {"amount": None} for r in rows[:20]] + rows[20:40]
+    expected = {}
+    for r in (r for r in rows if r["status"] == "Cancelada"):
+        digits = (r["customer_document"] or "").strip("-.")
+        won = any(
+            s["status"] == "Aprovada" and s["merchant_id"] == r["merchant_id"]
+            and (s["customer_document"] or "").strip("-.") == digits
+            and timedelta(0) <= s["created_at"] - r["created_at"] <= timedelta(days=7)
+            for s in rows
+        )
+        sums = expected.setdefault((r["merchant_id"], r["created_at"].month), [0] * 6)
+        for i in (0, 2 if won else 4) if digits else (0,):
+            sums[i] += 1
+            sums[i + 1] += r["amount"] or 0
+    report = recovery.cancelled_sales_recovery(frame(spark, TRANSACTIONS, rows))
+    assert {(r.merchant_id, r.month.month): list(r)[2:] for r in report.collect()} == expected
+    # Payments go to their weeks at once, without being moved for anything before.
+    below = report._jdf.queryExecution().optimizedPlan().toString().split("Window [")[1]
+    assert "Aggregate [" not in below
+
+
 def test_chargebacks_count_at_other_merchants_within_ninety_days(spark):
     day = date(2024, 6, 1)
     back = {"status": "Chargeback", "customer_document": "123"}

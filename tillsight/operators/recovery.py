cancelled_sales_recovery: repeat the cancelled payments instead of the approved ones

Symptom: The report shuffled 278 MB for 68 MB of payments.
Evidence: All payments were first shuffled to merge those of one moment, which merged hardly any (85 MB). Then every approved payment was copied into the week before and shuffled again (188 MB).
Fix: Only cancelled payments, about a tenth as many, are copied into a second week. Payments go to their weeks in one shuffle, without approved ones of unknown customers, and the two answers for a cancelled payment are merged afterwards. The next sale is found in one pass from the latest payment back, not by searching all later ones for each. Nothing is broadcast, and results are the same.
Effect: at 1 GB of input CPU 442 -> 284 s, shuffle 3.04 -> 0.98 GB, spill 0.00 -> 0.00 GB, read 0.40 -> 0.40 GB, longest task 19 -> 11 s, peak JVM execution memory of a task 336 -> 210 MB; at 6 GB of input CPU 1737 -> 801 s, shuffle 18.40 -> 5.89 GB, spill 0.00 -> 0.00 GB, read 2.39 -> 2.39 GB, longest task 31 -> 14 s, peak JVM execution memory of a task 470 -> 252 MB; with hot keys, at 1 GB of input CPU 485 -> 276 s, shuffle 2.89 -> 0.92 GB, spill 0.00 -> 0.00 GB, read 0.40 -> 0.40 GB, longest task 20 -> 10 s, peak JVM execution memory of a task 336 -> 210 MB.

@@ -32,9 +32,9 @@ def customer_digits() -> Column:
     return F.nullif(F.regexp_replace("customer_document", "[^0-9]", ""), F.lit(""))
 
 
-def _micros() -> Column:
+def _micros(time: str = "created_at") -> Column:
     # Wall-clock times read in the UTC session map to instants one to one.
-    return F.unix_micros(F.col("created_at").cast("timestamp"))
+    return F.unix_micros(F.col(time).cast("timestamp"))
 
 
 def cancelled_sales_recovery(transactions: DataFrame) -> DataFrame:
@@ -46,41 +46,44 @@ def cancelled_sales_recovery(transactions: DataFrame) -> DataFrame:
     """
     span = RECOVERY_DAYS * DAY_MICROS
     approved, cancelled = F.col("status") == APPROVED, F.col("status") == CANCELLED
-    week = F.floor(F.col("at") / F.lit(span))
-    # An approved payment also stands in the week before, where its recoveries may lie.
-    weeks = F.when(F.col("approved"), F.array(week, week - 1)).otherwise(F.array(week))
-    moments = (
+    known = F.col("customer").isNotNull()
+    week = F.floor(_micros() / F.lit(span))
+    # The few cancelled payments also stand in the week after, where they may be made good. Those of
+    # unknown customers are never compared, so each stands alone.
+    weeks = (
+        F.when(cancelled & known, F.array(week, week + 1))
+        .when(cancelled, F.array(_micros()))
+        .when(known, F.array(week))
+    )
+    payments = (
         main_seller_rows(transactions)
         .where(approved | cancelled)
-        .groupBy("merchant_id", customer_digits().alias("customer"), _micros().alias("at"), month_of().alias("month"))
-        .agg(F.max(approved).alias("approved"), F.count_if(cancelled).alias("n"), sum_money("amount", cancelled).alias("amount"))
-        .withColumn("own_week", week)
-        .withColumn("week", F.explode(weeks))
+        .withColumn("customer", customer_digits())
+        .select(
+            "merchant_id", "customer", F.explode(weeks).alias("week"), F.when(cancelled, F.col("amount")).alias("amount"),
+            "created_at", F.when(approved, F.col("created_at")).alias("sold_at"),
+        )
     )
-    # Payments of unknown customers are never compared, so each stands alone.
-    alone = F.when(F.col("customer").isNull(), F.col("at"))
-    later = (
-        Window.partitionBy("merchant_id", "customer", "week", alone)
-        .orderBy("at")
-        .rangeBetween(Window.currentRow, Window.unboundedFollowing)
+    # From the latest back, so that the last sale met is the next one.
+    later = Window.partitionBy("merchant_id", "customer", "week").orderBy(F.col("created_at").desc())
+    in_time = known & F.coalesce(_micros("next_sale") - _micros() <= span, F.lit(False))
+    own = ~known | (F.col("week") == week)
+    moments = (
+        payments.withColumn("next_sale", F.min("sold_at").over(later))
+        .where(F.col("sold_at").isNull())
+        .groupBy("merchant_id", "customer", "created_at")
+        .agg(F.count_if(own).alias("n"), sum_money("amount", own).alias("amount"), F.max(in_time).alias("recovered"))
     )
-    next_sale = F.min(F.when(F.col("approved"), F.col("at"))).over(later)
-    known = F.col("customer").isNotNull()
-    recovered = known & F.coalesce(F.col("next_sale") - F.col("at") <= span, F.lit(False))
+    recovered = F.col("recovered")
     lost = known & ~recovered
     count = lambda rows: F.sum(F.when(rows, F.col("n")).otherwise(0))
-    return (
-        moments.withColumn("next_sale", next_sale)
-        .where((F.col("n") > 0) & (F.col("week") == F.col("own_week")))
-        .groupBy("merchant_id", "month")
-        .agg(
-            F.sum("n").alias("cancelled_count"),
-            sum_money("amount").alias("cancelled_amount"),
-            count(recovered).alias("recovered_count"),
-            sum_money("amount", recovered).alias("recovered_amount"),
-            count(lost).alias("lost_count"),
-            sum_money("amount", lost).alias("lost_amount"),
-        )
+    return moments.groupBy("merchant_id", month_of().alias("month")).agg(
+        F.sum("n").alias("cancelled_count"),
+        sum_money("amount").alias("cancelled_amount"),
+        count(recovered).alias("recovered_count"),
+        sum_money("amount", recovered).alias("recovered_amount"),
+        count(lost).alias("lost_count"),
+        sum_money("amount", lost).alias("lost_amount"),
     )
 
 
